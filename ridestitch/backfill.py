@@ -1,0 +1,29 @@
+"""Rebuild a dataset in batch, so that missed and too-late messages count."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridestitch.config import DEFAULT_POLICY, ON_TIME, SessionPolicy
+from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
+from ridestitch.operators.sessions import MEASURES, describe, event_spans
+from ridestitch.operators.spans import merge_spans
+from ridestitch.runtime import persisted
+from ridestitch.sinks.dataset import Dataset
+from ridestitch.sources.exports import unite_messages
+
+
+def backfill(
+    live: DataFrame, exported: DataFrame, dataset: Dataset, policy: SessionPolicy = DEFAULT_POLICY
+) -> None:
+    """Replace the dataset's errors and sessions by those of the live and exported messages.
+
+    Each message_id counts once and nothing is late. A session counts as ingested when its last
+    message arrived, so a rerun on any day gives the same tables, down to their partitions.
+    """
+    messages = unite_messages(live, exported).select("value", "ts", "arrived_at")
+    with persisted(without_valid_text(check_messages(messages))) as checked:
+        dataset.errors.overwrite(refused(checked).hint("rebalance"))
+        spans = event_spans(accepted(checked), policy, F.col("arrived_at").alias("ingested_at"))
+        summaries = merge_spans(spans, ["ride_id"], {**MEASURES, "ingested_at": F.max})
+        final = F.lit(ON_TIME).alias("trigger_info")
+        dataset.sessions.overwrite(describe(summaries, policy, final, "ingested_at"))

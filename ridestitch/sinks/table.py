@@ -1,0 +1,198 @@
+"""A Parquet table whose writes are atomic and safe to repeat.
+
+Spark's own overwrite deletes old files before the new ones are in place, and its append doubles
+rows when a micro-batch is replayed. So Spark writes each change to new `write=<id>` folders here,
+and a small commit file then lists the folders that make up the table. A reader sees the old table
+or the new one, whenever the writer stops. A table has one writer at a time.
+"""
+
+import json
+import time
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridestitch.runtime import no_rows, settings
+from ridestitch.sinks.folders import Folder
+
+Partition = dict[str, str]
+
+_WRITE = "write"
+_ROWS_PER_FILE = 5_000_000
+# Creating files is what takes time in a small write to many partitions, so keep that parallel.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+
+class Mark(NamedTuple):
+    """Names a write, such as one micro-batch of one query. A writer's numbers only rise."""
+
+    writer: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
+
+
+class Table:
+    """A table at `path`, created by its first write. A write whose mark it has seen is skipped.
+
+    `partition_by` maps each partition column to an expression over the row, whose values must be
+    plain folder names such as dates. Files hold sorted, disjoint ranges of `cluster_by`.
+
+    Folders that this object wrote and later superseded are removed after `grace_seconds`, the time
+    that a reader may take. Nothing else is ever deleted; see `unreferenced`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Mapping[str, Column] | None = None,
+        cluster_by: Sequence[str] = (),
+        grace_seconds: float = 3600,
+    ) -> None:
+        self.spark = spark
+        self.schema = schema
+        self.folder = Folder(spark, path)
+        self._partition_by = dict(partition_by or {})
+        self._cluster_by = list(cluster_by)
+        self._grace_seconds = grace_seconds
+        names = list(self._partition_by)
+        self._levels = [*names[:-1], _WRITE, *names[-1:]]
+        self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
+        self._last_scan: tuple[list[str], DataFrame] | None = None
+        commits = self.folder.glob("_commits/*.json")
+        self._commit = self._load(commits[-1]) if commits else _Commit()
+
+    @property
+    def folders(self) -> list[str]:
+        """The data folders that make up the table now."""
+        return self._latest().folders
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold rows, in order."""
+        distinct = {tuple(_partition_of(name).items()) for name in self.folders}
+        return [dict(items) for items in sorted(distinct)]
+
+    def has(self, mark: Mark | None) -> bool:
+        """Whether the write with this mark is in the table."""
+        return mark is not None and self._latest().marks.get(mark.writer, -1) >= mark.number
+
+    def read(self, where: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
+        """The current rows with their partition columns. Later writes do not affect the result."""
+        return self._scan([name for name in self.folders if where(_partition_of(name))])
+
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add rows, leaving the stored ones untouched."""
+        if not self.has(mark):
+            self._publish(self._write(rows), [], mark)
+
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Replace all rows. `rows` may be computed from the table itself."""
+        if not self.has(mark):
+            self._publish(self._write(rows), self.folders, mark)
+
+    def replace(
+        self, removed: DataFrame, added: DataFrame, keys: Sequence[str], mark: Mark | None = None
+    ) -> None:
+        """Swap rows in one commit, rewriting only the partitions that lose a row.
+
+        `removed` gives the `keys` and the partition columns of the rows to take out.
+        """
+        if self.has(mark):
+            return
+        columns = [F.col(name).cast("string") for name in self._partition_by]
+        touched = {tuple(row) for row in removed.select(*columns).distinct().collect()}
+        stale = [name for name in self.folders if tuple(_partition_of(name).values()) in touched]
+        kept = self._scan(stale).join(removed.select(*keys), list(keys), "left_anti")
+        rows = kept.select(*self.schema.names).unionByName(added.select(*self.schema.names))
+        self._publish(self._write(rows), stale, mark)
+
+    def drop(self, where: Callable[[Partition], bool] = lambda partition: True) -> None:
+        """Take whole partitions out of the table without reading or writing a row."""
+        dropped = [name for name in self.folders if where(_partition_of(name))]
+        if dropped:
+            self._publish([], dropped, None)
+
+    def unreferenced(self) -> list[str]:
+        """Paths left by expiry, rewrites and failed writes; safe to delete while no job runs."""
+        stored = self.folder.glob("/".join(f"{level}=*" for level in self._levels))
+        return [f"{self.folder.path}/{name}" for name in sorted(set(stored) - set(self.folders))]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if self._last_scan and self._last_scan[0] == folders:
+            return self._last_scan[1]
+        rows = no_rows(self.spark, self.schema).withColumns(self._partition_by)
+        if folders:
+            reader = self.spark.read.schema(rows.schema).option("basePath", self.folder.path)
+            # By default Spark lists many folders with one task each.
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+            with settings(self.spark, listing):
+                paths = [f"{self.folder.path}/{name}" for name in folders]
+                rows = reader.parquet(*paths).select(*rows.columns)
+        self._last_scan = (folders, rows)
+        return rows
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write_id = f"w{uuid.uuid4().hex[:12]}"
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+        rows = rows.withColumns({**self._partition_by, _WRITE: F.lit(write_id)})
+        if self._cluster_by:
+            rows = rows.repartitionByRange(*self._partition_by, *self._cluster_by)
+            rows = rows.sortWithinPartitions(*self._levels, *self._cluster_by)
+        with settings(rows.sparkSession, _WRITE_SETTINGS if self._partition_by else {}):
+            writer = rows.write.partitionBy(*self._levels).mode("append")
+            writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self.folder.path)
+        pattern = "/".join(f"{n}={write_id if n == _WRITE else '*'}" for n in self._levels)
+        written = self.folder.glob(pattern)
+        self._own_folders.update(written)
+        return written
+
+    def _publish(self, added: list[str], dropped: list[str], mark: Mark | None) -> None:
+        last = self._latest()
+        commit = _Commit(
+            version=last.version + 1,
+            folders=sorted(set(last.folders) - set(dropped) | set(added)),
+            marks={**last.marks, mark.writer: mark.number} if mark else last.marks,
+        )
+        self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._commit = commit
+        self._retire(dropped)
+
+    def _retire(self, dropped: list[str]) -> None:
+        now = time.monotonic()
+        self._superseded_at.update(dict.fromkeys(self._own_folders.intersection(dropped), now))
+        self._own_folders.difference_update(dropped)
+        for name, since in list(self._superseded_at.items()):
+            if now - since >= self._grace_seconds:
+                self.folder.remove(name)
+                del self._superseded_at[name]
+
+    def _latest(self) -> _Commit:
+        while self.folder.exists(_commit_file(self._commit.version + 1)):
+            self._commit = self._load(_commit_file(self._commit.version + 1))
+        return self._commit
+
+    def _load(self, name: str) -> _Commit:
+        return _Commit(**json.loads(self.folder.read_text(name)))
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _partition_of(folder: str) -> Partition:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    return {name: value for name, value in levels if name != _WRITE}

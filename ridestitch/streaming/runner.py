@@ -1,0 +1,85 @@
+"""Run a stream through a function of each micro-batch."""
+
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ridestitch.runtime import settings
+from ridestitch.sinks.table import Mark, Table
+
+BatchHandler = Callable[[DataFrame, Mark], None]
+"""Gets a micro-batch and its mark. A batch that is replayed after a stop has the same mark."""
+
+# RocksDB keeps state on disk, so it may outgrow the executors' memory.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+
+def start(
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    every_seconds: float | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume a query: endless with `every_seconds`, else over the input available now."""
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # The query id lives as long as the checkpoint does, and so does the numbering of batches.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, Mark(query_id, number))
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    if every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
+    with settings(stream.sparkSession, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{checkpoint}/progress").start()
+
+
+def catch_up(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append"
+) -> None:
+    """Process all input that the checkpoint has not seen yet, and return."""
+    start(stream, handle, checkpoint, output_mode=output_mode).awaitTermination()
+
+
+def appending_to(table: Table) -> BatchHandler:
+    """A handler that appends each micro-batch to `table` exactly once."""
+
+    def append(batch: DataFrame, mark: Mark) -> None:
+        if table.has(mark):
+            # Spark's state store only moves on when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        table.append(batch, mark)
+
+    return append
+
+
+def interrupt_after(batches: int, stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+    """A recovery drill: break the query off once it has handled `batches` micro-batches.
+
+    The break comes before Spark records the last of them as done, so the next start replays it.
+    """
+    handled = 0
+
+    def handle_then_break(batch: DataFrame, mark: Mark) -> None:
+        nonlocal handled
+        handle(batch, mark)
+        handled += 1
+        if handled == batches:
+            raise InterruptedError("planned interruption")
+
+    try:
+        catch_up(stream, handle_then_break, checkpoint)
+    except StreamingQueryException:
+        if handled != batches:
+            raise
