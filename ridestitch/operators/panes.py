@@ -26,6 +26,7 @@ from ridestitch.operators.ordered import FIRST_SLICE, SLICE, time_slices
 from ridestitch.operators.sessions import (
     LIVE_MEASURES,
     LIVE_SUMMARY,
+    POINT,
     admitted_spans,
     describe,
     is_overdue,
@@ -123,7 +124,8 @@ class _Summaries:
         columns = []
         for name in _Session._fields:
             if name in ("begin", "end"):
-                order = pc.sort_indices(table[name])
+                points = pa.Table.from_struct_array(table[name])
+                order = pc.sort_indices(points, [(field, "ascending") for field in POINT.names])
                 self._ranked[name] = table[name].take(order)
                 columns.append(np.argsort(order.to_numpy()).tolist())
             else:

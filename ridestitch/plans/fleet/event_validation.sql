@@ -2,7 +2,8 @@
 SELECT DISTINCT message_id, received_at, rule_name, ride_id
 FROM (
     SELECT *, unnest([
-        if(abs(latitude) <= 90 AND abs(longitude) <= 180, NULL, 'position'),
+        if(isfinite(latitude) AND isfinite(longitude)
+           AND abs(latitude) <= 90 AND abs(longitude) <= 180, NULL, 'position'),
         if(latitude = 0 AND longitude = 0, 'no_fix', NULL),
         if(isfinite(meter_reading) AND isfinite(meter_increment)
            AND meter_reading >= 0 AND meter_increment >= 0, NULL, 'meter'),

@@ -8,4 +8,5 @@ SELECT *,
            sin(radians(latitude))
        ] AS unit
 FROM first_deliveries
-WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
+WHERE isfinite(latitude) AND isfinite(longitude)
+  AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)

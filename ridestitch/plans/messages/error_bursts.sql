@@ -1,8 +1,8 @@
--- uses: checked_messages
+-- uses: judged_messages
 WITH bad AS (
     SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS bucket,
            count(*) AS deliveries, count(error_message) AS errors
-    FROM checked_messages
+    FROM judged_messages
     GROUP BY bucket
     HAVING errors >= 3 AND errors * 5 >= deliveries
 ),

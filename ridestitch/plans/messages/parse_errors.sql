@@ -1,4 +1,4 @@
--- uses: checked_messages
+-- uses: judged_messages
 SELECT message_id, value AS input_data, error_message, ts AS timestamp
-FROM checked_messages
+FROM judged_messages
 WHERE error_message IS NOT NULL

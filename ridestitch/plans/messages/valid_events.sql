@@ -1,4 +1,4 @@
--- uses: checked_messages
+-- uses: judged_messages
 SELECT * EXCLUDE (value, error_message) REPLACE (coalesce(ts, timestamp) AS ts)
-FROM checked_messages
+FROM judged_messages
 WHERE error_message IS NULL

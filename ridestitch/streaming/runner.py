@@ -64,7 +64,13 @@ def appending_to(table: Table) -> BatchHandler:
     return append
 
 
-def interrupt_after(batches: int, stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+def interrupt_after(
+    batches: int,
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    output_mode: str = "append",
+) -> None:
     """A recovery drill: break the query off once it has handled `batches` micro-batches.
 
     The break comes before Spark records the last of them as done, so the next start replays it.
@@ -79,7 +85,7 @@ def interrupt_after(batches: int, stream: DataFrame, handle: BatchHandler, check
             raise InterruptedError("planned interruption")
 
     try:
-        catch_up(stream, handle_then_break, checkpoint)
+        catch_up(stream, handle_then_break, checkpoint, output_mode)
     except StreamingQueryException:
         if handled != batches:
             raise

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import odd_tables, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Europe/Helsinki")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,3 +34,15 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """A data folder of small tables that are full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, samples, odd_data) -> str:
+    """Each of the two kinds of data folder in turn."""
+    return odd_data if request.param == "odd" else str(samples / "sf0.01")
