@@ -15,7 +15,6 @@ from ridestitch.schemas import EXPORTED_MESSAGE, MESSAGE
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sinks.session_tables import PLAIN_NAME
 from ridestitch.sources.streams import FileFeed, kafka_messages
-from ridestitch.streaming import runner
 from ridestitch.streaming.ride_job import RideJob
 
 
@@ -42,8 +41,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     derive_watermark = options.derive_watermark or options.source_format == "kafka"
     job = RideJob(_dataset(spark, options), checkpoint, _policy(options), derive_watermark)
     every_seconds = options.trigger_seconds if options.until == "stopped" else None
-    query = runner.start(_messages(spark, options), job.process, checkpoint, every_seconds)
-    query.awaitTermination()
+    job.start(_messages(spark, options), every_seconds).awaitTermination()
     if options.until == "end-of-input":
         job.finish()
 

@@ -7,10 +7,11 @@ regular expression first turns every string into "~text" and every number into "
 both its JSON type and its exact text follow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ridestitch.schemas import STRING, record
 
@@ -23,6 +24,8 @@ _NUMBER = rf"(?>{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN)"
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
 # A number in front of a colon stays bare: quoting it would make it a valid field name.
 _TOKEN = rf"(?s){_STRING}|({_NUMBER})(?![ \t\r\n]*+:)"
+# What `from_json` may make of an object, array, boolean or number that it reads into a string.
+_OTHER_TYPE = rf'\A(?:[{{\["]|(?:true|false|{_NUMBER}|)\z)'
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -31,6 +34,16 @@ _STRICT = {
 }
 
 
+def read_plainly(text: Column, types: Mapping[str, DataType]) -> Column:
+    """An ordinary, fast `from_json`. Its numbers can be trusted; for strings see below."""
+    return F.from_json(text, record(**types, **{_MALFORMED: STRING}), _STRICT)
+
+
+def is_surely_string(value: Column) -> Column:
+    """Whether a string field of `read_plainly` can only have been a non-empty JSON string."""
+    return ~value.rlike(_OTHER_TYPE)
+
+
 def read_object(text: Column, names: Sequence[str]) -> Column:
     """Read the named fields of the JSON object at the start of `text`, for use with `field`."""
     schema = record(**{_TAG + name: STRING for name in names}, **{_MALFORMED: STRING})
@@ -38,7 +51,7 @@ def read_object(text: Column, names: Sequence[str]) -> Column:
 
 
 def is_malformed(parsed: Column) -> Column:
-    """Whether `read_object` found no well-formed object."""
+    """Whether `read_object` or `read_plainly` could not read the text."""
     return parsed.isNull() | parsed[_MALFORMED].isNotNull()
 
 

@@ -2,6 +2,10 @@
 
 Everything here works row by row inside the JVM, so it serves batch and streaming input alike, and
 no message can make it fail.
+
+A message is first read by a plain typed `from_json`. That settles the great majority, whose fields
+are all there and leave no doubt about their JSON types. Only the rest pay for the type-strict
+reading of `json_values`, which accepts the unusual valid ones and names the fault of the others.
 """
 
 from typing import NamedTuple
@@ -12,6 +16,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from ridestitch.functions import json_values
 from ridestitch.functions.clock import parse_instant, to_millis
+from ridestitch.runtime import built_once
 from ridestitch.schemas import PAYLOAD, STRING, TIMESTAMP
 
 _BLANK = r"\A[ \t\r\n]*+\z"
@@ -36,16 +41,13 @@ def check_messages(messages: DataFrame, allow_quoted_numbers: bool = False) -> D
     With `allow_quoted_numbers`, numeric fields may also come as strings like "12.5"; the added
     column `repaired` says whether one did.
     """
-    parsed = F.col("_parsed")
-    tagged = {field.name: json_values.field(parsed, field.name) for field in PAYLOAD}
-    typed = {f.name: _typed(tagged[f.name], f, allow_quoted_numbers) for f in PAYLOAD}
-    if allow_quoted_numbers:
-        numeric = [f.name for f in PAYLOAD if isinstance(f.dataType, NumericType)]
-        typed["repaired"] = F.greatest(*[json_values.is_string(tagged[name]) for name in numeric])
-
-    rows = _evaluate_once(messages, _parsed=json_values.read_object(F.col("value"), PAYLOAD.names))
-    rows = _evaluate_once(rows, **typed)
-    return rows.withColumn("error_message", _first_fault(parsed, tagged)).drop("_parsed")
+    *steps, outcome = _parsing_steps(allow_quoted_numbers)
+    rows = messages
+    for step in steps:
+        rows = rows.select("*", step)
+    # A filter on a plain projection is pushed below it with a copy of each expression it uses,
+    # which would parse a message many times. Filters do not move past a generator.
+    return rows.select(*messages.columns, F.inline_outer(F.array(outcome)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -78,6 +80,52 @@ def is_refused() -> Column:
     return F.col("error_message").isNotNull()
 
 
+@built_once
+def _parsing_steps(allow_quoted_numbers: bool) -> tuple[Column, ...]:
+    """Columns of which each builds on those before; the last is a struct of the final fields."""
+    as_written = {f.name: STRING if f.dataType == TIMESTAMP else f.dataType for f in PAYLOAD}
+    plain, strict = F.col("_plain"), F.col("_strict")
+    fields = {name: plain[name] for name in PAYLOAD.names} | {"timestamp": F.col("_instant")}
+    is_settled = (
+        ~json_values.is_malformed(plain)
+        & F.least(*[value.isNotNull() for value in fields.values()])
+        & json_values.is_surely_string(plain["ride_id"])
+        & json_values.is_surely_string(plain["ride_status"])
+    )
+    fields["error_message"] = F.lit(None)
+    if allow_quoted_numbers:
+        fields["repaired"] = F.lit(False)
+    return (
+        json_values.read_plainly(F.col("value"), as_written).alias("_plain"),
+        parse_instant(plain["timestamp"]).alias("_instant"),
+        F.when(~is_settled, _read_strictly(allow_quoted_numbers)).alias("_strict"),
+        F.struct(*[F.coalesce(strict[name], value).alias(name) for name, value in fields.items()]),
+    )
+
+
+def _read_strictly(allow_quoted_numbers: bool) -> Column:
+    """A struct of the typed payload fields of `value`, its `error_message` and `repaired`."""
+    text = F.col("value")
+
+    def judge(parsed: Column) -> Column:
+        is_blank = text.isNull() | text.rlike(_BLANK)
+        unreadable = F.when(is_blank, "empty message").otherwise("malformed JSON")
+        fault = F.when(json_values.is_malformed(parsed), unreadable)
+        values, quoted = [], []
+        for field in PAYLOAD:
+            tagged = json_values.field(parsed, field.name)
+            value = _typed(tagged, field, allow_quoted_numbers)
+            fault = fault.when(tagged.isNull(), f"missing field: {field.name}")
+            fault = fault.when(value.isNull(), f"bad value: {field.name}")
+            values.append(value.alias(field.name))
+            if isinstance(field.dataType, NumericType):
+                quoted.append(json_values.is_string(tagged))
+        return F.struct(*values, fault.alias("error_message"), F.greatest(*quoted).alias("repaired"))
+
+    # The one-element array gives the parsed object a name, so it is not read again for each field.
+    return F.transform(F.array(json_values.read_object(text, PAYLOAD.names)), judge)[0]
+
+
 def _typed(tagged: Column, field: StructField, allow_quoted_numbers: bool) -> Column:
     """The field's value in its declared type, or null if the JSON value does not fit it."""
     if field.dataType == TIMESTAMP:
@@ -89,23 +137,3 @@ def _typed(tagged: Column, field: StructField, allow_quoted_numbers: bool) -> Co
     if allow_quoted_numbers:
         number = F.coalesce(number, json_values.quoted_number_text(tagged))
     return number.try_cast(field.dataType)
-
-
-def _first_fault(parsed: Column, tagged: dict[str, Column]) -> Column:
-    text = F.col("value")
-    unreadable = F.when(text.isNull() | text.rlike(_BLANK), "empty message")
-    fault = F.when(json_values.is_malformed(parsed), unreadable.otherwise("malformed JSON"))
-    for name, value in tagged.items():
-        reason = F.when(value.isNull(), f"missing field: {name}").otherwise(f"bad value: {name}")
-        fault = fault.when(F.col(name).isNull(), reason)
-    return fault
-
-
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
-
-    A filter on a plain projection is pushed below it with a copy of each expression it uses, which
-    would parse every message once per field. Filters do not move past a generator.
-    """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))

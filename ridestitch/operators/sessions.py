@@ -15,6 +15,7 @@ from ridestitch.config import DEFAULT_POLICY, LATE, ON_TIME, SessionPolicy
 from ridestitch.functions.clock import format_window, wall_clock_micros
 from ridestitch.operators.lateness import is_admitted
 from ridestitch.operators.spans import Measures, merge_spans
+from ridestitch.runtime import built_once
 from ridestitch.schemas import BIGINT, INT, STRING, TIMESTAMP, record
 
 # Events are ordered by these fields to find a session's begin and end.
@@ -100,7 +101,12 @@ def is_overdue(policy: SessionPolicy) -> Column:
 
 def describe(summaries: DataFrame, policy: SessionPolicy, *extra: Column | str) -> DataFrame:
     """The session record of each summary, followed by the `extra` columns."""
-    return summaries.select(
+    return summaries.select(*_record_columns(policy), *extra)
+
+
+@built_once
+def _record_columns(policy: SessionPolicy) -> tuple[Column, ...]:
+    return (
         F.col("ride_id").alias("session_id"),
         F.col("begin.timestamp").alias("begin_timestamp"),
         F.col("end.timestamp").alias("end_timestamp"),
@@ -108,7 +114,6 @@ def describe(summaries: DataFrame, policy: SessionPolicy, *extra: Column | str)
         F.col("begin.ride_status").alias("begin_status"),
         F.col("end.ride_status").alias("end_status"),
         window_id(policy),
-        *extra,
     )
 
 

@@ -7,7 +7,7 @@ from ridestitch.config import HOUR
 from ridestitch.functions.clock import reporting_periods, truncate
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import BIGINT, BINARY, TIMESTAMP, record
-from ridestitch.sinks.table import Table
+from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.tables import read_table
 
 HOURLY_ACTIVITY = record(hour_start=TIMESTAMP, event_rows=BIGINT, rides=BINARY)
@@ -42,7 +42,7 @@ def activity_by_period(hourly: DataFrame) -> DataFrame:
 
 def approx_active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly sketches, and estimate from them the rides active in each period."""
-    sketches = Table(spark, new_workspace(spark, "hourly-activity"), HOURLY_ACTIVITY)
+    sketches = BatchTable(spark, new_workspace(spark, "hourly-activity"), HOURLY_ACTIVITY)
     sketches.append(hourly_activity(read_table(spark, data_dir, "ride_events")))
     return activity_by_period(sketches.read())
 

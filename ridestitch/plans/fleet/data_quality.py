@@ -14,7 +14,7 @@ from ridestitch.operators.sessions import POINT
 from ridestitch.operators.tracks import TOP_SPEED_METRES_PER_SECOND, TRACK_ORDER, linked_points
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import RIDE_EVENT, STRING, record
-from ridestitch.sinks.table import Table
+from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.tables import read_table
 
 QUARANTINED_EVENT = record(RIDE_EVENT, failed_rules=ArrayType(STRING))
@@ -36,7 +36,7 @@ def _has_finite_meter() -> Column:
     return is_finite("meter_reading") & is_finite("meter_increment")
 
 
-def screen_events(events: DataFrame, clean: Table, quarantine: Table) -> None:
+def screen_events(events: DataFrame, clean: BatchTable, quarantine: BatchTable) -> None:
     """Append each event to one of the two tables; a quarantined one lists the rules it fails."""
     rules = event_rules()
     passes = F.least(*rules.values())
@@ -48,8 +48,8 @@ def screen_events(events: DataFrame, clean: Table, quarantine: Table) -> None:
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the events, and list each quarantined delivery once per rule that it fails."""
     workspace = new_workspace(spark, "event-validation")
-    clean = Table(spark, f"{workspace}/clean", RIDE_EVENT)
-    quarantine = Table(spark, f"{workspace}/quarantine", QUARANTINED_EVENT)
+    clean = BatchTable(spark, f"{workspace}/clean", RIDE_EVENT)
+    quarantine = BatchTable(spark, f"{workspace}/quarantine", QUARANTINED_EVENT)
     screen_events(read_table(spark, data_dir, "ride_events"), clean, quarantine)
     rule = F.explode("failed_rules").alias("rule_name")
     return quarantine.read().select("message_id", "received_at", rule, "ride_id").distinct()

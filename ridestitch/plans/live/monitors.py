@@ -1,18 +1,14 @@
 """Streams that watch the feed and the fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridestitch.functions.clock import millis_between, utc_date
-from ridestitch.runtime import new_workspace
+from ridestitch.runtime import new_job_folders
 from ridestitch.schemas import ARRIVAL
-from ridestitch.sinks.table import Table
 from ridestitch.sources.streams import replay, stream_table
 from ridestitch.sources.tables import read_table
-from ridestitch.streaming.deliveries import only_first, with_first_sightings
+from ridestitch.streaming.deliveries import DelayQuantiles, FirstDeliveries
 from ridestitch.streaming.meter_rate import MeterRate
-from ridestitch.streaming.ride_watch import LatestPositions, SilenceAlerts, TripPairs, signs_of_life
-from ridestitch.streaming.runner import appending_to, catch_up
+from ridestitch.streaming.ride_watch import LatestPositions, SilenceAlerts, TripPairs
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -21,74 +17,46 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every message, appended to a table as the stream goes by."""
-    workspace = new_workspace(spark, "first-deliveries")
-    messages = read_table(spark, data_dir, "ride_messages").drop("watermark")
-    table = Table(spark, f"{workspace}/messages", messages.schema)
-    with replay(messages, ARRIVAL) as feed:
-        stream = with_first_sightings(feed.stream(spark))
-        catch_up(stream, only_first(appending_to(table)), workspace)
-    return table.read()
+    job = FirstDeliveries(spark, *new_job_folders(spark, "first-deliveries"))
+    with replay(read_table(spark, data_dir, "ride_messages").drop("watermark"), ARRIVAL) as feed:
+        job.run_to_end(feed.stream(spark))
+    return job.table.read()
 
 
 def stream_meter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, pickups and takings over five-minute windows that start every minute."""
-    workspace = new_workspace(spark, "meter-rate")
-    job = MeterRate(spark, f"{workspace}/windows", workspace)
+    job = MeterRate(spark, *new_job_folders(spark, "meter-rate"))
     events = _events(spark, data_dir, "watermark", "ts", "ride_status", "meter_increment")
     with replay(events, ARRIVAL) as feed:
-        catch_up(feed.stream(spark), job.process, workspace)
+        job.run_to_end(feed.stream(spark))
     return job.read()
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's newest position, status and meter reading, upserted from the stream."""
-    workspace = new_workspace(spark, "latest-positions")
-    job = LatestPositions(spark, f"{workspace}/positions")
-    catch_up(stream_table(spark, data_dir, "ride_events"), job.process, workspace)
+    job = LatestPositions(spark, *new_job_folders(spark, "latest-positions"))
+    job.run_to_end(stream_table(spark, data_dir, "ride_events"))
     return job.read()
 
 
 def stream_pickup_dropoff_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup of the stream with its dropoff, or with none if none came within two hours."""
-    workspace = new_workspace(spark, "trip-pairs")
-    job = TripPairs(spark, workspace)
+    job = TripPairs(spark, *new_job_folders(spark, "trip-pairs"))
     with replay(_events(spark, data_dir, "ride_id", "ts", "ride_status"), ARRIVAL) as feed:
-        catch_up(with_first_sightings(feed.stream(spark)), only_first(job.process), workspace)
+        job.run_to_end(feed.stream(spark))
     return job.read()
 
 
 def stream_silent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for unfinished rides that sent nothing for two minutes."""
-    workspace = new_workspace(spark, "silent-rides")
-    job = SilenceAlerts(spark, f"{workspace}/alerts", workspace)
+    job = SilenceAlerts(spark, *new_job_folders(spark, "silent-rides"))
     with replay(_events(spark, data_dir, "ride_id", "ride_status"), ARRIVAL) as feed:
-        catch_up(signs_of_life(feed.stream(spark)), job.process, workspace, "update")
-    job.finish()
+        job.run_to_end(feed.stream(spark))
     return job.alerts.read()
 
 
-def delay_quantiles(messages: DataFrame) -> DataFrame:
-    """Per day of arrival, the median and far tail of the delivery delay, to 0.005% in rank.
-
-    On a stream the state is one mergeable sketch per day.
-    """
-    quantiles = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
-    delay = millis_between("ts", "received_at")
-    sketch = F.percentile_approx(delay, list(quantiles.values()), accuracy=20_000)
-    return (
-        messages.dropna(subset="ts")
-        .groupBy(utc_date("received_at").alias("received_day"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            *[sketch[position].alias(name) for position, name in enumerate(quantiles)],
-        )
-    )
-
-
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily delay quantiles as the stream of messages leaves them."""
-    workspace = new_workspace(spark, "delay-quantiles")
-    daily = delay_quantiles(stream_table(spark, data_dir, "ride_messages"))
-    table = Table(spark, f"{workspace}/quantiles", daily.schema)
-    catch_up(daily, lambda days, mark: table.overwrite(days), workspace, "complete")
-    return table.read()
+    """Per day of arrival, the median and far tail of the delivery delay, kept by a stream."""
+    job = DelayQuantiles(spark, *new_job_folders(spark, "delay-quantiles"))
+    job.run_to_end(stream_table(spark, data_dir, "ride_messages"))
+    return job.table.read()

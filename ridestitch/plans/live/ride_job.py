@@ -6,45 +6,45 @@ from pyspark.sql import functions as F
 from ridestitch import cli
 from ridestitch.backfill import backfill
 from ridestitch.config import LATE
-from ridestitch.operators.parsing import parse_messages
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import ARRIVAL, SESSION_VERSION
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sinks.table import Mark
 from ridestitch.sources.streams import replay, stream_table
 from ridestitch.sources.tables import read_table, spread
+from ridestitch.streaming.deliveries import DeadLetters
+from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.ride_job import RideJob
-from ridestitch.streaming.runner import catch_up, interrupt_after
 
 
 def _session_rows(dataset: Dataset) -> DataFrame:
     return dataset.sessions.read().select("dest_table", *SESSION_VERSION.names)
 
 
-def _run_to_end(messages: DataFrame, workspace: str) -> Dataset:
-    """Start the job in `workspace`, or resume it from there, and see its input out."""
-    dataset = Dataset(messages.sparkSession, f"{workspace}/dataset")
-    job = RideJob(dataset, f"{workspace}/checkpoint")
-    catch_up(messages, job.process, f"{workspace}/checkpoint")
-    job.finish()
-    return dataset
+def _job_in(spark: SparkSession, workspace: str) -> RideJob:
+    """The job as a freshly started process finds it in `workspace`."""
+    return RideJob(Dataset(spark, f"{workspace}/dataset"), f"{workspace}/checkpoint")
 
 
 def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session tables after the live job has taken the recorded messages in order of arrival."""
+    job = _job_in(spark, new_workspace(spark, "ride-job"))
     with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
-        return _session_rows(_run_to_end(feed.stream(spark), new_workspace(spark, "ride-job")))
+        job.run_to_end(feed.stream(spark))
+    return _session_rows(job.dataset)
 
 
 def ride_stream_job_restart(spark: SparkSession, data_dir: str, stop_after: int = 1) -> DataFrame:
-    """A recovery drill: break the job off, resume it, start it once more, and count its tables."""
+    """A recovery drill: break the job off, resume it, start it once more, and count its tables.
+
+    The break falls after `stop_after` micro-batches, with input unread and sessions open.
+    """
     workspace = new_workspace(spark, "ride-job-restart")
-    with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
-        doomed = RideJob(Dataset(spark, f"{workspace}/dataset"), f"{workspace}/checkpoint")
-        interrupt_after(stop_after, feed.stream(spark), doomed.process, f"{workspace}/checkpoint")
-        _run_to_end(feed.stream(spark), workspace)
-        dataset = _run_to_end(feed.stream(spark), workspace)
+    with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL, stop_after + 1) as feed:
+        RecoveryDrill(_job_in(spark, workspace), stop_after).catch_up(feed.stream(spark))
+        _job_in(spark, workspace).run_to_end(feed.stream(spark))
+        _job_in(spark, workspace).run_to_end(feed.stream(spark))
 
+    dataset = _job_in(spark, workspace).dataset
     rows = F.count("*").alias("row_count")
     errors = dataset.errors.read().groupBy(F.lit("errors").alias("table_name")).agg(rows)
     sessions = (
@@ -98,9 +98,6 @@ def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "dead-letters")
     errors = Dataset(spark, f"{workspace}/dataset").errors
     errors.append(read_table(spark, data_dir, "stored_errors"))
-
-    def append_refused(messages: DataFrame, mark: Mark) -> None:
-        errors.append(parse_messages(spread(messages)).errors.hint("rebalance"), mark)
-
-    catch_up(stream_table(spark, data_dir, "ride_messages"), append_refused, f"{workspace}/checkpoint")
+    job = DeadLetters(errors, f"{workspace}/checkpoint")
+    job.catch_up(stream_table(spark, data_dir, "ride_messages"))
     return errors.read()

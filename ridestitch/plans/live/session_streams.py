@@ -4,73 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestitch.functions.versions import sequence_number
 from ridestitch.operators.sessions import POINT
-from ridestitch.runtime import new_workspace
-from ridestitch.schemas import ARRIVAL, SESSION, SESSION_VERSION
+from ridestitch.runtime import new_job_folders
+from ridestitch.schemas import ARRIVAL, SESSION_VERSION
 from ridestitch.sinks.session_tables import SessionTables
-from ridestitch.sinks.table import Table
 from ridestitch.sources.streams import replay, stream_table
 from ridestitch.sources.tables import read_table
-from ridestitch.streaming.final_sessions import HourlySessions, closed_sessions
-from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog, with_trigger_time
-from ridestitch.streaming.runner import appending_to, catch_up
+from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
+from ridestitch.streaming.jobs import StreamJob
+from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog
+from ridestitch.streaming.ride_job import SessionUpserts
 
+_SESSION_INPUT = ("ride_id", "ts", *POINT.names)
 
-def _session_input(spark: SparkSession, data_dir: str, *envelope: str) -> DataFrame:
+
+def _run_on_events(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
     events = read_table(spark, data_dir, "ride_events")
-    return events.select(*envelope, "ride_id", "ts", *POINT.names)
+    with replay(events.select(*ARRIVAL, "watermark", *_SESSION_INPUT), ARRIVAL) as feed:
+        job.run_to_end(feed.stream(spark))
 
 
 def session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of all sessions: early per event, on time at the watermark, and late."""
-    workspace = new_workspace(spark, "panes")
-    job = PaneLog(spark, f"{workspace}/log", workspace)
-    with replay(_session_input(spark, data_dir, *ARRIVAL, "watermark"), ARRIVAL) as feed:
-        catch_up(feed.stream(spark), job.process, workspace)
-    job.finish()
+    job = PaneLog(spark, *new_job_folders(spark, "panes"))
+    _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def late_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late corrections that remain when each is held back for the late wait."""
-    workspace = new_workspace(spark, "late-panes")
-    job = LatePaneLog(spark, f"{workspace}/log", workspace)
-    with replay(_session_input(spark, data_dir, *ARRIVAL, "watermark"), ARRIVAL) as feed:
-        catch_up(feed.stream(spark), job.process, workspace)
-    job.finish()
+    job = LatePaneLog(spark, *new_job_folders(spark, "late-panes"))
+    _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def live_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panes fired by the wall clock. Which ones fire depends on timing; the last of each does not."""
-    workspace = new_workspace(spark, "wall-clock-panes")
-    job = WallClockPaneLog(spark, f"{workspace}/log", workspace)
-    with replay(_session_input(spark, data_dir, *ARRIVAL, "watermark"), ARRIVAL) as feed:
-        catch_up(with_trigger_time(feed.stream(spark)), job.process, workspace)
-    job.finish()
+    """Panes fired by the wall clock. Which fire depends on timing; each session's last does not."""
+    job = WallClockPaneLog(spark, *new_job_folders(spark, "wall-clock-panes"))
+    _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that closed while the events streamed in by `ts`; open ones stay in the state."""
-    workspace = new_workspace(spark, "closed-sessions")
-    table = Table(spark, f"{workspace}/sessions", SESSION)
-    with replay(_session_input(spark, data_dir), ["ts"]) as feed:
-        catch_up(closed_sessions(feed.stream(spark)), appending_to(table), workspace)
-    return table.read()
+    """The sessions that closed while the events streamed in by `ts`; open ones stay in state."""
+    job = ClosedSessions(spark, *new_job_folders(spark, "closed-sessions"))
+    with replay(read_table(spark, data_dir, "ride_events").select(*_SESSION_INPUT), ["ts"]) as feed:
+        job.catch_up(feed.stream(spark))
+    return job.read()
 
 
 def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard's table of sessions per hour, fed from the stream of raw messages."""
-    workspace = new_workspace(spark, "hourly-sessions")
-    job = HourlySessions(spark, workspace)
-    catch_up(stream_table(spark, data_dir, "ride_messages"), job.process, workspace)
+    job = HourlySessions(spark, *new_job_folders(spark, "hourly-sessions"))
+    job.run_to_end(stream_table(spark, data_dir, "ride_messages"))
     return job.totals.read()
 
 
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session tables after a stream of versions, some repeated or stale, was upserted."""
-    workspace = new_workspace(spark, "stream-upsert")
-    tables = SessionTables(spark, workspace)
-    with replay(read_table(spark, data_dir, "session_changes"), ["ingested_at", "change_id"]) as feed:
-        catch_up(feed.stream(spark), tables.apply, workspace)
-    return tables.read().select("dest_table", *SESSION_VERSION.names, sequence_number())
+    dataset, checkpoint = new_job_folders(spark, "stream-upsert")
+    job = SessionUpserts(SessionTables(spark, dataset), checkpoint)
+    changes = read_table(spark, data_dir, "session_changes")
+    with replay(changes, ["ingested_at", "change_id"], least_batches=3) as feed:
+        job.run_to_end(feed.stream(spark))
+    return job.tables.read().select("dest_table", *SESSION_VERSION.names, sequence_number())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridestitch.operators.parsing import accepted, check_messages, is_refused, without_valid_text
 from ridestitch.runtime import new_workspace, persisted
 from ridestitch.schemas import BOOLEAN, PAYLOAD, STRING, TIMESTAMP, record
-from ridestitch.sinks.table import Table
+from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.tables import read_table
 
 RECOVERED_EVENT = record(record(ts=TIMESTAMP), PAYLOAD, repaired=BOOLEAN)
@@ -31,7 +31,7 @@ def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retry_errors(errors: DataFrame, recovered: Table, still_failing: Table) -> None:
+def retry_errors(errors: DataFrame, recovered: BatchTable, still_failing: BatchTable) -> None:
     """Parse each distinct stored error again, allowing quoted numbers, and write both outcomes."""
     messages = errors.select(F.col("input_data").alias("value"), F.col("timestamp").alias("ts"))
     checked = check_messages(messages.distinct(), allow_quoted_numbers=True)
@@ -44,8 +44,8 @@ def retry_errors(errors: DataFrame, recovered: Table, still_failing: Table) -> N
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride events that a second, more lenient parse recovers from the stored errors."""
     workspace = new_workspace(spark, "dead-letter-replay")
-    recovered = Table(spark, f"{workspace}/recovered", RECOVERED_EVENT)
-    still_failing = Table(spark, f"{workspace}/still_failing", FAILED_INPUT)
+    recovered = BatchTable(spark, f"{workspace}/recovered", RECOVERED_EVENT)
+    still_failing = BatchTable(spark, f"{workspace}/still_failing", FAILED_INPUT)
     retry_errors(read_table(spark, data_dir, "stored_errors"), recovered, still_failing)
     return recovered.read()
 

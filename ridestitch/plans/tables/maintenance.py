@@ -5,13 +5,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestitch.functions.clock import utc_date
 from ridestitch.functions.versions import destination, has_key, sequence_number, write_rank
 from ridestitch.operators.ranking import keep_greatest
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import BIGINT, SESSION_CHANGE, SESSION_VERSION, STRING, record
+from ridestitch.sinks.batches import BatchTable
+from ridestitch.sinks.partitioned import PartitionedTable
 from ridestitch.sinks.session_tables import SessionTables, table_folder
-from ridestitch.sinks.table import Table
 from ridestitch.sources.tables import read_table
 
 MUTATION = record(
@@ -82,8 +82,8 @@ class ChangeFeed:
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = "sessions") -> None:
         by_table = {"table": table_folder(prefix)}
-        self.mutations = Table(spark, f"{path}/mutations", MUTATION, by_table)
-        self.unroutable = Table(spark, f"{path}/unroutable", SESSION_CHANGE)
+        self.mutations = PartitionedTable(spark, f"{path}/mutations", MUTATION, by_table)
+        self.unroutable = BatchTable(spark, f"{path}/unroutable", SESSION_CHANGE)
         self._prefix = prefix
 
     def publish(self, changes: DataFrame) -> None:
@@ -102,15 +102,15 @@ def change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.mutations.read().select(*MUTATION.names)
 
 
-def change_log(spark: SparkSession, path: str) -> Table:
-    """The log of session changes at `path`, divided by ingestion day."""
-    return Table(spark, path, SESSION_CHANGE, {"ingest_day": utc_date("ingested_at")})
+def change_log(spark: SparkSession, path: str) -> BatchTable:
+    """The log of session changes at `path`."""
+    return BatchTable(spark, path, SESSION_CHANGE)
 
 
-def compact(log: Table, cut_off: datetime) -> None:
+def compact(log: BatchTable, cut_off: datetime) -> None:
     """Keep only each key's winning change from before `cut_off`, and every later change once.
 
-    The compacted log replaces the old one in a single commit.
+    The compacted log takes the place of the old one only when it is complete.
     """
     changes = log.read()
     is_old = F.col("ingested_at") < F.lit(cut_off)

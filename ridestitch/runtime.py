@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MEGABYTE = 1 << 20
 
+Built = TypeVar("Built")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and working tables.
@@ -34,6 +38,12 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ridestitch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_job_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """An output path and a checkpoint path for one run of a streaming job."""
+    workspace = new_workspace(spark, purpose)
+    return f"{workspace}/output", f"{workspace}/checkpoint"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -43,7 +53,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # Lets adaptive execution size the cached partitions, so small batches give few tasks and files.
+    resize = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, resize):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -70,5 +83,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return rows.selectExpr(*columns)
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache, per Spark context, a function that builds large column expressions.
+
+    Every node of an expression costs calls into the JVM, which adds up over micro-batches.
+    """
+    cached = lru_cache(maxsize=16)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))

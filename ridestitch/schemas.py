@@ -19,7 +19,8 @@ from pyspark.sql.types import (
 BIGINT = LongType()
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
-DATES = ArrayType(DateType())
+DATE = DateType()
+DATES = ArrayType(DATE)
 DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()

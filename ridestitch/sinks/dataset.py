@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from ridestitch.schemas import PARSING_ERROR
+from ridestitch.sinks.batches import BatchTable
 from ridestitch.sinks.session_tables import SessionTables
-from ridestitch.sinks.table import Table
 
 
 class Dataset:
@@ -20,7 +20,7 @@ class Dataset:
         if sessions_table.lower() == errors_table.lower():
             raise ValueError("the sessions table and the errors table need different names")
         self.spark = spark
-        self.errors = Table(spark, f"{path}/{errors_table}", PARSING_ERROR)
+        self.errors = BatchTable(spark, f"{path}/{errors_table}", PARSING_ERROR)
         self.sessions = SessionTables(spark, path, sessions_table)
 
     def unreferenced(self) -> list[str]:

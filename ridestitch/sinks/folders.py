@@ -1,18 +1,25 @@
 """Paths on any file system that Spark can reach, through its Hadoop client."""
 
+import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+    """A folder on HDFS, an object store or a local disk. Names are relative to it.
+
+    It deletes nothing but subfolders that were written through this very object: see `claim`.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._new_path = self._hadoop.fs.Path
+        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
+        self._delete_at: dict[str, float] = {}
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of this name is there."""
@@ -20,9 +27,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, sorted."""
+        found = self._files.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # Joined in the JVM, so that a thousand partitions do not take a thousand calls.
+        paths = self._hadoop.util.StringUtils.join("\n", self._hadoop.fs.FileUtil.stat2Paths(found))
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -34,7 +45,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = draft_name()
         stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
@@ -42,8 +53,12 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def create_folder(self, name: str) -> None:
+        """Create an empty subfolder."""
+        self._files.mkdirs(self._child(name))
+
     def rename(self, name: str, new_name: str) -> None:
-        """Move a file to a name that is free, creating its folder if needed."""
+        """Move a file or folder to a name that is free, creating its parent if needed."""
         target = self._child(new_name)
         if self._files.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")
@@ -55,9 +70,27 @@ class Folder:
         """Set a file's modification time, where the file system allows it."""
         self._files.setTimes(self._child(name), epoch_millis, -1)
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder. Only for folders that the caller has made in this run."""
-        self._files.delete(self._child(name), True)
+    def claim(self, names: Iterable[str]) -> None:
+        """Record subfolders that the caller has just made, which `discard` may then delete."""
+        self._claimed.update(names)
+
+    def discard(self, names: Iterable[str], after_seconds: float = 0) -> None:
+        """Delete those of `names` that were claimed, once their readers have had time to finish.
+
+        A folder that is not due yet is deleted by a later call. Any other name is left alone.
+        """
+        now = time.monotonic()
+        for name in self._claimed.intersection(names):
+            self._claimed.remove(name)
+            self._delete_at[name] = now + after_seconds
+        for name in [name for name, due in self._delete_at.items() if due <= now]:
+            self._files.delete(self._child(name), True)
+            del self._delete_at[name]
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._new_path(f"{self.path}/{name}")
+
+
+def draft_name() -> str:
+    """A name for unfinished output. Parquet readers skip names that begin with an underscore."""
+    return f"_draft-{uuid.uuid4().hex}"

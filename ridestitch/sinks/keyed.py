@@ -1,4 +1,4 @@
-"""Upserts by primary key."""
+"""Upserts by primary key, as joins and aggregations over Parquet."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from ridestitch.operators.ranking import keep_greatest
 from ridestitch.runtime import MEGABYTE, estimated_bytes, persisted
-from ridestitch.sinks.table import Table
+from ridestitch.sinks.batches import BatchTable
+from ridestitch.sinks.partitioned import PartitionedTable, every_partition
 
 MERGE_AT_ONCE_BYTES = 256 * MEGABYTE
 
@@ -36,8 +37,8 @@ class KeyedTable:
         partition_by: Mapping[str, Column],
         merge_at_once_bytes: int = MERGE_AT_ONCE_BYTES,
     ) -> None:
-        self.merged = Table(spark, path, schema, partition_by, cluster_by=keys)
-        self.pending = Table(spark, f"{path}/pending", schema)
+        self.merged = PartitionedTable(spark, path, schema, partition_by, cluster_by=keys)
+        self.pending = BatchTable(spark, f"{path}/pending", schema)
         self._columns = schema.names
         self._keys = list(keys)
         self._rank = rank
@@ -47,7 +48,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of each key, with the partition columns."""
         # The log is looked at first: a merge in between then shows its rows twice, not never.
-        if not self.pending.folders:
+        if not self.pending.batches():
             return self.merged.read()
         pending, stored = self.pending.read(), self.merged.read()
         winners = self._winners(pending, stored).select(*self._columns)
@@ -58,42 +59,57 @@ class KeyedTable:
         """Insert new keys, replace outranked rows and ignore stale ones."""
         rows = rows.select(*self._columns)
         if self._merge_is_due():
-            self._merge(rows.unionByName(self.pending.read()))
+            self._merge(rows.unionByName(self.pending.read()) if self.pending.batches() else rows)
         else:
-            self.pending.append(keep_greatest(rows, self._keys, self._rank))
+            self.pending.append(self._best(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's content by the best of `rows` for each key."""
         self.merge_pending()
-        self.merged.overwrite(keep_greatest(rows.select(*self._columns), self._keys, self._rank))
+        self.merged.replace(every_partition, self._best(rows.select(*self._columns)))
 
     def merge_pending(self) -> None:
         """Move the pending log into the partitions."""
-        if self.pending.folders:
+        if self.pending.batches():
             self._merge(self.pending.read())
 
     def _merge_is_due(self) -> bool:
-        size = estimated_bytes(self.merged.read())
+        size = estimated_bytes(self.merged.read()) if self.merged.folders() else 0
         return (
             size <= self._merge_at_once_bytes
-            or len(self.pending.folders) >= _MOST_PENDING_WRITES
+            or len(self.pending.batches()) >= _MOST_PENDING_WRITES
             or estimated_bytes(self.pending.read()) >= size * _MOST_PENDING_SHARE
         )
 
     def _merge(self, offered: DataFrame) -> None:
-        if not self.merged.folders:
-            self.merged.append(keep_greatest(offered, self._keys, self._rank))
-        else:
+        if self.merged.folders():
             with persisted(self._winners(offered, self.merged.read())) as winners:
-                beaten = winners.where(F.col("_stored").isNotNull())
-                self.merged.replace(beaten.select(*self._keys, "_stored.*"), winners, self._keys)
-        self.pending.drop()
+                self._swap_in(winners)
+        else:
+            self.merged.replace(every_partition, self._best(offered))
+        self.pending.clear()
+
+    def _swap_in(self, winners: DataFrame) -> None:
+        """Add the winners, rewriting only the partitions in which one of them replaces a row."""
+        place = [F.col("_stored")[name].cast("string").alias(name) for name in self._partition_by]
+        places = winners.dropna(subset="_stored").select(*place).distinct()
+        touched = {tuple(row) for row in places.collect()}
+
+        def is_touched(partition: dict[str, str]) -> bool:
+            return tuple(partition.values()) in touched
+
+        unbeaten = self.merged.read(is_touched).join(winners, self._keys, "left_anti")
+        rows = unbeaten.select(*self._columns).union(winners.select(*self._columns))
+        self.merged.replace(is_touched, rows)
 
     def _winners(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
         """The offered rows that take effect; `_stored` locates the row that each replaces."""
         rival = F.struct(self._rank.alias("rank"), *self._partition_by)
         return (
-            keep_greatest(offered, self._keys, self._rank)
+            self._best(offered)
             .join(stored.select(*self._keys, rival.alias("_stored")), self._keys, "left")
             .where(F.col("_stored").isNull() | (self._rank > F.col("_stored.rank")))
         )
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self._keys, self._rank)

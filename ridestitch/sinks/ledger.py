@@ -2,19 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridestitch.functions.clock import utc_date
 from ridestitch.operators.sessions import MEASURES, SUMMARY
 from ridestitch.operators.spans import Measures, merge_spans
-from ridestitch.runtime import persisted
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId
+from ridestitch.sinks.partitioned import Partition, PartitionedTable
 
 
 class SessionLedger:
-    """Mergeable session summaries, divided by the day of their last event. Nothing ever closes."""
+    """Mergeable session summaries, none of which ever closes.
+
+    They are divided by the first and the last day of their span. Spans that overlap share a day, so
+    the days of new events alone tell which partitions they can change.
+    """
 
     def __init__(
         self,
@@ -23,35 +27,33 @@ class SessionLedger:
         schema: StructType = SUMMARY,
         measures: Measures = MEASURES,
     ) -> None:
-        end_day = utc_date(F.timestamp_micros("last_ts"))
-        self.table = Table(spark, path, schema, partition_by={"end_day": end_day})
+        self.table = PartitionedTable(spark, path, schema, _days())
         self._measures = measures
 
     def read(self, since: date = date.min) -> DataFrame:
         """The summaries of the sessions whose last event is on or after `since`."""
-        return self.table.read(lambda partition: partition["end_day"] >= since.isoformat())
+        return self.table.read(lambda partition: partition["last_day"] >= since.isoformat())
 
-    def merge(self, pieces: DataFrame, mark: Mark) -> date | None:
-        """Let the summaries of new events start, extend or join sessions, unless `mark` was seen.
+    def merge(self, spans: DataFrame, batch: BatchId) -> date | None:
+        """Let new spans start, extend or join sessions, unless `batch` was merged before.
 
-        Returns the first day whose sessions may have changed, or None if there are no pieces.
+        `spans` are read twice. Returns the first day whose sessions may have changed, if any.
         """
-        with persisted(pieces):
-            since = pieces.agg(utc_date(F.timestamp_micros(F.min("reach")))).first()[0]
-            if since is None or self.table.has(mark):
-                return since
-            if self.table.folders:
-                self._merge_with(self.read(since), pieces, mark)
-            else:
-                self.table.append(pieces, mark)
-        return since
-
-    def _merge_with(self, stored: DataFrame, pieces: DataFrame, mark: Mark) -> None:
-        extents = pieces.groupBy("ride_id").agg(
-            F.min("reach").alias("_from"), F.max("last_ts").alias("_to")
-        )
-        overlaps = (F.col("last_ts") > F.col("_from")) & (F.col("reach") < F.col("_to"))
-        affected = stored.join(extents, "ride_id").where(overlaps)
-        together = affected.select(*pieces.columns).unionByName(pieces)
-        merged = merge_spans(together, ["ride_id"], self._measures)
-        self.table.replace(affected, merged, ["ride_id", "first_ts"], mark)
+        day_ranges = spans.select(*_days().values()).distinct().collect()
+        if not day_ranges:
+            return None
+
+        def is_affected(partition: Partition) -> bool:
+            start, end = (date.fromisoformat(day) for day in partition.values())
+            return any(first <= end and start <= last for first, last in day_ranges)
+
+        if not self.table.has(batch):
+            stored = self.table.read(is_affected).select(*spans.columns)
+            merged = merge_spans(spans.union(stored), ["ride_id"], self._measures)
+            self.table.replace(is_affected, merged, batch)
+        return min(first for first, _ in day_ranges)
+
+
+def _days() -> dict[str, Column]:
+    bounds = {"first_day": "reach", "last_day": "last_ts"}
+    return {name: utc_date(F.timestamp_micros(bound)) for name, bound in bounds.items()}

@@ -11,8 +11,8 @@ from ridestitch.config import RETENTION_DAYS
 from ridestitch.functions.clock import utc_date
 from ridestitch.functions.versions import destination, has_key, write_rank
 from ridestitch.schemas import SESSION_CHANGE
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.keyed import MERGE_AT_ONCE_BYTES, KeyedTable
-from ridestitch.sinks.table import Mark, Table
 
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -58,7 +58,7 @@ class SessionTables:
             partition_by={"table": table_folder(prefix), "ingest_day": utc_date("ingested_at")},
             merge_at_once_bytes=merge_at_once_bytes,
         )
-        self.unroutable = Table(spark, f"{root}/{prefix}/unroutable", SESSION_CHANGE)
+        self.unroutable = BatchTable(spark, f"{root}/{prefix}/unroutable", SESSION_CHANGE)
         self._folder = self.storage.merged.folder
         self._defined: set[str] = set()
 
@@ -76,9 +76,9 @@ class SessionTables:
         files = self._folder.glob(f"table=*/{_DEFINITION_FILE}")
         return [json.loads(self._folder.read_text(name)) for name in files]
 
-    def apply(self, changes: DataFrame, mark: Mark | None = None) -> None:
+    def apply(self, changes: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert session versions of any origin, setting aside those without a key."""
-        self.unroutable.append(_as_changes(changes).where(~has_key()), mark)
+        self.unroutable.append(_as_changes(changes).where(~has_key()), batch)
         self.upsert(changes.where(has_key()))
 
     def upsert(self, versions: DataFrame) -> None:

@@ -46,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 3) -> Iterator[FileFeed]:
+def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 2) -> Iterator[FileFeed]:
     """Offer recorded rows as a feed whose micro-batches follow each other in `order`.
 
     The rows are range-partitioned into files in the shared folder, where they stay for the length
@@ -59,13 +59,14 @@ def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 3) -> Ite
     batches = max(least_batches, math.ceil(size / (files_per_batch * _LARGEST_FILE)))
 
     workspace = Folder(spark, new_workspace(spark, "replay"))
+    workspace.claim(["staged"])
     try:
         ranges = rows.repartitionByRange(batches * files_per_batch, *order)
         ranges.write.parquet(f"{workspace.path}/staged")
         _release_in_order(workspace, workspace.glob("staged/part-*"))
         yield FileFeed(f"{workspace.path}/staged", rows.schema, files_per_batch)
     finally:
-        workspace.remove("staged")
+        workspace.discard(["staged"])
 
 
 def _release_in_order(workspace: Folder, parts: list[str]) -> None:

@@ -16,7 +16,7 @@ TABLES = {
 }
 
 _WORTH_A_TASK = MEGABYTE // 4
-_ENOUGH_ROW_GROUPS = 256 * MEGABYTE
+_SMALLEST_SPLIT = 4 * MEGABYTE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores before CPU-heavy work such as parsing.
 
-    A Parquet row group is read by one task, and a small table has only a few. A large input is
-    already parallel and is not shuffled.
+    Spark reads a file in splits of at least a few megabytes, so a small one keeps few cores busy. A
+    larger input is already parallel and is not shuffled.
     """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < _ENOUGH_ROW_GROUPS else rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT) else rows

@@ -1,35 +1,97 @@
-"""Turn at-least-once delivery into a stream that has every message once."""
+"""Jobs on raw deliveries: pass each message on once, keep the refused ones, watch the delay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestitch.sinks.table import Mark
-from ridestitch.streaming.runner import BatchHandler
+from ridestitch.functions.clock import millis_between, utc_date
+from ridestitch.operators.parsing import parse_messages
+from ridestitch.schemas import BIGINT, DATE, STRING, TIMESTAMP, record
+from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sources.tables import spread
+from ridestitch.streaming.jobs import MicroBatchJob
+
+DELIVERY = record(message_id=BIGINT, received_at=TIMESTAMP, ts=TIMESTAMP, value=STRING)
+
+_QUANTILES = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
+DAILY_DELAY = record(received_day=DATE, deliveries=BIGINT, **dict.fromkeys(_QUANTILES, BIGINT))
 
 
 def with_first_sightings(deliveries: DataFrame) -> DataFrame:
     """Add one flagged row for each message_id to the micro-batch in which it first occurs.
 
     Spark's state store remembers the ids for ever. `dropDuplicates` alone would pass on an
-    arbitrary one of the deliveries within a batch, so it only flags ids, and `only_first` picks.
+    arbitrary one of a batch's deliveries, so it only flags ids, and `only_first` picks.
     """
     unseen = deliveries.select("message_id").dropDuplicates().withColumn("_unseen", F.lit(True))
     return deliveries.unionByName(unseen, allowMissingColumns=True)
 
 
-def only_first(handle: BatchHandler) -> BatchHandler:
-    """Give `handle` the earliest delivery of each new message of a `with_first_sightings` stream.
+def only_first(sighted: DataFrame) -> DataFrame:
+    """The earliest delivery of each new message in a micro-batch of `with_first_sightings`."""
+    content = F.struct(*sighted.drop("message_id", "_unseen").columns)
+    return (
+        sighted.groupBy("message_id")
+        .agg(F.min_by(content, "received_at").alias("first"), F.max("_unseen").alias("_unseen"))
+        .where("_unseen")
+        .select("message_id", "first.*")
+    )
+
+
+class FirstDeliveries(MicroBatchJob):
+    """Appends the first delivery of every message to `table`, however late the next one comes.
 
     Micro-batches must follow each other by arrival.
     """
 
-    def handle_first(batch: DataFrame, mark: Mark) -> None:
-        content = F.struct(*batch.drop("message_id", "_unseen").columns)
-        first = (
-            batch.groupBy("message_id")
-            .agg(F.min_by(content, "received_at").alias("first"), F.max("_unseen").alias("_unseen"))
-            .where("_unseen")
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str) -> None:
+        super().__init__(checkpoint)
+        self.table = BatchTable(spark, path, DELIVERY)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return with_first_sightings(source.select(*DELIVERY.names))
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        if self.table.has(batch):
+            # Spark's state store only moves on when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.append(only_first(rows), batch)
+
+
+class DeadLetters(MicroBatchJob):
+    """Appends every message that fails to parse to the table `errors`."""
+
+    def __init__(self, errors: BatchTable, checkpoint: str) -> None:
+        super().__init__(checkpoint)
+        self.errors = errors
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        self.errors.append(parse_messages(spread(rows)).errors.hint("rebalance"), batch)
+
+
+class DelayQuantiles(MicroBatchJob):
+    """Keeps, per day of arrival, the median and far tail of the delivery delay, to 0.01% in rank.
+
+    The state is one mergeable sketch per day.
+    """
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str) -> None:
+        super().__init__(checkpoint)
+        self.table = BatchTable(spark, path, DAILY_DELAY)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        delay = millis_between("ts", "received_at")
+        sketch = F.percentile_approx(delay, list(_QUANTILES.values()), accuracy=20_000)
+        return (
+            source.dropna(subset="ts")
+            .groupBy(utc_date("received_at").alias("received_day"))
+            .agg(
+                F.count("*").alias("deliveries"),
+                *[sketch[position].alias(name) for position, name in enumerate(_QUANTILES)],
+            )
         )
-        handle(first.select("message_id", "first.*"), mark)
 
-    return handle_first
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        self.table.overwrite(rows, batch)

@@ -4,16 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ridestitch.config import DEFAULT_POLICY, HOUR, SessionPolicy
 from ridestitch.functions.clock import seconds_between, truncate, utc_date
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.parsing import parse_messages
-from ridestitch.operators.sessions import POINT, describe, summarize
-from ridestitch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
+from ridestitch.operators.sessions import POINT, describe, event_spans
+from ridestitch.schemas import BIGINT, DOUBLE, SESSION, TIMESTAMP, record
 from ridestitch.sinks.ledger import SessionLedger
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sources.tables import spread
+from ridestitch.streaming.jobs import MicroBatchJob, StreamJob
 
 HOURLY_TOTALS = record(
     hour_start=TIMESTAMP,
@@ -25,11 +27,7 @@ HOURLY_TOTALS = record(
 
 
 def closed_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
-    """An append-mode stream of sessions, each emitted once the newest `ts` is a late wait past it.
-
-    Queries started by the runner merge sessions in each input partition before the shuffle, so a
-    hot ride id reaches its state partition as a few partial sessions.
-    """
+    """An append-mode stream of sessions, each emitted once the newest `ts` is a late wait past."""
     # Spark also merges windows that merely touch, so its gap is one microsecond shorter.
     window = F.session_window("ts", f"{policy.gap - 1} microseconds")
     point = F.struct(*POINT.names)
@@ -47,7 +45,31 @@ def closed_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -
     return describe(summaries, policy)
 
 
-class HourlySessions:
+class ClosedSessions(StreamJob):
+    """Appends `closed_sessions` to a Parquet folder; open ones stay in Spark's state store."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        checkpoint: str,
+        policy: SessionPolicy = DEFAULT_POLICY,
+    ) -> None:
+        super().__init__(checkpoint)
+        self._spark = spark
+        self._path = path
+        self._policy = policy
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        sessions = closed_sessions(source, self._policy)
+        return sessions.writeStream.format("parquet").option("path", self._path)
+
+    def read(self) -> DataFrame:
+        """The sessions that have closed so far."""
+        return self._spark.read.schema(SESSION).parquet(self._path)
+
+
+class HourlySessions(MicroBatchJob):
     """Keeps session totals by the hour of each session's last event, from raw messages.
 
     Messages may come in any order and none is too late. A straggler can move its session to another
@@ -55,16 +77,22 @@ class HourlySessions:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, policy: SessionPolicy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        path: str,
+        checkpoint: str,
+        policy: SessionPolicy = DEFAULT_POLICY,
     ) -> None:
-        self.totals = Table(spark, f"{path}/totals", HOURLY_TOTALS)
-        self._sessions = SessionLedger(spark, f"{path}/sessions")
+        super().__init__(checkpoint)
+        self.totals = BatchTable(spark, path, HOURLY_TOTALS)
+        self._sessions = SessionLedger(spark, f"{checkpoint}/sessions")
         self._policy = policy
 
-    def process(self, messages: DataFrame, mark: Mark) -> None:
+    def process(self, messages: DataFrame, batch: BatchId) -> None:
         """Merge one micro-batch into the stored sessions and refresh the totals."""
-        events = parse_messages(spread(messages)).events
-        since = self._sessions.merge(summarize(events, self._policy), mark)
+        parsed = parse_messages(spread(messages)).events
+        with persisted(parsed.select("ride_id", "ts", *POINT.names)) as events:
+            since = self._sessions.merge(event_spans(events, self._policy), batch)
         if since is not None:
             settled = self.totals.read().where(utc_date("hour_start") < since)
             self.totals.overwrite(self._totals_since(since).unionByName(settled))

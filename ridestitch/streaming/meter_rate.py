@@ -7,8 +7,9 @@ from ridestitch.config import DEFAULT_POLICY, MINUTE, PICKUP
 from ridestitch.functions.clock import floor_to
 from ridestitch.functions.numbers import finite_or_null
 from ridestitch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
-from ridestitch.sinks.table import Mark, Table
-from ridestitch.streaming.state import StateTable, latest
+from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.streaming.jobs import MicroBatchJob
+from ridestitch.streaming.state import CarriedRows, latest
 
 _INCREMENT = record(window_start=TIMESTAMP, messages=BIGINT, pickups=BIGINT, takings=DOUBLE)
 _TOTALS = ("messages", "pickups", "takings")
@@ -17,7 +18,7 @@ _TOTALS = ("messages", "pickups", "takings")
 _COUNTED = record(message_id=BIGINT, last_start=BIGINT, first_start=BIGINT, received_at=TIMESTAMP)
 
 
-class MeterRate:
+class MeterRate(MicroBatchJob):
     """Totals per window, in which each message counts once, by its earliest admitted delivery.
 
     A delivery is too late for a window that ended `late_wait` or more before its own watermark.
@@ -34,16 +35,17 @@ class MeterRate:
         slide: int = MINUTE,
         late_wait: int = DEFAULT_POLICY.late_wait,
     ) -> None:
-        self._increments = Table(spark, path, _INCREMENT)
-        self._counted = StateTable(spark, checkpoint, "counted", _COUNTED)
+        super().__init__(checkpoint)
+        self._increments = BatchTable(spark, path, _INCREMENT)
+        self._counted = CarriedRows(spark, checkpoint, "counted", _COUNTED)
         self._length = length
         self._slide = slide
         self._late_wait = late_wait
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
+    def process(self, events: DataFrame, batch: BatchId) -> None:
         """Append what one micro-batch adds to each window."""
         (watermark,) = latest(events, "watermark")
-        if watermark is None or self._counted.has(mark):
+        if watermark is None or self._counted.has(batch):
             return
         # Carried messages arrived earlier, so they win over redeliveries, and they add nothing.
         known = self._admitted(events).unionByName(self._counted.read(), allowMissingColumns=True)
@@ -56,9 +58,9 @@ class MeterRate:
             .dropna(subset="messages")
             .withColumn("window_start", F.timestamp_micros("start"))
         )
-        self._increments.append(_add_up(increments), mark)
+        self._increments.append(_add_up(increments), batch)
         still_open = F.col("last_start") >= self._first_open_start(F.lit(watermark))
-        self._counted.overwrite(messages.where(still_open), mark)
+        self._counted.overwrite(messages.where(still_open), batch)
 
     def read(self) -> DataFrame:
         """The totals so far, one row per window."""

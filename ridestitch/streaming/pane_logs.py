@@ -5,6 +5,7 @@ All three jobs take typed ride events in micro-batches that follow each other by
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SECOND, SessionPolicy
 from ridestitch.operators.panes import (
@@ -25,13 +26,14 @@ from ridestitch.operators.sessions import (
 from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
 from ridestitch.schemas import BIGINT, SESSION_VERSION, TIMESTAMP, record
-from ridestitch.sinks.table import Mark, Table
-from ridestitch.streaming.state import OpenSessions, StateTable, latest
+from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.streaming.jobs import MicroBatchJob
+from ridestitch.streaming.state import CarriedRows, OpenSessions, latest
 
 TIMED_VERSION = record(SESSION_VERSION, fired_at=TIMESTAMP)
 
 
-class PaneLog:
+class PaneLog(MicroBatchJob):
     """Logs an EARLY or LATE pane for every event, and an ON_TIME pane at the watermark.
 
     The log is the same wherever the micro-batches are cut.
@@ -44,31 +46,33 @@ class PaneLog:
         checkpoint: str,
         policy: SessionPolicy = DEFAULT_POLICY,
     ) -> None:
-        self.log = Table(spark, path, SESSION_VERSION)
+        super().__init__(checkpoint)
+        self.log = BatchTable(spark, path, SESSION_VERSION)
         self.open_sessions = OpenSessions(spark, checkpoint, policy)
         self._policy = policy
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
+    def process(self, events: DataFrame, batch: BatchId) -> None:
         """Append the panes of one micro-batch, then save the open sessions."""
         policy = self._policy
         (watermark,) = latest(events, "watermark")
-        if watermark is None or self.open_sessions.table.has(mark):
+        if watermark is None or self.open_sessions.table.has(batch):
             return
         spans = sliced_spans(events, policy)
         with persisted(partial_sessions(spans)) as pieces:
             by_events = fire_panes(spans, pieces, self.open_sessions.table.read(), policy)
-            with self.open_sessions.advance(pieces, watermark, mark) as versions:
+            with self.open_sessions.advance(pieces, watermark, batch) as versions:
                 by_watermark = versions.where(F.col("trigger_info") == ON_TIME)
-                panes = by_events.unionByName(by_watermark, allowMissingColumns=True)
-                self.log.append(describe(panes, policy, "trigger_info"), mark)
+                self._fire(by_events.unionByName(by_watermark, allowMissingColumns=True), batch)
 
     def finish(self) -> None:
         """Declare the input ended: the ON_TIME panes that are still owed fire."""
-        with self.open_sessions.close_all() as (versions, mark):
-            self.log.append(describe(versions, self._policy, "trigger_info"), mark)
+        self.open_sessions.close_all(self._fire)
 
+    def _fire(self, panes: DataFrame, batch: BatchId) -> None:
+        self.log.append(describe(panes, self._policy, "trigger_info"), batch)
 
-class LatePaneLog:
+
+class LatePaneLog(MicroBatchJob):
     """Logs LATE panes after holding them for the late wait, so that close ones fire as one.
 
     The hold is measured in `received_at`, which makes the log the same in every replay.
@@ -81,17 +85,18 @@ class LatePaneLog:
         checkpoint: str,
         policy: SessionPolicy = DEFAULT_POLICY,
     ) -> None:
-        self.log = Table(spark, path, TIMED_VERSION)
+        super().__init__(checkpoint)
+        self.log = BatchTable(spark, path, TIMED_VERSION)
         # Open sessions and held panes share one table so that they are saved together. A held
         # pane is a row with a `due` time.
-        self._state = StateTable(spark, checkpoint, "sessions_and_timers", HELD_PANE)
+        self._state = CarriedRows(spark, checkpoint, "sessions_and_timers", HELD_PANE)
         self._policy = policy
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
+    def process(self, events: DataFrame, batch: BatchId) -> None:
         """Append the panes that fall due within one micro-batch, then save the rest."""
         policy = self._policy
         watermark, now = latest(events, "watermark", "received_at")
-        if watermark is None or self._state.has(mark):
+        if watermark is None or self._state.has(batch):
             return
         carried = self._state.read()
         open_sessions = carried.where(F.col("due").isNull()).drop("due")
@@ -100,42 +105,28 @@ class LatePaneLog:
             panes = fire_panes(spans, pieces, open_sessions, policy)
             timed = hold_late_panes(panes, carried.dropna(subset="due"), policy.late_wait)
             with persisted(timed):
-                self._fire(timed.where(F.col("due") <= now), mark)
+                self._fire(timed.where(F.col("due") <= now), batch)
                 together = pieces.select(*LIVE_SUMMARY.names).unionByName(open_sessions)
                 sessions = merge_spans(together, ["ride_id"], LIVE_MEASURES)
                 still_open = sessions.where(F.col("last_ts") > watermark - policy.lifetime)
                 held = timed.where(F.col("due") > now)
-                self._state.overwrite(held.unionByName(still_open, allowMissingColumns=True), mark)
+                self._state.overwrite(held.unionByName(still_open, allowMissingColumns=True), batch)
 
     def finish(self) -> None:
         """Declare the input ended: all held panes fire."""
-        with self._state.drained() as (carried, mark):
-            self._fire(carried.dropna(subset="due"), mark)
+        self._state.drain(lambda carried, batch: self._fire(carried.dropna(subset="due"), batch))
 
-    def _fire(self, panes: DataFrame, mark: Mark) -> None:
+    def _fire(self, panes: DataFrame, batch: BatchId) -> None:
         firing = (F.lit(LATE).alias("trigger_info"), F.timestamp_micros("due").alias("fired_at"))
-        self.log.append(describe(panes, self._policy, *firing), mark)
-
-
-def with_trigger_time(events: DataFrame, heartbeat: bool = False) -> DataFrame:
-    """Add `triggered_at`, the wall-clock time of the micro-batch, which a replay keeps.
-
-    An endless feed needs the `heartbeat`: one empty row per trigger, so that held panes also fire
-    while no events come.
-    """
-    if heartbeat:
-        ticks = events.sparkSession.readStream.format("rate-micro-batch")
-        ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()
-        events = events.unionByName(ticks, allowMissingColumns=True)
-    return events.withColumn("triggered_at", F.current_timestamp())
+        self.log.append(describe(panes, self._policy, *firing), batch)
 
 
-class WallClockPaneLog:
+class WallClockPaneLog(MicroBatchJob):
     """Logs at most one pane per session and trigger, for whatever arrived since its last one.
 
     EARLY panes fire with the trigger that brings their events, ON_TIME panes when the watermark
     passes, and LATE panes once the late wait has gone by on the wall clock. `new_events` counts the
-    events that a pane is the first to cover. The stream must come from `with_trigger_time`.
+    events that a pane is the first to cover.
     """
 
     def __init__(
@@ -145,17 +136,30 @@ class WallClockPaneLog:
         checkpoint: str,
         policy: SessionPolicy = DEFAULT_POLICY,
     ) -> None:
-        self.log = Table(spark, path, record(TIMED_VERSION, new_events=BIGINT))
+        super().__init__(checkpoint)
+        self.log = BatchTable(spark, path, record(TIMED_VERSION, new_events=BIGINT))
         carried = record(HELD_PANE, new_events=BIGINT)
-        self._state = StateTable(spark, checkpoint, "sessions_and_timers", carried)
+        self._state = CarriedRows(spark, checkpoint, "sessions_and_timers", carried)
         self._policy = policy
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
+    def start(self, source: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
+        """An endless feed gets an empty row per trigger, so that held panes fire while it is idle."""
+        if every_seconds is not None:
+            ticks = source.sparkSession.readStream.format("rate-micro-batch")
+            ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()
+            source = source.unionByName(ticks, allowMissingColumns=True)
+        return super().start(source, every_seconds)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Add `triggered_at`, the wall-clock time of the micro-batch, which a replay keeps."""
+        return source.withColumn("triggered_at", F.current_timestamp())
+
+    def process(self, events: DataFrame, batch: BatchId) -> None:
         """Handle one trigger, with or without events."""
         policy = self._policy
         watermark, now = latest(events, "watermark", "triggered_at")
-        nothing_to_do = now is None or (watermark is None and not self._state.folders)
-        if nothing_to_do or self._state.has(mark):
+        nothing_to_do = now is None or (watermark is None and self._state.read().isEmpty())
+        if nothing_to_do or self._state.has(batch):
             return
         spans = admitted_spans(events, policy, F.lit(1).alias("new_events"))
         together = spans.unionByName(self._state.read(), allowMissingColumns=True)
@@ -172,19 +176,22 @@ class WallClockPaneLog:
             .withColumn("trigger_info", trigger)
         )
         with persisted(sessions):
-            self._fire(sessions, F.timestamp_micros(F.lit(now)), mark)
-            self._state.overwrite(self._carried(sessions, watermark), mark)
+            self._fire(sessions, F.timestamp_micros(F.lit(now)), batch)
+            self._state.overwrite(self._carried(sessions, watermark), batch)
 
     def finish(self) -> None:
         """Declare the input ended: held LATE panes and owed ON_TIME panes fire."""
         trigger = F.when(~is_overdue(self._policy), ON_TIME).when(F.col("due").isNotNull(), LATE)
-        with self._state.drained() as (sessions, mark):
-            self._fire(sessions.withColumn("trigger_info", trigger), F.current_timestamp(), mark)
 
-    def _fire(self, sessions: DataFrame, now: Column, mark: Mark) -> None:
+        def fire_all(sessions: DataFrame, batch: BatchId) -> None:
+            self._fire(sessions.withColumn("trigger_info", trigger), F.current_timestamp(), batch)
+
+        self._state.drain(fire_all)
+
+    def _fire(self, sessions: DataFrame, now: Column, batch: BatchId) -> None:
         firing = ("trigger_info", now.alias("fired_at"), "new_events")
         panes = describe(sessions.dropna(subset="trigger_info"), self._policy, *firing)
-        self.log.append(panes, mark)
+        self.log.append(panes, batch)
 
     def _carried(self, sessions: DataFrame, watermark: int | None) -> DataFrame:
         """Open sessions, and closed ones whose pane is held; no later event can reach those."""

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
 from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
-from ridestitch.operators.sessions import admitted_spans, describe
+from ridestitch.operators.sessions import POINT, admitted_spans, describe
 from ridestitch.runtime import persisted
+from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sinks.table import Mark
+from ridestitch.sinks.session_tables import SessionTables
+from ridestitch.streaming.jobs import MicroBatchJob
 from ridestitch.streaming.state import OpenSessions, latest
 
+_NEEDED = ("received_at", "watermark", "ts", "value", "error_message", "ride_id", *POINT.names)
 # The start of the year 1, in microseconds: the derived watermark before any event is seen.
 _DAWN = -62_135_596_800_000_000
 
 
-class RideJob:
-    """Handles the micro-batches of a message stream, which must follow each other by arrival.
+class RideJob(MicroBatchJob):
+    """Writes a message stream, whose micro-batches must follow each other by arrival, to `dataset`.
 
     The tables keep only the greatest version of a session, so of the versions that it goes through
     within one micro-batch only the last is written. That takes no per-event step: the whole job
-    runs inside the JVM.
+    runs inside the JVM. Once a day the job also expires old partitions.
 
     For a source that reports no watermark, `derive_watermark` uses the newest event time of the
     earlier micro-batches instead.
@@ -35,34 +38,34 @@ class RideJob:
         policy: SessionPolicy = DEFAULT_POLICY,
         derive_watermark: bool = False,
     ) -> None:
+        super().__init__(checkpoint)
         self.dataset = dataset
         self.open_sessions = OpenSessions(dataset.spark, checkpoint, policy)
         self._policy = policy
         self._derive_watermark = derive_watermark
         self._expired_on: date | None = None
 
-    def process(self, messages: DataFrame, mark: Mark) -> None:
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
         """Write the errors and session versions of one micro-batch, then save the open sessions."""
-        if self.open_sessions.table.has(mark):
+        if self.open_sessions.table.has(batch):
             return
-        with persisted(without_valid_text(check_messages(messages))) as checked:
-            self.dataset.errors.append(refused(checked).hint("rebalance"), mark)
+        with persisted(without_valid_text(check_messages(rows)).select(*_NEEDED)) as checked:
             events, watermark = self._events_and_watermark(checked)
             if watermark is None:
                 return
+            self.dataset.errors.append(refused(checked).hint("rebalance"), batch)
             spans = admitted_spans(events, self._policy)
-            with self.open_sessions.advance(spans, watermark, mark) as versions:
+            with self.open_sessions.advance(spans, watermark, batch) as versions:
                 self._upsert(versions)
 
     def finish(self) -> None:
         """Declare the input ended: open sessions fire their ON_TIME versions and close."""
-        if self.open_sessions.table.folders:
-            with self.open_sessions.close_all() as (versions, _):
-                self._upsert(versions)
+        self.open_sessions.close_all(lambda versions, batch: self._upsert(versions))
         self.dataset.sessions.merge_pending()
 
     def _upsert(self, versions: DataFrame) -> None:
-        self.dataset.sessions.upsert(describe(versions, self._policy, "trigger_info"))
+        if not versions.isEmpty():
+            self.dataset.sessions.upsert(describe(versions, self._policy, "trigger_info"))
         today = datetime.now(timezone.utc).date()
         if today != self._expired_on:
             self.dataset.sessions.expire(today)
@@ -83,3 +86,17 @@ class RideJob:
         if unmarked:
             raise ValueError(f"{unmarked} messages have no watermark; let the job derive one")
         return events, watermark
+
+
+class SessionUpserts(MicroBatchJob):
+    """Keeps `tables` current from session versions that may come twice or out of order."""
+
+    def __init__(self, tables: SessionTables, checkpoint: str) -> None:
+        super().__init__(checkpoint)
+        self.tables = tables
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        self.tables.apply(rows, batch)
+
+    def finish(self) -> None:
+        self.tables.merge_pending()

@@ -10,9 +10,12 @@ from ridestitch.operators.ordered import Running, time_slices, with_running
 from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
 from ridestitch.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, record
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.keyed import KeyedTable
-from ridestitch.sinks.table import Mark, Table
-from ridestitch.streaming.state import StateTable
+from ridestitch.sinks.partitioned import PartitionedTable
+from ridestitch.streaming.deliveries import only_first, with_first_sightings
+from ridestitch.streaming.jobs import MicroBatchJob
+from ridestitch.streaming.state import CarriedRows
 
 POSITION = record(
     ride_id=STRING,
@@ -32,10 +35,11 @@ _TRIP_END = record(message_id=BIGINT, ride_id=STRING, ts=TIMESTAMP, is_dropoff=B
 _PENDING_ALERT = record(ride_id=STRING, last_ts=BIGINT, rows_so_far=BIGINT)
 
 
-class LatestPositions:
+class LatestPositions(MicroBatchJob):
     """A table of each ride's newest usable point. Events may come in any order, and repeatedly."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str) -> None:
+        super().__init__(checkpoint)
         self._table = KeyedTable(
             spark,
             path,
@@ -45,8 +49,8 @@ class LatestPositions:
             partition_by={"seen_day": utc_date("ts")},
         )
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
-        """Upsert one micro-batch. Doing so twice is harmless, so the mark is not needed."""
+    def process(self, events: DataFrame, batch: BatchId) -> None:
+        """Upsert one micro-batch. Doing so twice is harmless, so its id is not needed."""
         self._table.upsert(events.where(is_usable(F.col("latitude"), F.col("longitude"))))
 
     def read(self) -> DataFrame:
@@ -54,15 +58,19 @@ class LatestPositions:
         return self._table.read().select(*POSITION.names)
 
 
-class TripPairs:
+class TripPairs(MicroBatchJob):
     """A table of pickups, each with its ride's first dropoff at most `within` microseconds later.
 
-    Takes first deliveries in any order. A pickup is listed as soon as it is seen, and its match is
-    filled in or improved when a dropoff comes.
+    A pickup is listed as soon as it is seen, and its match is filled in or improved when a dropoff
+    comes. A message counts by its first delivery, so micro-batches must follow each other by arrival.
     """
 
-    def __init__(self, spark: SparkSession, path: str, within: int = 2 * HOUR) -> None:
-        self._ends = Table(spark, f"{path}/ends", _TRIP_END, partition_by={"day": utc_date("ts")})
+    def __init__(
+        self, spark: SparkSession, path: str, checkpoint: str, within: int = 2 * HOUR
+    ) -> None:
+        super().__init__(checkpoint)
+        ends = f"{checkpoint}/trip_ends"
+        self._ends = PartitionedTable(spark, ends, _TRIP_END, {"day": utc_date("ts")})
         sooner = F.struct(
             F.bitwise_not(F.unix_micros("dropoff_ts")).alias("earlier"),
             F.bitwise_not("dropoff_id").alias("lower_id"),
@@ -71,19 +79,24 @@ class TripPairs:
         self._pairs = KeyedTable(spark, f"{path}/pairs", PAIR, ["pickup_id"], sooner, by_day)
         self._within = within
 
-    def process(self, events: DataFrame, mark: Mark) -> None:
-        """Match one micro-batch's pickups and dropoffs with each other and with earlier ones."""
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Of the events that neither begin nor end a trip, only the id and arrival travel on."""
         status = F.col("ride_status")
-        ends = events.where(status.isin(PICKUP, DROPOFF)).withColumn("is_dropoff", status == DROPOFF)
-        with persisted(ends.select(*_TRIP_END.names)) as new:
+        end = F.struct("ride_id", "ts", (status == DROPOFF).alias("is_dropoff"))
+        end = F.when(status.isin(PICKUP, DROPOFF), end).alias("end")
+        return with_first_sightings(source.select("message_id", "received_at", end))
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        """Match one micro-batch's pickups and dropoffs with each other and with earlier ones."""
+        with persisted(only_first(rows).dropna(subset="end").select("message_id", "end.*")) as new:
             reach = F.timestamp_micros(F.unix_micros(F.min("ts")) - self._within)
             since = new.agg(utc_date(reach)).first()[0]
-            if since is None or self._ends.has(mark):
+            if since is None or self._ends.has(batch):
                 return
             recent = self._ends.read(lambda partition: partition["day"] >= since.isoformat())
             related = recent.join(new.select("ride_id").distinct(), "ride_id", "left_semi")
             self._pairs.upsert(self._match(new.unionByName(related.drop("day")), new))
-            self._ends.append(new, mark)
+            self._ends.append(new, batch)
 
     def read(self) -> DataFrame:
         """One row per pickup; the dropoff columns are null while it has no match."""
@@ -105,49 +118,47 @@ class TripPairs:
         )
 
 
-def signs_of_life(events: DataFrame) -> DataFrame:
-    """The update-mode stream for `SilenceAlerts`: every arrival, and the totals of its ride so far.
-
-    The totals cover all history, so they live in Spark's state store.
-    """
-    arrived = F.unix_micros("received_at")
-    arrivals = events.select("ride_id", arrived.alias("last_ts"), F.lit(1).alias("rows"))
-    totals = events.groupBy("ride_id").agg(
-        F.max(arrived).alias("last_ts"),
-        F.count("*").alias("rows_so_far"),
-        F.min(F.when(F.col("ride_status") == DROPOFF, arrived)).alias("finished_at"),
-    )
-    return arrivals.unionByName(totals, allowMissingColumns=True)
-
-
-class SilenceAlerts:
+class SilenceAlerts(MicroBatchJob):
     """Appends an alert whenever a ride without a dropoff sends nothing for `patience` microseconds.
 
     Time is `received_at`, and micro-batches must follow each other by arrival.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, path: str, checkpoint: str, patience: int = 2 * MINUTE
     ) -> None:
-        self.alerts = Table(spark, path, ALERT)
-        self._pending = StateTable(spark, checkpoint, "pending_alerts", _PENDING_ALERT)
+        super().__init__(checkpoint)
+        self.alerts = BatchTable(spark, path, ALERT)
+        self._pending = CarriedRows(spark, checkpoint, "pending_alerts", _PENDING_ALERT)
         self._patience = patience
 
-    def process(self, signs: DataFrame, mark: Mark) -> None:
-        """Raise the alerts that fall due within one micro-batch of `signs_of_life`."""
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Every arrival, and the totals of its ride so far, which Spark's state store keeps."""
+        arrived = F.unix_micros("received_at")
+        arrivals = source.select("ride_id", arrived.alias("last_ts"), F.lit(1).alias("rows"))
+        totals = source.groupBy("ride_id").agg(
+            F.max(arrived).alias("last_ts"),
+            F.count("*").alias("rows_so_far"),
+            F.min(F.when(F.col("ride_status") == DROPOFF, arrived)).alias("finished_at"),
+        )
+        return arrivals.unionByName(totals, allowMissingColumns=True)
+
+    def process(self, signs: DataFrame, batch: BatchId) -> None:
+        """Raise the alerts that fall due within one micro-batch."""
         with persisted(self._bursts(signs)) as bursts:
             now = bursts.agg(F.max("last_ts")).first()[0]
-            if now is None or self._pending.has(mark):
+            if now is None or self._pending.has(batch):
                 return
             unfinished = bursts.where(~F.col("finished"))
             is_due = F.col("last_ts") + self._patience <= now
-            self._raise(unfinished.where(is_due), mark)
-            self._pending.overwrite(unfinished.where(~is_due), mark)
+            self._raise(unfinished.where(is_due), batch)
+            self._pending.overwrite(unfinished.where(~is_due), batch)
 
     def finish(self) -> None:
         """Declare the input ended: all pending alerts fire."""
-        with self._pending.drained() as (pending, mark):
-            self._raise(pending, mark)
+        self._pending.drain(self._raise)
 
     def _bursts(self, signs: DataFrame) -> DataFrame:
         """Runs of a ride's arrivals without a silence, with the ride's standing at the end of each."""
@@ -165,9 +176,9 @@ class SilenceAlerts:
             F.coalesce(finished, F.lit(False)).alias("finished"),
         )
 
-    def _raise(self, silent: DataFrame, mark: Mark) -> None:
+    def _raise(self, silent: DataFrame, batch: BatchId) -> None:
         times = {
             "last_heard_at": F.timestamp_micros("last_ts"),
             "alert_at": F.timestamp_micros(F.col("last_ts") + self._patience),
         }
-        self.alerts.append(silent.withColumns(times), mark)
+        self.alerts.append(silent.withColumns(times), batch)

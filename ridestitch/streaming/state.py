@@ -1,15 +1,15 @@
-"""State that is carried from one micro-batch to the next as a table in the checkpoint folder.
+"""Rows that a `foreachBatch` job carries from one micro-batch to the next.
 
 Spark's keyed state sends all rows of a key through one task, and its watermark cannot be taken from
-the source. A state *table* has neither limit: each micro-batch is an ordinary parallel query over
-the new rows and the carried ones. It suits state that is about as large as a batch, such as open
-sessions; state that grows with history belongs in Spark's state store.
+the source. Carrying rows in a Parquet table has neither limit: each micro-batch is an ordinary
+parallel query over the new rows and the carried ones. That suits state that is about as large as a
+batch, such as open sessions; state that grows with history belongs in Spark's state store.
 
-A job writes its outputs first and its state last, all under the batch's mark. After a stop the
-batch is replayed on the same state, and the writes that had gone through are skipped.
+A job writes its outputs first and its carried rows last, all under the batch's id. After a stop the
+batch is replayed on the same carried rows, and the writes that had gone through are skipped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,36 +20,38 @@ from ridestitch.config import EARLY, LATE, ON_TIME, SessionPolicy
 from ridestitch.operators.sessions import LIVE_MEASURES, LIVE_SUMMARY, is_overdue, window_end
 from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId, BatchTable
 
+Flush = Callable[[DataFrame, BatchId], None]
 
-class StateTable(Table):
-    """The rows that a job carries into its next micro-batch."""
+
+class CarriedRows(BatchTable):
+    """A table in the checkpoint folder that each micro-batch reads and then overwrites."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str, schema: StructType) -> None:
         super().__init__(spark, f"{checkpoint}/{name}", schema, grace_seconds=0)
 
-    @contextmanager
-    def drained(self) -> Iterator[tuple[DataFrame, Mark]]:
-        """When the input has ended: the remaining rows and a mark to flush them under, once."""
-        yield self.read(), Mark("end of " + ",".join(self.folders))
-        self.drop()
+    def drain(self, flush: Flush) -> None:
+        """When the input has ended, hand over the remaining rows under an id that a retry keeps."""
+        for last_batch in self.batches():
+            flush(self.read(), BatchId(f"end-of-{last_batch}"))
+            self.clear()
 
 
-def latest(batch: DataFrame, *times: str) -> tuple[int | None, ...]:
-    """The greatest value of each time column in microseconds; None for an empty batch."""
-    return tuple(batch.agg(*[F.unix_micros(F.max(name)) for name in times]).first())
+def latest(rows: DataFrame, *times: str) -> tuple[int | None, ...]:
+    """The greatest value of each time column in microseconds; None if there are no rows."""
+    return tuple(rows.agg(*[F.unix_micros(F.max(name)) for name in times]).first())
 
 
 class OpenSessions:
     """The sessions that can still take events."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, policy: SessionPolicy) -> None:
-        self.table = StateTable(spark, checkpoint, "open_sessions", LIVE_SUMMARY)
+        self.table = CarriedRows(spark, checkpoint, "open_sessions", LIVE_SUMMARY)
         self._policy = policy
 
     @contextmanager
-    def advance(self, spans: DataFrame, watermark: int, mark: Mark) -> Iterator[DataFrame]:
+    def advance(self, spans: DataFrame, watermark: int, batch: BatchId) -> Iterator[DataFrame]:
         """Take in a batch's spans and move on to `watermark`.
 
         Yields the newest version of each session that has one, with its `trigger_info`. When the
@@ -68,11 +70,13 @@ class OpenSessions:
             yield merged.withColumn("trigger_info", trigger).dropna(subset="trigger_info")
             still_open = merged.where(F.col("last_ts") > watermark - policy.lifetime)
             reported_at = F.greatest("watermark", F.lit(watermark))
-            self.table.overwrite(still_open.withColumn("watermark", reported_at), mark)
+            self.table.overwrite(still_open.withColumn("watermark", reported_at), batch)
 
-    @contextmanager
-    def close_all(self) -> Iterator[tuple[DataFrame, Mark]]:
-        """When the input has ended: the ON_TIME versions still owed, and a mark to write them."""
-        with self.table.drained() as (sessions, mark):
+    def close_all(self, flush: Flush) -> None:
+        """When the input has ended, hand over the ON_TIME versions that are still owed."""
+
+        def flush_owed(sessions: DataFrame, batch: BatchId) -> None:
             owed = sessions.where(~is_overdue(self._policy))
-            yield owed.withColumn("trigger_info", F.lit(ON_TIME)), mark
+            flush(owed.withColumn("trigger_info", F.lit(ON_TIME)), batch)
+
+        self.table.drain(flush_owed)

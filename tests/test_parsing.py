@@ -10,7 +10,7 @@ from ridestitch import parse_messages
 from ridestitch.operators.parsing import check_messages
 from ridestitch.plans.messages import dead_letters, feed_health, intake
 from ridestitch.schemas import PAYLOAD
-from ridestitch.sinks.table import Table
+from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.streams import from_kafka_records
 from tests import brute_force
 from tests.builders import at, event, frame, message, payload
@@ -102,7 +102,7 @@ def test_long_texts_are_read_to_their_end(spark):
     assert cut_off["error_message"] == "malformed JSON"
 
 
-@pytest.mark.parametrize("lenient", [False, True])
+@pytest.batch.parametrize("lenient", [False, True])
 def test_mutated_messages_are_judged_like_a_strict_json_parser_does(spark, lenient):
     chance = random.Random(7)
     scraps = [*'{}[]",:\\~.-+eE01 \n', "", "NaN", "null", "true", '"7"', r"\u0041", '"ride_id":']
@@ -195,8 +195,8 @@ def test_inputs_that_fail_again_are_kept_unchanged(spark, tmp_path):
         {"input_data": with_raw("latitude", '" 46.3"'), "timestamp": at(0.000123)},
         {"input_data": None, "timestamp": None},
     ]
-    recovered = Table(spark, f"{tmp_path}/recovered", dead_letters.RECOVERED_EVENT)
-    still_failing = Table(spark, f"{tmp_path}/failing", dead_letters.FAILED_INPUT)
+    recovered = BatchTable(spark, f"{tmp_path}/recovered", dead_letters.RECOVERED_EVENT)
+    still_failing = BatchTable(spark, f"{tmp_path}/failing", dead_letters.FAILED_INPUT)
     dead_letters.retry_errors(frame(spark, "stored_errors", failing * 2), recovered, still_failing)
     assert recovered.read().isEmpty()
     assert_same_rows(still_failing.read(), failing)

@@ -12,7 +12,7 @@ from ridestitch import cli
 from ridestitch.plans.live.ride_job import ride_backfill_job
 from ridestitch.schemas import ARRIVAL, MESSAGE, SESSION_VERSION
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.streaming import runner
 from ridestitch.streaming.ride_job import RideJob
@@ -57,15 +57,15 @@ def test_readers_see_early_on_time_and_late_versions_while_the_job_runs(spark, t
         (message(event(4, "ride", 1, watermark=41)), (2, "LATE"), 0),
     ]
     for number, (row, version, open_sessions) in enumerate(steps):
-        job.process(frame(spark, "ride_messages", [row]), Mark("query", number))
+        job.process(frame(spark, "ride_messages", [row]), BatchId("query", number))
         assert standing(dataset) == {"ride": version}
         assert job.open_sessions.table.read().count() == open_sessions
 
 
-@pytest.mark.parametrize("failing_table", ["errors", "sessions", "open_sessions"])
+@pytest.batch.parametrize("failing_table", ["errors", "sessions", "open_sessions"])
 def test_a_crash_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, failing_table):
     messages = odd_messages(seed=11, count=400)
-    publish, commits = Table._publish, []
+    publish, commits = BatchTable._publish, []
 
     def crash_at_second_commit(table, *arguments):
         if table.folder.path.endswith(f"/{failing_table}"):
@@ -80,7 +80,7 @@ def test_a_crash_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeyp
         job.finish()
         return job
 
-    monkeypatch.setattr(Table, "_publish", crash_at_second_commit)
+    monkeypatch.setattr(BatchTable, "_publish", crash_at_second_commit)
     with replay(frame(spark, "ride_messages", messages), ARRIVAL) as feed:
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             run(feed)
@@ -162,7 +162,7 @@ COMPLETE = ["stream", "--source=in", "--dataset=d", "--sessions-table=s", "--err
 INVALID = ["--gap-seconds=0", "--late-seconds=-1", "--dataset=../d", "--errors-table=S"]
 
 
-@pytest.mark.parametrize(
+@pytest.batch.parametrize(
     "arguments",
     [[word for word in COMPLETE if word != left_out] for left_out in COMPLETE]
     + [[*COMPLETE, option] for option in INVALID],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridestitch import SessionPolicy
 from ridestitch.plans.live import session_streams
 from ridestitch.schemas import ARRIVAL, RIDE_EVENT, SESSION
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.sources.tables import read_table
 from ridestitch.streaming import runner
@@ -27,7 +27,7 @@ from tests.compare import assert_same_rows, rows_of, sql_rows, stored_rows
 def feed_by_hand(spark, new_job, table: str, batches: list[list[dict]]):
     """Give each batch to a freshly started job, and the last one twice, as after a stop."""
     for number in [*range(len(batches)), len(batches) - 1]:
-        new_job().process(frame(spark, table, batches[number]), Mark("query", number))
+        new_job().process(frame(spark, table, batches[number]), BatchId("query", number))
     return new_job()
 
 
@@ -55,7 +55,7 @@ def test_late_panes_are_held_and_fire_together(spark, data_dir):
     assert_same_rows(session_streams.late_pane_firings(spark, data_dir), run.late_firings)
 
 
-@pytest.mark.parametrize("log, outcome", [(PaneLog, "panes"), (LatePaneLog, "late_firings")])
+@pytest.batch.parametrize("log, outcome", [(PaneLog, "panes"), (LatePaneLog, "late_firings")])
 def test_pane_logs_survive_restarts_when_the_wait_exceeds_the_gap(spark, tmp_path, log, outcome):
     events, policy = odd_events(seed=3, count=300), SessionPolicy(gap_seconds=10, late_seconds=45)
     batches = [events[:70], [], events[70:71], events[71:200], events[200:]]
@@ -81,7 +81,7 @@ def test_wall_clock_panes_cover_what_came_since_the_last_firing(spark, tmp_path)
     for number, (now, rows) in enumerate(triggers.items()):
         clock = F.lit(at(now).replace(tzinfo=timezone.utc))
         batch = frame(spark, "ride_events", rows).withColumn("triggered_at", clock)
-        job.process(batch, Mark("query", number))
+        job.process(batch, BatchId("query", number))
     shown = ("fired_at", "trigger_info", "count_events", "new_events")
     panes = rows_of(job.log.read().where("session_id = 'ride'"))
     assert sorted(tuple(pane[name] for name in shown) for pane in panes) == [
@@ -115,7 +115,7 @@ def test_wall_clock_panes_end_in_the_final_sessions(spark, odd_data):
 
 
 def test_a_session_closes_exactly_a_late_wait_after_its_window_also_across_starts(spark, tmp_path):
-    inbox, table = tmp_path / "inbox", Table(spark, f"{tmp_path}/closed", SESSION)
+    inbox, table = tmp_path / "inbox", BatchTable(spark, f"{tmp_path}/closed", SESSION)
     inbox.mkdir()
     starts = [
         ([event(1, "ride", 0)], []),
@@ -131,7 +131,7 @@ def test_a_session_closes_exactly_a_late_wait_after_its_window_also_across_start
 
 def test_seen_messages_are_remembered_across_a_break(spark, odd_data, tmp_path):
     messages = read_table(spark, odd_data, "ride_messages").drop("watermark")
-    table = Table(spark, f"{tmp_path}/first", messages.schema)
+    table = BatchTable(spark, f"{tmp_path}/first", messages.schema)
     with replay(messages, ARRIVAL, least_batches=5) as feed:
         stream = with_first_sightings(feed.stream(spark))
         run_with_a_break(stream, lambda: only_first(runner.appending_to(table)), tmp_path)

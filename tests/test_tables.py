@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridestitch.plans.tables.maintenance import ChangeFeed, change_log, compact
 from ridestitch.schemas import SESSION_CHANGE
 from ridestitch.sinks.session_tables import SessionTables
-from ridestitch.sinks.table import Mark, Table
+from ridestitch.sinks.batches import BatchId, BatchTable
 from tests.builders import ODD_IDS, at, change, frame, odd_changes
 from tests.compare import assert_same_rows, rows_of
 
@@ -32,31 +32,31 @@ def data_files(folder: Path) -> dict[Path, int]:
 
 def test_a_marked_write_counts_once_even_for_a_new_writer(spark, tmp_path):
     for number in (0, 1, 1, 0):
-        table = Table(spark, str(tmp_path), SESSION_CHANGE)
-        table.append(changes(spark, change(number, "a", 1)), Mark("query", number))
-    table.append(changes(spark, change(9, "a", 1)), Mark("another query", 0))
+        table = BatchTable(spark, str(tmp_path), SESSION_CHANGE)
+        table.append(changes(spark, change(number, "a", 1)), BatchId("query", number))
+    table.append(changes(spark, change(9, "a", 1)), BatchId("another query", 0))
     assert ids(table.read()) == [0, 1, 9]
 
 
 def test_a_failed_overwrite_leaves_the_old_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SESSION_CHANGE)
+    table = BatchTable(spark, str(tmp_path), SESSION_CHANGE)
     table.append(changes(spark, change(1, "a", 1)))
     with pytest.raises(Exception, match="made-up failure"):
         table.overwrite(table.read().withColumn("change_id", F.raise_error("made-up failure")))
-    assert ids(Table(spark, str(tmp_path), SESSION_CHANGE).read()) == [1]
+    assert ids(BatchTable(spark, str(tmp_path), SESSION_CHANGE).read()) == [1]
 
 
 def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp_path):
-    Table(spark, str(tmp_path), SESSION_CHANGE).append(changes(spark, change(1, "a", 1)))
+    BatchTable(spark, str(tmp_path), SESSION_CHANGE).append(changes(spark, change(1, "a", 1)))
     inherited = data_files(tmp_path)
-    table = Table(spark, str(tmp_path), SESSION_CHANGE, grace_seconds=0)
+    table = BatchTable(spark, str(tmp_path), SESSION_CHANGE, grace_seconds=0)
     for number in (2, 3):
         table.overwrite(changes(spark, change(number, "a", 1)))
     assert ids(table.read()) == [3]
     assert table.unreferenced() == [str(file.parent) for file in inherited]
 
 
-@pytest.mark.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
+@pytest.batch.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
 def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path, merge_at_once_bytes):
     rows = odd_changes(seed=5)
     at_once = SessionTables(spark, f"{tmp_path}/at_once")
@@ -67,7 +67,7 @@ def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path,
     batches = [rows[::-1][start::3] for start in range(3)]
     for number in (0, 1, 1, 2):
         tables.merge_pending()
-        tables.apply(changes(spark, *batches[number]), Mark("query", number))
+        tables.apply(changes(spark, *batches[number]), BatchId("query", number))
         keys = [row["session_id"] for row in rows_of(tables.read())]
         assert len(keys) == len(set(keys))
     assert_same_rows(tables.read(), expected)
