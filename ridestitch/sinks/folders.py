@@ -15,8 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._new_path = self._hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
         self._delete_at: dict[str, float] = {}
@@ -27,13 +26,10 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, sorted."""
-        found = self._files.globStatus(self._child(pattern))
-        if not found:
-            return []
-        # Joined in the JVM, so that a thousand partitions do not take a thousand calls.
-        paths = self._hadoop.util.StringUtils.join("\n", self._hadoop.fs.FileUtil.stat2Paths(found))
+        found = self._files.globStatus(self._child(pattern)) or []
+        paths = [status.getPath().toString() for status in found]
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

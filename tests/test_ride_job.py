@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from ridestitch import cli
 from ridestitch.plans.live.ride_job import ride_backfill_job
 from ridestitch.schemas import ARRIVAL, MESSAGE, SESSION_VERSION
+from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sinks.folders import Folder
 from ridestitch.sources.streams import FileFeed, replay
-from ridestitch.streaming import runner
 from ridestitch.streaming.ride_job import RideJob
 from tests import brute_force
 from tests.builders import arrow_table, at, event, frame, iso, message, odd_messages, payload
@@ -62,25 +62,24 @@ def test_readers_see_early_on_time_and_late_versions_while_the_job_runs(spark, t
         assert job.open_sessions.table.read().count() == open_sessions
 
 
-@pytest.batch.parametrize("failing_table", ["errors", "sessions", "open_sessions"])
-def test_a_crash_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, failing_table):
+@pytest.mark.parametrize("table", ["errors", "sessions", "open_sessions"])
+def test_a_crash_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, table):
     messages = odd_messages(seed=11, count=400)
-    publish, commits = BatchTable._publish, []
+    rename, commits = Folder.rename, []
 
-    def crash_at_second_commit(table, *arguments):
-        if table.folder.path.endswith(f"/{failing_table}"):
-            commits.append(arguments)
+    def crash_at_second_commit(folder, name, new_name):
+        if folder.path.endswith(f"/{table}") and not new_name.endswith("_table.json"):
+            commits.append(new_name)
             if len(commits) == 2:
                 raise OSError("made-up crash")
-        publish(table, *arguments)
+        rename(folder, name, new_name)
 
     def run(feed) -> RideJob:
         job = RideJob(Dataset(spark, f"{tmp_path}/dataset"), f"{tmp_path}/checkpoint")
-        runner.catch_up(feed.stream(spark), job.process, f"{tmp_path}/checkpoint")
-        job.finish()
+        job.run_to_end(feed.stream(spark))
         return job
 
-    monkeypatch.setattr(BatchTable, "_publish", crash_at_second_commit)
+    monkeypatch.setattr(Folder, "rename", crash_at_second_commit)
     with replay(frame(spark, "ride_messages", messages), ARRIVAL) as feed:
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             run(feed)
@@ -95,8 +94,7 @@ def test_an_endless_job_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = RideJob(Dataset(spark, f"{tmp_path}/dataset"), f"{tmp_path}/checkpoint")
-    stream = FileFeed(str(inbox), MESSAGE).stream(spark)
-    query = runner.start(stream, job.process, f"{tmp_path}/checkpoint", every_seconds=0.2)
+    query = job.start(FileFeed(str(inbox), MESSAGE).stream(spark), every_seconds=0.2)
     try:
         for number in (1, 2):
             rows = [message(event(number, "ride", number))]
@@ -162,7 +160,7 @@ COMPLETE = ["stream", "--source=in", "--dataset=d", "--sessions-table=s", "--err
 INVALID = ["--gap-seconds=0", "--late-seconds=-1", "--dataset=../d", "--errors-table=S"]
 
 
-@pytest.batch.parametrize(
+@pytest.mark.parametrize(
     "arguments",
     [[word for word in COMPLETE if word != left_out] for left_out in COMPLETE]
     + [[*COMPLETE, option] for option in INVALID],

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ridestitch import SessionPolicy
 from ridestitch.plans.live import session_streams
-from ridestitch.schemas import ARRIVAL, RIDE_EVENT, SESSION
-from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.schemas import ARRIVAL, RIDE_EVENT
+from ridestitch.sinks.batches import BatchId
 from ridestitch.sources.streams import FileFeed, replay
-from ridestitch.sources.tables import read_table
-from ridestitch.streaming import runner
-from ridestitch.streaming.deliveries import only_first, with_first_sightings
-from ridestitch.streaming.final_sessions import HourlySessions, closed_sessions
+from ridestitch.sources.tables import TABLES, read_table
+from ridestitch.streaming.deliveries import FirstDeliveries
+from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
+from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.meter_rate import MeterRate
-from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog, with_trigger_time
-from ridestitch.streaming.ride_watch import LatestPositions, SilenceAlerts, TripPairs, signs_of_life
+from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog
+from ridestitch.streaming.ride_watch import LatestPositions, SilenceAlerts, TripPairs
 from tests import brute_force
 from tests.builders import arrow_table, at, event, frame, odd_events, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows, stored_rows
@@ -31,15 +31,31 @@ def feed_by_hand(spark, new_job, table: str, batches: list[list[dict]]):
     return new_job()
 
 
-def run_with_a_break(stream, new_handler, checkpoint, **options) -> None:
-    runner.interrupt_after(2, stream, new_handler(), str(checkpoint), **options)
-    runner.catch_up(stream, new_handler(), str(checkpoint), **options)
+def maker(job_class, spark, folder):
+    """Makes jobs that share their output and checkpoint, like successive starts of one job."""
+    return lambda: job_class(spark, f"{folder}/output", f"{folder}/checkpoint")
+
+
+def run_with_a_break(stream, new_job):
+    RecoveryDrill(new_job(), batches=2).catch_up(stream)
+    new_job().run_to_end(stream)
+    return new_job()
+
+
+def drop_file(spark, folder, table: str, rows: list[dict]):
+    """Add a file to the inbox in `folder`, and return the inbox as a stream."""
+    inbox = folder / "inbox"
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    return FileFeed(str(inbox), TABLES[table]).stream(spark)
 
 
 def test_a_replay_delivers_every_row_in_batches_that_follow_each_other(spark, odd_data, tmp_path):
     events, batches = read_table(spark, odd_data, "ride_events").select(*ARRIVAL), []
     with replay(events, ARRIVAL, least_batches=12) as feed:
-        runner.catch_up(feed.stream(spark), lambda rows, _: batches.append(rows.collect()), str(tmp_path))
+        writer = feed.stream(spark).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+        writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(batches) == 12
     assert [row for batch in batches for row in sorted(batch)] == sorted(events.collect())
 
@@ -55,7 +71,7 @@ def test_late_panes_are_held_and_fire_together(spark, data_dir):
     assert_same_rows(session_streams.late_pane_firings(spark, data_dir), run.late_firings)
 
 
-@pytest.batch.parametrize("log, outcome", [(PaneLog, "panes"), (LatePaneLog, "late_firings")])
+@pytest.mark.parametrize("log, outcome", [(PaneLog, "panes"), (LatePaneLog, "late_firings")])
 def test_pane_logs_survive_restarts_when_the_wait_exceeds_the_gap(spark, tmp_path, log, outcome):
     events, policy = odd_events(seed=3, count=300), SessionPolicy(gap_seconds=10, late_seconds=45)
     batches = [events[:70], [], events[70:71], events[71:200], events[200:]]
@@ -95,11 +111,10 @@ def test_a_held_pane_fires_while_an_endless_feed_is_idle(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     inbox = write_tables(tmp_path / "inbox", ride_events=[event(1, "ride", 0, watermark=30)])
     job = WallClockPaneLog(spark, f"{tmp_path}/log", str(tmp_path), SessionPolicy(late_seconds=1))
-    stream = with_trigger_time(FileFeed(inbox, RIDE_EVENT).stream(spark), heartbeat=True)
-    query = runner.start(stream, job.process, str(tmp_path), every_seconds=0.2)
+    query = job.start(FileFeed(inbox, RIDE_EVENT).stream(spark), every_seconds=0.2)
     try:
         for _ in range(240):
-            if job.log.folders or query.awaitTermination(0.5):
+            if job.log.batches() or query.awaitTermination(0.5):
                 break
     finally:
         query.stop()
@@ -115,38 +130,28 @@ def test_wall_clock_panes_end_in_the_final_sessions(spark, odd_data):
 
 
 def test_a_session_closes_exactly_a_late_wait_after_its_window_also_across_starts(spark, tmp_path):
-    inbox, table = tmp_path / "inbox", BatchTable(spark, f"{tmp_path}/closed", SESSION)
-    inbox.mkdir()
+    new_job = maker(ClosedSessions, spark, tmp_path)
     starts = [
         ([event(1, "ride", 0)], []),
         ([event(2, "ride", 10), event(3, "ride", 40), event(4, "other", 49.999)], []),
         ([event(5, "other", 50)], [("ride", 2)]),
     ]
-    for number, (events, closed) in enumerate(starts):
-        pq.write_table(arrow_table("ride_events", events), inbox / f"{number}.parquet")
-        stream = closed_sessions(FileFeed(str(inbox), RIDE_EVENT).stream(spark))
-        runner.catch_up(stream, runner.appending_to(table), str(tmp_path))
-        assert [(row["session_id"], row["count_events"]) for row in rows_of(table.read())] == closed
+    for events, expected in starts:
+        new_job().catch_up(drop_file(spark, tmp_path, "ride_events", events))
+        closed = rows_of(new_job().read())
+        assert [(row["session_id"], row["count_events"]) for row in closed] == expected
 
 
 def test_seen_messages_are_remembered_across_a_break(spark, odd_data, tmp_path):
-    messages = read_table(spark, odd_data, "ride_messages").drop("watermark")
-    table = BatchTable(spark, f"{tmp_path}/first", messages.schema)
-    with replay(messages, ARRIVAL, least_batches=5) as feed:
-        stream = with_first_sightings(feed.stream(spark))
-        run_with_a_break(stream, lambda: only_first(runner.appending_to(table)), tmp_path)
-    assert_same_rows(table.read(), sql_rows("stream_dedup_deliveries", odd_data))
+    with replay(read_table(spark, odd_data, "ride_messages"), ARRIVAL, least_batches=5) as feed:
+        job = run_with_a_break(feed.stream(spark), maker(FirstDeliveries, spark, tmp_path))
+    assert_same_rows(job.table.read(), sql_rows("stream_dedup_deliveries", odd_data))
 
 
 def test_silence_alerts_are_raised_once_across_a_break(spark, odd_data, tmp_path):
-    def new_job() -> SilenceAlerts:
-        return SilenceAlerts(spark, f"{tmp_path}/alerts", str(tmp_path))
-
     with replay(read_table(spark, odd_data, "ride_events"), ARRIVAL, least_batches=5) as feed:
-        stream = signs_of_life(feed.stream(spark))
-        run_with_a_break(stream, lambda: new_job().process, tmp_path, output_mode="update")
-    new_job().finish()
-    assert_same_rows(new_job().alerts.read(), sql_rows("stream_silent_rides", odd_data))
+        job = run_with_a_break(feed.stream(spark), maker(SilenceAlerts, spark, tmp_path))
+    assert_same_rows(job.alerts.read(), sql_rows("stream_silent_rides", odd_data))
 
 
 def test_a_redelivery_in_a_later_batch_counts_only_in_windows_that_lack_it(spark, tmp_path):
@@ -169,14 +174,14 @@ def test_a_redelivery_in_a_later_batch_counts_only_in_windows_that_lack_it(spark
 def test_hourly_totals_do_not_depend_on_the_order_of_messages(spark, odd_data, tmp_path):
     newest_first = sorted(stored_rows(odd_data, "ride_messages"), key=lambda row: -row["message_id"])
     batches = [newest_first[200::2], newest_first[201::2], newest_first[:200]]
-    job = feed_by_hand(spark, lambda: HourlySessions(spark, str(tmp_path)), "ride_messages", batches)
+    job = feed_by_hand(spark, maker(HourlySessions, spark, tmp_path), "ride_messages", batches)
     assert_same_rows(job.totals.read(), sql_rows("stream_hourly_sessions", odd_data))
 
 
 def test_an_older_point_never_replaces_a_newer_position(spark, odd_data, tmp_path):
     events = stored_rows(odd_data, "ride_events")
     batches = [events[start::3] for start in range(3)]
-    job = feed_by_hand(spark, lambda: LatestPositions(spark, str(tmp_path)), "ride_events", batches)
+    job = feed_by_hand(spark, maker(LatestPositions, spark, tmp_path), "ride_events", batches)
     assert_same_rows(job.read(), sql_rows("stream_latest_position", odd_data))
 
 
@@ -186,5 +191,8 @@ def test_pickups_and_dropoffs_pair_up_whichever_comes_first(spark, tmp_path):
         [event(3, "a", 0, ride_status="pickup"), event(4, "b", 7200.001, ride_status="dropoff")],
         [event(5, "a", -5, ride_status="pickup"), event(6, "a", -5, ride_status="dropoff")],
     ]
-    job = feed_by_hand(spark, lambda: TripPairs(spark, str(tmp_path)), "ride_events", batches)
-    assert {row["pickup_id"]: row["dropoff_id"] for row in rows_of(job.read())} == {2: None, 3: 1, 5: 6}
+    new_job = maker(TripPairs, spark, tmp_path)
+    for events in batches:
+        new_job().catch_up(drop_file(spark, tmp_path, "ride_events", events))
+    pairs = {row["pickup_id"]: row["dropoff_id"] for row in rows_of(new_job().read())}
+    assert pairs == {2: None, 3: 1, 5: 6}

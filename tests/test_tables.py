@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ridestitch.plans.tables.maintenance import ChangeFeed, change_log, compact
 from ridestitch.schemas import SESSION_CHANGE
-from ridestitch.sinks.session_tables import SessionTables
 from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sinks.session_tables import SessionTables
 from tests.builders import ODD_IDS, at, change, frame, odd_changes
 from tests.compare import assert_same_rows, rows_of
 
@@ -53,10 +53,10 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     for number in (2, 3):
         table.overwrite(changes(spark, change(number, "a", 1)))
     assert ids(table.read()) == [3]
-    assert table.unreferenced() == [str(file.parent) for file in inherited]
+    assert table.unreferenced() == [str(file.parent.parent) for file in inherited]
 
 
-@pytest.batch.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
+@pytest.mark.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
 def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path, merge_at_once_bytes):
     rows = odd_changes(seed=5)
     at_once = SessionTables(spark, f"{tmp_path}/at_once")
@@ -71,7 +71,7 @@ def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path,
         keys = [row["session_id"] for row in rows_of(tables.read())]
         assert len(keys) == len(set(keys))
     assert_same_rows(tables.read(), expected)
-    assert bool(tables.storage.pending.folders) == (merge_at_once_bytes == 0)
+    assert bool(tables.storage.pending.batches()) == (merge_at_once_bytes == 0)
 
     tables.merge_pending()
     assert_same_rows(tables.read(), expected)
@@ -81,11 +81,11 @@ def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path,
 def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, tmp_path):
     tables = SessionTables(spark, str(tmp_path))
     tables.apply(changes(spark, change(1, "a1", 10), change(2, "b1", 10), change(3, "c1", 10)))
-    before = set(tables.storage.merged.folders)
+    before = set(tables.storage.merged.folders())
     next_day = at(DAY)
     tables.apply(changes(spark, change(4, "a1", 16, ingested_at=next_day), change(5, "b1", 9)))
 
-    assert [name.split("/")[0] for name in before - set(tables.storage.merged.folders)] == [
+    assert [name.split("/")[0] for name in before - set(tables.storage.merged.folders())] == [
         "table=sessions_a"
     ]
     assert ids(tables.read()) == [2, 3, 4]
