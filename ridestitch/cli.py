@@ -8,8 +8,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestitch.backfill import backfill
+from ridestitch.batch.backfill import backfill
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
+from ridestitch.plans.catalog import all_queries
 from ridestitch.runtime import CHECKPOINT_SETTING
 from ridestitch.schemas import EXPORTED_MESSAGE, MESSAGE
 from ridestitch.sinks.dataset import Dataset
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(f"Unknown job {arguments[0]!r}; choose from {', '.join(job_names)}.", file=sys.stderr)
         return 1
     options = parser.parse_args(arguments)
-    if options.sessions_table.lower() == options.errors_table.lower():
+    if "dataset" in options and options.sessions_table.lower() == options.errors_table.lower():
         parser.error("--sessions-table and --errors-table must differ")
     spark = spark or SparkSession.builder.appName(f"ridestitch {options.job}").getOrCreate()
     options.run(spark, options)
@@ -59,6 +60,14 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
         print(path)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = all_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.source_format == "kafka":
         servers, _, topic = options.source.rpartition("/")
@@ -108,8 +117,12 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     expire.set_defaults(run=_expire)
     expire.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
 
-    for job in jobs.choices.values():
+    for job in (stream, batch, expire):
         _add_destination_options(job)
+
+    query = jobs.add_parser("query", help="run a ready-made query over a data folder")
+    query.set_defaults(run=_query)
+    _add_query_options(query)
     return parser, list(jobs.choices)
 
 
@@ -132,6 +145,15 @@ def _add_stream_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--trigger-seconds", type=_positive, default=5, help="default: %(default)s")
 
 
+def _add_query_options(job: argparse.ArgumentParser) -> None:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
+    job.add_argument("name", choices=summaries, metavar="NAME", help="one of those listed below")
+    job.add_argument("--data", required=True, help="the folder that holds the input tables")
+    job.add_argument("--output", help="a new Parquet folder (default: print the first rows)")
+
+
 def _add_policy_options(job: argparse.ArgumentParser) -> None:
     job.add_argument(
         "--gap-seconds",

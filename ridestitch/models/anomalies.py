@@ -40,7 +40,8 @@ def score_rides(events: DataFrame, threshold: float = 4.0) -> DataFrame:
         name: _robust_score(signal, quartiles, _LEAST_SPREAD[name])
         for (name, signal), quartiles in zip(signals.items(), rides.agg(*sketches).first())
     }
-    worst = F.greatest(*[F.struct(s.alias("score"), F.lit(n).alias("name")) for n, s in scores.items()])
+    named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
+    worst = F.greatest(*named)
     return rides.select(
         "*",
         *[score.alias(f"{name}_score") for name, score in scores.items()],

@@ -15,8 +15,8 @@ _PRIOR_SESSIONS = 100
 def forecast_week(sessions: DataFrame, week_start: datetime, training_weeks: int) -> DataFrame:
     """The forecast for each hour of a week from the weeks before it, beside the actual count.
 
-    Demand is a weekday's level times an hour's share of the day. Each hour of the week is then pulled
-    towards its own history, the more so the more sessions that history holds.
+    Demand is a weekday's level times an hour's share of the day. Each hour of the week is then
+    pulled towards its own history, the more so the more sessions that history holds.
     """
     origin = int(week_start.timestamp()) * SECOND
     first, end = (origin + weeks * _WEEK_HOURS * HOUR for weeks in (-training_weeks, 1))

@@ -1,17 +1,18 @@
 """Tell a lost signal from an abandoned ride.
 
 Signals drop at the same places again and again, such as tunnels, and a ride that says "cancelled"
-does not come back. The model is the share of resumed sessions among those that ended alike. It looks
-at ever smaller grid cells, and each leans on the estimate of the larger one while it has little
-evidence of its own. Fitting is a count, so the result does not depend on partitioning or chance.
+does not come back. The model is the share of resumed sessions among those that ended alike. It
+looks at ever smaller grid cells, and each leans on the estimate of the larger one while it has
+little evidence of its own. Fitting is a count, so no result depends on partitioning or chance.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
 from ridestitch.functions.geo import grid_index, is_usable
 from ridestitch.functions.versions import is_partial
+from ridestitch.operators.lookups import salted_lookup
 from ridestitch.operators.sessions import MEASURES, describe, event_spans
 from ridestitch.operators.spans import merge_spans
 
@@ -24,7 +25,8 @@ def unfinished_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLIC
     """Sessions without a dropoff: where and when each ended, and whether its ride `resumed`."""
     usable = is_usable(F.col("latitude"), F.col("longitude"))
     fix = F.when(usable, F.struct("ts", "latitude", "longitude")).alias("fix")
-    summaries = merge_spans(event_spans(events, policy, fix), ["ride_id"], {**MEASURES, "fix": F.max})
+    spans = event_spans(events, policy, fix)
+    summaries = merge_spans(spans, ["ride_id"], {**MEASURES, "fix": F.max})
     resumed = F.col("last_ts") < F.max("last_ts").over(Window.partitionBy("ride_id"))
     return describe(
         summaries,
@@ -38,9 +40,8 @@ def unfinished_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLIC
 
 def fit_resumption(sessions: DataFrame) -> DataFrame:
     """The model, a table: how many sessions ended in each context, and how many of them resumed."""
-    contexts = F.explode(F.array(*[_context(resolution) for resolution in _CELLS_PER_DEGREE]))
     return (
-        sessions.select(contexts.alias("context"), "resumed")
+        sessions.select(F.explode(_contexts()).alias("context"), "resumed")
         .groupBy("context")
         .agg(F.count("*").alias("ended"), F.count_if("resumed").alias("went_on"))
     )
@@ -48,19 +49,34 @@ def fit_resumption(sessions: DataFrame) -> DataFrame:
 
 def predict_resumption(model: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add `resume_probability`, from nothing but each session's end status and last position."""
-    scored = sessions.withColumn("resume_probability", F.lit(0.5))
-    expected = F.zeroifnull("went_on") + _PRIOR_WEIGHT * F.col("resume_probability")
-    refined = expected / (F.zeroifnull("ended") + _PRIOR_WEIGHT)
-    for resolution in _CELLS_PER_DEGREE:
-        evidence = scored.withColumn("context", _context(resolution)).join(model, "context", "left")
-        scored = evidence.withColumn("resume_probability", refined).drop(*model.columns)
-    return scored
 
+    def refine(prior: Column, seen: Column) -> Column:
+        went_on, ended = F.zeroifnull(seen["went_on"]), F.zeroifnull(seen["ended"])
+        return (went_on + _PRIOR_WEIGHT * prior) / (ended + _PRIOR_WEIGHT)
 
-def _context(cells_per_degree: int):
-    return F.struct(
-        F.lit(cells_per_degree).alias("cells_per_degree"),
-        "end_status",
-        grid_index("latitude", cells_per_degree).alias("cell_row"),
-        grid_index("longitude", cells_per_degree).alias("cell_col"),
+    placed = sessions.withColumn("contexts", _contexts())
+    # One entry for each size of cell.
+    coarse_to_fine = F.sort_array(F.collect_list(F.struct(*model.columns)))
+    scores = (
+        placed.select("contexts")
+        .distinct()
+        .withColumn("context", F.explode("contexts"))
+        .join(model, "context", "left")
+        .groupBy("contexts")
+        .agg(F.aggregate(coarse_to_fine, F.lit(0.5), refine).alias("resume_probability"))
     )
+    return salted_lookup(placed, scores, "contexts", salt_by="window_id").drop("contexts")
+
+
+def _contexts() -> Column:
+    """A session's end status together with its last cell, for each size of cell."""
+    contexts = [
+        F.struct(
+            F.lit(resolution).alias("cells_per_degree"),
+            "end_status",
+            grid_index("latitude", resolution).alias("cell_row"),
+            grid_index("longitude", resolution).alias("cell_col"),
+        )
+        for resolution in _CELLS_PER_DEGREE
+    ]
+    return F.array(*contexts)

@@ -17,15 +17,16 @@ Position = tuple[float, float]
 def assign_to_stands(pickups: DataFrame, stands: int = 12) -> DataFrame:
     """Learn `stands` centres by k-means, and add each pickup's nearest. Reads `pickups` thrice.
 
-    Positions are a plane in which longitude is scaled by the cosine of the mean latitude. Centres are
-    numbered in (latitude, longitude) order.
+    Positions are a plane in which longitude is scaled by the cosine of the mean latitude. Centres
+    are numbered in (latitude, longitude) order.
     """
     mean_latitude = pickups.agg(F.avg("latitude")).first()[0] or 0.0
     scale = math.cos(math.radians(mean_latitude))
     centres = sorted(_learn_centres(pickups, stands, scale)) or [(0.0, 0.0)]
+    north, east = F.col("latitude"), F.col("longitude")
     options = [
         F.struct(
-            F.hypot(F.col("latitude") - latitude, (F.col("longitude") - longitude) * scale).alias("away"),
+            F.hypot(north - latitude, (east - longitude) * scale).alias("away"),
             F.lit(number).alias("cluster_id"),
             F.lit(latitude).alias("centre_latitude"),
             F.lit(longitude).alias("centre_longitude"),
@@ -44,9 +45,8 @@ def _learn_centres(pickups: DataFrame, stands: int, scale: float) -> list[Positi
             return spares
         features = array_to_vector(F.array("latitude", F.col("longitude") * scale))
         examples = places.withColumn("features", features)
-        fits = [
-            KMeans(k=stands, weightCol="count", seed=seed).fit(examples) for seed in range(_RESTARTS)
-        ]
+        estimator = KMeans(k=stands, weightCol="count")
+        fits = [estimator.setSeed(seed).fit(examples) for seed in range(_RESTARTS)]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
     learned = [(float(north), float(east) / scale) for north, east in best.clusterCenters()]
     # With few places k-means may come back short of centres; the busiest places fill up.

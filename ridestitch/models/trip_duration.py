@@ -17,7 +17,7 @@ _TRIMMED_SHARE = 0.05
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Log duration as a linear function of log distances, with a factor for each hour of the day."""
+    """Log duration as a linear function of log distances, with a factor per hour of the day."""
 
     regression: LinearRegressionModel | None
 
@@ -50,7 +50,8 @@ class DurationModel:
 
 def _features() -> Column:
     straight = metres_between("pickup_", "dropoff_")
-    north = F.abs(F.radians(F.col("dropoff_latitude") - F.col("pickup_latitude"))) * EARTH_RADIUS_METRES
+    degrees_north = F.abs(F.col("dropoff_latitude") - F.col("pickup_latitude"))
+    north = F.radians(degrees_north) * EARTH_RADIUS_METRES
     by_blocks = north + F.sqrt(F.abs(straight * straight - north * north))
     distances = [F.log(metres + _MANOEUVRE_METRES) for metres in (straight, by_blocks)]
     pickup_hour = utc_hour("pickup_ts")

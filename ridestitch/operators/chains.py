@@ -17,12 +17,14 @@ from ridestitch.config import DEFAULT_POLICY, DROPOFF, PICKUP
 from ridestitch.functions.geo import EARTH_RADIUS_METRES, cartesian
 from ridestitch.operators.components import connected_components
 from ridestitch.operators.groups import map_groups
+from ridestitch.operators.lookups import salted_lookup
 from ridestitch.operators.tracks import TRACK_ORDER, ride_points
 from ridestitch.runtime import checkpointed
 from ridestitch.schemas import STRING, record
 
 _SITE = ("is_start", "passenger_count", "time", "x", "y", "z")
 _BLOCK = ("passenger_count", "block_time", "block_x", "block_y", "block_z")
+_EDGE = record(a=STRING, b=STRING)
 
 
 def chain_rides(
@@ -44,7 +46,7 @@ def chain_rides(
     members = members.toDF("ride_id", "chain_id")
     sizes = members.groupBy("chain_id").agg((F.count("*") + 1).alias("chain_rides"))
     heads = sizes.withColumn("ride_id", F.col("chain_id"))
-    chained = members.join(sizes, "chain_id").unionByName(heads)
+    chained = salted_lookup(members, sizes, "chain_id", salt_by="ride_id").unionByName(heads)
     return rides.join(chained, "ride_id", "left").select(
         "ride_id",
         F.coalesce("chain_id", "ride_id").alias("chain_id"),
@@ -74,7 +76,7 @@ def _links(rides: DataFrame, within_micros: int, within_metres: float) -> DataFr
     chord = 2 * EARTH_RADIUS_METRES * math.sin(within_metres / (2 * EARTH_RADIUS_METRES))
     link = partial(_spanning_forests, within_micros=within_micros, chord=chord)
     blocks = _in_blocks(sites, within_micros, chord)
-    forest = map_groups(blocks, _BLOCK, ["is_start"], link, record(a=STRING, b=STRING))
+    forest = checkpointed(map_groups(blocks, _BLOCK, ["is_start"], link, _EDGE))
 
     matched = forest.select(F.lit(False).alias("is_start"), F.col("a").alias("delegate")).union(
         forest.select(F.lit(True), "b")

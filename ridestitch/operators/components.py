@@ -1,8 +1,8 @@
 """Connected components of a graph given as a table of edges.
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). They need a polylogarithmic number of passes and never add edges. Beforehand each
-task contracts the edges that it sees, which settles most small components at once.
+and Beyond" (2014). They need a polylogarithmic number of passes and never add edges. Beforehand
+each task contracts the edges that it sees, which settles most small components at once.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.operators.groups import map_batches
+from ridestitch.operators.lookups import salted_lookup
 from ridestitch.runtime import checkpointed
 
 _BATCHES_PER_CONTRACTION = 100
@@ -44,14 +45,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its least one."""
     targets = _least_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(targets, "low", "left")
+    moved = salted_lookup(links, targets, "low", salt_by="high")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node ties itself and its lesser neighbours to the least of them."""
     targets = _least_neighbours(links)
-    moved = _pointing_down(links.join(targets, "high"), "low", "least")
+    moved = _pointing_down(salted_lookup(links, targets, "high", salt_by="low"), "low", "least")
     return moved.union(targets).distinct()
 
 

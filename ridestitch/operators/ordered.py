@@ -112,7 +112,7 @@ def with_neighbours(
 class Running:
     """The 'sum', 'min' or 'max' of `value` over a key's earlier rows, or else its later ones.
 
-    With `skip_ties`, rows that are equal in the order, a single integer column, do not see each other.
+    With `skip_ties`, rows that tie in the order, a single integer column, do not see each other.
     """
 
     kind: str
@@ -164,7 +164,9 @@ def _join_slices(
     combine: dict[str, Callable[[Column, Column], Column]],
 ) -> DataFrame:
     """Complete columns computed inside each slice with their namesakes from the other slices."""
-    carried = across.dropna(how="all", subset=list(combine))
-    carried = carried.select(*keys, SLICE, F.struct(*combine).alias("_across"))
+    # The generator stops the join's null checks from being pushed down this branch alone. Both
+    # branches then have the same plan below them, and Spark runs its shuffles only once.
+    entry = F.struct(*keys, SLICE, F.struct(*combine).alias("_across"))
+    carried = across.dropna(how="all", subset=list(combine)).select(F.inline(F.array(entry)))
     completed = {name: add(F.col(name), F.col("_across")[name]) for name, add in combine.items()}
     return inside.join(carried, [*keys, SLICE], "left").withColumns(completed).drop("_across")

@@ -8,11 +8,7 @@ that parallel for a ride id that holds much of the feed, arrival time is cut int
 3. every slice replays its own events on top of them, independently of the others.
 """
 
-from bisect import bisect_left, bisect_right
 from functools import partial
-from itertools import chain, pairwise
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +19,10 @@ from pyspark.sql import functions as F
 from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SessionPolicy
 from ridestitch.operators.groups import map_groups
 from ridestitch.operators.ordered import FIRST_SLICE, SLICE, time_slices
+from ridestitch.operators.running_merge import NO_ROW, running_merge
 from ridestitch.operators.sessions import (
     LIVE_MEASURES,
     LIVE_SUMMARY,
-    POINT,
     admitted_spans,
     describe,
     is_overdue,
@@ -77,153 +73,53 @@ def fire_panes(
     find_open = partial(_open_at_slice_starts, lifetime=policy.lifetime)
     starts = map_groups(pieces.unionByName(carried), ["ride_id"], [SLICE], find_open, _PIECE)
     rows = spans.unionByName(starts, allowMissingColumns=True)
-    return map_groups(rows, ["ride_id", SLICE], ARRIVAL, partial(_replay, gap=policy.gap), PANE)
-
-
-class _Session(NamedTuple):
-    """A live summary in integers; `begin` and `end` are ranks among the rows at hand."""
-
-    reach: int
-    last_ts: int
-    first_ts: int
-    count_events: int
-    begin: int
-    end: int
-    watermark: int
-
-
-_REACH = attrgetter("reach")
-_LAST_TS = attrgetter("last_ts")
-
-
-def _absorb(sessions: list[_Session], new: _Session) -> tuple[_Session, list[_Session]]:
-    """Merge `new` into a sorted list of disjoint sessions; gives the result and what it took in."""
-    first = bisect_right(sessions, new.reach, key=_LAST_TS)
-    stop = bisect_left(sessions, new.last_ts, first, key=_REACH)
-    absorbed = sessions[first:stop]
-    for old in absorbed:
-        new = _Session(
-            min(new.reach, old.reach),
-            max(new.last_ts, old.last_ts),
-            min(new.first_ts, old.first_ts),
-            new.count_events + old.count_events,
-            min(new.begin, old.begin),
-            max(new.end, old.end),
-            max(new.watermark, old.watermark),
-        )
-    sessions[first:stop] = [new]
-    return new, absorbed
-
-
-class _Summaries:
-    """Converts between summary rows in Arrow and `_Session` tuples."""
-
-    def __init__(self, table: pa.Table) -> None:
-        self._table = table
-        self._ranked = {}
-        columns = []
-        for name in _Session._fields:
-            if name in ("begin", "end"):
-                points = pa.Table.from_struct_array(table[name])
-                order = pc.sort_indices(points, [(field, "ascending") for field in POINT.names])
-                self._ranked[name] = table[name].take(order)
-                columns.append(np.argsort(order.to_numpy()).tolist())
-            else:
-                columns.append(table[name].to_numpy().tolist())
-        self.rows = list(map(_Session, *columns))
-
-    def to_table(self, sessions: list[_Session], sources: list[int], *copied: str) -> pa.Table:
-        """Summary rows; ride_id and the `copied` columns come from the input rows `sources`."""
-        values = np.fromiter(chain.from_iterable(sessions), np.int64)
-        origin = self._table.select(["ride_id", *copied]).take(np.array(sources, np.int64))
-        columns = {"ride_id": origin["ride_id"]}
-        for name, column in zip(_Session._fields, values.reshape(-1, len(_Session._fields)).T):
-            columns[name] = self._ranked[name].take(column) if name in self._ranked else column
-        return pa.table(columns | {name: origin[name] for name in copied})
+    return map_groups(rows, ["ride_id", SLICE], ARRIVAL, partial(_fire, gap=policy.gap), PANE)
 
 
 def _open_at_slice_starts(pieces: pa.Table, bounds: np.ndarray, lifetime: int) -> pa.Table:
-    summaries = _Summaries(pieces)
-    slices = pieces[SLICE].to_numpy().tolist()
-    carried, sources = [], []
-    for start, stop in pairwise(bounds.tolist()):
-        sessions: list[_Session] = []
-        for row in range(start, stop):
-            if row > start and slices[row] != slices[row - 1]:
-                closed_up_to = max(session.watermark for session in sessions) - lifetime
-                del sessions[: bisect_right(sessions, closed_up_to, key=_LAST_TS)]
-                carried += sessions
-                sources += [row] * len(sessions)
-            _absorb(sessions, summaries.rows[row])
-    return summaries.to_table(carried, sources, SLICE)
-
-
-def _replay(rows: pa.Table, bounds: np.ndarray, gap: int) -> pa.Table:
-    summaries = _Summaries(rows)
-    # Sessions carried into the slice have no arrival, so they sort first.
-    is_event = rows["message_id"].is_valid().to_numpy().tolist()
-    fired = []
-    for start, stop in pairwise(bounds.tolist()):
-        sessions: list[_Session] = []
-        for row in range(start, stop):
-            pane, absorbed = _absorb(sessions, summaries.rows[row])
-            if not is_event[row]:
-                continue
-            ended = [old for old in absorbed if old.last_ts + gap <= pane.watermark]
-            for old in ended:
-                if old.last_ts + gap > old.watermark:
-                    fired.append((old, row, ON_TIME, False))
-            trigger = LATE if pane.last_ts + gap <= pane.watermark else EARLY
-            fired.append((pane, row, trigger, bool(ended)))
-    panes, sources, triggers, reopens = zip(*fired)
-    return (
-        summaries.to_table(panes, sources, *ARRIVAL)
-        .append_column("trigger_info", pa.array(triggers, pa.string()))
-        .append_column("reopens", pa.array(reopens, pa.bool_()))
+    """Hand each session on from slice to slice of its ride, until it is taken in or has closed."""
+    sessions, taken_by = running_merge(pieces, bounds)
+    slices, last_ts, watermark = (sessions[n].to_numpy() for n in (SLICE, "last_ts", "watermark"))
+    slice_starts = np.append(np.flatnonzero(slices[1:] != slices[:-1]) + 1, len(slices))
+    last_of_ride = np.repeat(bounds[1:] - 1, np.diff(bounds))
+    current_until = np.where(taken_by == NO_ROW, last_of_ride, taken_by)
+
+    rows = reached = np.arange(len(slices))
+    carried = []
+    while len(rows):
+        reached = slice_starts[np.searchsorted(slice_starts, reached, side="right")]
+        is_open = last_ts[rows] > watermark[reached - 1] - lifetime
+        goes_on = is_open & (reached <= current_until[rows])
+        rows, reached = rows[goes_on], reached[goes_on]
+        carried.append([rows, slices[reached]])
+    rows, into_slice = np.concatenate(carried, axis=1)
+    return sessions.select(LIVE_SUMMARY.names).take(rows).append_column(SLICE, [into_slice])
+
+
+def _fire(rows: pa.Table, bounds: np.ndarray, gap: int) -> pa.Table:
+    """The panes of whole slices. Sessions carried into a slice have no arrival and sort first."""
+    sessions, taken_by = running_merge(rows, bounds)
+    ends, watermark = sessions["last_ts"].to_numpy() + gap, sessions["watermark"].to_numpy()
+    is_late = ends <= watermark
+    ends_untaken = (taken_by != NO_ROW) & (ends <= watermark[taken_by])
+
+    def panes(shown: np.ndarray, fired_by: np.ndarray, **columns: pa.Array) -> pa.Table:
+        summaries = {name: sessions[name].take(shown) for name in LIVE_SUMMARY.names}
+        arrivals = {name: sessions[name].take(fired_by) for name in ARRIVAL}
+        return pa.table(summaries | arrivals | columns)
+
+    events = np.flatnonzero(rows["message_id"].is_valid())
+    by_events = panes(
+        events,
+        events,
+        trigger_info=pc.if_else(is_late[events], LATE, EARLY),
+        reopens=pa.array(np.isin(events, taken_by[ends_untaken])),
     )
-
-
-HELD_PANE = record(LIVE_SUMMARY, due=BIGINT)
-
-
-def hold_late_panes(panes: DataFrame, held: DataFrame, hold: int) -> DataFrame:
-    """Delay LATE panes by `hold` microseconds of arrival time, and return those that outlast it.
-
-    A pane that is taken in before it is due hands its timer on to the next LATE pane, and an EARLY
-    pane cancels it. `held` are the panes still waiting from before; in the result, `due` is when
-    each pane fires unless a later event takes it in first.
-    """
-    late = F.col("trigger_info") == LATE
-    arrived = F.unix_micros("received_at")
-    relevant = panes.where(late | F.col("reopens")).select(
-        *LIVE_SUMMARY.names,
-        F.when(late, arrived + hold).alias("due"),
-        arrived.alias("arrived"),
-        "message_id",
-    )
-    rows = relevant.unionByName(held, allowMissingColumns=True)
-    order = ["arrived", "message_id", "count_events"]
-    return map_groups(rows, ["ride_id"], order, _run_timers, HELD_PANE)
-
-
-def _run_timers(panes: pa.Table, bounds: np.ndarray) -> pa.Table:
-    first_ts, last_ts, due, arrived = (
-        panes[name].to_pylist() for name in ("first_ts", "last_ts", "due", "arrived")
+    due = np.flatnonzero(ends_untaken & ~is_late)
+    by_watermark = panes(
+        due,
+        taken_by[due],
+        trigger_info=pa.repeat(ON_TIME, len(due)),
+        reopens=pa.repeat(False, len(due)),
     )
-    survivors = []
-    for start, stop in pairwise(bounds.tolist()):
-        waiting: list[int] = []
-        for row in range(start, stop):
-            earlier, waiting = waiting, []
-            for other in earlier:
-                if arrived[row] is not None and due[other] <= arrived[row]:
-                    survivors.append(other)
-                elif not first_ts[row] <= first_ts[other] <= last_ts[row]:
-                    waiting.append(other)
-                elif due[row] is not None:
-                    due[row] = min(due[row], due[other])
-            if due[row] is not None:
-                waiting.append(row)
-        survivors += waiting
-    timed = panes.select(["ride_id", *_Session._fields]).append_column("due", pa.array(due, "int64"))
-    return timed.take(np.array(survivors, np.int64))
+    return pa.concat_tables([by_events, by_watermark]).combine_chunks()

@@ -41,13 +41,11 @@ def check_messages(messages: DataFrame, allow_quoted_numbers: bool = False) -> D
     With `allow_quoted_numbers`, numeric fields may also come as strings like "12.5"; the added
     column `repaired` says whether one did.
     """
-    *steps, outcome = _parsing_steps(allow_quoted_numbers)
-    rows = messages
-    for step in steps:
-        rows = rows.select("*", step)
+    plain, instant, outcome = _parsing_steps(allow_quoted_numbers)
     # A filter on a plain projection is pushed below it with a copy of each expression it uses,
     # which would parse a message many times. Filters do not move past a generator.
-    return rows.select(*messages.columns, F.inline_outer(F.array(outcome)))
+    read = messages.select("*", plain).select("*", instant)
+    return read.select(*messages.columns, F.inline_outer(outcome))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -81,49 +79,48 @@ def is_refused() -> Column:
 
 
 @built_once
-def _parsing_steps(allow_quoted_numbers: bool) -> tuple[Column, ...]:
-    """Columns of which each builds on those before; the last is a struct of the final fields."""
+def _parsing_steps(allow_quoted_numbers: bool) -> tuple[Column, Column, Column]:
+    """The plain reading, its timestamp, and from those the outcome as an array of one struct."""
     as_written = {f.name: STRING if f.dataType == TIMESTAMP else f.dataType for f in PAYLOAD}
-    plain, strict = F.col("_plain"), F.col("_strict")
-    fields = {name: plain[name] for name in PAYLOAD.names} | {"timestamp": F.col("_instant")}
+    plain = F.col("_plain")
+    values = {name: plain[name] for name in PAYLOAD.names} | {"timestamp": F.col("_instant")}
     is_settled = (
         ~json_values.is_malformed(plain)
-        & F.least(*[value.isNotNull() for value in fields.values()])
-        & json_values.is_surely_string(plain["ride_id"])
-        & json_values.is_surely_string(plain["ride_status"])
+        & F.least(*map(F.isnotnull, values.values()))
+        & json_values.is_surely_string(values["ride_id"])
+        & json_values.is_surely_string(values["ride_status"])
     )
-    fields["error_message"] = F.lit(None)
-    if allow_quoted_numbers:
-        fields["repaired"] = F.lit(False)
+    settled = _outcome(values, F.lit(None), F.lit(False) if allow_quoted_numbers else None)
+    # The one-element array gives the parsed object a name, so it is not read again for each field.
+    reread = F.array(json_values.read_object(F.col("value"), PAYLOAD.names))
+    judged = F.transform(reread, lambda parsed: _judge(parsed, allow_quoted_numbers))
     return (
         json_values.read_plainly(F.col("value"), as_written).alias("_plain"),
         parse_instant(plain["timestamp"]).alias("_instant"),
-        F.when(~is_settled, _read_strictly(allow_quoted_numbers)).alias("_strict"),
-        F.struct(*[F.coalesce(strict[name], value).alias(name) for name, value in fields.items()]),
+        F.when(is_settled, F.array(settled)).otherwise(judged),
     )
 
 
-def _read_strictly(allow_quoted_numbers: bool) -> Column:
-    """A struct of the typed payload fields of `value`, its `error_message` and `repaired`."""
+def _judge(parsed: Column, allow_quoted_numbers: bool) -> Column:
+    """The outcome for the type-strict reading of `value`."""
     text = F.col("value")
-
-    def judge(parsed: Column) -> Column:
-        is_blank = text.isNull() | text.rlike(_BLANK)
-        unreadable = F.when(is_blank, "empty message").otherwise("malformed JSON")
-        fault = F.when(json_values.is_malformed(parsed), unreadable)
-        values, quoted = [], []
-        for field in PAYLOAD:
-            tagged = json_values.field(parsed, field.name)
-            value = _typed(tagged, field, allow_quoted_numbers)
-            fault = fault.when(tagged.isNull(), f"missing field: {field.name}")
-            fault = fault.when(value.isNull(), f"bad value: {field.name}")
-            values.append(value.alias(field.name))
-            if isinstance(field.dataType, NumericType):
-                quoted.append(json_values.is_string(tagged))
-        return F.struct(*values, fault.alias("error_message"), F.greatest(*quoted).alias("repaired"))
-
-    # The one-element array gives the parsed object a name, so it is not read again for each field.
-    return F.transform(F.array(json_values.read_object(text, PAYLOAD.names)), judge)[0]
+    is_blank = text.isNull() | text.rlike(_BLANK)
+    unreadable = F.when(is_blank, "empty message").otherwise("malformed JSON")
+    fault = F.when(json_values.is_malformed(parsed), unreadable)
+    values, quoted = {}, []
+    for field in PAYLOAD:
+        tagged = json_values.field(parsed, field.name)
+        values[field.name] = _typed(tagged, field, allow_quoted_numbers)
+        fault = fault.when(F.isnull(tagged), f"missing field: {field.name}")
+        fault = fault.when(F.isnull(values[field.name]), f"bad value: {field.name}")
+        if allow_quoted_numbers and isinstance(field.dataType, NumericType):
+            quoted.append(json_values.is_string(tagged))
+    return _outcome(values, fault, F.greatest(*quoted) if quoted else None)
+
+
+def _outcome(values: dict[str, Column], fault: Column, repaired: Column | None) -> Column:
+    fields = values | {"error_message": fault, "repaired": repaired}
+    return F.struct(*[value.alias(name) for name, value in fields.items() if value is not None])
 
 
 def _typed(tagged: Column, field: StructField, allow_quoted_numbers: bool) -> Column:

@@ -44,9 +44,8 @@ def recover_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY)
 
 def replay_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
     """The last version of each session as the live job leaves it, after late drops and expiry."""
-    summaries = merge_spans(admitted_spans(events, policy), ["ride_id"], LIVE_MEASURES)
     trigger = F.when(is_overdue(policy), LATE).otherwise(ON_TIME)
-    return describe(summaries, policy, trigger.alias("trigger_info"))
+    return describe(summarize_live(events, policy), policy, trigger.alias("trigger_info"))
 
 
 def summarize(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -54,6 +53,11 @@ def summarize(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> Data
     return merge_spans(event_spans(events, policy), ["ride_id"], MEASURES)
 
 
+def summarize_live(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One live summary per session that the events form under their watermarks."""
+    return merge_spans(admitted_spans(events, policy), ["ride_id"], LIVE_MEASURES)
+
+
 def event_spans(events: DataFrame, policy: SessionPolicy, *extra: Column | str) -> DataFrame:
     """Each event as the summary of a session of its own, followed by the `extra` columns."""
     ts = F.unix_micros("ts")

@@ -38,7 +38,7 @@ def linked_points(events: DataFrame, sides: Sequence[str], *columns: str) -> Dat
 
 
 def ride_steps(events: DataFrame, *columns: str) -> DataFrame:
-    """Each point with `step_metres` and `step_seconds` from the `previous` one; null at the start."""
+    """Each point with `step_metres` and `step_seconds` from the `previous` one, if any."""
     step = {
         "step_metres": metres_between("previous.", ""),
         "step_seconds": seconds_between("previous.ts", "ts"),
@@ -52,7 +52,7 @@ def is_drivable() -> Column:
 
 
 def trips(events: DataFrame) -> DataFrame:
-    """One row per ride with a pickup and a later dropoff: end points, passengers, fare, duration."""
+    """Each ride with a pickup and a later dropoff: end points, passengers, fare, duration."""
     wanted = F.col("ride_status").isin(PICKUP, DROPOFF) & _has_position()
     ends = first_deliveries_where(events, wanted, *_POINT_COLUMNS, *_TRIP_COLUMNS)
     return _trip_records(ends.groupBy("ride_id").agg(*_trip_ends()))

@@ -7,7 +7,6 @@ from ridestitch.config import HOUR
 from ridestitch.functions.clock import reporting_periods, truncate
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import BIGINT, BINARY, TIMESTAMP, record
-from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.tables import read_table
 
 HOURLY_ACTIVITY = record(hour_start=TIMESTAMP, event_rows=BIGINT, rides=BINARY)
@@ -42,16 +41,16 @@ def activity_by_period(hourly: DataFrame) -> DataFrame:
 
 def approx_active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly sketches, and estimate from them the rides active in each period."""
-    sketches = BatchTable(spark, new_workspace(spark, "hourly-activity"), HOURLY_ACTIVITY)
-    sketches.append(hourly_activity(read_table(spark, data_dir, "ride_events")))
-    return activity_by_period(sketches.read())
+    sketches = new_workspace(spark, "hourly-activity")
+    hourly_activity(read_table(spark, data_dir, "ride_events")).write.parquet(sketches)
+    return activity_by_period(spark.read.schema(HOURLY_ACTIVITY).parquet(sketches))
 
 
 def approx_heavy_rides(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
     """The ride ids that hold at least `share` of all rows, give or take 0.1% of them.
 
-    Each task keeps a frequent-items sketch, and only the sketches are shuffled, in two rounds of
-    merging so that no task gets them all.
+    Each task keeps a frequent-items sketch, and only the sketches are shuffled. They are merged
+    in two steps, so that no task gets them all.
     """
     tracked = F.lit(_TRACKED_IDS)
     merged = (
@@ -66,10 +65,9 @@ def approx_heavy_rides(spark: SparkSession, data_dir: str, share: float = 0.0075
             F.sum("rows").alias("total_rows"),
         )
     )
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (
-        merged.select(
-            F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)), "total_rows"
-        )
+        merged.select(F.inline(frequent), "total_rows")
         .toDF("ride_id", "event_rows", "total_rows")
         .where(F.col("event_rows") >= share * F.col("total_rows"))
     )

@@ -2,57 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ridestitch.config import DROPOFF, ENROUTE, PICKUP
+from ridestitch.batch.screening import QUARANTINED_EVENT, has_finite_meter, screen_events
 from ridestitch.functions.clock import micros_between, seconds_between
-from ridestitch.functions.geo import has_fix, in_range, metres_between
-from ridestitch.functions.numbers import is_finite
+from ridestitch.functions.geo import metres_between
 from ridestitch.operators.ordered import time_slices, with_neighbours
 from ridestitch.operators.ranking import first_deliveries
 from ridestitch.operators.sessions import POINT
 from ridestitch.operators.tracks import TOP_SPEED_METRES_PER_SECOND, TRACK_ORDER, linked_points
 from ridestitch.runtime import new_workspace
-from ridestitch.schemas import RIDE_EVENT, STRING, record
-from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.tables import read_table
 
-QUARANTINED_EVENT = record(RIDE_EVENT, failed_rules=ArrayType(STRING))
-
-
-def event_rules() -> dict[str, Column]:
-    """The conditions that a plausible event meets, by name."""
-    position = F.col("latitude"), F.col("longitude")
-    return {
-        "position": in_range(*position),
-        "no_fix": has_fix(*position),
-        "meter": _has_finite_meter() & (F.least("meter_reading", "meter_increment") >= 0),
-        "status": F.col("ride_status").isin(PICKUP, ENROUTE, DROPOFF),
-        "passengers": F.col("passenger_count").between(1, 8),
-    }
-
-
-def _has_finite_meter() -> Column:
-    return is_finite("meter_reading") & is_finite("meter_increment")
-
-
-def screen_events(events: DataFrame, clean: BatchTable, quarantine: BatchTable) -> None:
-    """Append each event to one of the two tables; a quarantined one lists the rules it fails."""
-    rules = event_rules()
-    passes = F.least(*rules.values())
-    failed = F.array_compact(F.array(*[F.when(~rule, name) for name, rule in rules.items()]))
-    clean.append(events.where(passes))
-    quarantine.append(events.where(~passes).withColumn("failed_rules", failed))
-
 
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the events, and list each quarantined delivery once per rule that it fails."""
     workspace = new_workspace(spark, "event-validation")
-    clean = BatchTable(spark, f"{workspace}/clean", RIDE_EVENT)
-    quarantine = BatchTable(spark, f"{workspace}/quarantine", QUARANTINED_EVENT)
-    screen_events(read_table(spark, data_dir, "ride_events"), clean, quarantine)
+    events = read_table(spark, data_dir, "ride_events")
+    screen_events(events, f"{workspace}/clean", f"{workspace}/quarantine")
+    quarantined = spark.read.schema(QUARANTINED_EVENT).parquet(f"{workspace}/quarantine")
     rule = F.explode("failed_rules").alias("rule_name")
-    return quarantine.read().select("message_id", "received_at", rule, "ride_id").distinct()
+    return quarantined.select("message_id", "received_at", rule, "ride_id").distinct()
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +68,7 @@ def meter_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) ->
     events = read_table(spark, data_dir, "ride_events")
     readings = (
         first_deliveries(events, "ride_id", "ts", "point_idx", "meter_reading", "meter_increment")
-        .where(_has_finite_meter())
+        .where(has_finite_meter())
         .select("*", time_slices(events, ["ride_id"], "ts"))
         .drop("received_at")
     )

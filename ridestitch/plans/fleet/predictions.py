@@ -46,7 +46,10 @@ def session_resume_model(
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, week_start: datetime = FORECAST_WEEK, training_weeks: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    week_start: datetime = FORECAST_WEEK,
+    training_weeks: int = 5,
 ) -> DataFrame:
     """Forecast and actual number of sessions for each hour of a week."""
     return forecast_week(read_table(spark, data_dir, "stored_sessions"), week_start, training_weeks)

@@ -3,7 +3,8 @@ WITH pickups AS (
     SELECT DISTINCT ON (ride_id) * FROM track_steps WHERE ride_status = 'pickup' ORDER BY number
 ),
 dropoffs AS (
-    SELECT DISTINCT ON (ride_id) * FROM track_steps WHERE ride_status = 'dropoff' ORDER BY number DESC
+    SELECT DISTINCT ON (ride_id) * FROM track_steps
+    WHERE ride_status = 'dropoff' ORDER BY number DESC
 )
 SELECT p.ride_id,
        p.ts AS pickup_ts, p.latitude AS pickup_latitude, p.longitude AS pickup_longitude,

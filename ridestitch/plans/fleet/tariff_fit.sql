@@ -8,7 +8,8 @@ WITH steps AS (
 fits AS (
     SELECT hour_of_day,
            sum(k * k) * sum(m * m) AS scale,
-           if(scale - sum(k * m) ** 2 > 1e-12 * scale, scale - sum(k * m) ** 2, NULL) AS determinant,
+           if(scale - sum(k * m) ** 2 > 1e-12 * scale, scale - sum(k * m) ** 2, NULL)
+               AS determinant,
            (sum(m * m) * sum(k * c) - sum(k * m) * sum(m * c)) / determinant AS per_km,
            (sum(k * k) * sum(m * c) - sum(k * m) * sum(k * c)) / determinant AS per_minute
     FROM steps

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestitch import cli
-from ridestitch.backfill import backfill
+from ridestitch.batch.backfill import backfill
 from ridestitch.config import LATE
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import ARRIVAL, SESSION_VERSION
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import replay, stream_table
-from ridestitch.sources.tables import read_table, spread
+from ridestitch.sources.tables import read_table
 from ridestitch.streaming.deliveries import DeadLetters
 from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.ride_job import RideJob

@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestitch.operators.parsing import accepted, check_messages, is_refused, without_valid_text
-from ridestitch.runtime import new_workspace, persisted
-from ridestitch.schemas import BOOLEAN, PAYLOAD, STRING, TIMESTAMP, record
-from ridestitch.sinks.batches import BatchTable
+from ridestitch.batch.retries import RECOVERED_EVENT, retry_errors
+from ridestitch.operators.lookups import salted_lookup
+from ridestitch.runtime import new_workspace
 from ridestitch.sources.tables import read_table
 
-RECOVERED_EVENT = record(record(ts=TIMESTAMP), PAYLOAD, repaired=BOOLEAN)
-FAILED_INPUT = record(input_data=STRING, timestamp=TIMESTAMP)
-
 _RIDE_ID_FIELD = r'"ride_id"\s*+:\s*+"([^"]++)"'
 
 
@@ -31,23 +27,12 @@ def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retry_errors(errors: DataFrame, recovered: BatchTable, still_failing: BatchTable) -> None:
-    """Parse each distinct stored error again, allowing quoted numbers, and write both outcomes."""
-    messages = errors.select(F.col("input_data").alias("value"), F.col("timestamp").alias("ts"))
-    checked = check_messages(messages.distinct(), allow_quoted_numbers=True)
-    with persisted(without_valid_text(checked)) as checked:
-        recovered.overwrite(accepted(checked))
-        failed = checked.where(is_refused()).select("value", "ts")
-        still_failing.overwrite(failed.toDF(*FAILED_INPUT.names))
-
-
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride events that a second, more lenient parse recovers from the stored errors."""
     workspace = new_workspace(spark, "dead-letter-replay")
-    recovered = BatchTable(spark, f"{workspace}/recovered", RECOVERED_EVENT)
-    still_failing = BatchTable(spark, f"{workspace}/still_failing", FAILED_INPUT)
-    retry_errors(read_table(spark, data_dir, "stored_errors"), recovered, still_failing)
-    return recovered.read()
+    errors = read_table(spark, data_dir, "stored_errors")
+    retry_errors(errors, f"{workspace}/recovered", f"{workspace}/still_failing")
+    return spark.read.schema(RECOVERED_EVENT).parquet(f"{workspace}/recovered")
 
 
 def error_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +44,21 @@ def error_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("ride_id") != "")
     )
     sessions = read_table(spark, data_dir, "stored_sessions")
+    by_ride = sessions.withColumn("ride_id", F.col("session_id"))
     inside = F.col("timestamp").between(F.col("begin_timestamp"), F.col("end_timestamp"))
-    # Grouping by one struct rather than by the join key leaves Spark free to split a skewed join.
-    ride = F.struct(
-        "ride_id", F.col("session_id").isNotNull().alias("has_session"), "count_events", "end_status"
-    )
     return (
-        errors.join(sessions, F.col("ride_id") == F.col("session_id"), "left")
-        .groupBy(ride.alias("ride"))
+        salted_lookup(errors, by_ride, "ride_id", salt_by="timestamp")
+        .groupBy("ride_id", "session_id", "count_events", "end_status")
         .agg(
             F.sum("rows").alias("error_rows"),
             F.sum(F.when(inside, F.col("rows")).otherwise(0)).alias("errors_inside"),
         )
-        .select("ride.*", "error_rows", "errors_inside")
-        .select("ride_id", "error_rows", "has_session", "count_events", "end_status", "errors_inside")
+        .select(
+            "ride_id",
+            "error_rows",
+            F.col("session_id").isNotNull().alias("has_session"),
+            "count_events",
+            "end_status",
+            "errors_inside",
+        )
     )

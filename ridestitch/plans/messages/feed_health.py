@@ -18,7 +18,8 @@ from ridestitch.operators.medians import middle_values
 from ridestitch.operators.ordered import ROWS_PER_SLICE, SLICE, time_slices, with_neighbours
 from ridestitch.operators.parsing import is_refused, parse_messages
 from ridestitch.operators.spans import merge_spans
-from ridestitch.plans.messages.intake import checked_messages, parse_rides
+from ridestitch.plans.messages import checked_messages
+from ridestitch.plans.messages.intake import parse_rides
 from ridestitch.schemas import PAYLOAD
 from ridestitch.sources.tables import read_table, spread
 

@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestitch.operators.parsing import accepted, check_messages, refused
+from ridestitch.operators.parsing import accepted, refused
+from ridestitch.plans.messages import checked_messages
 from ridestitch.schemas import PARSING_ERROR, PAYLOAD
 from ridestitch.sources.exports import decode_export, unite_messages
-from ridestitch.sources.tables import read_table, spread
-
-
-def checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery with its typed payload and, if that is invalid, the reason."""
-    return check_messages(spread(read_table(spark, data_dir, "ride_messages")))
+from ridestitch.sources.tables import read_table
 
 
 def parse_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,23 @@
 """How late and how disordered events arrive, and what that does to sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.config import DEFAULT_POLICY, ON_TIME, SessionPolicy
-from ridestitch.functions.clock import floor_div, micros_between, millis_between
+from ridestitch.config import DEFAULT_POLICY, HOUR, ON_TIME, SECOND, SessionPolicy
+from ridestitch.functions.clock import floor_div, floor_to, micros_between, millis_between
 from ridestitch.functions.versions import version_rank
 from ridestitch.operators.lateness import overdue, verdict
-from ridestitch.operators.ordered import Running, time_slices, with_running
+from ridestitch.operators.ordered import SLICE, Running, time_slices, with_running
+from ridestitch.operators.panes import replay_panes
 from ridestitch.operators.ranking import first_deliveries, keep_greatest
-from ridestitch.operators.sessions import recover_sessions, replay_sessions
+from ridestitch.operators.sessions import (
+    is_overdue,
+    recover_sessions,
+    replay_sessions,
+    summarize_live,
+    window_end,
+)
+from ridestitch.runtime import checkpointed
 from ridestitch.schemas import ARRIVAL
 from ridestitch.sources.tables import read_table
 
@@ -55,6 +63,52 @@ def sessions_with_lateness(
     return replay_sessions(read_table(spark, data_dir, "ride_events"), policy)
 
 
+def pane_replay(
+    spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The change log of early, on-time and late panes, rebuilt in batch from recorded events."""
+    return replay_panes(read_table(spark, data_dir, "ride_events"), policy)
+
+
+def on_time_latency(
+    spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per hour, how long readers waited for the ON_TIME version after a session's window ended.
+
+    That version fires with the first delivery whose watermark has reached the window's end.
+    Sessions that ended LATE are left out, and `unfired` counts those that no watermark reached.
+    """
+    events = read_table(spark, data_dir, "ride_events")
+    endings = (
+        summarize_live(events, policy)
+        .where(~is_overdue(policy))
+        .select(window_end(policy).alias("at"), F.lit(1).alias("sessions"))
+    )
+    watermarks = events.select(
+        F.unix_micros("watermark").alias("at"), F.unix_micros("received_at").alias("reached")
+    )
+    instants = (
+        endings.unionByName(watermarks, allowMissingColumns=True)
+        .groupBy("at")
+        .agg(F.sum("sessions").alias("sessions"), F.min("reached").alias("reached"))
+        .withColumn(SLICE, floor_to(F.col("at"), HOUR))
+    )
+    passed = Running("min", F.col("reached"), later=True)
+    sessions, latency = F.col("sessions"), (F.least("reached", "passed") - F.col("at")) / SECOND
+    fired = F.sum(F.when(latency.isNotNull(), sessions))
+    return (
+        with_running(checkpointed(instants), [], ["at"], passed=passed)
+        .dropna(subset="sessions")
+        .groupBy(F.timestamp_micros(SLICE).alias("hour_start"))
+        .agg(
+            F.sum(sessions).alias("sessions"),
+            (F.sum(sessions) - F.zeroifnull(fired)).alias("unfired"),
+            (F.sum(sessions * latency) / fired).alias("mean_latency_seconds"),
+            F.max(latency).alias("max_latency_seconds"),
+        )
+    )
+
+
 def live_batch_reconciliation(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -65,8 +119,9 @@ def live_batch_reconciliation(
         row = F.struct(*best.drop("session_id").columns)
         return best.select(F.col("session_id").alias("ride_id"), row.alias(side))
 
-    def differ(*names: str):
-        return F.struct(*[live[name] for name in names]) != F.struct(*[batch[name] for name in names])
+    def differ(*names: str) -> Column:
+        one, other = (F.struct(*[side[name] for name in names]) for side in (live, batch))
+        return one != other
 
     events = read_table(spark, data_dir, "ride_events")
     recomputed = recover_sessions(events, policy).withColumn("trigger_info", F.lit(ON_TIME))
@@ -114,9 +169,9 @@ def session_window_merges(
 ) -> DataFrame:
     """The deliveries that joined two separate sessions of their ride into one.
 
-    Event time is cut into stretches one gap long. Neighbours near enough to matter lie in an event's
-    own stretch or an adjacent one, so each event is shown to three stretches, and running extremes in
-    order of arrival find the neighbours without pairing events up.
+    Event time is cut into stretches one gap long. Neighbours near enough to matter lie in an
+    event's own stretch or an adjacent one, so each event is shown to three stretches, and running
+    extremes in order of arrival find the neighbours without pairing events up.
     """
     ts, side = F.col("ts"), F.col("side")
     # Only the first delivery of a ride's `ts` can change anything.

@@ -1,4 +1,4 @@
--- The admitted rows of session_input, numbered by session; `gap` and `wait` are columns, in seconds.
+-- The admitted rows of session_input, numbered by session; `gap` and `wait` are in seconds.
 -- A session goes on after a time if some event less than a gap later came before it had expired.
 WITH admitted AS (
     SELECT * FROM session_input WHERE ts + to_seconds(gap + wait) > watermark

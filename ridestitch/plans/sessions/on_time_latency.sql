@@ -1,0 +1,19 @@
+-- uses: utc_events, events_by_default as session_input, numbered_as_live as numbered
+-- uses: session_records
+WITH endings AS (
+    SELECT span.last_ts + INTERVAL 30 SECOND AS window_end
+    FROM session_records
+    WHERE trigger_info = 'ON_TIME'
+),
+watermarks AS (SELECT watermark, min(received_at) AS reached FROM utc_events GROUP BY watermark),
+waits AS (
+    SELECT window_end, (epoch_us(reached) - epoch_us(window_end)) / 1e6 AS latency
+    FROM endings ASOF LEFT JOIN watermarks ON window_end <= watermark
+)
+SELECT date_trunc('hour', window_end) AS hour_start,
+       count(*) AS sessions,
+       count(*) - count(latency) AS unfired,
+       avg(latency) AS mean_latency_seconds,
+       max(latency) AS max_latency_seconds
+FROM waits
+GROUP BY hour_start

@@ -1,0 +1,24 @@
+-- uses: utc_events
+WITH admitted AS (
+    SELECT ride_id, received_at, unnest([5, 30, 60, 300]) AS interval_seconds
+    FROM utc_events
+    WHERE ts + INTERVAL 40 SECOND > watermark
+),
+triggers AS (
+    SELECT interval_seconds,
+           time_bucket(to_seconds(interval_seconds), received_at) AS opened_at,
+           count(*) AS events,
+           count(DISTINCT ride_id) AS rides,
+           sum(interval_seconds - epoch_us(received_at) % (interval_seconds * 1000000) / 1e6)
+               AS waited
+    FROM admitted
+    GROUP BY ALL
+)
+SELECT interval_seconds,
+       count(*) AS busy_triggers,
+       sum(rides)::BIGINT AS upserts,
+       max(rides) AS peak_upserts,
+       sum(events) / sum(rides) AS events_per_upsert,
+       sum(waited) / sum(events) AS mean_wait_seconds
+FROM triggers
+GROUP BY interval_seconds

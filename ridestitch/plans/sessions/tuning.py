@@ -1,15 +1,15 @@
-"""Evidence for choosing the session gap and the wait for late data."""
+"""Evidence for choosing the session gap, the wait for late data and the trigger interval."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, DROPOFF, MILLISECOND, PICKUP, SECOND, SessionPolicy
-from ridestitch.functions.clock import floor_div
+from ridestitch.functions.clock import floor_div, floor_to
 from ridestitch.functions.versions import is_partial
-from ridestitch.operators.lateness import overdue
+from ridestitch.operators.lateness import is_admitted, overdue
 from ridestitch.operators.sessions import MEASURES, describe, summarize
 from ridestitch.operators.spans import combine
 from ridestitch.sources.tables import read_table
@@ -72,15 +72,16 @@ def late_wait_sweep(
     late_rows = events.where(is_overdue)
     messages = events.groupBy("message_id").agg(least).where(is_overdue)
     rides = late_rows.select("message_id", "ride_id").distinct().join(messages, "message_id")
+    dropoffs = events.where(F.col("ride_status") == DROPOFF)
     losses = {
         "dropped_rows": late_rows,
         "lost_messages": messages,
         "rides_affected": rides.groupBy("ride_id").agg(F.max("limit").alias("limit")),
-        "dropoffs_lost": events.where(F.col("ride_status") == DROPOFF).groupBy("ride_id").agg(least),
+        "dropoffs_lost": dropoffs.groupBy("ride_id").agg(least),
     }
     limits = [rows.select(F.lit(name).alias("loss"), "limit") for name, rows in losses.items()]
 
-    def lost(name: str, wait: int):
+    def lost(name: str, wait: int) -> Column:
         return F.count_if((F.col("loss") == name) & (F.col("limit") >= wait * SECOND))
 
     report = [
@@ -95,6 +96,39 @@ def late_wait_sweep(
     return totals.select(F.inline("report"))
 
 
+def trigger_interval_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    intervals: Sequence[int] = (5, 30, 60, 300),
+    policy: SessionPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The upserts that events cause and how long they wait, for each trigger interval in seconds.
+
+    A trigger writes one version of each ride that had an admitted event since the one before.
+    """
+    arrived, length = F.unix_micros("received_at"), F.col("interval_seconds").cast("bigint")
+    fired = floor_to(arrived, length * SECOND) + length * SECOND
+    return (
+        read_table(spark, data_dir, "ride_events")
+        .where(is_admitted(policy))
+        .withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
+        .groupBy("interval_seconds", fired)
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("ride_id").alias("upserts"),
+            F.sum((fired - arrived) / SECOND).alias("waited"),
+        )
+        .groupBy("interval_seconds")
+        .agg(
+            F.count("*").alias("busy_triggers"),
+            F.sum("upserts").alias("upserts"),
+            F.max("upserts").alias("peak_upserts"),
+            (F.sum("events") / F.sum("upserts")).alias("events_per_upsert"),
+            (F.sum("waited") / F.sum("events")).alias("mean_wait_seconds"),
+        )
+    )
+
+
 def split_ride_loss(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.config import EARLY, HOUR
-from ridestitch.functions.clock import floor_to, parse_window
+from ridestitch.config import EARLY, HOUR, MINUTE
+from ridestitch.functions.clock import floor_to, parse_window, truncate
 from ridestitch.functions.versions import destination, has_key, is_partial, version_rank, write_rank
 from ridestitch.operators.ordered import FIRST_SLICE, SLICE, Running, time_slices, with_running
 from ridestitch.operators.ranking import keep_greatest
@@ -43,9 +43,8 @@ def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _keyed_changes(spark, data_dir).drop("begin_timestamp", "begin_status")
     # An exact repeat never outranks its twin, but collapsing it first keeps copies off one task.
     writes = changes.distinct().select("*", time_slices(changes, _KEY, "ingested_at"))
-    effective = with_running(writes, _KEY, _WRITE_ORDER, rival=Running("max", version_rank())).where(
-        F.col("rival").isNull() | (version_rank() > F.col("rival"))
-    )
+    contested = with_running(writes, _KEY, _WRITE_ORDER, rival=Running("max", version_rank()))
+    effective = contested.where(F.col("rival").isNull() | (version_rank() > F.col("rival")))
     versions = with_running(
         effective,
         _KEY,
@@ -69,8 +68,8 @@ def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers of the tables saw at the end of each hour in which changes came.
 
-    No snapshot is built. Each key contributes the difference that its best change of the hour makes,
-    and those differences are summed up over the hours.
+    No snapshot is built. Each key contributes the difference that its best change of the hour
+    makes, and those differences are summed up over the hours.
     """
     tallies = {
         "sessions": F.lit(1),
@@ -121,3 +120,30 @@ def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(rank < rival, copies).otherwise(0)).alias("stale"),
         )
     )
+
+
+def destination_write_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly routing by first character spreads the writes, and which id loads each table most.
+
+    Repeated writes count, since the destination has to take them too.
+    """
+    changes = _keyed_changes(spark, data_dir).select("*", destination())
+    writes = F.col("count")
+    by_key = (
+        changes.groupBy("dest_table", "session_id")
+        .count()
+        .groupBy("dest_table")
+        .agg(
+            F.sum(writes).alias("writes"),
+            F.count("*").alias("session_ids"),
+            F.min_by("session_id", F.struct(-writes, "session_id")).alias("busiest_id"),
+            (F.max(writes) / F.sum(writes)).alias("busiest_id_share"),
+        )
+    )
+    by_minute = (
+        changes.groupBy("dest_table", truncate("ingested_at", MINUTE))
+        .count()
+        .groupBy("dest_table")
+        .agg(F.max(writes).alias("peak_writes_per_minute"))
+    )
+    return by_key.join(by_minute, "dest_table")

@@ -5,20 +5,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestitch.functions.versions import destination, has_key, sequence_number, write_rank
-from ridestitch.operators.ranking import keep_greatest
-from ridestitch.runtime import new_workspace
-from ridestitch.schemas import BIGINT, SESSION_CHANGE, SESSION_VERSION, STRING, record
-from ridestitch.sinks.batches import BatchTable
-from ridestitch.sinks.partitioned import PartitionedTable
-from ridestitch.sinks.session_tables import SessionTables, table_folder
+from ridestitch.batch.change_log import MUTATION, change_log, compact, publish_feed, read_feed
+from ridestitch.runtime import checkpointed, new_workspace
+from ridestitch.schemas import SESSION_CHANGE, SESSION_VERSION
+from ridestitch.sinks.session_tables import SessionTables
 from ridestitch.sources.tables import read_table
 
-MUTATION = record(
-    record(change_id=BIGINT, dest_table=STRING, mutation_type=STRING, sequence_number=STRING),
-    SESSION_VERSION,
-)
-
 
 def _loaded_tables(spark: SparkSession, data_dir: str, purpose: str) -> SessionTables:
     """New destination tables that hold the stored sessions."""
@@ -55,17 +47,16 @@ def partition_retention(
 ) -> DataFrame:
     """Expire the tables' old partitions, and report per table what went and what is left."""
     tables = _loaded_tables(spark, data_dir, "partition-retention")
-    # Only the partitions that expire are counted from the tables as they were.
-    before = tables.read()
-    oldest_kept = tables.expire(as_of)
-    expired = before.where(F.col("ingest_day") < oldest_kept).withColumn("kept", F.lit(False))
+    due = tables.read().where(F.col("ingest_day") < tables.oldest_kept_day(as_of))
+    expired = checkpointed(due.groupBy("dest_table", "ingest_day").count())
+    tables.expire(as_of)
     kept = F.col("kept")
     return (
         tables.read()
-        .withColumn("kept", F.lit(True))
-        .unionByName(expired)
-        .groupBy("dest_table", "ingest_day", "kept")
+        .groupBy("dest_table", "ingest_day")
         .count()
+        .withColumn("kept", F.lit(True))
+        .unionByName(expired.withColumn("kept", F.lit(False)))
         .groupBy("dest_table")
         .agg(
             F.count_if(kept).alias("kept_partitions"),
@@ -77,45 +68,11 @@ def partition_retention(
     )
 
 
-class ChangeFeed:
-    """Session versions as mutations for a warehouse, in one folder per destination table."""
-
-    def __init__(self, spark: SparkSession, path: str, prefix: str = "sessions") -> None:
-        by_table = {"table": table_folder(prefix)}
-        self.mutations = PartitionedTable(spark, f"{path}/mutations", MUTATION, by_table)
-        self.unroutable = BatchTable(spark, f"{path}/unroutable", SESSION_CHANGE)
-        self._prefix = prefix
-
-    def publish(self, changes: DataFrame) -> None:
-        """Add one mutation per distinct change. Retries and stale versions stay in the feed."""
-        changes = changes.distinct()
-        upsert = F.lit("UPSERT").alias("mutation_type")
-        routed = changes.where(has_key())
-        self.unroutable.append(changes.where(~has_key()))
-        self.mutations.append(routed.select("*", destination(self._prefix), upsert, sequence_number()))
-
-
 def change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged changes as a written feed: destination, mutation type and sequence number."""
-    feed = ChangeFeed(spark, new_workspace(spark, "change-sequence"))
-    feed.publish(read_table(spark, data_dir, "session_changes"))
-    return feed.mutations.read().select(*MUTATION.names)
-
-
-def change_log(spark: SparkSession, path: str) -> BatchTable:
-    """The log of session changes at `path`."""
-    return BatchTable(spark, path, SESSION_CHANGE)
-
-
-def compact(log: BatchTable, cut_off: datetime) -> None:
-    """Keep only each key's winning change from before `cut_off`, and every later change once.
-
-    The compacted log takes the place of the old one only when it is complete.
-    """
-    changes = log.read()
-    is_old = F.col("ingested_at") < F.lit(cut_off)
-    winners = keep_greatest(changes.where(is_old), ["session_id"], write_rank())
-    log.overwrite(winners.unionByName(changes.where(~is_old).distinct()))
+    feed = new_workspace(spark, "change-sequence")
+    publish_feed(read_table(spark, data_dir, "session_changes"), feed)
+    return read_feed(spark, feed).select(*MUTATION.names)
 
 
 def change_log_compaction(

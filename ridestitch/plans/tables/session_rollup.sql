@@ -4,7 +4,9 @@ WITH periods AS (
            if(begin_status = 'pickup' AND end_status = 'dropoff',
               (epoch_us(end_timestamp) - epoch_us(begin_timestamp)) / 1e6, NULL) AS seconds,
            unnest([
-               strftime(begin_timestamp, '%Y-%m-%dT%H'), strftime(begin_timestamp, '%Y-%m-%d'), 'all'
+               strftime(begin_timestamp, '%Y-%m-%dT%H'),
+               strftime(begin_timestamp, '%Y-%m-%d'),
+               'all'
            ]) AS period
     FROM ranked_stored
 )

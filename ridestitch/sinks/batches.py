@@ -9,6 +9,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridestitch.runtime import conformed, no_rows
@@ -66,11 +67,16 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows, unless the table has this batch already. Stored rows are not touched."""
-        batch = batch or BatchId(uuid.uuid4().hex)
-        if not self.has(batch):
-            draft = draft_name()
-            conformed(rows, self.schema).write.parquet(f"{self.folder.path}/{draft}")
-            self.folder.rename(draft, f"{self._generation()}/batch={batch}")
+        batch, draft = batch or BatchId(uuid.uuid4().hex), draft_name()
+        if self.has(batch):
+            return
+        # Written as a partition, a batch without rows leaves no folder and no empty file.
+        labelled = conformed(rows, self.schema).withColumn("batch", F.lit(str(batch)))
+        labelled.write.partitionBy("batch").parquet(f"{self.folder.path}/{draft}")
+        self.folder.claim([draft])
+        if self.folder.exists(f"{draft}/batch={batch}"):
+            self.folder.rename(f"{draft}/batch={batch}", f"{self._generation()}/batch={batch}")
+        self.folder.discard([draft])
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""

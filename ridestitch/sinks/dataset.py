@@ -22,6 +22,12 @@ class Dataset:
         self.spark = spark
         self.errors = BatchTable(spark, f"{path}/{errors_table}", PARSING_ERROR)
         self.sessions = SessionTables(spark, path, sessions_table)
+        self._errors_table = errors_table
+
+    def create_views(self) -> None:
+        """Let Spark SQL query the tables as they are now, under the names given for them."""
+        self.errors.read().createOrReplaceTempView(self._errors_table)
+        self.sessions.read().createOrReplaceTempView(self.sessions.prefix)
 
     def unreferenced(self) -> list[str]:
         """Paths that no table uses any more; safe to delete while no job runs."""

@@ -9,6 +9,7 @@ or the new one.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ PartitionFilter = Callable[[Partition], bool]
 _WRITE = "write"
 _ROWS_PER_FILE = 5_000_000
 # Creating files is what takes time in a small write to many partitions, so keep that parallel.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def every_partition(partition: Partition) -> bool:
@@ -46,14 +47,12 @@ class PartitionedTable:
         schema: StructType,
         partition_by: Mapping[str, Column],
         cluster_by: Sequence[str] = (),
-        grace_seconds: float = READER_GRACE_SECONDS,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self._partition_by = dict(partition_by)
         self._cluster_by = list(cluster_by)
-        self._grace_seconds = grace_seconds
         *outer, inner = partition_by
         self._levels = [*outer, _WRITE, inner]
         self._last_scan: tuple[list[str], DataFrame] | None = None
@@ -92,12 +91,15 @@ class PartitionedTable:
 
         Rows that belong to other partitions are added to those.
         """
-        self._publish(self._write(rows), self.folders(where), batch)
+        replaced = self.folders(where)
+        self._publish(self._write(rows), replaced, batch)
+        self.folder.discard(replaced, READER_GRACE_SECONDS)
 
     def drop(self, where: PartitionFilter) -> None:
         """Take whole partitions out of the table without reading or writing a row."""
         if dropped := self.folders(where):
             self._publish([], dropped, None)
+            self.folder.discard(dropped)
 
     def unreferenced(self) -> list[str]:
         """Paths left by expiry, rewrites and failed writes; safe to delete while no job runs."""
@@ -109,10 +111,7 @@ class PartitionedTable:
         if not folders:
             return empty
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder.path)
-        # By default Spark lists many folders with one task each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with settings(self.spark, listing):
+        with self._listing_by_core():
             rows = reader.parquet(*[f"{self.folder.path}/{name}" for name in folders])
         return rows.drop(_WRITE)
 
@@ -123,7 +122,8 @@ class PartitionedTable:
         if self._cluster_by:
             rows = rows.repartitionByRange(*self._partition_by, *self._cluster_by)
             rows = rows.sortWithinPartitions(*self._levels, *self._cluster_by)
-        with settings(rows.sparkSession, _WRITE_SETTINGS if self._cluster_by else {}):
+        # After a write Spark lists the folders of any cached scan of this table again.
+        with settings(rows.sparkSession, _SMALL_TASKS), self._listing_by_core():
             writer = rows.write.partitionBy(*self._levels).mode("append")
             writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self.folder.path)
         pattern = "/".join(f"{n}={write_id if n == _WRITE else '*'}" for n in self._levels)
@@ -131,6 +131,11 @@ class PartitionedTable:
         self.folder.claim(written)
         return written
 
+    def _listing_by_core(self) -> AbstractContextManager:
+        """Have Spark list many folders with one task per core instead of one per folder."""
+        tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        return settings(self.spark, {tasks: str(self.spark.sparkContext.defaultParallelism)})
+
     def _publish(self, added: list[str], dropped: list[str], batch: BatchId | None) -> None:
         last = self._current()
         listing = {
@@ -140,7 +145,6 @@ class PartitionedTable:
         }
         self.folder.create_text(_listing_file(listing["version"]), json.dumps(listing))
         self._listing = listing
-        self.folder.discard(dropped, self._grace_seconds)
 
     def _current(self) -> dict:
         while self.folder.exists(newer := _listing_file(self._listing["version"] + 1)):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestitch.config import RETENTION_DAYS
 from ridestitch.functions.clock import utc_date
-from ridestitch.functions.versions import destination, has_key, write_rank
+from ridestitch.functions.versions import has_key, write_rank
 from ridestitch.schemas import SESSION_CHANGE
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.keyed import MERGE_AT_ONCE_BYTES, KeyedTable
@@ -30,6 +30,14 @@ def table_folder(prefix: str = "sessions") -> Column:
     return F.concat(F.lit(f"{prefix}_"), F.when(first.rlike("[a-z0-9]"), first).otherwise(escaped))
 
 
+def _table_name(prefix: str) -> Column:
+    """The inverse of `table_folder`, from the partition column `table`."""
+    suffix = F.substr("table", F.lit(len(prefix) + 2))
+    unescaped = F.unhex(F.substr(suffix, F.lit(2))).cast("string")
+    first = F.when(F.length(suffix) == 1, suffix).otherwise(unescaped)
+    return F.concat(F.lit(f"{prefix}_"), first)
+
+
 class SessionTables:
     """The tables `<prefix>_<first character>` of the dataset at `root`, written in one Spark job.
 
@@ -63,13 +71,14 @@ class SessionTables:
         self._defined: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The rows of all tables, each with its `dest_table` and `ingest_day`."""
-        return self._published(self.storage.read())
+        """The rows of all tables. Filters on `dest_table` and `ingest_day` skip whole folders."""
+        name = _table_name(self.prefix).alias("dest_table")
+        return self.storage.read().select(name, "ingest_day", *SESSION_CHANGE.names)
 
     def lookup(self, session_id: str) -> DataFrame:
         """The row of one session. Only its own table is read, and of that the matching ranges."""
-        rows = self.storage.read().where(F.col("table") == self._folder_name(session_id[:1]))
-        return self._published(rows.where(F.col("session_id") == session_id))
+        rows = self.read().where(F.col("dest_table") == f"{self.prefix}_{session_id[:1]}")
+        return rows.where(F.col("session_id") == session_id)
 
     def definitions(self) -> list[dict]:
         """Name, description, schema and layout of every table created so far."""
@@ -96,19 +105,15 @@ class SessionTables:
         self.storage.merge_pending()
         self._define_new_tables()
 
-    def expire(self, as_of: date) -> date:
-        """Drop the partitions that are past their retention on `as_of`; gives the oldest day kept."""
-        oldest_kept = as_of - timedelta(days=self.retention_days)
+    def oldest_kept_day(self, as_of: date) -> date:
+        """The first ingestion day that is not past retention on `as_of`."""
+        return as_of - timedelta(days=self.retention_days)
+
+    def expire(self, as_of: date) -> None:
+        """Drop the partitions that are past retention on `as_of`."""
+        oldest_kept = self.oldest_kept_day(as_of)
         self.merge_pending()
         self.storage.merged.drop(lambda part: date.fromisoformat(part["ingest_day"]) < oldest_kept)
-        return oldest_kept
-
-    def _published(self, rows: DataFrame) -> DataFrame:
-        return rows.select(destination(self.prefix), "ingest_day", *SESSION_CHANGE.names)
-
-    def _folder_name(self, first: str) -> str:
-        suffix = first if re.fullmatch("[a-z0-9]", first) else f"x{first.encode().hex()}"
-        return f"{self.prefix}_{suffix}"
 
     def _define_new_tables(self) -> None:
         for name in {part["table"] for part in self.storage.merged.partitions()} - self._defined:

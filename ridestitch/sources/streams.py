@@ -16,7 +16,8 @@ from ridestitch.sources.exports import EVENT_TIME_ATTRIBUTE, attribute_time, dec
 from ridestitch.sources.tables import TABLES
 
 _SMALLEST_FILE = MEGABYTE // 4
-_LARGEST_FILE = 64 * MEGABYTE
+_BATCH_BYTES_PER_CORE = 64 * MEGABYTE
+_MOST_FILES = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class FileFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _LARGEST_FILE)
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         return reader.load(self.path)
 
 
@@ -55,8 +56,10 @@ def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 2) -> Ite
     spark = rows.sparkSession
     size = estimated_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, size // (least_batches * _SMALLEST_FILE)))
-    batches = max(least_batches, math.ceil(size / (files_per_batch * _LARGEST_FILE)))
+    batches = max(least_batches, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
+    # Beyond that many files they grow instead; Spark reads a large one with several tasks.
+    files = min(_MOST_FILES, size // _SMALLEST_FILE)
+    files_per_batch = max(1, min(cores, files // batches))
 
     workspace = Folder(spark, new_workspace(spark, "replay"))
     workspace.claim(["staged"])

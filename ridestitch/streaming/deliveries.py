@@ -16,27 +16,6 @@ _QUANTILES = {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}
 DAILY_DELAY = record(received_day=DATE, deliveries=BIGINT, **dict.fromkeys(_QUANTILES, BIGINT))
 
 
-def with_first_sightings(deliveries: DataFrame) -> DataFrame:
-    """Add one flagged row for each message_id to the micro-batch in which it first occurs.
-
-    Spark's state store remembers the ids for ever. `dropDuplicates` alone would pass on an
-    arbitrary one of a batch's deliveries, so it only flags ids, and `only_first` picks.
-    """
-    unseen = deliveries.select("message_id").dropDuplicates().withColumn("_unseen", F.lit(True))
-    return deliveries.unionByName(unseen, allowMissingColumns=True)
-
-
-def only_first(sighted: DataFrame) -> DataFrame:
-    """The earliest delivery of each new message in a micro-batch of `with_first_sightings`."""
-    content = F.struct(*sighted.drop("message_id", "_unseen").columns)
-    return (
-        sighted.groupBy("message_id")
-        .agg(F.min_by(content, "received_at").alias("first"), F.max("_unseen").alias("_unseen"))
-        .where("_unseen")
-        .select("message_id", "first.*")
-    )
-
-
 class FirstDeliveries(MicroBatchJob):
     """Appends the first delivery of every message to `table`, however late the next one comes.
 
@@ -48,14 +27,23 @@ class FirstDeliveries(MicroBatchJob):
         self.table = BatchTable(spark, path, DELIVERY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return with_first_sightings(source.select(*DELIVERY.names))
+        """Add one flagged row for each message_id to the micro-batch in which it first occurs.
+
+        Spark's state store remembers the ids for ever. `dropDuplicates` alone would pass on an
+        arbitrary one of a batch's deliveries, so it only flags ids, and `process` picks.
+        """
+        unseen = source.select("message_id").dropDuplicates().withColumn("unseen", F.lit(True))
+        return source.select(*DELIVERY.names).unionByName(unseen, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
+        """Append the earliest delivery of each flagged message."""
         if self.table.has(batch):
             # Spark's state store only moves on when the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.table.append(only_first(rows), batch)
+            return
+        first = F.min_by(F.struct("received_at", "ts", "value"), "received_at").alias("first")
+        messages = rows.groupBy("message_id").agg(first, F.max("unseen").alias("unseen"))
+        self.table.append(messages.where("unseen").select("message_id", "first.*"), batch)
 
 
 class DeadLetters(MicroBatchJob):

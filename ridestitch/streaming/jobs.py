@@ -1,9 +1,9 @@
-"""What all streaming jobs share: how they are started, resumed and run to the end of their input."""
+"""What all streaming jobs share: how they start, resume and run to the end of their input."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridestitch.runtime import settings
@@ -19,6 +19,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_LEAST_CLUSTER_PARTITIONS = 200
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream. Its state keeps the partitions of the first start for good."""
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
+    partitions = max(least, context.defaultParallelism)
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 class StreamJob(ABC):
@@ -41,7 +50,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
-        with settings(source.sparkSession, _STATE_SETTINGS):
+        with settings(source.sparkSession, _stream_settings(source.sparkSession)):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:

@@ -7,14 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SECOND, SessionPolicy
-from ridestitch.operators.panes import (
-    HELD_PANE,
-    fire_panes,
-    hold_late_panes,
-    partial_sessions,
-    sliced_spans,
-)
+from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SessionPolicy
+from ridestitch.operators.late_holds import HELD_PANE, hold_late_panes
+from ridestitch.operators.panes import fire_panes, partial_sessions, sliced_spans
 from ridestitch.operators.sessions import (
     LIVE_MEASURES,
     LIVE_SUMMARY,
@@ -143,7 +138,7 @@ class WallClockPaneLog(MicroBatchJob):
         self._policy = policy
 
     def start(self, source: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
-        """An endless feed gets an empty row per trigger, so that held panes fire while it is idle."""
+        """An endless feed gets an empty row per trigger, so held panes fire while it is idle."""
         if every_seconds is not None:
             ticks = source.sparkSession.readStream.format("rate-micro-batch")
             ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()

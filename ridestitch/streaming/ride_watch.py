@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import DROPOFF, HOUR, MINUTE, PICKUP
-from ridestitch.functions.clock import micros_between, utc_date
+from ridestitch.functions.clock import floor_div, micros_between, utc_date
 from ridestitch.functions.geo import is_usable
 from ridestitch.operators.ordered import Running, time_slices, with_running
 from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
-from ridestitch.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, record
+from ridestitch.schemas import ARRIVAL, BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.keyed import KeyedTable
 from ridestitch.sinks.partitioned import PartitionedTable
-from ridestitch.streaming.deliveries import only_first, with_first_sightings
 from ridestitch.streaming.jobs import MicroBatchJob
 from ridestitch.streaming.state import CarriedRows
 
@@ -62,9 +61,11 @@ class TripPairs(MicroBatchJob):
     """A table of pickups, each with its ride's first dropoff at most `within` microseconds later.
 
     A pickup is listed as soon as it is seen, and its match is filled in or improved when a dropoff
-    comes. A message counts by its first delivery, so micro-batches must follow each other by arrival.
+    comes. A message counts by its first delivery, so micro-batches must come in order of arrival.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, path: str, checkpoint: str, within: int = 2 * HOUR
     ) -> None:
@@ -80,28 +81,49 @@ class TripPairs(MicroBatchJob):
         self._within = within
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        """Of the events that neither begin nor end a trip, only the id and arrival travel on."""
+        """The deliveries of pickups and dropoffs, and a mark for each that is a message's first.
+
+        Spark's state store remembers when every message first came, and as what.
+        """
         status = F.col("ride_status")
-        end = F.struct("ride_id", "ts", (status == DROPOFF).alias("is_dropoff"))
-        end = F.when(status.isin(PICKUP, DROPOFF), end).alias("end")
-        return with_first_sightings(source.select("message_id", "received_at", end))
+        is_end = status.isin(PICKUP, DROPOFF)
+        end = F.struct("ride_id", "ts", (status == DROPOFF).alias("is_dropoff")).alias("end")
+        firsts = source.groupBy("message_id").agg(
+            F.min("received_at").alias("received_at"),
+            F.min_by(is_end, "received_at").alias("counts"),
+        )
+        ends = source.where(is_end).select(*ARRIVAL, end)
+        return ends.unionByName(firsts.where("counts"), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         """Match one micro-batch's pickups and dropoffs with each other and with earlier ones."""
-        with persisted(only_first(rows).dropna(subset="end").select("message_id", "end.*")) as new:
+        marked = rows.groupBy(*ARRIVAL).agg(*[F.max(n).alias(n) for n in ("end", "counts")])
+        counted = marked.dropna(subset=["end", "counts"]).select("message_id", "end.*")
+        with persisted(counted) as new:
             reach = F.timestamp_micros(F.unix_micros(F.min("ts")) - self._within)
             since = new.agg(utc_date(reach)).first()[0]
             if since is None or self._ends.has(batch):
                 return
             recent = self._ends.read(lambda partition: partition["day"] >= since.isoformat())
-            related = recent.join(new.select("ride_id").distinct(), "ride_id", "left_semi")
-            self._pairs.upsert(self._match(new.unionByName(related.drop("day")), new))
+            self._pairs.upsert(self._match(new.unionByName(self._partners(recent, new)), new))
             self._ends.append(new, batch)
 
     def read(self) -> DataFrame:
         """One row per pickup; the dropoff columns are null while it has no match."""
         return self._pairs.read().select(*PAIR.names)
 
+    def _partners(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The stored pickups shortly before a new dropoff, and dropoffs after a new pickup."""
+        period = floor_div(F.unix_micros("ts"), self._within)
+        adjacent = period + F.when(F.col("is_dropoff"), -1).otherwise(1)
+        wanted = new.select(
+            "ride_id",
+            (~F.col("is_dropoff")).alias("is_dropoff"),
+            F.explode(F.array(period, adjacent)).alias("period"),
+        )
+        found = stored.withColumn("period", period).join(wanted.distinct(), wanted.columns, "semi")
+        return found.select(*_TRIP_END.names)
+
     def _match(self, ends: DataFrame, new: DataFrame) -> DataFrame:
         """An as-of match in one sorted pass; a join would pair up all ends of a shared ride id."""
         sliced = ends.select("*", time_slices(new, ["ride_id"], "ts"))
@@ -161,7 +183,7 @@ class SilenceAlerts(MicroBatchJob):
         self._pending.drain(self._raise)
 
     def _bursts(self, signs: DataFrame) -> DataFrame:
-        """Runs of a ride's arrivals without a silence, with the ride's standing at the end of each."""
+        """Runs of a ride's arrivals without a silence, with its standing at the end of each."""
         spans = signs.unionByName(self._pending.read(), allowMissingColumns=True)
         spans = spans.withColumn("reach", F.col("last_ts") - self._patience)
         measures = {"rows": F.sum, "rows_so_far": F.max, "finished_at": F.min}

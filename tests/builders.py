@@ -37,7 +37,7 @@ def window(start: float, end: float) -> str:
 
 
 def event(message_id: int, ride_id: str, ts: float, watermark: float = -3600, **fields) -> dict:
-    """A delivery of a typed event. Unless told otherwise, deliveries arrive in order of their id."""
+    """A delivery of a typed event. By default, deliveries arrive in order of their id."""
     return {
         "message_id": message_id,
         "received_at": at(message_id),
@@ -115,8 +115,8 @@ def metered_ride(number: int, rate: float = 1.0, turns_back: bool = False) -> li
 def odd_events(seed: int, count: int = 900) -> list[dict]:
     """Deliveries in order of arrival, a third of them under one id.
 
-    Times lie on a coarse grid, so ties and pauses of exactly one gap are common. Some deliveries are
-    repeated, and some redeliveries differ from the original.
+    Times lie on a coarse grid, so ties and pauses of exactly one gap are common. Some deliveries
+    are repeated, and some redeliveries differ from the original.
     """
     chance = random.Random(seed)
     rows, now, watermark, stalled_until = [], 0, -60, 0
@@ -211,7 +211,8 @@ def odd_exports(seed: int) -> list[dict]:
     for message_id, source in enumerate(odd_messages(seed, 200), start=800):
         time = source["ts"] or ORIGIN
         millis = str((time - datetime(1970, 1, 1)) // timedelta(milliseconds=1))
-        values = [iso(time), millis, millis, None, "", "1" * 14, "2025-02-30T00:00:00Z", millis + "\n"]
+        unreadable = ["", "1" * 14, "2025-02-30T00:00:00Z", millis + "\n"]
+        values = [iso(time), millis, millis, None, *unreadable]
         names = chance.choice([["ts"], ["ts"], ["origin", "ts", "ts"], ["TS"], [], None])
         attributes = names and [{"name": name, "value": chance.choice(values)} for name in names]
         body = source["value"] and source["value"].encode() + chance.choice([b"", b"\xff\xe2\x82"])
@@ -260,14 +261,19 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     complaints = ['bad "x1" at 12\nline two', 'bad "y" at 7', 'an open " quote 3', ""]
     errors = [
-        {"input_data": row["value"], "error_message": chance.choice(complaints), "timestamp": row["ts"]}
+        {
+            "input_data": row["value"],
+            "error_message": chance.choice(complaints),
+            "timestamp": row["ts"],
+        }
         for row in odd_messages(seed + 2, 200)
     ]
     # The hours include one that the tests' time zone skips when its clocks go forward.
+    click_times = [datetime(2024, 3, 31, hour, 30) for hour in (3, 3, 9, 14, 21)]
     clicks = [
         {
             "event_id": chance.randrange(40),
-            "ts": chance.choice([None, *[datetime(2024, 3, 31, hour, 30) for hour in (3, 3, 9, 14, 21)]]),
+            "ts": chance.choice([None, *click_times]),
             "user_id": chance.choice([None, *range(12)]),
             "event_type": chance.choice([None, "click", "View"]),
         }

@@ -35,13 +35,17 @@ def assert_quantile(estimate: int, values: list[int], quantile: float, error: fl
     assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
+def sizes(groups: dict) -> dict:
+    return {key: len(members) for key, members in groups.items()}
+
+
 def test_active_rides_are_estimated_closely(spark, data_dir):
     rides = defaultdict(list)
     for row in stored_rows(data_dir, "ride_events"):
         for period in (f"{row['ts']:%Y-%m-%dT%H}", f"{row['ts']:%Y-%m-%d}", "all"):
             rides[period].append(row["ride_id"])
     rows = rows_of(activity.approx_active_rides(spark, data_dir))
-    assert {row["period"]: row["event_rows"] for row in rows} == {p: len(r) for p, r in rides.items()}
+    assert {row["period"]: row["event_rows"] for row in rows} == sizes(rides)
     for row in rows:
         assert row["rides"] == pytest.approx(len(set(rides[row["period"]])), rel=0.03, abs=1)
 
@@ -50,7 +54,8 @@ def test_heavy_rides_are_found_and_light_ones_are_not(spark, data_dir):
     counts = Counter(row["ride_id"] for row in stored_rows(data_dir, "ride_events"))
     total = counts.total()
     rows = rows_of(activity.approx_heavy_rides(spark, data_dir))
-    assert {ride for ride in counts if counts[ride] >= 0.01 * total} <= {row["ride_id"] for row in rows}
+    heavy = {ride for ride in counts if counts[ride] >= 0.01 * total}
+    assert heavy <= {row["ride_id"] for row in rows}
     for row in rows:
         assert row["total_rows"] == total and counts[row["ride_id"]] >= 0.005 * total
         assert row["event_rows"] == pytest.approx(counts[row["ride_id"]], abs=0.001 * total)
@@ -63,7 +68,7 @@ def test_duration_quantiles_keep_their_rank_error(spark, data_dir):
             began = row["begin_timestamp"]
             durations[began.hour].append(millis(began, row["end_timestamp"]))
     rows = rows_of(reports.approx_duration_quantiles(spark, data_dir))
-    assert {row["hour_of_day"]: row["sessions"] for row in rows} == {h: len(d) for h, d in durations.items()}
+    assert {row["hour_of_day"]: row["sessions"] for row in rows} == sizes(durations)
     for row in rows:
         for name, quantile in {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}.items():
             assert_quantile(row[name], durations[row["hour_of_day"]], quantile, error=0.002)
@@ -75,7 +80,7 @@ def test_delay_quantiles_keep_their_rank_error(spark, data_dir):
         if row["ts"]:
             delays[row["received_at"].date()].append(millis(row["ts"], row["received_at"]))
     rows = rows_of(monitors.approx_delay_quantiles(spark, data_dir))
-    assert {row["received_day"]: row["deliveries"] for row in rows} == {d: len(v) for d, v in delays.items()}
+    assert {row["received_day"]: row["deliveries"] for row in rows} == sizes(delays)
     for row in rows:
         for name, quantile in {"p50_ms": 0.5, "p99_ms": 0.99, "p999_ms": 0.999}.items():
             assert_quantile(row[name], delays[row["received_day"]], quantile, error=0.0005)
@@ -103,21 +108,24 @@ def test_planted_anomalies_are_named_and_normal_rides_are_not(spark):
 
 def test_trip_durations_are_predicted_better_than_by_their_median(spark, large_sample):
     trips = sql_rows("ride_trips", large_sample)
-    usual = statistics.median(t["duration_seconds"] for t in trips if t["dropoff_ts"] < HOLD_OUT_FROM)
-    held_out = {t["ride_id"]: t["duration_seconds"] for t in trips if t["pickup_ts"] >= HOLD_OUT_FROM}
+    earlier = [trip for trip in trips if trip["dropoff_ts"] < HOLD_OUT_FROM]
+    later = [trip for trip in trips if trip["pickup_ts"] >= HOLD_OUT_FROM]
+    usual = statistics.median(trip["duration_seconds"] for trip in earlier)
+    held_out = {trip["ride_id"]: trip["duration_seconds"] for trip in later}
     rows = rows_of(predictions.trip_duration_model(spark, large_sample))
     assert {row["ride_id"]: row["duration_seconds"] for row in rows} == held_out
-    error = statistics.median(abs(row["predicted_seconds"] - row["duration_seconds"]) for row in rows)
+    error = statistics.median(abs(r["predicted_seconds"] - r["duration_seconds"]) for r in rows)
     assert error <= 0.6 * statistics.median(abs(usual - seconds) for seconds in held_out.values())
 
 
 @pytest.mark.parametrize("training_trips, predicted", [(0, None), (1, 60), (2, 60)])
-def test_the_duration_model_copes_with_next_to_no_training(spark, tmp_path, training_trips, predicted):
+def test_the_duration_model_copes_with_little_training(spark, tmp_path, training_trips, predicted):
     events = []
     for number, start in enumerate([700] + [0] * training_trips):
         events.append(event(2 * number, f"r{number}", start, ride_status="pickup"))
         events.append(event(2 * number + 1, f"r{number}", start + 60, ride_status="dropoff"))
-    (row,) = rows_of(predictions.trip_duration_model(spark, write_tables(tmp_path, ride_events=events)))
+    data_dir = write_tables(tmp_path, ride_events=events)
+    (row,) = rows_of(predictions.trip_duration_model(spark, data_dir))
     assert row["predicted_seconds"] == pytest.approx(predicted)
 
 
@@ -132,14 +140,16 @@ def test_sessions_that_resume_score_higher(spark, large_sample):
     rows = rows_of(predictions.session_resume_model(spark, large_sample))
     assert {(row["session_id"], row["window_id"]): row["resumed"] for row in rows} == held_out
     assert all(0 <= row["resume_probability"] <= 1 for row in rows)
-    yes, no = ([r["resume_probability"] for r in rows if r["resumed"] is kind] for kind in (True, False))
+    yes = [row["resume_probability"] for row in rows if row["resumed"]]
+    no = [row["resume_probability"] for row in rows if not row["resumed"]]
     assert statistics.mean((a > b) + (a == b) / 2 for a in yes for b in no) >= 0.75
 
 
 def test_the_demand_forecast_beats_the_mean(spark, large_sample):
     sessions = stored_rows(large_sample, "stored_sessions")
-    hours = Counter(s["begin_timestamp"].replace(minute=0, second=0, microsecond=0) for s in sessions)
-    mean = sum(n for hour, n in hours.items() if datetime(2025, 2, 15) <= hour < datetime(2025, 3, 22)) / 840
+    began = [session["begin_timestamp"] for session in sessions]
+    hours = Counter(time.replace(minute=0, second=0, microsecond=0) for time in began)
+    mean = sum(datetime(2025, 2, 15) <= time < datetime(2025, 3, 22) for time in began) / 840
     rows = rows_of(predictions.demand_forecast(spark, large_sample))
     assert len({row["hour_start"] for row in rows}) == 168
     assert all(row["actual_sessions"] == hours[row["hour_start"]] for row in rows)
@@ -165,5 +175,6 @@ def test_twelve_stands_lie_close_to_the_pickups(spark, large_sample):
 @pytest.mark.parametrize("places", [3, 13])
 def test_there_are_as_many_stands_as_places_allow(spark, places):
     rows = [(46 + place / 100, -31.0) for place in range(places)] + [(46.0, -31.0)] * 500
-    assigned = rows_of(assign_to_stands(spark.createDataFrame(rows, "latitude double, longitude double")))
+    pickups = spark.createDataFrame(rows, "latitude double, longitude double")
+    assigned = rows_of(assign_to_stands(pickups))
     assert {row["cluster_id"] for row in assigned} == set(range(min(places, 12)))

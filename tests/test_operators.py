@@ -30,18 +30,26 @@ def tiny_arrow_batches(spark):
 def test_sliced_windows_equal_plain_windows(spark, keys):
     value = F.when(F.hash("id") % 4 != 0, F.hash("id", "id") % 50)
     rows = spark.range(400).select(
-        (F.hash("id") % 3).alias("key"), F.floor(F.sqrt("id")).alias("slice"), "id", value.alias("value")
+        (F.hash("id") % 3).alias("key"),
+        F.floor(F.sqrt("id")).alias("slice"),
+        "id",
+        value.alias("value"),
     )
     plain, whole_row = Window.partitionBy(*keys).orderBy("id"), F.struct("id", "value")
+    earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "id",
         F.lag(whole_row).over(plain)["id"].alias("before"),
         F.lead(whole_row).over(plain)["value"].alias("after"),
-        F.zeroifnull(F.sum("value").over(plain.rowsBetween(Window.unboundedPreceding, -1))).alias("sum"),
+        F.zeroifnull(F.sum("value").over(earlier)).alias("sum"),
         F.min("value").over(plain.rowsBetween(1, Window.unboundedFollowing)).alias("min"),
     )
-    running = {"sum": Running("sum", F.col("value")), "min": Running("min", F.col("value"), later=True)}
-    sliced = with_running(with_neighbours(rows, keys, ["id"], ["previous", "next"]), keys, ["id"], **running)
+    running = {
+        "sum": Running("sum", F.col("value")),
+        "min": Running("min", F.col("value"), later=True),
+    }
+    linked = with_neighbours(rows, keys, ["id"], ["previous", "next"])
+    sliced = with_running(linked, keys, ["id"], **running)
     actual = sliced.select("id", "previous.id", "next.value", *running).toDF(*expected.columns)
     assert_same_rows(actual, rows_of(expected))
 
@@ -63,8 +71,12 @@ def test_medians_are_exact_across_bands(spark):
         for size in range(1, 40)
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    medians = median_seconds(spark.createDataFrame(rows, "key int, value bigint"), ["key"], F.col("value"))
-    expected = [{"key": key, "median_seconds": statistics.median(v) / 1e6} for key, v in groups.items()]
+    durations = spark.createDataFrame(rows, "key int, value bigint")
+    medians = median_seconds(durations, ["key"], F.col("value"))
+    expected = [
+        {"key": key, "median_seconds": statistics.median(values) / 1e6}
+        for key, values in groups.items()
+    ]
     assert_same_rows(medians, expected)
 
 
@@ -78,7 +90,8 @@ def test_components_are_found_when_no_task_sees_one_whole(spark, monkeypatch, ti
     monkeypatch.setattr(components, "_BATCHES_PER_CONTRACTION", 1)
     nodes = random.Random(4).sample(range(260), 260)
     path, ring, star = nodes[:150], nodes[150:200], nodes[200:]
-    edges = [*pairwise(path), *pairwise(ring + ring[:1]), *[(star[0], node) for node in star], (999, 999)]
+    spokes = [(star[0], node) for node in star]
+    edges = [*pairwise(path), *pairwise(ring + ring[:1]), *spokes, (999, 999)]
     found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     expected = [
         {"node": node, "component": min(part)}
@@ -101,7 +114,8 @@ def test_chains_form_in_crowds_at_the_pole_and_across_the_date_line(spark, tmp_p
         for end, ts in enumerate([start, start + chance.choice([0, 30, 90])]):
             fields = dict(zip(("latitude", "longitude"), place()))
             events.append(event(2 * number + end, f"r{number}", ts, **fields))
-    rows = assert_matches_sql(spark, journeys.ride_chains, write_tables(tmp_path, ride_events=events))
+    data_dir = write_tables(tmp_path, ride_events=events)
+    rows = assert_matches_sql(spark, journeys.ride_chains, data_dir)
     assert {1, 2, 3} < {row["chain_rides"] for row in rows}
 
 
@@ -127,9 +141,11 @@ def test_thinned_tracks_keep_their_shape_with_few_points(spark, data_dir):
     for points in rides.values():
         track = [complex(point["longitude"], point["latitude"]) for point in points]
         places = [place for place, point in enumerate(points) if point["message_id"] in kept]
-        assert all(kept[points[place]["message_id"]].items() <= points[place].items() for place in places)
+        for place in places:
+            assert kept[points[place]["message_id"]].items() <= points[place].items()
         assert (places[0], places[-1]) == (0, len(points) - 1)
         for start, end in pairwise(places):
-            assert all(distance_to_segment(p, track[start], track[end]) <= 0.0002 for p in track[start:end])
+            for point in track[start:end]:
+                assert distance_to_segment(point, track[start], track[end]) <= 0.0002
         needed += min(len(track), 2) + inner_points_kept_by_recursion(track, 0.0002)
     assert len(kept) <= 1.1 * needed

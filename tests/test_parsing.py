@@ -7,10 +7,10 @@ from datetime import datetime
 import pytest
 
 from ridestitch import parse_messages
+from ridestitch.batch.retries import retry_errors
 from ridestitch.operators.parsing import check_messages
 from ridestitch.plans.messages import dead_letters, feed_health, intake
 from ridestitch.schemas import PAYLOAD
-from ridestitch.sinks.batches import BatchTable
 from ridestitch.sources.streams import from_kafka_records
 from tests import brute_force
 from tests.builders import at, event, frame, message, payload
@@ -92,7 +92,8 @@ def test_each_kind_of_fault_is_named(spark):
 def test_values_keep_their_exact_content(spark):
     rows = checked(spark, [with_raw(name, raw) for name, raw, _ in ACCEPTED])
     assert [row["error_message"] for row in rows] == [None] * len(ACCEPTED)
-    assert [row[name] for row, (name, _, _) in zip(rows, ACCEPTED)] == [case[2] for case in ACCEPTED]
+    values = [row[name] for row, (name, _, _) in zip(rows, ACCEPTED)]
+    assert values == [expected for _, _, expected in ACCEPTED]
 
 
 def test_long_texts_are_read_to_their_end(spark):
@@ -109,7 +110,8 @@ def test_mutated_messages_are_judged_like_a_strict_json_parser_does(spark, lenie
     texts = []
     for _ in range(10_000):
         compact = VALID.replace(", ", ",").replace(": ", ":")
-        text = chance.choice([VALID, compact, payload(EVENT, point_idx="4", more={"latitude": [1]})])
+        nested = payload(EVENT, point_idx="4", more={"latitude": [1]})
+        text = chance.choice([VALID, compact, nested])
         for _ in range(chance.choice([1, 1, 2])):
             place = chance.randrange(len(text))
             text = text[:place] + chance.choice(scraps) + text[place + chance.randrange(3) :]
@@ -129,8 +131,10 @@ def test_every_message_becomes_an_event_or_an_error(spark):
     events, errors = parse_messages(frame(spark, "ride_messages", [*messages, broken]))
 
     times = [datetime(2025, 3, 29, 15, minute, 48, 337000) for minute in (42, 43, 59)]
-    assert sorted((row["ts"], row["timestamp"]) for row in rows_of(events)) == list(zip(times, times))
-    assert [(row["input_data"], row["timestamp"]) for row in rows_of(errors)] == [(VALID[:50], at(0.001))]
+    clocks = sorted((row["ts"], row["timestamp"]) for row in rows_of(events))
+    assert clocks == list(zip(times, times))
+    (error,) = rows_of(errors)
+    assert (error["input_data"], error["timestamp"]) == (VALID[:50], at(0.001))
 
 
 def test_exports_are_decoded(spark, data_dir):
@@ -148,7 +152,8 @@ def test_live_and_exported_messages_are_united(spark, data_dir):
 def test_kafka_records_take_event_time_from_their_header(spark):
     records = spark.sql(
         """SELECT 'rides' AS topic, 0 AS partition, offset, timestamp_seconds(5) AS timestamp,
-                  X'7BFF' AS value, array(named_struct('key', name, 'value', X'31353030')) AS headers
+                  X'7BFF' AS value,
+                  array(named_struct('key', name, 'value', X'31353030')) AS headers
            FROM VALUES (1L, 'ts'), (2L, 'other') AS records(offset, name)"""
     )
     first, second = rows_of(from_kafka_records(records))
@@ -157,7 +162,8 @@ def test_kafka_records_take_event_time_from_their_header(spark):
 
 
 def test_field_drift_counts_the_last_value_of_each_name(spark, data_dir):
-    kinds = {str: "string", brute_force.Number: "number", bool: "boolean", dict: "object", list: "array"}
+    kinds = {str: "string", brute_force.Number: "number", bool: "boolean"}
+    kinds |= {dict: "object", list: "array"}
     counts = Counter(
         (row["received_at"].date(), name, kinds.get(type(value), "null"))
         for row in stored_rows(data_dir, "ride_messages")
@@ -178,7 +184,8 @@ def test_field_drift_counts_the_last_value_of_each_name(spark, data_dir):
 
 
 def test_replay_recovers_quoted_numbers_and_nothing_else(spark, data_dir):
-    pairs = {(row["input_data"], row["timestamp"]) for row in stored_rows(data_dir, "stored_errors")}
+    errors = stored_rows(data_dir, "stored_errors")
+    pairs = {(row["input_data"], row["timestamp"]) for row in errors}
     expected = [
         {"ts": brute_force.cut(time) or fields["timestamp"]}
         | fields
@@ -195,8 +202,7 @@ def test_inputs_that_fail_again_are_kept_unchanged(spark, tmp_path):
         {"input_data": with_raw("latitude", '" 46.3"'), "timestamp": at(0.000123)},
         {"input_data": None, "timestamp": None},
     ]
-    recovered = BatchTable(spark, f"{tmp_path}/recovered", dead_letters.RECOVERED_EVENT)
-    still_failing = BatchTable(spark, f"{tmp_path}/failing", dead_letters.FAILED_INPUT)
-    dead_letters.retry_errors(frame(spark, "stored_errors", failing * 2), recovered, still_failing)
-    assert recovered.read().isEmpty()
-    assert_same_rows(still_failing.read(), failing)
+    recovered, still_failing = f"{tmp_path}/recovered", f"{tmp_path}/failing"
+    retry_errors(frame(spark, "stored_errors", failing * 2), recovered, still_failing)
+    assert spark.read.parquet(recovered).isEmpty()
+    assert_same_rows(spark.read.parquet(still_failing), failing)

@@ -1,25 +1,20 @@
 """Every query that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
-import importlib
 import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
-from ridestitch import plans
+from ridestitch.plans.catalog import all_queries
 from tests.compare import assert_matches_sql
 
+WITH_SQL = [
+    query
+    for name, query in all_queries().items()
+    if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()
+]
 
-def queries_with_sql():
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            statement = Path(module.__file__).with_name(f"{name}.sql")
-            if function.__module__ == found.name and statement.exists():
-                yield pytest.param(function, id=name)
 
-
-@pytest.mark.parametrize("query", list(queries_with_sql()))
+@pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(spark, query, data_dir):
     assert assert_matches_sql(spark, query, data_dir), "the data should give the query some rows"

@@ -18,7 +18,7 @@ from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.streaming.ride_job import RideJob
 from tests import brute_force
 from tests.builders import arrow_table, at, event, frame, iso, message, odd_messages, payload
-from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows, stored_rows
 
 
 def session_rows(dataset: Dataset):
@@ -32,14 +32,19 @@ def standing(dataset: Dataset) -> dict[str, tuple[int, str]]:
 
 def errors_of(messages: list[dict]) -> list[dict]:
     return [
-        {"input_data": row["value"], "error_message": reason, "timestamp": brute_force.cut(row["ts"])}
+        {
+            "input_data": row["value"],
+            "error_message": reason,
+            "timestamp": brute_force.cut(row["ts"]),
+        }
         for row in messages
         if isinstance(reason := brute_force.parse(row["value"]), str)
     ]
 
 
 def destination(warehouse: Path) -> list[str]:
-    return [f"--warehouse={warehouse}", "--dataset=fleet", "--sessions-table=rides", "--errors-table=bad"]
+    tables = ["--sessions-table=rides", "--errors-table=bad"]
+    return [f"--warehouse={warehouse}", "--dataset=fleet", *tables]
 
 
 def written_to(spark, warehouse: Path) -> Dataset:
@@ -135,8 +140,13 @@ def test_the_backfill_counts_each_message_once_and_none_as_late(spark, data_dir)
     assert_same_rows(ride_backfill_job(spark, data_dir), brute_force.upserted(sessions))
 
 
-def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(spark, odd_data, tmp_path, capsys):
-    inputs = [f"--source={odd_data}/ride_messages.parquet", f"--backlog={odd_data}/backlog_messages.parquet"]
+def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(
+    spark, odd_data, tmp_path, capsys
+):
+    inputs = [
+        f"--source={odd_data}/ride_messages.parquet",
+        f"--backlog={odd_data}/backlog_messages.parquet",
+    ]
     cli.main(["backfill", *inputs, *destination(tmp_path)], spark)
     first = rows_of(written_to(spark, tmp_path).sessions.read())
     cli.main(["backfill", *inputs, *destination(tmp_path)], spark)
@@ -147,10 +157,29 @@ def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(spark, o
     assert_same_rows(dataset.errors.read(), errors_of(brute_force.unite(*tables)))
 
     cli.main(["expire", "--as-of=2026-04-01", *destination(tmp_path)], spark)
-    assert {row["ingest_day"].isoformat() for row in rows_of(dataset.sessions.read())} == {"2025-04-01"}
+    days_left = {row["ingest_day"].isoformat() for row in rows_of(dataset.sessions.read())}
+    assert days_left == {"2025-04-01"}
     assert capsys.readouterr().out.splitlines() == dataset.unreferenced()
 
 
+def test_the_tables_can_be_queried_with_sql(spark, tmp_path):
+    dataset = Dataset(spark, f"{tmp_path}/dataset", "rides", "bad")
+    rows = [message(event(1, "Cab", 0)), message(event(2, "cab", 0))]
+    rows.append(message(event(3, "cab", 0), value=""))
+    job = RideJob(dataset, f"{tmp_path}/checkpoint")
+    job.process(frame(spark, "ride_messages", rows), BatchId("query"))
+    dataset.create_views()
+    in_table = spark.sql("SELECT session_id FROM rides WHERE dest_table = 'rides_C'")
+    assert rows_of(in_table) == [{"session_id": "Cab"}]
+    assert spark.sql("SELECT error_message FROM bad").first().error_message == "empty message"
+
+
+def test_a_query_is_run_by_name(spark, odd_data, tmp_path):
+    command = ["query", "late_events", f"--data={odd_data}", f"--output={tmp_path}/late"]
+    assert cli.main(command, spark) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/late"), sql_rows("late_events", odd_data))
+
+
 def test_an_unknown_job_exits_with_1(capsys):
     assert cli.main(["teleport"]) == 1
     assert "Unknown job 'teleport'" in capsys.readouterr().err

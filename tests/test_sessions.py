@@ -7,10 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ridestitch import SessionPolicy, recover_sessions
+from ridestitch.batch.daily_loads import DailyLoads
 from ridestitch.operators.panes import replay_panes
 from ridestitch.operators.sessions import replay_sessions
 from ridestitch.operators.spans import merge_spans
-from ridestitch.plans.sessions.recovery import DailyLoads
 from tests import brute_force
 from tests.builders import at, event, frame, odd_events, window
 from tests.compare import assert_same_rows, rows_of
@@ -22,7 +22,8 @@ def sessions_of(spark, events: list[dict]) -> list[dict]:
 
 
 def test_a_pause_of_exactly_the_gap_splits_a_ride(spark):
-    events = [event(1, "apart", 0), event(2, "apart", 30), event(3, "whole", 0), event(4, "whole", 29.999)]
+    events = [event(1, "apart", 0), event(2, "apart", 30)]
+    events += [event(3, "whole", 0), event(4, "whole", 29.999)]
     assert [(row["session_id"], row["window_id"]) for row in sessions_of(spark, events)] == [
         ("apart", window(0, 30)),
         ("apart", window(30, 60)),
@@ -80,7 +81,8 @@ def test_an_ordered_stream_fires_early_per_event_and_once_on_time(spark):
         event(3, "2", 1020, watermark=20, ride_status="dropoff"),
     ]
     panes = replay_panes(frame(spark, "ride_events", events), SessionPolicy(60, 0))
-    shown = ("session_id", "count_events", "trigger_info", "begin_status", "end_status", "window_id")
+    shown = ("session_id", "count_events", "trigger_info")
+    shown += ("begin_status", "end_status", "window_id")
     assert sorted(tuple(row[name] for name in shown) for row in rows_of(panes)) == [
         ("1", 1, "EARLY", "pickup", "pickup", window(0, 60)),
         ("1", 2, "EARLY", "pickup", "dropoff", window(0, 80)),
@@ -99,7 +101,8 @@ def test_a_closed_session_takes_no_more_events(spark):
         event(5, "dropped", 0, watermark=40),
     ]
     sessions = rows_of(replay_sessions(frame(spark, "ride_events", events)))
-    assert sorted((row["session_id"], row["window_id"], row["trigger_info"]) for row in sessions) == [
+    windows = [(row["session_id"], row["window_id"], row["trigger_info"]) for row in sessions]
+    assert sorted(windows) == [
         ("closed", window(0, 30), "ON_TIME"),
         ("closed", window(5, 35), "LATE"),
         ("open", window(0, 35), "LATE"),

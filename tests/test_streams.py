@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestitch import SessionPolicy
 from ridestitch.plans.live import session_streams
+from ridestitch.plans.sessions.late_data import pane_replay
 from ridestitch.schemas import ARRIVAL, RIDE_EVENT
 from ridestitch.sinks.batches import BatchId
 from ridestitch.sources.streams import FileFeed, replay
@@ -60,9 +61,10 @@ def test_a_replay_delivers_every_row_in_batches_that_follow_each_other(spark, od
     assert [row for batch in batches for row in sorted(batch)] == sorted(events.collect())
 
 
-def test_the_pane_log_holds_every_firing(spark, data_dir):
+@pytest.mark.parametrize("query", [session_streams.session_panes, pane_replay])
+def test_the_pane_log_holds_every_firing(spark, data_dir, query):
     expected = brute_force.run_live(stored_rows(data_dir, "ride_events")).panes
-    assert_same_rows(session_streams.session_panes(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_late_panes_are_held_and_fire_together(spark, data_dir):
@@ -168,11 +170,13 @@ def test_a_redelivery_in_a_later_batch_counts_only_in_windows_that_lack_it(spark
         [[row] for row in events],
     )
     totals = sorted((row["window_start"], row["takings"]) for row in rows_of(job.read()))
-    assert totals == [(at(60 * minute), t) for minute, t in enumerate([0.25, 0.25, 0.5, 0.5, 0.5, 4], -4)]
+    takings = [0.25, 0.25, 0.5, 0.5, 0.5, 4]
+    assert totals == [(at(60 * minute), amount) for minute, amount in enumerate(takings, -4)]
 
 
 def test_hourly_totals_do_not_depend_on_the_order_of_messages(spark, odd_data, tmp_path):
-    newest_first = sorted(stored_rows(odd_data, "ride_messages"), key=lambda row: -row["message_id"])
+    messages = stored_rows(odd_data, "ride_messages")
+    newest_first = sorted(messages, key=lambda row: -row["message_id"])
     batches = [newest_first[200::2], newest_first[201::2], newest_first[:200]]
     job = feed_by_hand(spark, maker(HourlySessions, spark, tmp_path), "ride_messages", batches)
     assert_same_rows(job.totals.read(), sql_rows("stream_hourly_sessions", odd_data))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridestitch.plans.tables.maintenance import ChangeFeed, change_log, compact
+from ridestitch.batch.change_log import change_log, compact, publish_feed, read_feed
 from ridestitch.schemas import SESSION_CHANGE
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.session_tables import SessionTables
@@ -38,6 +38,12 @@ def test_a_marked_write_counts_once_even_for_a_new_writer(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 9]
 
 
+def test_a_batch_without_rows_leaves_nothing_behind(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SESSION_CHANGE)
+    table.append(changes(spark), BatchId("query"))
+    assert table.read().isEmpty() and not list(tmp_path.iterdir())
+
+
 def test_a_failed_overwrite_leaves_the_old_rows(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SESSION_CHANGE)
     table.append(changes(spark, change(1, "a", 1)))
@@ -57,7 +63,7 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
 
 
 @pytest.mark.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
-def test_upserts_give_the_same_tables_in_any_order_and_batching(spark, tmp_path, merge_at_once_bytes):
+def test_upserts_give_the_same_tables_in_any_batching(spark, tmp_path, merge_at_once_bytes):
     rows = odd_changes(seed=5)
     at_once = SessionTables(spark, f"{tmp_path}/at_once")
     at_once.apply(changes(spark, *rows))
@@ -110,7 +116,10 @@ def test_every_first_character_gets_a_described_and_clustered_table(spark, tmp_p
 
 def test_expiry_drops_old_partitions_and_touches_no_others(spark, tmp_path):
     last_expired, first_kept = datetime(2024, 4, 1, 23, 59, 59), datetime(2024, 4, 2)
-    rows = [change(1, "a1", 1, ingested_at=last_expired), change(2, "a2", 1, ingested_at=first_kept)]
+    rows = [
+        change(1, "a1", 1, ingested_at=last_expired),
+        change(2, "a2", 1, ingested_at=first_kept),
+    ]
     SessionTables(spark, str(tmp_path)).apply(changes(spark, *rows))
     before = data_files(tmp_path)
     for _ in range(2):
@@ -136,11 +145,11 @@ def test_compaction_is_idempotent_and_does_not_change_the_tables(spark, tmp_path
 
 
 def test_the_change_feed_is_written_per_destination(spark, tmp_path):
-    feed = ChangeFeed(spark, str(tmp_path))
-    feed.publish(changes(spark, change(1, "c", 10), change(2, "C", -1), change(3, "", 1)))
-    rows = rows_of(feed.mutations.read())
+    logged = changes(spark, change(1, "c", 10), change(2, "C", -1), change(3, "", 1))
+    publish_feed(logged, str(tmp_path))
+    rows = rows_of(read_feed(spark, str(tmp_path)))
     assert sorted((row["table"], row["dest_table"], row["sequence_number"]) for row in rows) == [
         ("sessions_c", "sessions_c", "a"),
         ("sessions_x43", "sessions_C", "ffffffff"),
     ]
-    assert ids(feed.unroutable.read()) == [3]
+    assert ids(spark.read.parquet(f"{tmp_path}/unroutable")) == [3]
