@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, ON_TIME, SessionPolicy
 from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
-from ridestitch.operators.sessions import MEASURES, describe, event_spans
+from ridestitch.operators.ranking import keep_least
+from ridestitch.operators.sessions import MEASURES, SESSION_INPUT, describe, event_spans
 from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sources.exports import unite_messages
+from ridestitch.sources.exports import copy_order, message_copies
+from ridestitch.sources.tables import spread
 
 
 def backfill(
@@ -20,8 +22,11 @@ def backfill(
     Each message_id counts once and nothing is late. A session counts as ingested when its last
     message arrived, so a rerun on any day gives the same tables, down to their partitions.
     """
-    messages = unite_messages(live, exported).select("value", "ts", "arrived_at")
-    with persisted(without_valid_text(check_messages(messages))) as checked:
+    # Parsed before the copies are brought together, the text of valid messages is never shuffled.
+    copies = without_valid_text(check_messages(spread(message_copies(live, exported)))).select(
+        "message_id", "exported", "arrived_at", "value", "error_message", *SESSION_INPUT
+    )
+    with persisted(keep_least(copies, ["message_id"], copy_order())) as checked:
         dataset.errors.overwrite(refused(checked).hint("rebalance"))
         spans = event_spans(accepted(checked), policy, F.col("arrived_at").alias("ingested_at"))
         summaries = merge_spans(spans, ["ride_id"], {**MEASURES, "ingested_at": F.max})

@@ -8,7 +8,7 @@ from ridestitch.config import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 _DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _INSTANT = rf"\A{_DATE_TIME}(?:\.[0-9]+)?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 _UTC_MILLIS = rf"{_DATE_TIME}\.[0-9]{{3}}Z"
-_WINDOW_ID = rf"\A\[({_UTC_MILLIS})\.\.({_UTC_MILLIS})\)\z"
+_WINDOW_ID = rf"\A\[{_UTC_MILLIS}\.\.{_UTC_MILLIS}\)\z"
 
 
 def floor_to(value: Column, step: int | Column) -> Column:
@@ -96,9 +96,15 @@ def format_window(start: Column, end: Column) -> Column:
     return F.concat(F.lit("["), format_instant(start), F.lit(".."), format_instant(end), F.lit(")"))
 
 
+def has_window_form(text: Column) -> Column:
+    """Whether text is laid out like the result of `format_window`."""
+    return text.rlike(_WINDOW_ID)
+
+
 def parse_window(window_id: Column) -> tuple[Column, Column]:
-    """Start and end of a window id; null where the text does not name two real times."""
-    start, end = (F.regexp_extract(window_id, _WINDOW_ID, group) for group in (1, 2))
+    """Start and end of an id that `has_window_form`; null where it names no real time."""
+    times = F.btrim(window_id, F.lit("[)"))
+    start, end = (F.substring_index(times, "..", side) for side in (1, -1))
     return start.try_cast("timestamp_ltz"), end.try_cast("timestamp_ltz")
 
 

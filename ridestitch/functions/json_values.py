@@ -7,11 +7,12 @@ regular expression first turns every string into "~text" and every number into "
 both its JSON type and its exact text follow.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from ridestitch.schemas import STRING, record
 
@@ -22,6 +23,7 @@ _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = rf"(?>{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN)"
 # The closing quote is optional so that a cut-off string is scanned once, not once per quote in it.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 # A number in front of a colon stays bare: quoting it would make it a valid field name.
 _TOKEN = rf"(?s){_STRING}|({_NUMBER})(?![ \t\r\n]*+:)"
 # What `from_json` may make of an object, array, boolean or number that it reads into a string.
@@ -60,16 +62,20 @@ def field(parsed: Column, name: str) -> Column:
     return parsed[_TAG + name]
 
 
-def field_types(text: Column) -> Column:
-    """(field_name, json_type) for each top-level field of an object; null if it is malformed."""
+def field_types(text: Column, usual: StructType) -> Column:
+    """(field_name, json_type) for each top-level name of an object; null if it is malformed.
+
+    Of a repeated name the last counts. Text that holds just the `usual` fields, in their order, is
+    recognized without being parsed.
+    """
+    types = {f.name: "number" if isinstance(f.dataType, NumericType) else "string" for f in usual}
+    tokens = {"number": _NUMBER, "string": _UNESCAPED_STRING}
+    members = ", ?".join(f'"{re.escape(name)}": ?{tokens[kind]}' for name, kind in types.items())
+    as_usual = F.array(*[_field_type(F.lit(name), F.lit(kind)) for name, kind in types.items()])
     entries = F.map_entries(F.from_json(_tag_tokens(text), "map<string, string>", _STRICT))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(
-            string_content(entry["key"]).alias("field_name"),
-            json_type(entry["value"]).alias("json_type"),
-        ),
-    )
+    # The one-element array gives the entries a name, so that the text is read only once.
+    as_found = F.transform(F.array(entries), _last_types)[0]
+    return F.when(text.rlike(rf"\A\{{{members}\}}"), as_usual).otherwise(as_found)
 
 
 def json_type(tagged: Column) -> Column:
@@ -104,5 +110,22 @@ def quoted_number_text(tagged: Column) -> Column:
     return F.when(tagged.rlike(rf"\A{_TAG}{_NUMBER}\z"), string_content(tagged))
 
 
+def _last_types(entries: Column) -> Column:
+    names = entries["key"]
+
+    def is_last_of_its_name(entry: Column, position: Column) -> Column:
+        return ~F.array_contains(F.slice(names, position + 2, F.size(names)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    counted = F.when(has_repeats, F.filter(entries, is_last_of_its_name)).otherwise(entries)
+    return F.transform(
+        counted, lambda entry: _field_type(string_content(entry["key"]), json_type(entry["value"]))
+    )
+
+
+def _field_type(name: Column, kind: Column) -> Column:
+    return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+
 def _tag_tokens(text: Column) -> Column:
     return F.regexp_replace(text, _TOKEN, f'"$2{_TAG}$1"')

@@ -21,6 +21,9 @@ from ridestitch.schemas import BIGINT, INT, STRING, TIMESTAMP, record
 # Events are ordered by these fields to find a session's begin and end.
 POINT = record(timestamp=TIMESTAMP, point_idx=INT, ride_status=STRING)
 
+# The columns of an event that sessions are made of.
+SESSION_INPUT = ("ride_id", "ts", *POINT.names)
+
 SUMMARY = record(
     ride_id=STRING,
     reach=BIGINT,

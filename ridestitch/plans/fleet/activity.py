@@ -60,6 +60,8 @@ def approx_heavy_rides(spark: SparkSession, data_dir: str, share: float = 0.0075
             F.call_function("approx_top_k_accumulate", F.col("ride_id"), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Unlike a global aggregate this gives no row for no events; Spark cannot merge no sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("rows").alias("total_rows"),

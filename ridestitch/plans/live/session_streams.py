@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestitch.functions.versions import sequence_number
-from ridestitch.operators.sessions import POINT
+from ridestitch.operators.sessions import SESSION_INPUT
 from ridestitch.runtime import new_job_folders
 from ridestitch.schemas import ARRIVAL, SESSION_VERSION
 from ridestitch.sinks.session_tables import SessionTables
@@ -14,12 +14,10 @@ from ridestitch.streaming.jobs import StreamJob
 from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog
 from ridestitch.streaming.ride_job import SessionUpserts
 
-_SESSION_INPUT = ("ride_id", "ts", *POINT.names)
-
 
 def _run_on_events(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
     events = read_table(spark, data_dir, "ride_events")
-    with replay(events.select(*ARRIVAL, "watermark", *_SESSION_INPUT), ARRIVAL) as feed:
+    with replay(events.select(*ARRIVAL, "watermark", *SESSION_INPUT), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
 
 
@@ -47,7 +45,7 @@ def live_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that closed while the events streamed in by `ts`; open ones stay in state."""
     job = ClosedSessions(spark, *new_job_folders(spark, "closed-sessions"))
-    with replay(read_table(spark, data_dir, "ride_events").select(*_SESSION_INPUT), ["ts"]) as feed:
+    with replay(read_table(spark, data_dir, "ride_events").select(*SESSION_INPUT), ["ts"]) as feed:
         job.catch_up(feed.stream(spark))
     return job.read()
 

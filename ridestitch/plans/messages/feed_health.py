@@ -20,6 +20,7 @@ from ridestitch.operators.parsing import is_refused, parse_messages
 from ridestitch.operators.spans import merge_spans
 from ridestitch.plans.messages import checked_messages
 from ridestitch.plans.messages.intake import parse_rides
+from ridestitch.runtime import checkpointed
 from ridestitch.schemas import PAYLOAD
 from ridestitch.sources.tables import read_table, spread
 
@@ -55,20 +56,11 @@ def ride_event_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields and JSON types sent each day, and the day on which each first came."""
-    fields = F.col("fields")
-    names = fields["field_name"]
-
-    def is_last_of_its_name(field, position):
-        return ~F.array_contains(F.slice(names, position + 2, F.size(names)), field["field_name"])
-
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    counted = F.when(has_repeats, F.filter(fields, is_last_of_its_name)).otherwise(fields)
+    fields = field_types(F.col("value"), usual=PAYLOAD)
     same_kind = Window.partitionBy("field_name", "json_type")
     return (
         spread(read_table(spark, data_dir, "ride_messages"))
-        .withColumn("fields", field_types(F.col("value")))
-        .select(utc_date("received_at").alias("received_day"), F.inline_outer(counted))
-        .dropna(subset="field_name")
+        .select(utc_date("received_at").alias("received_day"), F.inline(fields))
         .groupBy("received_day", "field_name", "json_type")
         .agg(F.count("*").alias("deliveries"))
         .withColumn("in_schema", F.col("field_name").isin(PAYLOAD.names))
@@ -127,7 +119,7 @@ def clock_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides whose payload clock disagrees with the `ts` attribute, and by how much."""
     messages = spread(read_table(spark, data_dir, "ride_messages")).dropna(subset="ts")
     skew = F.col("skew")
-    skews = (
+    skews = checkpointed(
         parse_messages(messages)
         .events.groupBy("ride_id", millis_between("ts", "timestamp").alias("skew"))
         .agg(F.count("*").alias("events"))

@@ -29,4 +29,4 @@ def event_time_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the subscription and the backlog together, and how often each held them."""
     live = read_table(spark, data_dir, "ride_messages")
-    return unite_messages(live, read_table(spark, data_dir, "backlog_messages")).drop("arrived_at")
+    return unite_messages(live, read_table(spark, data_dir, "backlog_messages"))

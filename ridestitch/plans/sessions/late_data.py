@@ -175,15 +175,14 @@ def session_window_merges(
     """
     ts, side = F.col("ts"), F.col("side")
     # Only the first delivery of a ride's `ts` can change anything.
-    shown = (
+    firsts = (
         read_table(spark, data_dir, "ride_events")
         .groupBy("ride_id", "ts")
         .agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-        .select("ride_id", "ts", "first.*", F.explode(F.lit([-1, 0, 1])).alias("side"))
-        .withColumn("stretch", floor_div(F.unix_micros(ts), policy.gap) - side)
     )
+    shown = _in_adjacent_stretches(firsts.select("ride_id", "ts", "first.*"), policy.gap)
     earlier = (
-        Window.partitionBy("ride_id", "stretch")
+        Window.partitionBy("ride_id", SLICE, "stretch")
         .orderBy(*ARRIVAL)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -208,3 +207,19 @@ def session_window_merges(
         .where(micros_between("left_ts", "right_ts") >= policy.gap)
         .select("message_id", "received_at", "ride_id", "ts", "left_ts", "right_ts")
     )
+
+
+def _in_adjacent_stretches(events: DataFrame, length: int, per_slice: int = 32) -> DataFrame:
+    """Each event in its own `stretch` of time and in both next to it, where `side` is not 0.
+
+    Events are shuffled by slices of many stretches, and only then tripled.
+    """
+    own = floor_div(F.unix_micros("ts"), length)
+    slices = F.sequence(floor_div(own - 1, per_slice), floor_div(own + 1, per_slice))
+    return (
+        events.withColumn(SLICE, F.explode(slices))
+        .repartition("ride_id", SLICE)
+        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("stretch", own - F.col("side"))
+        .where(floor_div(F.col("stretch"), per_slice) == F.col(SLICE))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import EARLY, HOUR, MINUTE
-from ridestitch.functions.clock import floor_to, parse_window, truncate
+from ridestitch.functions.clock import floor_to, has_window_form, parse_window, truncate
 from ridestitch.functions.versions import destination, has_key, is_partial, version_rank, write_rank
 from ridestitch.operators.ordered import FIRST_SLICE, SLICE, Running, time_slices, with_running
 from ridestitch.operators.ranking import keep_greatest
@@ -23,7 +23,8 @@ def current_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best version of every window that no other window of its ride contains."""
     start, end = parse_window(F.col("window_id"))
     bounds = {"window_start": start, "window_end": end}
-    changes = _keyed_changes(spark, data_dir).withColumns(bounds)
+    well_formed = _keyed_changes(spark, data_dir).where(has_window_form(F.col("window_id")))
+    changes = well_formed.withColumns(bounds)
     # Of the windows with one start only the longest can stay, unless an earlier one covers it.
     longest = (
         keep_greatest(changes, [*_KEY, "window_start"], F.struct("window_end", write_rank()))

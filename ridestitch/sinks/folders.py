@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it.
 
-    It deletes nothing but subfolders that were written through this very object: see `claim`.
+    It deletes nothing but what was written through this very object: see `claim`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -67,7 +67,7 @@ class Folder:
         self._files.setTimes(self._child(name), epoch_millis, -1)
 
     def claim(self, names: Iterable[str]) -> None:
-        """Record subfolders that the caller has just made, which `discard` may then delete."""
+        """Record names that the caller has just created, which `discard` may then delete."""
         self._claimed.update(names)
 
     def discard(self, names: Iterable[str], after_seconds: float = 0) -> None:

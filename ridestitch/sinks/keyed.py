@@ -11,7 +11,7 @@ from ridestitch.runtime import MEGABYTE, estimated_bytes, persisted
 from ridestitch.sinks.batches import BatchTable
 from ridestitch.sinks.partitioned import PartitionedTable, every_partition
 
-MERGE_AT_ONCE_BYTES = 256 * MEGABYTE
+MERGE_AT_ONCE_BYTES = 64 * MEGABYTE
 
 _MOST_PENDING_SHARE = 0.1
 _MOST_PENDING_WRITES = 200

@@ -24,6 +24,7 @@ PartitionFilter = Callable[[Partition], bool]
 
 _WRITE = "write"
 _ROWS_PER_FILE = 5_000_000
+_KEPT_LISTINGS = 5
 # Creating files is what takes time in a small write to many partitions, so keep that parallel.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -57,8 +58,6 @@ class PartitionedTable:
         self._levels = [*outer, _WRITE, inner]
         self._last_scan: tuple[list[str], DataFrame] | None = None
         self._listing = {"version": 0, "folders": [], "batches": {}}
-        for newest in self.folder.glob("_versions/*.json")[-1:]:
-            self._listing = json.loads(self.folder.read_text(newest))
 
     def folders(self, where: PartitionFilter = every_partition) -> list[str]:
         """The current data folders of the chosen partitions."""
@@ -145,10 +144,13 @@ class PartitionedTable:
         }
         self.folder.create_text(_listing_file(listing["version"]), json.dumps(listing))
         self._listing = listing
+        self.folder.claim([_listing_file(listing["version"])])
+        self.folder.discard([_listing_file(listing["version"] - _KEPT_LISTINGS)])
 
     def _current(self) -> dict:
-        while self.folder.exists(newer := _listing_file(self._listing["version"] + 1)):
-            self._listing = json.loads(self.folder.read_text(newer))
+        newest = max(self.folder.glob("_versions/*.json"), default=_listing_file(0))
+        if newest != _listing_file(self._listing["version"]):
+            self._listing = json.loads(self.folder.read_text(newest))
         return self._listing
 
 

@@ -42,12 +42,8 @@ def decode_export(exported: DataFrame) -> DataFrame:
     )
 
 
-def unite_messages(live: DataFrame, exported: DataFrame) -> DataFrame:
-    """One row per message of either source: its earliest live delivery, or else its export.
-
-    `live_rows` and `backlog_rows` count how often each source held it, and `arrived_at` is when the
-    chosen copy was received or published.
-    """
+def message_copies(live: DataFrame, exported: DataFrame) -> DataFrame:
+    """The rows of both sources in one form; `arrived_at` is when each was received or published."""
     delivered = live.select(
         "message_id",
         "value",
@@ -62,9 +58,19 @@ def unite_messages(live: DataFrame, exported: DataFrame) -> DataFrame:
         F.col("published_at").alias("arrived_at"),
         F.lit(True).alias("exported"),
     )
-    chosen = F.min_by(F.struct("value", "ts", "arrived_at"), F.struct("exported", "arrived_at"))
+    return delivered.unionByName(decoded)
+
+
+def copy_order() -> Column:
+    """Orders the copies of a message. The least counts: its first live delivery, or its export."""
+    return F.struct("exported", "arrived_at")
+
+
+def unite_messages(live: DataFrame, exported: DataFrame) -> DataFrame:
+    """The copy that counts of each message, and how often each of the two sources held it."""
+    chosen = F.min_by(F.struct("value", "ts"), copy_order())
     return (
-        delivered.unionByName(decoded)
+        message_copies(live, exported)
         .groupBy("message_id")
         .agg(
             chosen.alias("chosen"),

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from ridestitch.runtime import MEGABYTE, estimated_bytes, new_workspace
 from ridestitch.sinks.folders import Folder
 from ridestitch.sources.exports import EVENT_TIME_ATTRIBUTE, attribute_time, decode_text
-from ridestitch.sources.tables import TABLES
+from ridestitch.sources.tables import TABLES, read_table
 
 _SMALLEST_FILE = MEGABYTE // 4
 _BATCH_BYTES_PER_CORE = 64 * MEGABYTE
 _MOST_FILES = 50_000
+_MOST_UNORDERED_BATCHES = 16
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class FileFeed:
     schema: StructType
     files_per_batch: int | None = None
     file_format: str = "parquet"
+    least_batch_bytes: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream. By default a micro-batch is about one task's worth per core."""
@@ -35,15 +37,20 @@ class FileFeed:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+            by_cores = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+            reader = reader.option("maxBytesPerTrigger", max(by_cores, self.least_batch_bytes))
         return reader.load(self.path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder as a stream in no particular order, read where it lies."""
+    """A table of a data folder as a stream in no particular order, read where it lies.
+
+    Any micro-batch of it may touch everything that a job has stored, so there are never many.
+    """
+    share = estimated_bytes(read_table(spark, data_dir, name)) // _MOST_UNORDERED_BATCHES
     # A streaming path must be a folder or a pattern; the braces let it match a single file too.
-    return FileFeed(f"{data_dir}/{{{name}}}.parquet", TABLES[name]).stream(spark)
+    feed = FileFeed(f"{data_dir}/{{{name}}}.parquet", TABLES[name], least_batch_bytes=share)
+    return feed.stream(spark)
 
 
 @contextmanager

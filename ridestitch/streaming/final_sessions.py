@@ -10,7 +10,7 @@ from ridestitch.config import DEFAULT_POLICY, HOUR, SessionPolicy
 from ridestitch.functions.clock import seconds_between, truncate, utc_date
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.parsing import parse_messages
-from ridestitch.operators.sessions import POINT, describe, event_spans
+from ridestitch.operators.sessions import POINT, describe, summarize
 from ridestitch.runtime import persisted
 from ridestitch.schemas import BIGINT, DOUBLE, SESSION, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
@@ -91,9 +91,9 @@ class HourlySessions(MicroBatchJob):
 
     def process(self, messages: DataFrame, batch: BatchId) -> None:
         """Merge one micro-batch into the stored sessions and refresh the totals."""
-        parsed = parse_messages(spread(messages)).events
-        with persisted(parsed.select("ride_id", "ts", *POINT.names)) as events:
-            since = self._sessions.merge(event_spans(events, self._policy), batch)
+        events = parse_messages(spread(messages)).events
+        with persisted(summarize(events, self._policy)) as pieces:
+            since = self._sessions.merge(pieces, batch)
         if since is not None:
             settled = self.totals.read().where(utc_date("hour_start") < since)
             self.totals.overwrite(self._totals_since(since).unionByName(settled))

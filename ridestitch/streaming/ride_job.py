@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
 from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
-from ridestitch.operators.sessions import POINT, admitted_spans, describe
+from ridestitch.operators.sessions import SESSION_INPUT, admitted_spans, describe
 from ridestitch.runtime import persisted
 from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
@@ -15,7 +15,7 @@ from ridestitch.sinks.session_tables import SessionTables
 from ridestitch.streaming.jobs import MicroBatchJob
 from ridestitch.streaming.state import OpenSessions, latest
 
-_NEEDED = ("received_at", "watermark", "ts", "value", "error_message", "ride_id", *POINT.names)
+_NEEDED = ("received_at", "watermark", "value", "error_message", *SESSION_INPUT)
 # The start of the year 1, in microseconds: the derived watermark before any event is seen.
 _DAWN = -62_135_596_800_000_000
 

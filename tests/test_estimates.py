@@ -61,6 +61,10 @@ def test_heavy_rides_are_found_and_light_ones_are_not(spark, data_dir):
         assert row["event_rows"] == pytest.approx(counts[row["ride_id"]], abs=0.001 * total)
 
 
+def test_no_events_give_no_heavy_rides(spark, tmp_path):
+    assert rows_of(activity.approx_heavy_rides(spark, write_tables(tmp_path, ride_events=[]))) == []
+
+
 def test_duration_quantiles_keep_their_rank_error(spark, data_dir):
     durations = defaultdict(list)
     for row in stored_rows(data_dir, "stored_sessions"):

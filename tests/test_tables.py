@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridestitch.batch.change_log import change_log, compact, publish_feed, read_feed
 from ridestitch.schemas import SESSION_CHANGE
+from ridestitch.sinks import partitioned
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.session_tables import SessionTables
 from tests.builders import ODD_IDS, at, change, frame, odd_changes
@@ -98,6 +99,16 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, tmp_path):
     assert [row["ingest_day"] for row in rows_of(tables.lookup("a1"))] == [next_day.date()]
 
 
+def test_a_reader_catches_up_with_a_writer_that_keeps_few_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_KEPT_LISTINGS", 1)
+    reader, writer = SessionTables(spark, str(tmp_path)), SessionTables(spark, str(tmp_path))
+    assert ids(reader.read()) == []
+    for number in (1, 2, 3):
+        writer.upsert(changes(spark, change(number, "a", number)))
+    assert ids(reader.read()) == [3]
+    assert len(list(tmp_path.glob("sessions/_versions/*.json"))) == 1
+
+
 def test_every_first_character_gets_a_described_and_clustered_table(spark, tmp_path):
     keys = [key + suffix for key in ODD_IDS for suffix in "zaM"]
     tables = SessionTables(spark, str(tmp_path), prefix="rides")
