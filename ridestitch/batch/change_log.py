@@ -9,6 +9,7 @@ from ridestitch.functions.versions import destination, has_key, sequence_number,
 from ridestitch.operators.ranking import keep_greatest
 from ridestitch.schemas import BIGINT, SESSION_CHANGE, SESSION_VERSION, STRING, record
 from ridestitch.sinks.batches import BatchTable
+from ridestitch.sinks.parquet import write_parquet
 from ridestitch.sinks.session_tables import table_folder
 
 MUTATION = record(
@@ -29,8 +30,8 @@ def publish_feed(changes: DataFrame, path: str, prefix: str = "sessions") -> Non
         .select("*", destination(prefix), upsert, sequence_number())
         .select(*MUTATION.names, table_folder(prefix).alias("table"))
     )
-    mutations.write.parquet(f"{path}/mutations", mode="append", partitionBy="table")
-    changes.where(~has_key()).distinct().write.parquet(f"{path}/unroutable", mode="append")
+    write_parquet(mutations, f"{path}/mutations", ["table"], append=True)
+    write_parquet(changes.where(~has_key()).distinct(), f"{path}/unroutable", append=True)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

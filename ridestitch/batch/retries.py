@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridestitch.operators.parsing import accepted, check_messages, is_refused, without_valid_text
 from ridestitch.runtime import persisted
 from ridestitch.schemas import BOOLEAN, PAYLOAD, STRING, TIMESTAMP, record
+from ridestitch.sinks.parquet import write_parquet
 
 RECOVERED_EVENT = record(record(ts=TIMESTAMP), PAYLOAD, repaired=BOOLEAN)
 FAILED_INPUT = record(input_data=STRING, timestamp=TIMESTAMP)
@@ -19,6 +20,6 @@ def retry_errors(errors: DataFrame, recovered_path: str, failing_path: str) -> N
     messages = errors.select(F.col("input_data").alias("value"), F.col("timestamp").alias("ts"))
     checked = check_messages(messages.distinct(), allow_quoted_numbers=True)
     with persisted(without_valid_text(checked)) as outcomes:
-        accepted(outcomes).select(*RECOVERED_EVENT.names).write.parquet(recovered_path)
+        write_parquet(accepted(outcomes).select(*RECOVERED_EVENT.names), recovered_path)
         failed = outcomes.where(is_refused()).select("value", "ts")
-        failed.toDF(*FAILED_INPUT.names).write.parquet(failing_path)
+        write_parquet(failed.toDF(*FAILED_INPUT.names), failing_path)

@@ -8,6 +8,7 @@ from ridestitch.config import DROPOFF, ENROUTE, PICKUP
 from ridestitch.functions.geo import has_fix, in_range
 from ridestitch.functions.numbers import is_finite
 from ridestitch.schemas import RIDE_EVENT, STRING, record
+from ridestitch.sinks.parquet import write_parquet
 
 QUARANTINED_EVENT = record(RIDE_EVENT, failed_rules=ArrayType(STRING))
 
@@ -34,6 +35,6 @@ def screen_events(events: DataFrame, clean_path: str, quarantine_path: str) -> N
     rules = event_rules()
     passes = F.least(*rules.values())
     failed = F.array_compact(F.array(*[F.when(~rule, name) for name, rule in rules.items()]))
-    events.where(passes).write.parquet(clean_path, mode="append")
+    write_parquet(events.where(passes), clean_path, append=True)
     quarantined = events.where(~passes).withColumn("failed_rules", failed)
-    quarantined.write.parquet(quarantine_path, mode="append")
+    write_parquet(quarantined, quarantine_path, append=True)

@@ -2,6 +2,7 @@
 
 import argparse
 import hashlib
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -14,6 +15,7 @@ from ridestitch.plans.catalog import all_queries
 from ridestitch.runtime import CHECKPOINT_SETTING
 from ridestitch.schemas import EXPORTED_MESSAGE, MESSAGE
 from ridestitch.sinks.dataset import Dataset
+from ridestitch.sinks.parquet import write_parquet
 from ridestitch.sinks.session_tables import PLAIN_NAME
 from ridestitch.sources.streams import FileFeed, kafka_messages
 from ridestitch.streaming.ride_job import RideJob
@@ -32,6 +34,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if "dataset" in options and options.sessions_table.lower() == options.errors_table.lower():
         parser.error("--sessions-table and --errors-table must differ")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ridestitch").setLevel(logging.INFO)
     spark = spark or SparkSession.builder.appName(f"ridestitch {options.job}").getOrCreate()
     options.run(spark, options)
     return 0
@@ -63,7 +67,7 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
-        result.write.parquet(options.output)
+        write_parquet(result, options.output)
     else:
         result.show(truncate=False)
 

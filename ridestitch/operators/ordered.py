@@ -5,8 +5,10 @@ A plain window sends all rows of a key to one task. Here each key is cut along i
 from a table with one row per slice. The results are those of the plain window for any slicing.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ ROWS_PER_SLICE = 200_000
 
 _SAMPLES_PER_SLICE = 100
 _MOST_NARROWED_KEYS = 256
+_PERIODS_PER_KEY = 16
 _TOO_SMALL_TO_PROFILE = 16 * MEGABYTE
+_PERIODS_BY_KEY = "array<struct<key: bigint, periods: array<struct<start: bigint, width: bigint>>>>"
 
 
 def time_slices(
@@ -39,39 +43,51 @@ def time_slices(
     """
     micros = F.unix_micros(time)
     key = F.xxhash64(F.lit(0), *keys)
-    narrowed = {}
-    if estimated_bytes(rows) > _TOO_SMALL_TO_PROFILE:
-        narrowed = _busy_key_widths(rows, key, micros, rows_per_slice)
-    entries = [
-        F.lit(number).cast("bigint")
-        for busy_key, own_width in narrowed.items()
-        if own_width < width
-        for number in (busy_key, own_width)
-    ]
-    step = F.coalesce(F.create_map(*entries)[key], F.lit(width)) if entries else width
-    return floor_to(micros, step).alias(SLICE)
+    usual = floor_to(micros, width)
+    is_large = estimated_bytes(rows) > _TOO_SMALL_TO_PROFILE
+    busy = _busy_keys(rows, key, micros, width, rows_per_slice) if is_large else []
+    if not busy:
+        return usual.alias(SLICE)
+    periods = F.map_from_entries(F.from_json(F.lit(json.dumps(busy)), _PERIODS_BY_KEY))[key]
+    begun = F.filter(periods, lambda period, number: (number == 0) | (period["start"] <= micros))
+    # The one-element array gives the row's period a name, so that it is searched for only once.
+    narrowed = F.transform(
+        F.slice(begun, -1, 1),
+        lambda period: F.greatest(floor_to(micros, period["width"]), period["start"]),
+    )
+    return F.coalesce(narrowed[0], usual).alias(SLICE)
 
 
-def _busy_key_widths(
-    rows: DataFrame, key: Column, micros: Column, rows_per_slice: int
-) -> dict[int, int]:
-    """For the keys that would overfill a slice, the width that suits their densest tenth."""
+def _busy_keys(
+    rows: DataFrame, key: Column, micros: Column, width: int, rows_per_slice: int
+) -> list[dict]:
+    """The keys that would overfill a slice, with the width that suits each period of their time.
+
+    The periods hold equal shares of a key's rows, so bursts get narrower slices than lulls.
+    """
     fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
-    deciles = F.percentile_approx("micros", [tenth / 10 for tenth in range(11)], 1000)
+    shares = [number / _PERIODS_PER_KEY for number in range(_PERIODS_PER_KEY + 1)]
     busiest = (
         rows.select(key.alias("key"), micros.alias("micros"))
         .sample(fraction, seed=0)
         .groupBy("key")
-        .agg((F.count("*") / fraction).alias("rows"), deciles.alias("deciles"))
-        .where(F.col("rows") > rows_per_slice)
-        .orderBy(F.desc("rows"))
+        .agg(
+            (F.count("*") / fraction / rows_per_slice).alias("slices"),
+            F.percentile_approx("micros", shares, 1000).alias("bounds"),
+        )
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"))
         .take(_MOST_NARROWED_KEYS)
     )
-    widths = {}
-    for busy in busiest:
-        densest = min(end - start for start, end in zip(busy.deciles, busy.deciles[1:]))
-        widths[busy.key] = max(1, int(densest * rows_per_slice / (busy.rows / 10)))
-    return widths
+
+    def period(start: int, end: int, slices: float) -> dict:
+        own_width = int((end - start) * _PERIODS_PER_KEY / slices)
+        return {"start": start, "width": max(1, min(width, own_width))}
+
+    return [
+        {"key": busy.key, "periods": [period(*ends, busy.slices) for ends in pairwise(busy.bounds)]}
+        for busy in busiest
+    ]
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

@@ -49,12 +49,9 @@ def check_messages(messages: DataFrame, allow_quoted_numbers: bool = False) -> D
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The valid rows of `check_messages` as events. A null `ts` falls back to the payload clock."""
-    return (
-        checked.where(~is_refused())
-        .withColumn("ts", F.coalesce(to_millis("ts"), "timestamp"))
-        .drop("value", "error_message")
-    )
+    """The valid rows of `check_messages` as events."""
+    valid = checked.where(~is_refused())
+    return valid.withColumn("ts", event_time()).drop("value", "error_message")
 
 
 def refused(checked: DataFrame) -> DataFrame:
@@ -73,6 +70,11 @@ def without_valid_text(checked: DataFrame) -> DataFrame:
     return checked.withColumn("value", F.when(is_refused(), F.col("value")))
 
 
+def event_time() -> Column:
+    """The `ts` of a valid row of `check_messages`, or its payload's time where it has none."""
+    return F.coalesce(to_millis("ts"), "timestamp")
+
+
 def is_refused() -> Column:
     """Whether a row of `check_messages` is invalid."""
     return F.col("error_message").isNotNull()

@@ -7,6 +7,7 @@ from ridestitch.config import HOUR
 from ridestitch.functions.clock import reporting_periods, truncate
 from ridestitch.runtime import new_workspace
 from ridestitch.schemas import BIGINT, BINARY, TIMESTAMP, record
+from ridestitch.sinks.parquet import write_parquet
 from ridestitch.sources.tables import read_table
 
 HOURLY_ACTIVITY = record(hour_start=TIMESTAMP, event_rows=BIGINT, rides=BINARY)
@@ -42,7 +43,7 @@ def activity_by_period(hourly: DataFrame) -> DataFrame:
 def approx_active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly sketches, and estimate from them the rides active in each period."""
     sketches = new_workspace(spark, "hourly-activity")
-    hourly_activity(read_table(spark, data_dir, "ride_events")).write.parquet(sketches)
+    write_parquet(hourly_activity(read_table(spark, data_dir, "ride_events")), sketches)
     return activity_by_period(spark.read.schema(HOURLY_ACTIVITY).parquet(sketches))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ridestitch.runtime import conformed, no_rows
 from ridestitch.sinks.folders import Folder, draft_name
+from ridestitch.sinks.parquet import write_parquet
 
 # How long a query may go on reading files that have been superseded.
 READER_GRACE_SECONDS = 3600
@@ -72,7 +73,7 @@ class BatchTable:
             return
         # Written as a partition, a batch without rows leaves no folder and no empty file.
         labelled = conformed(rows, self.schema).withColumn("batch", F.lit(str(batch)))
-        labelled.write.partitionBy("batch").parquet(f"{self.folder.path}/{draft}")
+        write_parquet(labelled, f"{self.folder.path}/{draft}", ["batch"])
         self.folder.claim([draft])
         if self.folder.exists(f"{draft}/batch={batch}"):
             self.folder.rename(f"{draft}/batch={batch}", f"{self._generation()}/batch={batch}")
@@ -81,7 +82,7 @@ class BatchTable:
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
         batch, draft = batch or BatchId(uuid.uuid4().hex), draft_name()
-        conformed(rows, self.schema).write.parquet(f"{self.folder.path}/{draft}/batch={batch}")
+        write_parquet(conformed(rows, self.schema), f"{self.folder.path}/{draft}/batch={batch}")
         self._start_generation(draft)
 
     def clear(self) -> None:

@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from ridestitch.runtime import conformed, no_rows, settings
 from ridestitch.sinks.batches import READER_GRACE_SECONDS, BatchId
 from ridestitch.sinks.folders import Folder
+from ridestitch.sinks.parquet import write_parquet
 
 Partition = dict[str, str]
 PartitionFilter = Callable[[Partition], bool]
 
 _WRITE = "write"
-_ROWS_PER_FILE = 5_000_000
 _KEPT_LISTINGS = 5
 # Creating files is what takes time in a small write to many partitions, so keep that parallel.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -123,8 +123,7 @@ class PartitionedTable:
             rows = rows.sortWithinPartitions(*self._levels, *self._cluster_by)
         # After a write Spark lists the folders of any cached scan of this table again.
         with settings(rows.sparkSession, _SMALL_TASKS), self._listing_by_core():
-            writer = rows.write.partitionBy(*self._levels).mode("append")
-            writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self.folder.path)
+            write_parquet(rows, self.folder.path, self._levels, append=True)
         pattern = "/".join(f"{n}={write_id if n == _WRITE else '*'}" for n in self._levels)
         written = self.folder.glob(pattern)
         self.folder.claim(written)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ridestitch.runtime import MEGABYTE, estimated_bytes, new_workspace
 from ridestitch.sinks.folders import Folder
+from ridestitch.sinks.parquet import write_parquet
 from ridestitch.sources.exports import EVENT_TIME_ATTRIBUTE, attribute_time, decode_text
 from ridestitch.sources.tables import TABLES, read_table
 
@@ -72,7 +73,7 @@ def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 2) -> Ite
     workspace.claim(["staged"])
     try:
         ranges = rows.repartitionByRange(batches * files_per_batch, *order)
-        ranges.write.parquet(f"{workspace.path}/staged")
+        write_parquet(ranges, f"{workspace.path}/staged", rows_per_file=0)
         _release_in_order(workspace, workspace.glob("staged/part-*"))
         yield FileFeed(f"{workspace.path}/staged", rows.schema, files_per_batch)
     finally:

@@ -1,23 +1,32 @@
 """The live job: raw messages in, errors appended and sessions upserted."""
 
+import logging
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
-from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
+from ridestitch.operators.lateness import is_admitted
+from ridestitch.operators.parsing import (
+    accepted,
+    check_messages,
+    event_time,
+    is_refused,
+    refused,
+    without_valid_text,
+)
 from ridestitch.operators.sessions import SESSION_INPUT, admitted_spans, describe
 from ridestitch.runtime import persisted
 from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sinks.session_tables import SessionTables
 from ridestitch.streaming.jobs import MicroBatchJob
-from ridestitch.streaming.state import OpenSessions, latest
+from ridestitch.streaming.state import OpenSessions
 
 _NEEDED = ("received_at", "watermark", "value", "error_message", *SESSION_INPUT)
-# The start of the year 1, in microseconds: the derived watermark before any event is seen.
-_DAWN = -62_135_596_800_000_000
+
+_log = logging.getLogger(__name__)
 
 
 class RideJob(MicroBatchJob):
@@ -49,14 +58,22 @@ class RideJob(MicroBatchJob):
         """Write the errors and session versions of one micro-batch, then save the open sessions."""
         if self.open_sessions.table.has(batch):
             return
+        if self._derive_watermark:
+            reached = F.timestamp_micros(F.lit(self.open_sessions.watermark()))
+            rows = rows.withColumn("watermark", reached)
         with persisted(without_valid_text(check_messages(rows)).select(*_NEEDED)) as checked:
-            events, watermark = self._events_and_watermark(checked)
-            if watermark is None:
+            tally = self._tally(checked)
+            if tally.unmarked:
+                raise ValueError(f"{tally.unmarked} messages have no watermark; derive one instead")
+            if not tally.messages:
                 return
-            self.dataset.errors.append(refused(checked).hint("rebalance"), batch)
-            spans = admitted_spans(events, self._policy)
-            with self.open_sessions.advance(spans, watermark, batch) as versions:
+            if tally.refused:
+                self.dataset.errors.append(refused(checked).hint("rebalance"), batch)
+            spans = admitted_spans(accepted(checked), self._policy)
+            with self.open_sessions.advance(spans, tally.watermark, batch) as versions:
                 self._upsert(versions)
+        counts = tally.messages, tally.refused, tally.too_late
+        _log.info("batch %d: %d messages, %d refused, %d too late", batch.number, *counts)
 
     def finish(self) -> None:
         """Declare the input ended: open sessions fire their ON_TIME versions and close."""
@@ -71,21 +88,20 @@ class RideJob(MicroBatchJob):
             self.dataset.sessions.expire(today)
             self._expired_on = today
 
-    def _events_and_watermark(self, checked: DataFrame) -> tuple[DataFrame, int | None]:
-        """The batch's events with the watermark that each met, and the watermark after them."""
-        events = accepted(checked)
+    def _tally(self, checked: DataFrame) -> Row:
+        """What becomes of a micro-batch's messages, and the watermark after them."""
+        watermark, is_valid = F.col("watermark"), ~is_refused()
         if self._derive_watermark:
-            before = self.open_sessions.table.read().agg(F.max("watermark")).first()[0] or _DAWN
             # A meter whose clock runs ahead must not make everyone else late.
-            (newest,) = latest(events.select(F.least("ts", "received_at").alias("ts")), "ts")
-            events = events.withColumn("watermark", F.timestamp_micros(F.lit(before)))
-            return events, max(before, newest or _DAWN)
-        watermark, unmarked = checked.agg(
-            F.unix_micros(F.max("watermark")), F.count_if(F.col("watermark").isNull())
-        ).first()
-        if unmarked:
-            raise ValueError(f"{unmarked} messages have no watermark; let the job derive one")
-        return events, watermark
+            watermark = F.greatest(watermark, F.when(is_valid, F.least("ts", "received_at")))
+        totals = checked.withColumn("ts", event_time()).agg(
+            F.count("*").alias("messages"),
+            F.count_if(~is_valid).alias("refused"),
+            F.count_if(is_valid & ~is_admitted(self._policy)).alias("too_late"),
+            F.count_if(watermark.isNull()).alias("unmarked"),
+            F.unix_micros(F.max(watermark)).alias("watermark"),
+        )
+        return totals.first()
 
 
 class SessionUpserts(MicroBatchJob):

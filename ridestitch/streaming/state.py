@@ -24,6 +24,9 @@ from ridestitch.sinks.batches import BatchId, BatchTable
 
 Flush = Callable[[DataFrame, BatchId], None]
 
+# The start of the year 1, in microseconds.
+_DAWN = -62_135_596_800_000_000
+
 
 class CarriedRows(BatchTable):
     """A table in the checkpoint folder that each micro-batch reads and then overwrites."""
@@ -50,6 +53,11 @@ class OpenSessions:
         self.table = CarriedRows(spark, checkpoint, "open_sessions", LIVE_SUMMARY)
         self._policy = policy
 
+    def watermark(self) -> int:
+        """The watermark of the last `advance`; before any time if no session is open."""
+        (reached,) = self.table.read().agg(F.max("watermark")).first()
+        return _DAWN if reached is None else reached
+
     @contextmanager
     def advance(self, spans: DataFrame, watermark: int, batch: BatchId) -> Iterator[DataFrame]:
         """Take in a batch's spans and move on to `watermark`.

@@ -64,6 +64,16 @@ def test_a_busy_key_gets_narrower_slices_and_others_do_not(spark, monkeypatch):
     assert {key for key, count in Counter(row["key"] for row in sizes).items() if count > 1} == {-1}
 
 
+def test_slices_are_narrow_in_a_burst_and_wide_around_it(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_TOO_SMALL_TO_PROFILE", 0)
+    micros = F.when(F.col("id") % 2 == 0, 10**9 + F.col("id")).otherwise(F.col("id") * 50_000)
+    rows = spark.range(60_000).select(F.timestamp_micros(micros).alias("time"))
+    slices = rows.groupBy(time_slices(rows, [], "time", rows_per_slice=1000))
+    found = slices.agg(F.count("*"), F.min("time"), F.max("time")).orderBy("slice").collect()
+    assert len(found) <= 120 and max(size for _, size, _, _ in found) <= 60_000 / 12
+    assert all(earlier["max(time)"] < later["min(time)"] for earlier, later in pairwise(found))
+
+
 def test_medians_are_exact_across_bands(spark):
     chance = random.Random(2)
     groups = {

@@ -51,7 +51,8 @@ def written_to(spark, warehouse: Path) -> Dataset:
     return Dataset(spark, f"{warehouse}/fleet", "rides", "bad")
 
 
-def test_readers_see_early_on_time_and_late_versions_while_the_job_runs(spark, tmp_path):
+def test_readers_see_early_on_time_and_late_versions_while_the_job_runs(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "ridestitch")
     dataset = Dataset(spark, f"{tmp_path}/dataset")
     job = RideJob(dataset, f"{tmp_path}/checkpoint")
     # A refused message carries the watermark like any other.
@@ -65,6 +66,7 @@ def test_readers_see_early_on_time_and_late_versions_while_the_job_runs(spark, t
         job.process(frame(spark, "ride_messages", [row]), BatchId("query", number))
         assert standing(dataset) == {"ride": version}
         assert job.open_sessions.table.read().count() == open_sessions
+    assert caplog.messages[-1] == "batch 3: 1 messages, 0 refused, 1 too late"
 
 
 @pytest.mark.parametrize("table", ["errors", "sessions", "open_sessions"])
