@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestitch.batch.backfill import backfill
+from ridestitch.batch.retries import retry_errors
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
 from ridestitch.plans.catalog import all_queries
 from ridestitch.runtime import CHECKPOINT_SETTING
@@ -60,10 +61,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
     dataset = _dataset(spark, options)
     dataset.sessions.expire(options.as_of or datetime.now(timezone.utc).date())
-    for path in dataset.unreferenced():
+    for path in dataset.unused_paths():
         print(path)
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
+    errors = _dataset(spark, options).errors.read()
+    retry_errors(errors, f"{options.output}/recovered", f"{options.output}/still_failing")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
@@ -121,7 +127,11 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     expire.set_defaults(run=_expire)
     expire.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
 
-    for job in (stream, batch, expire):
+    retry = jobs.add_parser("retry", help="parse the refused messages again, more leniently")
+    retry.set_defaults(run=_retry)
+    retry.add_argument("--output", required=True, help="a new folder for the two outcomes")
+
+    for job in (stream, batch, expire, retry):
         _add_destination_options(job)
 
     query = jobs.add_parser("query", help="run a ready-made query over a data folder")

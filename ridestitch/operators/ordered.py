@@ -28,24 +28,18 @@ _TOO_SMALL_TO_PROFILE = 16 * MEGABYTE
 _PERIODS_BY_KEY = "array<struct<key: bigint, periods: array<struct<start: bigint, width: bigint>>>>"
 
 
-def time_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    width: int = HOUR,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> Column:
+def time_slices(rows: DataFrame, keys: Sequence[str], time: str, width: int = HOUR) -> Column:
     """A slice column for `rows`, or for rows derived from them, when they are ordered by `time`.
 
     Slices are `width` microseconds long. On a large input a sample finds the busiest keys, and
-    theirs are narrowed until they hold about `rows_per_slice` rows. This affects only the balance
+    theirs are narrowed until they hold about `ROWS_PER_SLICE` rows. This affects only the balance
     of the work, never a result.
     """
     micros = F.unix_micros(time)
     key = F.xxhash64(F.lit(0), *keys)
     usual = floor_to(micros, width)
     is_large = estimated_bytes(rows) > _TOO_SMALL_TO_PROFILE
-    busy = _busy_keys(rows, key, micros, width, rows_per_slice) if is_large else []
+    busy = _busy_keys(rows, key, micros, width) if is_large else []
     if not busy:
         return usual.alias(SLICE)
     periods = F.map_from_entries(F.from_json(F.lit(json.dumps(busy)), _PERIODS_BY_KEY))[key]
@@ -58,21 +52,19 @@ def time_slices(
     return F.coalesce(narrowed[0], usual).alias(SLICE)
 
 
-def _busy_keys(
-    rows: DataFrame, key: Column, micros: Column, width: int, rows_per_slice: int
-) -> list[dict]:
+def _busy_keys(rows: DataFrame, key: Column, micros: Column, width: int) -> list[dict]:
     """The keys that would overfill a slice, with the width that suits each period of their time.
 
     The periods hold equal shares of a key's rows, so bursts get narrower slices than lulls.
     """
-    fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / ROWS_PER_SLICE)
     shares = [number / _PERIODS_PER_KEY for number in range(_PERIODS_PER_KEY + 1)]
     busiest = (
         rows.select(key.alias("key"), micros.alias("micros"))
         .sample(fraction, seed=0)
         .groupBy("key")
         .agg(
-            (F.count("*") / fraction / rows_per_slice).alias("slices"),
+            (F.count("*") / fraction / ROWS_PER_SLICE).alias("slices"),
             F.percentile_approx("micros", shares, 1000).alias("bounds"),
         )
         .where(F.col("slices") > 1)
@@ -84,10 +76,11 @@ def _busy_keys(
         own_width = int((end - start) * _PERIODS_PER_KEY / slices)
         return {"start": start, "width": max(1, min(width, own_width))}
 
-    return [
+    profiles = [
         {"key": busy.key, "periods": [period(*ends, busy.slices) for ends in pairwise(busy.bounds)]}
         for busy in busiest
     ]
+    return [busy for busy in profiles if any(p["width"] < width for p in busy["periods"])]
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

@@ -41,7 +41,10 @@ def activity_by_period(hourly: DataFrame) -> DataFrame:
 
 
 def approx_active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches, and estimate from them the rides active in each period."""
+    """Store hourly sketches, and estimate from them the rides active in each period.
+
+    Sketches can be merged, so a day or a year follows without reading the events again.
+    """
     sketches = new_workspace(spark, "hourly-activity")
     write_parquet(hourly_activity(read_table(spark, data_dir, "ride_events")), sketches)
     return activity_by_period(spark.read.schema(HOURLY_ACTIVITY).parquet(sketches))
@@ -50,8 +53,8 @@ def approx_active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_rides(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
     """The ride ids that hold at least `share` of all rows, give or take 0.1% of them.
 
-    Each task keeps a frequent-items sketch, and only the sketches are shuffled. They are merged
-    in two steps, so that no task gets them all.
+    Such an id is a placeholder that many meters send. Each task keeps a frequent-items sketch, and
+    only the sketches are shuffled. They are merged in two steps, so that no task gets them all.
     """
     tracked = F.lit(_TRACKED_IDS)
     merged = (

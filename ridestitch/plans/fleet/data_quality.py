@@ -15,7 +15,10 @@ from ridestitch.sources.tables import read_table
 
 
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the events, and list each quarantined delivery once per rule that it fails."""
+    """Screen the events, and list each quarantined delivery once per rule that it fails.
+
+    The other events go unchanged to a clean table, which later steps can trust.
+    """
     workspace = new_workspace(spark, "event-validation")
     events = read_table(spark, data_dir, "ride_events")
     screen_events(events, f"{workspace}/clean", f"{workspace}/quarantine")
@@ -25,7 +28,10 @@ def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each status follows each other within a ride, by the payload's clock."""
+    """How often each status follows each other within a ride, by the payload's clock.
+
+    It exposes broken life cycles, such as points after a dropoff.
+    """
     events = read_table(spark, data_dir, "ride_events")
     slices = time_slices(events, ["ride_id"], "timestamp")
     points = events.select("ride_id", *POINT.names).distinct().select("*", slices)
@@ -43,7 +49,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_jumps(spark: SparkSession, data_dir: str, slack_metres: float = 100) -> DataFrame:
-    """Single points that lie impossibly far off their track, each with an interpolated position."""
+    """Single points that lie impossibly far off their track, each with an interpolated position.
+
+    A point is a jump if no vehicle can have driven to it or from it, but its neighbours fit
+    together.
+    """
 
     def is_impossible(start: str, end: str) -> Column:
         drivable = TOP_SPEED_METRES_PER_SECOND * seconds_between(f"{start}ts", f"{end}ts")
@@ -64,7 +74,10 @@ def position_jumps(spark: SparkSession, data_dir: str, slack_metres: float = 100
 
 
 def meter_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
-    """The points at which the reading moved by something other than the reported increment."""
+    """The points at which the reading moved by something other than the reported increment.
+
+    Only successive point numbers are compared, so a lost message raises no finding.
+    """
     events = read_table(spark, data_dir, "ride_events")
     readings = (
         first_deliveries(events, "ride_id", "ts", "point_idx", "meter_reading", "meter_increment")

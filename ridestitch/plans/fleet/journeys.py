@@ -15,14 +15,21 @@ from ridestitch.sources.tables import read_table
 
 
 def ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per finished ride: end points, passengers, fare, duration and distance."""
+    """One record per finished ride: end points, passengers, fare, duration and distance.
+
+    A trip runs from the ride's first pickup to its last dropoff, across any pauses. Steps that no
+    vehicle can have driven add no distance.
+    """
     return measured_trips(read_table(spark, data_dir, "ride_events"))
 
 
 def origin_destination_flows(
     spark: SparkSession, data_dir: str, cells_per_degree: int = 100
 ) -> DataFrame:
-    """Trips between grid cells, with their fares and median duration."""
+    """Trips between grid cells, with their fares and median duration.
+
+    They show where the fleet is needed and which routes pay.
+    """
     cells = {
         "from_row": grid_index("pickup_latitude", cells_per_degree),
         "from_col": grid_index("pickup_longitude", cells_per_degree),
@@ -80,15 +87,24 @@ def ride_stops(
 
 
 def ride_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride with the chain of rides that make up one trip with it."""
+    """Each ride with the chain of rides that make up one trip with it.
+
+    A meter that restarts goes on under a new id, so one trip would otherwise count as several.
+    """
     return chain_rides(read_table(spark, data_dir, "ride_events"))
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid cells that are dense with pickups, grouped into contiguous areas."""
+    """The grid cells that are dense with pickups, grouped into contiguous areas.
+
+    Such areas, of whatever shape, are where demand gathers.
+    """
     return find_hotspots(pickups(read_table(spark, data_dir, "ride_events")))
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few points of each track that keep its shape."""
+    """The few points of each track that keep its shape.
+
+    They are enough for maps and for long-term storage.
+    """
     return simplify_tracks(read_table(spark, data_dir, "ride_events"))

@@ -20,14 +20,20 @@ FORECAST_WEEK = datetime(2025, 3, 22, tzinfo=timezone.utc)
 
 
 def tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charge per kilometre and per minute at each hour of the day."""
+    """The charge per kilometre and per minute at each hour of the day.
+
+    It is fitted to the meters' own increments, to check them against the published tariff.
+    """
     return learn_tariff(read_table(spark, data_dir, "ride_events"))
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """True and predicted durations of the held-out trips, learned from those that ended before."""
+    """True and predicted durations of the held-out trips, learned from those that ended before.
+
+    A prediction uses only what is known at the pickup, so it can serve as a time of arrival.
+    """
     finished = checkpointed(trips(read_table(spark, data_dir, "ride_events")))
     model = DurationModel.fit(finished.where(F.col("dropoff_ts") < hold_out_from))
     predicted = model.predict(finished.where(F.col("pickup_ts") >= hold_out_from))
@@ -37,7 +43,10 @@ def trip_duration_model(
 def session_resume_model(
     spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Whether each held-out session without a dropoff went on, and how likely that was."""
+    """Whether each held-out session without a dropoff went on, and how likely that was.
+
+    The probability tells a lost signal from an abandoned ride.
+    """
     sessions = checkpointed(unfinished_sessions(read_table(spark, data_dir, "ride_events")))
     is_held_out = F.col("ended_at") >= hold_out_from
     model = fit_resumption(sessions.where(~is_held_out))
@@ -51,15 +60,24 @@ def demand_forecast(
     week_start: datetime = FORECAST_WEEK,
     training_weeks: int = 5,
 ) -> DataFrame:
-    """Forecast and actual number of sessions for each hour of a week."""
+    """Forecast and actual number of sessions for each hour of a week.
+
+    The forecast, for planning shifts, sees only the weeks before `week_start`.
+    """
     return forecast_week(read_table(spark, data_dir, "stored_sessions"), week_start, training_weeks)
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup with the nearest of twelve learned waiting places."""
+    """Each pickup with the nearest of twelve learned waiting places.
+
+    Vehicles that wait at those places are as close as can be to where rides begin.
+    """
     return assign_to_stands(checkpointed(pickups(read_table(spark, data_dir, "ride_events"))))
 
 
 def ride_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each ride departs from normal ones in its fare, its route and its device's faults."""
+    """How far each ride departs from normal ones in its fare, its route and its device's faults.
+
+    High scores single out rigged meters, detours and faulty devices for inspection.
+    """
     return score_rides(read_table(spark, data_dir, "ride_events"))

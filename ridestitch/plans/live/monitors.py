@@ -16,7 +16,10 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of every message, appended to a table as the stream goes by."""
+    """The first delivery of every message, appended to a table as the stream goes by.
+
+    It turns the broker's at-least-once delivery into a feed in which every message comes once.
+    """
     job = FirstDeliveries(spark, *new_job_folders(spark, "first-deliveries"))
     with replay(read_table(spark, data_dir, "ride_messages").drop("watermark"), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
@@ -24,7 +27,10 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_meter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, pickups and takings over five-minute windows that start every minute."""
+    """Messages, pickups and takings over five-minute windows that start every minute.
+
+    A message counts once per window, unless the watermark had closed that window when it came.
+    """
     job = MeterRate(spark, *new_job_folders(spark, "meter-rate"))
     events = _events(spark, data_dir, "watermark", "ts", "ride_status", "meter_increment")
     with replay(events, ARRIVAL) as feed:
@@ -33,14 +39,20 @@ def stream_meter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride's newest position, status and meter reading, upserted from the stream."""
+    """Each ride's newest position, status and meter reading, upserted from the stream.
+
+    It feeds a live map: an older point that arrives later never moves a vehicle back.
+    """
     job = LatestPositions(spark, *new_job_folders(spark, "latest-positions"))
     job.run_to_end(stream_table(spark, data_dir, "ride_events"))
     return job.read()
 
 
 def stream_pickup_dropoff_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup of the stream with its dropoff, or with none if none came within two hours."""
+    """Each pickup of the stream with its dropoff, or with none if none came within two hours.
+
+    Unlike a session, a pair holds across any pause in the ride's messages.
+    """
     job = TripPairs(spark, *new_job_folders(spark, "trip-pairs"))
     with replay(_events(spark, data_dir, "ride_id", "ts", "ride_status"), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
@@ -48,7 +60,10 @@ def stream_pickup_dropoff_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_silent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised for unfinished rides that sent nothing for two minutes."""
+    """The alerts raised for unfinished rides that sent nothing for two minutes.
+
+    They let a dispatcher notice a failed device or a stranded vehicle while it still matters.
+    """
     job = SilenceAlerts(spark, *new_job_folders(spark, "silent-rides"))
     with replay(_events(spark, data_dir, "ride_id", "ride_status"), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
@@ -56,7 +71,10 @@ def stream_silent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of arrival, the median and far tail of the delivery delay, kept by a stream."""
+    """Per day of arrival, the median and far tail of the delivery delay, kept by a stream.
+
+    The tail tells how long it is worth waiting for late data.
+    """
     job = DelayQuantiles(spark, *new_job_folders(spark, "delay-quantiles"))
     job.run_to_end(stream_table(spark, data_dir, "ride_messages"))
     return job.table.read()

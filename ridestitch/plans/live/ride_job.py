@@ -26,7 +26,11 @@ def _job_in(spark: SparkSession, workspace: str) -> RideJob:
 
 
 def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session tables after the live job has taken the recorded messages in order of arrival."""
+    """The session tables after the live job has taken the recorded messages in order of arrival.
+
+    This is the whole job: refused messages are appended to the errors table, and each ride's
+    versions are upserted into the table for the first character of its id.
+    """
     job = _job_in(spark, new_workspace(spark, "ride-job"))
     with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
@@ -66,7 +70,10 @@ def ride_stream_job_options(
     gap_seconds: int = 60,
     late_seconds: int = 0,
 ) -> DataFrame:
-    """The session tables of a named dataset after the live job was run from its command line."""
+    """The session tables of a named dataset after the live job was run from its command line.
+
+    It shows a deployment with settings of its own. Without a late wait no version is ever LATE.
+    """
     warehouse = new_workspace(spark, "ride-job-options")
     with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
         options = {
@@ -86,7 +93,10 @@ def ride_stream_job_options(
 
 
 def ride_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session tables rebuilt in batch from the live and the exported messages."""
+    """The session tables rebuilt in batch from the live and the exported messages.
+
+    Use it after an outage or a stall, so that missed and too-late messages count as well.
+    """
     dataset = Dataset(spark, new_workspace(spark, "backfill"))
     live = read_table(spark, data_dir, "ride_messages")
     backfill(live, read_table(spark, data_dir, "backlog_messages"), dataset)
@@ -94,7 +104,10 @@ def ride_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors table after a stream has appended its refused messages to the stored ones."""
+    """The errors table after a stream has appended its refused messages to the stored ones.
+
+    Each row keeps the message's whole text, so that it can be examined and replayed later.
+    """
     workspace = new_workspace(spark, "dead-letters")
     errors = Dataset(spark, f"{workspace}/dataset").errors
     errors.append(read_table(spark, data_dir, "stored_errors"))

@@ -22,28 +22,40 @@ def _run_on_events(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
 
 
 def session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log of all sessions: early per event, on time at the watermark, and late."""
+    """The change log of all sessions: early per event, on time at the watermark, and late.
+
+    It serves consumers that want every step of a session rather than the tables' latest row.
+    """
     job = PaneLog(spark, *new_job_folders(spark, "panes"))
     _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def late_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late corrections that remain when each is held back for the late wait."""
+    """The late corrections that remain when each is held back for the late wait.
+
+    Late events that arrive close together then cost the destination one update, not one each.
+    """
     job = LatePaneLog(spark, *new_job_folders(spark, "late-panes"))
     _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def live_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panes fired by the wall clock. Which fire depends on timing; each session's last does not."""
+    """Panes fired by the wall clock. Which fire depends on timing; each session's last does not.
+
+    This is how an endless feed is best served: one pane covers all that came since the one before.
+    """
     job = WallClockPaneLog(spark, *new_job_folders(spark, "wall-clock-panes"))
     _run_on_events(job, spark, data_dir)
     return job.log.read()
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that closed while the events streamed in by `ts`; open ones stay in state."""
+    """The sessions that closed while the events streamed in by `ts`; open ones stay in state.
+
+    Each is written once and never changed, for consumers that cannot take updates.
+    """
     job = ClosedSessions(spark, *new_job_folders(spark, "closed-sessions"))
     with replay(read_table(spark, data_dir, "ride_events").select(*SESSION_INPUT), ["ts"]) as feed:
         job.catch_up(feed.stream(spark))
@@ -51,14 +63,20 @@ def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard's table of sessions per hour, fed from the stream of raw messages."""
+    """A dashboard's table of sessions per hour, fed from the stream of raw messages.
+
+    A session counts in the hour of its last event, and no message is too late to count.
+    """
     job = HourlySessions(spark, *new_job_folders(spark, "hourly-sessions"))
     job.run_to_end(stream_table(spark, data_dir, "ride_messages"))
     return job.totals.read()
 
 
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session tables after a stream of versions, some repeated or stale, was upserted."""
+    """The session tables after a stream of versions, some repeated or stale, was upserted.
+
+    The greatest version of a key wins, so the stream needs only at-least-once delivery.
+    """
     dataset, checkpoint = new_job_folders(spark, "stream-upsert")
     job = SessionUpserts(SessionTables(spark, dataset), checkpoint)
     changes = read_table(spark, data_dir, "session_changes")

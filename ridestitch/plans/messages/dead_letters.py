@@ -12,7 +12,10 @@ _RIDE_ID_FIELD = r'"ride_id"\s*+:\s*+"([^"]++)"'
 
 
 def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored errors by kind of complaint: its first line, without quoted text and numbers."""
+    """Stored errors by kind of complaint: its first line, without quoted text and numbers.
+
+    Thousands of different texts shrink to a few causes, each with its count and its period.
+    """
     first_line = F.substring_index("error_message", "\n", 1)
     template = F.regexp_replace(F.regexp_replace(first_line, '"[^"]*+"', "?"), "[0-9]+", "#")
     return (
@@ -28,7 +31,11 @@ def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ride events that a second, more lenient parse recovers from the stored errors."""
+    """The ride events that a second, more lenient parse recovers from the stored errors.
+
+    `repaired` is true where quoted numbers had to be accepted, and false where the text is valid by
+    today's rules. Inputs that still fail are written to a table of their own.
+    """
     workspace = new_workspace(spark, "dead-letter-replay")
     errors = read_table(spark, data_dir, "stored_errors")
     retry_errors(errors, f"{workspace}/recovered", f"{workspace}/still_failing")
@@ -36,7 +43,10 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused messages by the ride that their text names, beside that ride's stored session."""
+    """Refused messages by the ride that their text names, beside that ride's stored session.
+
+    `errors_inside` counts those that fall within the session, which therefore lacks them.
+    """
     errors = (
         read_table(spark, data_dir, "stored_errors")
         .groupBy(F.regexp_extract("input_data", _RIDE_ID_FIELD, 1).alias("ride_id"), "timestamp")

@@ -26,7 +26,10 @@ from ridestitch.sources.tables import read_table, spread
 
 
 def parse_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival, how many deliveries became events and how many errors."""
+    """Per hour of arrival, how many deliveries became events and how many errors.
+
+    The two add up to the deliveries, which proves that the parser loses nothing.
+    """
     hour = truncate("received_at", HOUR).alias("received_hour")
     return (
         checked_messages(spark, data_dir)
@@ -42,7 +45,10 @@ def parse_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_event_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and rides per status and UTC minute of the day, by the payload's clock."""
+    """Events and rides per status and UTC minute of the day, by the payload's clock.
+
+    All dates fall together, which gives the daily profile of the feed's load.
+    """
     return (
         parse_rides(spark, data_dir)
         .groupBy(
@@ -55,7 +61,10 @@ def ride_event_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level fields and JSON types sent each day, and the day on which each first came."""
+    """The top-level fields and JSON types sent each day, and the day on which each first came.
+
+    A publisher that adds, renames or retypes a field shows up here, whether or not parsing fails.
+    """
     fields = field_types(F.col("value"), usual=PAYLOAD)
     same_kind = Window.partitionBy("field_name", "json_type")
     return (
@@ -75,7 +84,10 @@ def error_bursts(
     least_errors: int = 3,
     least_share: float = 0.2,
 ) -> DataFrame:
-    """Runs of adjacent time buckets in which many messages failed to parse."""
+    """Runs of adjacent time buckets in which many messages failed to parse.
+
+    Such a run usually marks a bad release of a publisher. `bucket` is in microseconds.
+    """
     start = F.unix_micros("burst_start")
     bad_buckets = (
         checked_messages(spark, data_dir)
@@ -92,7 +104,10 @@ def error_bursts(
 
 
 def missing_point_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of point numbers that never came in valid form, and the times around each."""
+    """The runs of point numbers that never came in valid form, and the times around each.
+
+    They are what to ask a publisher to send again.
+    """
     points = (
         parse_rides(spark, data_dir)
         .groupBy("ride_id", "point_idx")
@@ -116,7 +131,10 @@ def missing_point_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides whose payload clock disagrees with the `ts` attribute, and by how much."""
+    """The rides whose payload clock disagrees with the `ts` attribute, and by how much.
+
+    Windows follow the one and a session's times the other, so such rides get wrong durations.
+    """
     messages = spread(read_table(spark, data_dir, "ride_messages")).dropna(subset="ts")
     skew = F.col("skew")
     skews = checkpointed(
@@ -136,7 +154,10 @@ def clock_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_stalls(spark: SparkSession, data_dir: str, least: int = MINUTE) -> DataFrame:
-    """The watermarks that stood still for `least` microseconds or more while messages came."""
+    """The watermarks that stood still for `least` microseconds or more while messages came.
+
+    During a stall no ON_TIME version fires, and the open sessions pile up.
+    """
     messages = read_table(spark, data_dir, "ride_messages")
     watermarks = (
         messages.groupBy("watermark")

@@ -10,23 +10,36 @@ from ridestitch.sources.tables import read_table
 
 
 def parse_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed ride event per valid delivery; repeats stay."""
+    """One typed ride event per valid delivery; repeats stay.
+
+    A message is valid if it is a JSON object with all nine fields, each of the right type, and a
+    ride id that is not empty. `parse_errors` gives all other deliveries.
+    """
     events = accepted(checked_messages(spark, data_dir))
     return events.select("message_id", "received_at", "ts", *PAYLOAD.names)
 
 
 def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per refused delivery, with a reason that names the first offending field."""
+    """One row per refused delivery, with a reason that names the first offending field.
+
+    The reasons are fixed texts, so that they can be counted and handed to the publisher at fault.
+    """
     return refused(checked_messages(spark, data_dir)).select("message_id", *PARSING_ERROR.names)
 
 
 def event_time_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exported message as text, with the event time from its `ts` attribute."""
+    """Each exported message as text, with the event time from its `ts` attribute.
+
+    This gives exports the form of live messages, so that the same parser serves both.
+    """
     decoded = decode_export(read_table(spark, data_dir, "backlog_messages"))
     return decoded.select("message_id", "value", "ts", "ts_form").distinct()
 
 
 def message_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the subscription and the backlog together, and how often each held them."""
+    """The messages of the subscription and the backlog together, and how often each held them.
+
+    A message without live rows is one that the subscription missed.
+    """
     live = read_table(spark, data_dir, "ride_messages")
     return unite_messages(live, read_table(spark, data_dir, "backlog_messages"))

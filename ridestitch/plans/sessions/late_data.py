@@ -25,7 +25,10 @@ from ridestitch.sources.tables import read_table
 def late_events(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The deliveries that came after their own window had ended, and whether they still counted."""
+    """The deliveries that came after their own window had ended, and whether they still counted.
+
+    The verdict is 'late' within the wait for late data, and 'dropped' after it.
+    """
     delivery = ("message_id", "received_at", "ride_id", "ts")
     overdue_ms = millis_between("ts", "watermark") - policy.gap_seconds * 1000
     return (
@@ -39,7 +42,10 @@ def late_events(
 def derived_watermark_lateness(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each delivery judged against the newest event time that had arrived before it."""
+    """Each delivery judged against the newest event time that had arrived before it.
+
+    It shows what a source without a watermark of its own would lose.
+    """
     events = read_table(spark, data_dir, "ride_events")
     deliveries = events.select(*ARRIVAL, "ts", time_slices(events, [], "received_at")).distinct()
     newest = Running("max", F.col("ts"), skip_ties=True)
@@ -59,14 +65,20 @@ def derived_watermark_lateness(
 def sessions_with_lateness(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every session as the live job leaves it, computed in batch from the recorded deliveries."""
+    """Every session as the live job leaves it, computed in batch from the recorded deliveries.
+
+    Unlike `ride_sessions` it drops too-late events and never reopens a closed session.
+    """
     return replay_sessions(read_table(spark, data_dir, "ride_events"), policy)
 
 
 def pane_replay(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The change log of early, on-time and late panes, rebuilt in batch from recorded events."""
+    """The change log of early, on-time and late panes, rebuilt in batch from recorded events.
+
+    It equals what `session_panes` streams, so it can restore or audit that log.
+    """
     return replay_panes(read_table(spark, data_dir, "ride_events"), policy)
 
 
@@ -112,7 +124,10 @@ def on_time_latency(
 def live_batch_reconciliation(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The rides whose row from the live job differs from that of a full recomputation."""
+    """The rides whose row from the live job differs from that of a full recomputation.
+
+    They are the rides that a backfill would correct. `verdict` names the gravest difference.
+    """
 
     def stored_rows(sessions: DataFrame, side: str) -> DataFrame:
         best = keep_greatest(sessions, ["session_id"], version_rank())
@@ -148,7 +163,10 @@ def live_batch_reconciliation(
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ride, how many messages came after one with a later `ts`, and by how much."""
+    """Per ride, how many messages came after one with a later `ts`, and by how much.
+
+    It points to devices that buffer their messages. Each message counts by its first delivery.
+    """
     events = read_table(spark, data_dir, "ride_events")
     messages = first_deliveries(events, "ride_id", "ts")
     messages = messages.select("*", time_slices(events, ["ride_id"], "received_at"))

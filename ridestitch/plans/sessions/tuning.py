@@ -132,7 +132,10 @@ def trigger_interval_sweep(
 def split_ride_loss(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The rides with several sessions, and what is lost because the tables keep one per ride."""
+    """The rides with several sessions, and what is lost because the tables keep one per ride.
+
+    `dropoff_lost` marks the rides that look unfinished in the tables although they did finish.
+    """
     summaries = _with_pauses(summarize(read_table(spark, data_dir, "ride_events"), policy))
     ranked = F.struct("count_events", "end_timestamp", "window_id", is_partial().alias("partial"))
     kept = F.max(ranked)

@@ -20,7 +20,10 @@ def _keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best version of every window that no other window of its ride contains."""
+    """The best version of every window that no other window of its ride contains.
+
+    It shows all sessions of a ride, where the tables have room for one.
+    """
     start, end = parse_window(F.col("window_id"))
     bounds = {"window_start": start, "window_end": end}
     well_formed = _keyed_changes(spark, data_dir).where(has_window_form(F.col("window_id")))
@@ -40,7 +43,10 @@ def current_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version that a session's row went through, with the period in which readers saw it."""
+    """Every version that a session's row went through, with the period in which readers saw it.
+
+    Stale changes and retries never took effect, so they are left out.
+    """
     changes = _keyed_changes(spark, data_dir).drop("begin_timestamp", "begin_status")
     # An exact repeat never outranks its twin, but collapsing it first keeps copies off one task.
     writes = changes.distinct().select("*", time_slices(changes, _KEY, "ingested_at"))
@@ -95,7 +101,10 @@ def session_table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per destination, how many writes insert, update, repeat the current row or come too late."""
+    """Per destination, how many writes insert, update, repeat the current row or come too late.
+
+    Many repeated or stale writes mean that the sender retries or reorders a lot.
+    """
     changes = _keyed_changes(spark, data_dir)
     rank, rival, copies = F.col("rank"), F.col("rival"), F.col("copies")
     slices = time_slices(changes, _KEY, "ingested_at")

@@ -20,7 +20,10 @@ def _loaded_tables(spark: SparkSession, data_dir: str, purpose: str) -> SessionT
 
 
 def destination_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored sessions into their tables, and list what each table holds per day."""
+    """Load the stored sessions into their tables, and list what each table holds per day.
+
+    It shows how routing by first character and ingestion day divides the data.
+    """
     return (
         _loaded_tables(spark, data_dir, "destination-partitions")
         .read()
@@ -35,7 +38,10 @@ def destination_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session tables after the logged changes are merged into the stored sessions."""
+    """The session tables after the logged changes are merged into the stored sessions.
+
+    New keys are inserted and outranked rows replaced; stale and repeated changes do nothing.
+    """
     tables = _loaded_tables(spark, data_dir, "session-upsert")
     tables.apply(read_table(spark, data_dir, "session_changes"))
     tables.merge_pending()
@@ -45,7 +51,10 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_retention(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 4, 2)
 ) -> DataFrame:
-    """Expire the tables' old partitions, and report per table what went and what is left."""
+    """Expire the tables' old partitions, and report per table what went and what is left.
+
+    A partition expires when its ingestion day lies more than 365 days before `as_of`.
+    """
     tables = _loaded_tables(spark, data_dir, "partition-retention")
     due = tables.read().where(F.col("ingest_day") < tables.oldest_kept_day(as_of))
     expired = checkpointed(due.groupBy("dest_table", "ingest_day").count())
@@ -69,7 +78,10 @@ def partition_retention(
 
 
 def change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged changes as a written feed: destination, mutation type and sequence number."""
+    """The logged changes as a written feed: destination, mutation type and sequence number.
+
+    The feed is for a warehouse that does the upserts itself.
+    """
     feed = new_workspace(spark, "change-sequence")
     publish_feed(read_table(spark, data_dir, "session_changes"), feed)
     return read_feed(spark, feed).select(*MUTATION.names)

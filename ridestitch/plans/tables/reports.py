@@ -22,7 +22,10 @@ def _duration_ms() -> Column:
 
 
 def partial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that have not reached a dropoff, whether they are still open, and their age."""
+    """The sessions that have not reached a dropoff, whether they are still open, and their age.
+
+    An open one is a ride under way; one that is closed or old has ended unfinished.
+    """
     stored = read_table(spark, data_dir, "stored_sessions")
     newest = stored.agg(F.max("ingested_at")).scalar()
     return stored.where(is_partial()).select(
@@ -36,7 +39,10 @@ def partial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, completeness and duration of sessions by hour, by day and overall."""
+    """Volume, completeness and duration of sessions by hour, by day and overall.
+
+    Durations cover only complete sessions, and their median is exact.
+    """
     duration = F.when(is_complete(), micros_between("begin_timestamp", "end_timestamp"))
     sessions = read_table(spark, data_dir, "stored_sessions").select(
         F.explode(reporting_periods("begin_timestamp")).alias("period"),
@@ -53,7 +59,10 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_sessions(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each day's longest sessions. Spark trims every input partition to `places` rows per day."""
+    """Each day's longest sessions, among which are the meters that were left running.
+
+    Spark trims every input partition to `places` rows per day before it shuffles them.
+    """
     ranking = Window.partitionBy("begin_day").orderBy(F.desc("duration_ms"), "session_id")
     return (
         read_table(spark, data_dir, "stored_sessions")
@@ -65,7 +74,10 @@ def longest_sessions(spark: SparkSession, data_dir: str, places: int = 10) -> Da
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of complete trips' durations per hour of the day, to 0.1% in rank."""
+    """The median and tail of complete trips' durations per hour of the day, to 0.1% in rank.
+
+    Sketches keep this cheap over any length of history.
+    """
     quantiles = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     sketch = F.percentile_approx(_duration_ms(), list(quantiles.values()), accuracy=1000)
     return (

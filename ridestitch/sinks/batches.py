@@ -9,7 +9,6 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridestitch.runtime import conformed, no_rows
@@ -71,13 +70,14 @@ class BatchTable:
         batch, draft = batch or BatchId(uuid.uuid4().hex), draft_name()
         if self.has(batch):
             return
-        # Written as a partition, a batch without rows leaves no folder and no empty file.
-        labelled = conformed(rows, self.schema).withColumn("batch", F.lit(str(batch)))
-        write_parquet(labelled, f"{self.folder.path}/{draft}", ["batch"])
-        self.folder.claim([draft])
-        if self.folder.exists(f"{draft}/batch={batch}"):
-            self.folder.rename(f"{draft}/batch={batch}", f"{self._generation()}/batch={batch}")
-        self.folder.discard([draft])
+        path = f"{self.folder.path}/{draft}"
+        write_parquet(conformed(rows, self.schema), path)
+        if self.spark.read.schema(self.schema).parquet(path).isEmpty():
+            # Otherwise a quiet stream would pile up a folder with an empty file per trigger.
+            self.folder.claim([draft])
+            self.folder.discard([draft])
+        else:
+            self.folder.rename(draft, f"{self._generation()}/batch={batch}")
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
@@ -92,7 +92,7 @@ class BatchTable:
             self.folder.create_folder(draft)
             self._start_generation(draft)
 
-    def unreferenced(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Paths left by overwrites and failed writes; safe to delete while no job runs."""
         unused = self.folder.glob("_draft-*") + self.folder.glob("generation=*")[:-1]
         return [f"{self.folder.path}/{name}" for name in unused]

@@ -29,8 +29,8 @@ class Dataset:
         self.errors.read().createOrReplaceTempView(self._errors_table)
         self.sessions.read().createOrReplaceTempView(self.sessions.prefix)
 
-    def unreferenced(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Paths that no table uses any more; safe to delete while no job runs."""
         storage = self.sessions.storage
         tables = (self.errors, storage.merged, storage.pending, self.sessions.unroutable)
-        return [path for table in tables for path in table.unreferenced()]
+        return [path for table in tables for path in table.unused_paths()]

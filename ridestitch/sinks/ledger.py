@@ -1,12 +1,11 @@
 """A table of all sessions that takes in new events without rereading old ones."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridestitch.functions.clock import utc_date
+from ridestitch.config import DAY
+from ridestitch.functions.clock import floor_div
 from ridestitch.operators.sessions import MEASURES, SUMMARY
 from ridestitch.operators.spans import Measures, merge_spans
 from ridestitch.sinks.batches import BatchId
@@ -16,8 +15,8 @@ from ridestitch.sinks.partitioned import Partition, PartitionedTable
 class SessionLedger:
     """Mergeable session summaries, none of which ever closes.
 
-    They are divided by the first and the last day of their span. Spans that overlap share a day, so
-    the days of new events alone tell which partitions they can change.
+    They are divided by the first and the last day of their span, counted from 1970-01-01. Spans
+    that overlap share a day, so the days of new events alone tell which partitions they can change.
     """
 
     def __init__(
@@ -30,11 +29,11 @@ class SessionLedger:
         self.table = PartitionedTable(spark, path, schema, _days())
         self._measures = measures
 
-    def read(self, since: date = date.min) -> DataFrame:
-        """The summaries of the sessions whose last event is on or after `since`."""
-        return self.table.read(lambda partition: partition["last_day"] >= since.isoformat())
+    def read(self, since: int | None = None) -> DataFrame:
+        """The summaries of all sessions, or of those that last into the day `since` or beyond."""
+        return self.table.read(lambda days: since is None or int(days["last_day"]) >= since)
 
-    def merge(self, spans: DataFrame, batch: BatchId) -> date | None:
+    def merge(self, spans: DataFrame, batch: BatchId) -> int | None:
         """Let new spans start, extend or join sessions, unless `batch` was merged before.
 
         `spans` are read twice. Returns the first day whose sessions may have changed, if any.
@@ -44,7 +43,7 @@ class SessionLedger:
             return None
 
         def is_affected(partition: Partition) -> bool:
-            start, end = (date.fromisoformat(day) for day in partition.values())
+            start, end = map(int, partition.values())
             return any(first <= end and start <= last for first, last in day_ranges)
 
         if not self.table.has(batch):
@@ -56,4 +55,4 @@ class SessionLedger:
 
 def _days() -> dict[str, Column]:
     bounds = {"first_day": "reach", "last_day": "last_ts"}
-    return {name: utc_date(F.timestamp_micros(bound)) for name, bound in bounds.items()}
+    return {name: floor_div(F.col(bound), DAY) for name, bound in bounds.items()}

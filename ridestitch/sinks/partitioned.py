@@ -100,7 +100,7 @@ class PartitionedTable:
             self._publish([], dropped, None)
             self.folder.discard(dropped)
 
-    def unreferenced(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Paths left by expiry, rewrites and failed writes; safe to delete while no job runs."""
         stored = self.folder.glob("/".join(f"{level}=*" for level in self._levels))
         return [f"{self.folder.path}/{name}" for name in sorted(set(stored) - set(self.folders()))]

@@ -1,13 +1,11 @@
 """Streams of finished sessions, for consumers that want each session once, in its final form."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridestitch.config import DEFAULT_POLICY, HOUR, SessionPolicy
-from ridestitch.functions.clock import seconds_between, truncate, utc_date
+from ridestitch.config import DAY, DEFAULT_POLICY, HOUR, SessionPolicy
+from ridestitch.functions.clock import seconds_between, truncate
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.parsing import parse_messages
 from ridestitch.operators.sessions import POINT, describe, summarize
@@ -95,10 +93,10 @@ class HourlySessions(MicroBatchJob):
         with persisted(summarize(events, self._policy)) as pieces:
             since = self._sessions.merge(pieces, batch)
         if since is not None:
-            settled = self.totals.read().where(utc_date("hour_start") < since)
+            settled = self.totals.read().where(F.unix_micros("hour_start") < since * DAY)
             self.totals.overwrite(self._totals_since(since).unionByName(settled))
 
-    def _totals_since(self, since: date) -> DataFrame:
+    def _totals_since(self, since: int) -> DataFrame:
         hour = truncate(F.timestamp_micros("last_ts"), HOUR).alias("hour_start")
         return (
             describe(self._sessions.read(since), self._policy, hour)

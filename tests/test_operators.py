@@ -13,11 +13,12 @@ from ridestitch.operators import components, ordered
 from ridestitch.operators.medians import median_seconds
 from ridestitch.operators.ordered import Running, time_slices, with_neighbours, with_running
 from ridestitch.operators.panes import replay_panes
+from ridestitch.plans.catalog import all_queries
 from ridestitch.plans.fleet import journeys
 from ridestitch.runtime import settings
 from tests import brute_force
 from tests.builders import event, frame, odd_events, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, stored_rows
 
 
 @pytest.fixture
@@ -26,6 +27,13 @@ def tiny_arrow_batches(spark):
         yield
 
 
+@pytest.fixture
+def rows_per_slice(monkeypatch):
+    """Has every input profiled like a large one; call it with the size that slices should have."""
+    monkeypatch.setattr(ordered, "_TOO_SMALL_TO_PROFILE", 0)
+    return lambda rows: monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, keys):
     value = F.when(F.hash("id") % 4 != 0, F.hash("id", "id") % 50)
@@ -54,26 +62,40 @@ def test_sliced_windows_equal_plain_windows(spark, keys):
     assert_same_rows(actual, rows_of(expected))
 
 
-def test_a_busy_key_gets_narrower_slices_and_others_do_not(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "_TOO_SMALL_TO_PROFILE", 0)
+def test_a_busy_key_gets_narrower_slices_and_others_do_not(spark, rows_per_slice):
+    rows_per_slice(1000)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(60_000).select(key.alias("key"), F.timestamp_millis("id").alias("time"))
-    slices = rows.groupBy("key", time_slices(rows, ["key"], "time", rows_per_slice=1000)).count()
+    slices = rows.groupBy("key", time_slices(rows, ["key"], "time")).count()
     sizes = rows_of(slices)
     assert max(row["count"] for row in sizes) <= 1500
     assert {key for key, count in Counter(row["key"] for row in sizes).items() if count > 1} == {-1}
 
 
-def test_slices_are_narrow_in_a_burst_and_wide_around_it(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "_TOO_SMALL_TO_PROFILE", 0)
+def test_slices_are_narrow_in_a_burst_and_wide_around_it(spark, rows_per_slice):
+    rows_per_slice(1000)
     micros = F.when(F.col("id") % 2 == 0, 10**9 + F.col("id")).otherwise(F.col("id") * 50_000)
     rows = spark.range(60_000).select(F.timestamp_micros(micros).alias("time"))
-    slices = rows.groupBy(time_slices(rows, [], "time", rows_per_slice=1000))
+    slices = rows.groupBy(time_slices(rows, [], "time"))
     found = slices.agg(F.count("*"), F.min("time"), F.max("time")).orderBy("slice").collect()
     assert len(found) <= 120 and max(size for _, size, _, _ in found) <= 60_000 / 12
     assert all(earlier["max(time)"] < later["min(time)"] for earlier, later in pairwise(found))
 
 
+@pytest.mark.parametrize(
+    "name", ["ride_trips", "ride_stops", "derived_watermark_lateness", "upsert_outcomes"]
+)
+def test_narrow_slices_change_no_result(spark, odd_data, rows_per_slice, name):
+    rows_per_slice(4)
+    assert_matches_sql(spark, all_queries()[name], odd_data)
+
+
+def test_narrow_slices_change_no_pane(spark, odd_data, rows_per_slice):
+    rows_per_slice(4)
+    expected = brute_force.run_live(stored_rows(odd_data, "ride_events")).panes
+    assert_same_rows(all_queries()["pane_replay"](spark, odd_data), expected)
+
+
 def test_medians_are_exact_across_bands(spark):
     chance = random.Random(2)
     groups = {

@@ -161,7 +161,7 @@ def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(
     cli.main(["expire", "--as-of=2026-04-01", *destination(tmp_path)], spark)
     days_left = {row["ingest_day"].isoformat() for row in rows_of(dataset.sessions.read())}
     assert days_left == {"2025-04-01"}
-    assert capsys.readouterr().out.splitlines() == dataset.unreferenced()
+    assert capsys.readouterr().out.splitlines() == dataset.unused_paths()
 
 
 def test_the_tables_can_be_queried_with_sql(spark, tmp_path):
@@ -176,6 +176,14 @@ def test_the_tables_can_be_queried_with_sql(spark, tmp_path):
     assert spark.sql("SELECT error_message FROM bad").first().error_message == "empty message"
 
 
+def test_a_retry_recovers_events_from_the_errors_table(spark, tmp_path):
+    text = payload(event(1, "ride", 0), point_idx="7")
+    error = {"input_data": text, "error_message": "bad value: point_idx"}
+    written_to(spark, tmp_path).errors.append(frame(spark, "stored_errors", [error]))
+    assert cli.main(["retry", f"--output={tmp_path}/retried", *destination(tmp_path)], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/retried/recovered").first().point_idx == 7
+
+
 def test_a_query_is_run_by_name(spark, odd_data, tmp_path):
     command = ["query", "late_events", f"--data={odd_data}", f"--output={tmp_path}/late"]
     assert cli.main(command, spark) == 0

@@ -12,6 +12,7 @@ from ridestitch.plans.live import session_streams
 from ridestitch.plans.sessions.late_data import pane_replay
 from ridestitch.schemas import ARRIVAL, RIDE_EVENT
 from ridestitch.sinks.batches import BatchId
+from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.sources.tables import TABLES, read_table
 from ridestitch.streaming.deliveries import FirstDeliveries
@@ -19,9 +20,10 @@ from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
 from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.meter_rate import MeterRate
 from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLog
+from ridestitch.streaming.ride_job import RideJob
 from ridestitch.streaming.ride_watch import LatestPositions, SilenceAlerts, TripPairs
 from tests import brute_force
-from tests.builders import arrow_table, at, event, frame, odd_events, write_tables
+from tests.builders import arrow_table, at, event, frame, message, odd_events, payload, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows, stored_rows
 
 
@@ -182,6 +184,18 @@ def test_hourly_totals_do_not_depend_on_the_order_of_messages(spark, odd_data, t
     assert_same_rows(job.totals.read(), sql_rows("stream_hourly_sessions", odd_data))
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
+    times = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    rows = [event(number, "ride", 0) for number in range(len(times))]
+    batch = [message(e, ts=None, value=payload(e, timestamp=t)) for e, t in zip(rows, times)]
+    hourly = feed_by_hand(spark, maker(HourlySessions, spark, tmp_path), "ride_messages", [batch])
+    assert hourly.totals.read().count() == 2
+
+    dataset = Dataset(spark, f"{tmp_path}/dataset")
+    feed_by_hand(spark, lambda: RideJob(dataset, f"{tmp_path}/live"), "ride_messages", [batch])
+    assert dataset.sessions.read().count() == 1
+
+
 def test_an_older_point_never_replaces_a_newer_position(spark, odd_data, tmp_path):
     events = stored_rows(odd_data, "ride_events")
     batches = [events[start::3] for start in range(3)]

@@ -60,7 +60,7 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     for number in (2, 3):
         table.overwrite(changes(spark, change(number, "a", 1)))
     assert ids(table.read()) == [3]
-    assert table.unreferenced() == [str(file.parent.parent) for file in inherited]
+    assert table.unused_paths() == [str(file.parent.parent) for file in inherited]
 
 
 @pytest.mark.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
@@ -137,7 +137,7 @@ def test_expiry_drops_old_partitions_and_touches_no_others(spark, tmp_path):
         SessionTables(spark, str(tmp_path)).expire(date(2025, 4, 2))
         assert ids(SessionTables(spark, str(tmp_path)).read()) == [2]
     assert data_files(tmp_path) == before
-    (unused,) = SessionTables(spark, str(tmp_path)).storage.merged.unreferenced()
+    (unused,) = SessionTables(spark, str(tmp_path)).storage.merged.unused_paths()
     assert unused.endswith("ingest_day=2024-04-01")
 
 
