@@ -35,11 +35,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if "dataset" in options and options.sessions_table.lower() == options.errors_table.lower():
         parser.error("--sessions-table and --errors-table must differ")
+    options.run(spark or _start_application(options.job), options)
+    return 0
+
+
+def _start_application(job: str) -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ridestitch").setLevel(logging.INFO)
-    spark = spark or SparkSession.builder.appName(f"ridestitch {options.job}").getOrCreate()
-    options.run(spark, options)
-    return 0
+    return SparkSession.builder.appName(f"ridestitch {job}").getOrCreate()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 
 from tests.builders import odd_tables, write_tables
 
-# Queries this short are over before the JVM's optimizing compiler pays off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,6 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Helsinki")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
