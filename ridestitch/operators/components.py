@@ -71,12 +71,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = pa.Table.from_batches(chunk)
         nodes = pc.unique(pa.chunked_array(links["high"].chunks + links["low"].chunks)).sort()
         high, low = (pc.index_in(links[end], nodes).to_numpy() for end in ("high", "low"))
-        roots = _least_reachable(len(nodes), high, low)
+        roots = least_reachable(len(nodes), high, low)
         leaves = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
 
 
-def _least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of `size` nodes in memory, the least one that the edges (one, other) lead to."""
     roots = np.arange(size)
     while (roots[one] != roots[other]).any():
         pair = roots[one], roots[other]
