@@ -3,9 +3,8 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,16 +20,15 @@ from ridestitch.llm.prefix_encoder import PrefixEncoder
 from ridestitch.llm.words import numbered
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_CHUNKS = 1 << 18
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Vocabulary(NamedTuple):
-    """The tokens in their byte-level alphabet, the merges in order, and the special tokens."""
+    """The id of each token, the merges in their order, and the ids of the special tokens."""
 
-    ids: dict[str, int]
-    merges: list[tuple[str, str]]
+    ids: dict[bytes, int]
+    merges: list[tuple[bytes, bytes]]
     specials: dict[str, int]
 
 
@@ -44,23 +42,24 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         vocabulary = read_vocabulary(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE))
-        self._spark, self._vocabulary = spark, spark.sparkContext.broadcast(tuple(vocabulary))
+        self._spark = spark
+        self._shared = spark.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text. A special token that it spells out becomes that token."""
-        shared = self._vocabulary
+        shared = self._shared
 
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(TextEncoder(Vocabulary(*shared.value)).ids, batches)
+            return map(_encoder(shared.value).ids, batches)
 
         return batch_udf(self._spark, ids, "array<int>")(text)
 
     def count(self, text: Column | str) -> Column:
         """The number of ids of a text."""
-        shared = self._vocabulary
+        shared = self._shared
 
         def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(TextEncoder(Vocabulary(*shared.value)).lengths, batches)
+            return map(_encoder(shared.value).lengths, batches)
 
         return batch_udf(self._spark, lengths, "long")(text)
 
@@ -69,10 +68,10 @@ class Tokenizer:
 
         A null list, and an id that is null or unknown, stand for nothing.
         """
-        shared = self._vocabulary
+        shared = self._shared
 
         def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = _spellings(Vocabulary(*shared.value))
+            spellings = _spellings(Vocabulary(*shared.value["vocabulary"]))
             return (_decode(spellings, batch) for batch in batches)
 
         return batch_udf(self._spark, texts, "string")(ids)
@@ -93,15 +92,22 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
         or not _alphabet().keys() <= model["vocab"].keys()
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-    return Vocabulary(model["vocab"], merges, specials)
+    latin = str.maketrans(_alphabet())
+    ordinary = model["vocab"].keys() - specials
+    spelt = {text: text.translate(latin).encode("latin-1") for text in ordinary}
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    return Vocabulary(
+        {spelling: model["vocab"][text] for text, spelling in spelt.items()},
+        [(spelt[left], spelt[right]) for left, right in merges],
+        specials,
+    )
 
 
 class TextEncoder:
     """Encodes batches of texts within a task.
 
-    Texts are cut into chunks of about a word at places that no token can span. Most chunks have
-    been seen before, so only few reach the dynamic programme.
+    Texts are cut into chunks of about a word at places that no token can span. A batch has few
+    different chunks, and only those are encoded.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -109,9 +115,7 @@ class TextEncoder:
         longest_first = sorted(map(re.escape, self._specials), key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._into_words = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._encode_word = PrefixEncoder(vocabulary.ids, vocabulary.merges).encode
-        self._space = next(letter for letter, byte in _alphabet().items() if byte == ord(" "))
-        self._remembered = lru_cache(_REMEMBERED_CHUNKS)(self._encode_chunk)
+        self._words = PrefixEncoder(vocabulary.ids, vocabulary.merges)
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [text.encode()[0] for text in self._specials]] = False
 
@@ -141,20 +145,39 @@ class TextEncoder:
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         chunks, distinct = numbered(arrays.binary_column(data, edges))
-        encodings = list(map(self._remembered, distinct.to_numpy(zero_copy_only=False)))
-        return pa.array(encodings, pa.large_binary()), chunks, np.searchsorted(edges, bounds)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        if chunk[0] == ord(" ") and chunk[1:].isalpha():
-            return array("i", self._encode_word(self._space + chunk[1:].decode())).tobytes()
-        ids = array("i")
-        for part in self._around_specials(chunk.decode(errors="replace")):
+        is_word = pc.match_substring_regex(distinct.view(pa.string()), r"^ ?\pL+$")
+        words = arrays.binary_column(*self._encode_words(distinct.filter(is_word)))
+        others = self._encode_mixed(distinct.filter(pc.invert(is_word)).to_pylist())
+        words_first = np.argsort(~is_word.to_numpy(zero_copy_only=False), kind="stable")
+        encodings = pa.concat_arrays([words, others]).take(np.argsort(words_first))
+        return encodings.cast(pa.large_binary()), chunks, np.searchsorted(edges, bounds)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._words.encode(*arrays.flat_bytes(words))
+
+    def _encode_mixed(self, chunks: list[bytes]) -> pa.Array:
+        """Encode chunks that may hold several words, and special tokens."""
+        parts = [list(self._split(chunk.decode(errors="replace"))) for chunk in chunks]
+        flat = pa.array(chain.from_iterable(parts), pa.string())
+        special_ids = arrays.binary_column(np.array(list(self._specials.values()), np.int32))
+        as_special = special_ids.take(pc.index_in(flat, pa.array(list(self._specials), flat.type)))
+        as_words = arrays.binary_column(*self._encode_words(flat))
+        data, offsets = arrays.flat_bytes(pc.coalesce(as_special, as_words))
+        return arrays.binary_column(data, offsets[arrays.bounds_of(list(map(len, parts)))])
+
+    def _split(self, text: str) -> Iterator[str]:
+        for part in self._around_specials(text):
             if part in self._specials:
-                ids.append(self._specials[part])
+                yield part
             else:
-                for word, _ in self._into_words(part):
-                    ids.extend(self._encode_word(word))
-        return ids.tobytes()
+                yield from (part[start:end] for _, (start, end) in self._into_words(part))
+
+
+def _encoder(shared: dict) -> TextEncoder:
+    """Built once per Python worker, which keeps the value of a broadcast from task to task."""
+    if "encoder" not in shared:
+        shared["encoder"] = TextEncoder(Vocabulary(*shared["vocabulary"]))
+    return shared["encoder"]
 
 
 def _alphabet() -> dict[str, int]:
@@ -166,8 +189,7 @@ def _alphabet() -> dict[str, int]:
 
 def _spellings(vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each id, and no bytes in one more place at the end."""
-    latin = str.maketrans(_alphabet())
-    known = {n: text.translate(latin).encode("latin-1", "ignore") for text, n in vocabulary.ids.items()}
+    known = {n: spelling for spelling, n in vocabulary.ids.items()}
     known |= {n: text.encode() for text, n in vocabulary.specials.items()}
     return pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
 

@@ -5,18 +5,43 @@ that is, are the encoding of their own bytes (Berglund and van der Merwe, 2023).
 one last token: of those that end there, the one compatible with the last token before it.
 """
 
+from collections.abc import Callable
 from functools import lru_cache
 
-import ahocorasick
+import numpy as np
 
-_UNMERGED = -1
-_REMEMBERED_PAIRS = 1 << 16
+from ridestitch.llm.arrays import bounds_of
+from ridestitch.llm.words import numbered
+
+_NO_TOKEN = _UNMERGED = -1
+_REMEMBERED_CALLS = 1 << 17
+_TOO_FEW_FOR_ARRAYS = 50
+
+
+class SuffixAutomaton:
+    """Reads bytes, and tells after each which tokens are suffixes of what it has read.
+
+    Its state stands for the longest such suffix that some token begins with (Aho and Corasick,
+    1975), and is 0 at first. The matches are `longest[state]`, and after each `shorter[token]`.
+    """
+
+    def __init__(self, tokens: dict[bytes, int]) -> None:
+        self._texts = sorted({token[:size] for token in tokens for size in range(len(token) + 1)})
+        self._states = {text: state for state, text in enumerate(self._texts)}
+        tokens = tokens | {b"": _NO_TOKEN}
+        self.longest = np.array([_by_longest_suffix(tokens, text) for text in self._texts])
+        self.shorter = np.empty(max(tokens.values()) + 2, int)
+        self.shorter[list(tokens.values())] = [_by_longest_suffix(tokens, t[1:]) for t in tokens]
+
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte."""
+        return _by_longest_suffix(self._states, self._texts[state] + bytes([byte]))
 
 
 class PrefixEncoder:
-    """Encodes words that are written in the vocabulary's alphabet, one character per byte."""
+    """Encodes words by a vocabulary that has a token for each of their bytes."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
+    def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]]) -> None:
         self._ranks: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         self._made_at = {token: _UNMERGED for text, token in vocabulary.items() if len(text) == 1}
@@ -27,33 +52,63 @@ class PrefixEncoder:
                 raise ValueError(f"merge {rank} uses a token that no earlier merge makes")
             known.add(token)
             # A merge never happens if earlier ones always cut its bytes in another way.
-            if pair[0] in self._made_at and pair[1] in self._made_at and self._stay_apart(*pair):
+            if pair[0] in self._made_at and pair[1] in self._made_at and self._compatible(*pair):
                 self._ranks[pair], self._parts[token], self._made_at[token] = rank, pair, rank
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._suffixes = ahocorasick.Automaton()
-        for text, token in vocabulary.items():
-            if token in self._made_at:
-                self._suffixes.add_word(text, (token, len(text)))
-        self._suffixes.make_automaton()
-
-    def encode(self, word: str) -> list[int]:
-        """The ids that applying the merges in their order would give."""
-        last: list[tuple[int, int]] = []
-        settled, compatible = -1, self._compatible
-        for end, match in self._suffixes.iter(word):
-            if end > settled:
-                token, size = match
-                if size > end or compatible(last[end - size][0], token):
-                    last.append(match)
-                    settled = end
-        ids = []
-        while settled >= 0:
-            token, size = last[settled]
-            ids.append(token)
-            settled -= size
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+        reachable = {text: token for text, token in vocabulary.items() if token in self._made_at}
+        self._suffixes = SuffixAutomaton(reachable)
+        self._sizes = np.zeros(max(reachable.values()) + 1, np.int32)
+        self._sizes[list(reachable.values())] = list(map(len, reachable))
+        self._step = lru_cache(_REMEMBERED_CALLS)(self._suffixes.step)
+        self._fits = lru_cache(_REMEMBERED_CALLS)(self._compatible)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that merging in order gives for each word, none of them empty, and their bounds.
+
+        The size of a prefix's last token points back to the prefix before that token.
+        """
+        last_tokens = self._last_tokens(data, bounds)
+        ends_token = np.zeros(len(data), dtype=bool)
+        starts, places = bounds[:-1], bounds[1:] - 1
+        while len(places):
+            ends_token[places] = True
+            places = places - self._sizes[last_tokens[places]]
+            starts, places = starts[places >= starts], places[places >= starts]
+        return last_tokens[ends_token], bounds_of(ends_token)[bounds]
+
+    def _last_tokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The table, filled for the prefixes of one length of all words at a time."""
+        table = np.empty(len(data), np.int32)
+        places, ends, states, length = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, int), 1
+        while len(places) > _TOO_FEW_FOR_ARRAYS:
+            states = _for_pairs(self._step, states, data[places])
+            unsettled, matches = places, self._suffixes.longest[states]
+            while len(unsettled):
+                table[unsettled] = matches
+                inner = np.flatnonzero(self._sizes[matches] < length)
+                unsettled, matches = unsettled[inner], matches[inner]
+                before = table[unsettled - self._sizes[matches]]
+                wrong = np.flatnonzero(_for_pairs(self._fits, before, matches) == 0)
+                unsettled, matches = unsettled[wrong], self._suffixes.shorter[matches[wrong]]
+            longer = np.flatnonzero(places + 1 < ends)
+            places, ends, states = places[longer] + 1, ends[longer], states[longer]
+            length += 1
+        for place, end, state in zip(places, ends, states.tolist()):
+            start = place - length + 1
+            table[start:end] = self._finish(table[start:place].tolist(), state, data[place:end])
+        return table
+
+    def _finish(self, table: list[int], state: int, rest: np.ndarray) -> list[int]:
+        """The same steps for the rest of a single word that is longer than most."""
+        size = self._sizes.item
+        for byte in rest.tobytes():
+            state = self._step(state, byte)
+            match = self._suffixes.longest.item(state)
+            while size(match) <= len(table) and not self._fits(table[-size(match)], match):
+                match = self._suffixes.shorter.item(match)
+            table.append(match)
+        return table
+
+    def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first; none across it may have been due earlier.
 
         Of two places for the same merge, the left one goes first.
@@ -68,3 +123,16 @@ class PrefixEncoder:
             else:
                 return True
         return False
+
+
+def _by_longest_suffix(known: dict[bytes, int], text: bytes) -> int:
+    while text not in known:
+        text = text[1:]
+    return known[text]
+
+
+def _for_pairs(function: Callable, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`function` of each pair of numbers, called once for equal pairs."""
+    pairs, distinct = numbered(one.astype(np.int64) << 32 | other)
+    arguments = (half.tolist() for half in np.divmod(distinct.to_numpy(), 1 << 32))
+    return np.fromiter(map(function, *arguments), int, len(distinct))[pairs]

@@ -2,17 +2,20 @@
 
 import json
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridestitch.llm.arrays import flat_bytes
 from ridestitch.llm.bpe import TextEncoder, Tokenizer, read_vocabulary
 from ridestitch.llm.prefix_encoder import PrefixEncoder
 from tests.llm.builders import bag, documents, odd_rows, rows_for, with_clashes
 
-FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　,.'<a9Zé漢😀՘́", "  ", "'ll", "the", "<|endoftext|>"]
+WHITE_SPACE = " \n\t\r\v\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*WHITE_SPACE, *",.'<a9Zé漢😀\u0558\u0301", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +23,9 @@ def encoder(tokenizer_file):
     return TextEncoder(read_vocabulary(tokenizer_file))
 
 
-def merged_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
-    parts = list(word)
-    while due := [(merges.index(p), at) for at, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+def merged_in_order(word: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes]:
+    parts = [bytes([byte]) for byte in word]
+    while due := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
         at = min(due)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -30,16 +33,17 @@ def merged_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
 
 @pytest.mark.parametrize("seed", range(20))
 def test_prefix_table_equals_merging_for_arbitrary_merges(seed):
-    chance, tokens, merges = random.Random(seed), ["a", "b"], []
+    chance, tokens, merges = random.Random(seed), [b"a", b"b"], []
     while len(merges) < 12:
         pair = chance.choice(tokens), chance.choice(tokens)
-        if "".join(pair) not in tokens:
+        if b"".join(pair) not in tokens:
             merges.append(pair)
-            tokens.append("".join(pair))
+            tokens.append(b"".join(pair))
     encode = PrefixEncoder({token: n for n, token in enumerate(tokens)}, merges).encode
-    for size in range(60):
-        word = "".join(chance.choices(tokens, k=size % 7))
-        assert [tokens[n] for n in encode(word)] == merged_in_order(word, merges)
+    words = [b"".join(chance.choices(tokens, k=1 + size % 7)) for size in range(120)]
+    ids, bounds = encode(*flat_bytes(pa.array(words)))
+    for word, (first, last) in zip(words, pairwise(bounds), strict=True):
+        assert [tokens[n] for n in ids[first:last]] == merged_in_order(word, merges)
 
 
 @settings(max_examples=300, deadline=None)
@@ -64,7 +68,7 @@ def test_odd_rows_make_the_round_trip(spark, library_tokenizer):
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, library_tokenizer):
     chance = random.Random(0)
     lists = [chance.choices(range(90, 260), k=8) for _ in range(200)] + [[], [64, 99_999, 50_256]]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    rows = spark.createDataFrame(zip([*lists, None, [None, -1, 64]]), "ids array<int>")
     texts = [row[0] for row in rows.select(Tokenizer(spark).decode("ids")).collect()]
     assert texts == [*library_tokenizer.decode_batch(lists, skip_special_tokens=False), "", "a"]
 
