@@ -20,7 +20,7 @@ from ridestitch.llm.quality_rules import apply_quality_rules
 from ridestitch.llm.simhash import group_near_duplicates
 from ridestitch.llm.suffix_dedup import remove_repeated_bytes
 from ridestitch.llm.token_counts import length_histogram
-from ridestitch.llm.toxicity import fit_severity, grade_by_intensity, score_severity
+from ridestitch.llm.toxicity import fit_severity, grade_by_intensity, score_severity, telling_terms
 from ridestitch.llm.vector_search import quantized, top_inner_products
 from ridestitch.llm.window_dedup import remove_repeated_windows
 
@@ -65,7 +65,9 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its expected severity from 0 to 3, by a model of the labelled documents."""
     docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     with working_tables(spark, "toxicity") as store:
-        model = fit_severity(grade_by_intensity(store(toxicity_examples(docs, labels))))
+        examples = store(toxicity_examples(docs, labels))
+        terms = telling_terms(examples)
+        model = fit_severity(grade_by_intensity(examples, terms), terms)
     scored = score_severity(docs, model)
     return scored.select("doc_id", "expected_severity", "grade", "p_toxic", "toxic")
 

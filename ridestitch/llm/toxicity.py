@@ -20,8 +20,8 @@ from ridestitch.llm.ordinal_regression import exceedance, fit_cumulative_logit
 from ridestitch.llm.words import numbered, split_words
 
 _STEM_LETTERS = 4
-# How many standard errors the mean grade of a term's documents must lie above that of all.
-_MIN_EVIDENCE = 4.0
+# The log-likelihood ratio, in nats, from which a term is held to be more frequent in toxic text.
+_MIN_EVIDENCE = 8.0
 
 
 @dataclass(frozen=True)
@@ -34,18 +34,38 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
+def telling_terms(labelled: DataFrame, label: str = "toxic", limit: int = 2048) -> list[str]:
+    """The terms, at most `limit`, that most clearly go with a `label` above 0.
+
+    Terms are counted over all rows whose label is not null, and ranked by a likelihood ratio, which
+    a rare term cannot win by chance. Ties go by spelling.
+    """
+    marked = labelled.select("text", (F.col(label).cast("int") > 0).cast("int").alias("toxic"))
+    marked = marked.dropna(subset="toxic")
+    (share,) = marked.agg(F.avg("toxic")).first()
+    if share in (None, 0, 1):
+        return []
+    tallies = map_each_batch(marked, _tally_terms, "term string, documents long, toxic long")
+    documents, toxic = F.sum("documents"), F.sum("toxic")
+    evidence = sum(
+        F.zeroifnull(seen * F.log(seen / (documents * usual)))
+        for seen, usual in ((toxic, share), (documents - toxic, 1 - share))
+    )
+    terms = tallies.groupBy("term").agg(F.when(toxic > share * documents, evidence).alias("nats"))
+    telling = terms.where(F.col("nats") >= _MIN_EVIDENCE).orderBy(F.desc("nats"), "term")
+    return [row.term for row in telling.limit(limit).collect()]
+
+
 def fit_severity(
-    graded: DataFrame, max_terms: int = 2048, max_examples: int = 50_000, penalty: float = 0.3
+    graded: DataFrame, terms: list[str], max_examples: int = 50_000, penalty: float = 0.3
 ) -> SeverityModel:
-    """Learn from rows with a `text` and an integer `grade`, where 0 is harmless.
+    """Learn a weight for each of `terms` from rows with a `text` and a `grade`, 0 being harmless.
 
-    The `max_terms` terms that speak most for a higher grade are chosen by counting over all rows.
-    Weights and thresholds are then fitted in one place, on at most `max_examples` rows chosen by
-    hash, each cut down to those terms. There, equal rows count once. Rows without a grade are
-    ignored. With a single grade the model always predicts that one, and with none it predicts 0.
+    The fit runs in one place, on at most `max_examples` rows chosen by hash, each cut down to those
+    terms. Equal rows count once, and rows without a grade not at all. With a single grade the model
+    always predicts that one, and with none it predicts 0.
     """
-    graded = graded.select("text", F.col("grade").cast("int")).where("grade IS NOT NULL")
-    terms = telling_terms(graded, max_terms)
+    graded = graded.select("text", F.col("grade").cast("int")).dropna(subset="grade")
     found = _found_terms(graded.sparkSession, terms).alias("terms")
     examples = graded.select(F.xxhash64("text").alias("hash"), "grade", found).distinct()
     sample = examples.orderBy("hash", "grade").limit(max_examples).toArrow()
@@ -80,14 +100,13 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
-def grade_by_intensity(labelled: DataFrame, levels: int = 3, max_terms: int = 2048) -> DataFrame:
+def grade_by_intensity(labelled: DataFrame, terms: list[str], levels: int = 3) -> DataFrame:
     """(text, grade) for rows that only say whether their `text` is `toxic`, as 1 or 0.
 
     Harmless rows get 0 and unlabelled ones null. Toxic ones are spread over the grades from 1 to
-    `levels`, as evenly as ties allow, by how many different terms typical of toxic text they use.
+    `levels`, as evenly as ties allow, by how many of the `terms` they use.
     """
     marked = labelled.select("text", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
-    terms = telling_terms(marked.where("grade IS NOT NULL"), max_terms)
     toxic = marked.where("grade = 1").select(
         "text", F.size(_found_terms(labelled.sparkSession, terms)).alias("used")
     )
@@ -99,25 +118,13 @@ def grade_by_intensity(labelled: DataFrame, levels: int = 3, max_terms: int = 20
     return marked.where("grade IS DISTINCT FROM 1").union(toxic.select("text", grade))
 
 
-def telling_terms(graded: DataFrame, limit: int) -> list[str]:
-    """The terms, at most `limit`, whose documents most clearly have a `grade` above the mean."""
-    mean, deviation = graded.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
-        return []
-    tallies = map_each_batch(graded, _tally_terms, "term string, documents long, grades long")
-    excess = F.sum("grades") - mean * F.sum("documents")
-    terms = tallies.groupBy("term").agg((excess / F.sqrt(F.sum("documents"))).alias("evidence"))
-    telling = terms.where(F.col("evidence") >= _MIN_EVIDENCE * deviation)
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
-
-
 def _tally_terms(batch: pa.RecordBatch) -> dict:
     texts, words, word_terms, terms = _terms(batch["text"])
     texts, words = _distinct_pairs(texts, words)
     texts, numbers = _distinct_pairs(np.tile(texts, 2), word_terms[:, words].ravel())
-    grades = np.bincount(numbers, batch["grade"].to_numpy()[texts], len(terms))
+    toxic = np.bincount(numbers, batch["toxic"].to_numpy()[texts], len(terms))
     documents = np.bincount(numbers, minlength=len(terms))
-    return {"term": terms, "documents": documents, "grades": grades.astype(np.int64)}
+    return {"term": terms, "documents": documents, "toxic": toxic.astype(np.int64)}
 
 
 def _found_terms(spark: SparkSession, wanted: list[str]) -> Column:

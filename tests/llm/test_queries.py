@@ -23,10 +23,8 @@ def texts(folder):
     return {row["doc_id"]: row["text"] or "" for row in stored_rows(folder, "documents")}
 
 
-@pytest.fixture(scope="module")
-def held_out(spark, samples, tmp_path_factory):
-    """A corpus folder that lacks a third of its labels, and those labels."""
-    source, copy = samples / "sf0.01", tmp_path_factory.mktemp("held-out")
+def held_out(spark, source, copy):
+    """A copy of a corpus folder that lacks a third of its labels, and those labels."""
     spark.read.parquet(f"{source}/documents.parquet").write.parquet(f"{copy}/documents.parquet")
     labels = spark.read.parquet(f"{source}/labels.parquet")
     labels.where("doc_id % 3 > 0").write.parquet(f"{copy}/labels.parquet")
@@ -97,15 +95,16 @@ def test_histogram_and_sequences_hold_every_token(spark, folder, texts, library_
     assert set(totals) == {(len(lengths), sum(lengths.values()))}
 
 
-def test_toxicity_of_documents_whose_labels_were_held_out(spark, held_out):
-    folder, labels = held_out
+def test_toxicity_of_documents_whose_labels_were_held_out(spark, samples, tmp_path):
+    # The smaller samples have too few examples of abuse in languages other than English.
+    folder, labels = held_out(spark, samples / "sf0.1", tmp_path)
     toxic = dict(queries.toxicity_severity(spark, folder).select("doc_id", "toxic").collect())
     assert np.mean([toxic[label.doc_id] for label in labels if label.toxic]) > 0.85
     assert np.mean([toxic[label.doc_id] for label in labels if not label.toxic]) < 0.02
 
 
-def test_perplexity_of_documents_whose_labels_were_held_out(spark, held_out):
-    folder, labels = held_out
+def test_perplexity_of_documents_whose_labels_were_held_out(spark, samples, tmp_path):
+    folder, labels = held_out(spark, samples / "sf0.01", tmp_path)
     kept = dict(queries.perplexity_verdicts(spark, folder).select("doc_id", "kept").collect())
     assert np.mean([kept[label.doc_id] for label in labels if label.quality]) > 0.97
     assert np.mean([kept[label.doc_id] for label in labels if not label.quality]) < 0.5

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestitch.llm.ordinal_regression import exceedance, fit_cumulative_logit
-from ridestitch.llm.toxicity import fit_severity, grade_by_intensity, score_severity
+from ridestitch.llm.toxicity import fit_severity, grade_by_intensity, score_severity, telling_terms
 from tests.llm.builders import bag, documents, fluent, odd_rows, with_clashes
 
 BY_GRADE = [[""], ["Grumph,", "pfuit"], ["snarx!", "drubb"], ["xkrull", "WROGG"]]
@@ -18,9 +18,13 @@ def graded_texts(spark, seeds):
     return spark.createDataFrame([*rows, (None, 0), ("xkrull", None)], "text string, grade int")
 
 
+def fitted(graded):
+    return fit_severity(graded, telling_terms(graded, "grade"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_severity(graded_texts(spark, [*range(400), *range(400, 6000, 4)]))
+    return fitted(graded_texts(spark, [*range(400), *range(400, 6000, 4)]))
 
 
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
@@ -50,7 +54,7 @@ def test_odd_rows_are_harmless(spark, model):
 
 @pytest.mark.parametrize("rows, grade", [([], 0), ([("a", 2), ("b", 2), ("b", 2)], 2)])
 def test_fewer_than_two_grades_give_a_constant(spark, rows, grade):
-    constant = fit_severity(spark.createDataFrame(rows, "text string, grade int"))
+    constant = fitted(spark.createDataFrame(rows, "text string, grade int"))
     scored = score_severity(documents(spark, odd_rows()[:4]), constant)
     assert set(bag(scored, "expected_severity", "grade", "toxic")) == {(grade, grade, grade > 0)}
 
@@ -59,6 +63,7 @@ def test_binary_labels_are_graded_by_the_abusive_terms_used(spark):
     abuse = ["grumph", "snarx", "xkrull"]
     used = [0] * 600 + [1, 2, 3] * 20
     rows = [(" ".join([fluent(n, 5), *abuse[:own]]), min(own, 1)) for n, own in enumerate(used)]
-    graded = grade_by_intensity(spark.createDataFrame([*rows, (None, None)], "text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (None, None)], "text string, toxic int")
+    graded = grade_by_intensity(labelled, telling_terms(labelled))
     expected = [(text, own) for (text, _), own in zip(rows, used)]
     assert bag(graded, "text", "grade") == bag([*expected, (None, None)])
