@@ -83,6 +83,7 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 def lasting(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows`, so that they no longer depend on working tables or shuffle files."""
     with settings(rows.sparkSession, _WHILE_STORING):
+        # Spark reads the clean-up setting when a DataFrame is made, so this makes a new one.
         return checkpointed(rows.select("*"))
 
 

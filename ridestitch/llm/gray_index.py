@@ -89,7 +89,7 @@ class GrayIndex:
         return left[close], right[close]
 
     def _components(self, roots: np.ndarray) -> list[np.ndarray]:
-        """Per level and node, the one component that all below it are in so far, if there is one."""
+        """Per level and node, the one component that all below it are in so far, if any."""
         components = [roots]
         for level in self._levels[1:]:
             least = np.minimum.reduceat(components[-1], level.child_bounds[:-1])

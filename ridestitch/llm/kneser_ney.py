@@ -56,7 +56,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A text's log-probability is the sum of the weights of its n-grams of all lengths, END included.
+    """A text's log-probability is the sum of the weights of all its n-grams, up to END.
 
     `word_weights` has those of single words by id. `weights` has the longer ones as (n, gram,
     weight); one that is missing weighs 0. A weight is what the n-gram adds to the log-probability
@@ -145,8 +145,8 @@ def _levels(
     """For each n down to 0, the n-grams that the model keeps, as (gram, mass, total, freed).
 
     An n-gram's count is how often it was seen at the highest order, and after how many different
-    words at the lower ones. `mass` is the discounted count. As a context, the n-gram has the `total`
-    count of its followers, and the part of that which discounting has `freed`.
+    words at the lower ones. `mass` is the discounted count. As a context, the n-gram has the
+    `total` count of its followers, and the part of that which discounting has `freed`.
     """
     level = counts.selectExpr("*", "seen AS count", "0L AS total", "0D AS freed")
     levels = {}
@@ -168,7 +168,9 @@ def _mass(discounts: list[float], min_count: int) -> Column:
     return F.when(F.col("seen") >= max(min_count, 1), count - taken).otherwise(0.0)
 
 
-def _word_level(root: DataFrame, words: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, DataFrame]:
+def _word_level(
+    root: DataFrame, words: DataFrame, lexicon: Lexicon
+) -> tuple[np.ndarray, DataFrame]:
     """The weight of every id, and a table (gram, p, total, freed) with one row for each."""
     found = words.select("gram", "mass", "total", "freed").toArrow()
     mass, total, freed = np.zeros((3, lexicon.size))

@@ -19,8 +19,8 @@ def fit_cumulative_logit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the rising thresholds of greatest likelihood, found by projected Adam.
 
-    Example `rows[i]` has feature `features[i]`; `grades` count from 0. Weights are not negative, and
-    each costs `penalty` per unit, which leaves most of them at 0.
+    Example `rows[i]` has feature `features[i]`; `grades` count from 0. Weights are not negative,
+    and each costs `penalty` per unit, which leaves most of them at 0.
     """
     n_thresholds = grades.max(initial=0)
     parameters = np.concatenate([np.zeros(n_features), np.ones(n_thresholds)])

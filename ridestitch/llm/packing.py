@@ -50,7 +50,8 @@ def pack_sequences(
     identity = ["doc_id", "source", "cluster", "token_start", "n_tokens"]
     pieces = (
         _numbered_copies(kinds)
-        .withColumn("token_start", F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {context}))"))
+        .withColumn("piece", F.expr(f"explode(sequence(0L, {last_piece}))"))
+        .withColumn("token_start", F.col("piece") * context)
         .withColumn("n_tokens", F.expr(f"least(length - token_start, {context})"))
         .select(*identity, F.pmod(F.xxhash64(*identity, "copy"), F.lit(shards)).alias("shard"))
     )

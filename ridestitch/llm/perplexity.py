@@ -99,7 +99,8 @@ def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int) -> DataF
     word_weights = model.word_weights.copy()
     word_weights[END] += word_weights[START] + (opening or 0)
 
-    loads = map_each_batch(texts, partial(_count_lookups, lexicon, order, shards), "shard long, n long")
+    count_lookups = partial(_count_lookups, lexicon, order, shards)
+    loads = map_each_batch(texts, count_lookups, "shard long, n long")
     copies = np.ones(shards, np.int32)
     for shard, lookups in loads.groupBy("shard").sum("n").collect():
         copies[shard] = math.ceil(lookups / (_LOOKUPS_PER_NGRAM * shard_size))
@@ -145,8 +146,8 @@ def _send_weights(base: int, shards: int, batch: pa.RecordBatch) -> dict:
 def _send_lookups(lexicon: Lexicon, order: int, shards: int, batch: pa.RecordBatch) -> dict:
     """Parcels of (n-gram, place of its document among the parcel's keys)."""
     keys = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
-    contents = []
-    for shard, grams, texts in _by_shard(*lexicon.ngrams(batch["text"], order), lexicon.size, shards):
+    ngrams, contents = lexicon.ngrams(batch["text"], order), []
+    for shard, grams, texts in _by_shard(*ngrams, lexicon.size, shards):
         present = np.bincount(texts, minlength=len(keys)) > 0
         places = np.cumsum(present, dtype=np.int32) - 1
         contents.append((shard, grams, places[texts], keys[present].tobytes()))

@@ -64,9 +64,8 @@ def apply_quality_rules(
       its words. A value exactly at a limit passes.
     """
     spark, key = docs.sparkSession, document_key(host)
-    inputs = docs.select(
-        key.alias("key"), F.xxhash64(host).alias("host"), F.xxhash64("text").alias("content"), "text"
-    )
+    inputs = docs.select(key, F.xxhash64(host), F.xxhash64("text"), "text")
+    inputs = inputs.toDF("key", "host", "content", "text")
     with working_tables(spark, "quality-rules") as store:
         profiles = store(map_each_batch(inputs, _profile, _PROFILE))
         lines = profiles.select("key", "host", "content", F.inline("lines"))
@@ -83,6 +82,7 @@ def apply_quality_rules(
 
 
 def _frequent_lines(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """(host, line). The hints put shuffles before the join, in which Spark can split a host."""
     documents = F.count_distinct("content")
     hosts = profiles.groupBy("host").agg(documents.alias("of_host"))
     return (

@@ -41,10 +41,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Per document its number of tokens, and digests of its ids and of the text they decode to."""
-    tokenizer = Tokenizer(spark, tokenizer_file)
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    docs, tokenizer = read_documents(spark, data_dir), Tokenizer(spark, tokenizer_file)
+    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

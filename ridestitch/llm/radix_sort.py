@@ -5,7 +5,9 @@ import numpy as np
 _DIGIT_BYTES = 8
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, heads: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, heads: np.ndarray, depth: int
+) -> np.ndarray:
     """Those of `starts` at which the same `depth` bytes begin as at another start of their group.
 
     `heads` marks the first start of each group. Each pass orders the groups by the next eight bytes

@@ -157,4 +157,5 @@ def _sort_suffixes(depth: int, kinds: pa.Table, bounds: np.ndarray) -> pa.Table:
         np.concatenate([tied - edges[holders], np.zeros(copied.sum(), np.int64)]),
         np.concatenate([np.full(len(tied), depth), np.diff(edges)[copied]]),
     )
-    return pa.table({"owner": kinds["owner"].take(pieces), "start": starts, "length": ends - starts})
+    owners = kinds["owner"].take(pieces)
+    return pa.table({"owner": owners, "start": starts, "length": ends - starts})

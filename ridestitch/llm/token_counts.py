@@ -91,7 +91,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
         histogram.select("*", asked)
         .where("context_limit >= limit_from")
         .where("context_limit <= n_tokens OR docs_at_least = n_docs")
-        .withColumn("lost", F.expr("tokens_at_least - least(context_limit, n_tokens) * docs_at_least"))
+        .selectExpr("*", "tokens_at_least - least(context_limit, n_tokens) * docs_at_least AS lost")
         .selectExpr(
             "context_limit",
             "docs_at_least - IF(context_limit < n_tokens, 0, n_docs) AS docs_cut",

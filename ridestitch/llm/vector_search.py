@@ -39,9 +39,9 @@ def top_inner_products(
     """(query_id, rank, vec_id, score): each query's `k` best candidates, or all if there are fewer.
 
     Both inputs have an integer `vec_id` and a `vector` of integers; other columns are ignored. Ties
-    go to the smaller id, and a query never finds its own id. A row with a null in id or vector takes
-    no part, and a repeated row counts once. Different vectors under one id are searched separately.
-    A shorter vector is padded with zeros. Vectors whose score could overflow a long are an error.
+    go to the smaller id, and a query never finds its own id. A row with a null in id or vector
+    takes no part, and a repeated row counts once. Different vectors under one id are searched
+    separately. A shorter vector is padded with zeros. A score that could overflow is an error.
 
     Both sides are cut by hash into blocks of about `numbers_per_block` components. A task searches
     one pair of blocks, so neither side is broadcast and no value can make a block large.
@@ -52,9 +52,9 @@ def top_inner_products(
     queries, candidates = _usable(queries), _usable(candidates)
     rows, columns = (_block_count(side, numbers_per_block) for side in (queries, candidates))
     columns = max(columns, math.ceil(spark.sparkContext.defaultParallelism / rows))
-    grid = queries.select(
-        "*", F.lit(True).alias("asks"), _own_block(rows).alias("row"), _each(columns).alias("column")
-    ).union(candidates.select("*", F.lit(False), _each(rows), _own_block(columns)))
+    asking = queries.select("*", F.lit(True), _own_block(rows), _each(columns))
+    answering = candidates.select("*", F.lit(False), _each(rows), _own_block(columns))
+    grid = asking.union(answering).toDF(*queries.columns, "asks", "row", "column")
 
     def search(cells: pa.Table, bounds: np.ndarray) -> pa.Table:
         return pa.concat_tables(_search_cell(cells[a:b], k) for a, b in zip(bounds, bounds[1:]))
@@ -107,7 +107,8 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     if largest_score >= 2**62:
         raise OverflowError("the inner products of these vectors may not fit a long")
     dtype = np.float64 if largest_score < 2**52 else np.int64
-    queries, candidates = (_Vertical(vectors[side], heaviest_first, dtype) for side in (asks, ~asks))
+    queries = _Vertical(vectors[asks], heaviest_first, dtype)
+    candidates = _Vertical(vectors[~asks], heaviest_first, dtype)
     query_ids, candidate_ids = ids[asks], ids[~asks]
 
     found = [np.empty((3, 0), np.int64)]
@@ -137,8 +138,9 @@ def _growing_tiles(size: int) -> list[np.ndarray]:
     """The first tiles are small, since there is no score to prune against before them."""
     tiles, first = [], 0
     while first < size:
-        tiles.append(np.arange(first, min(first + np.clip(first, _FIRST_TILE, _LARGEST_TILE), size)))
-        first += len(tiles[-1])
+        stop = min(first + np.clip(first, _FIRST_TILE, _LARGEST_TILE), size)
+        tiles.append(np.arange(first, stop))
+        first = stop
     return tiles
 
 

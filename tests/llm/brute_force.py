@@ -51,7 +51,8 @@ def fingerprint(text: str | None, width: int = 3) -> int:
     """The unsigned SimHash of a text."""
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - width + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + width]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -83,7 +84,7 @@ class KneserNey:
 
     def __init__(self, texts: list[str], order: int, max_words: int, min_count: int) -> None:
         seen = Counter(word for text in texts for word in self._words(text))
-        frequent = sorted((-count, word.encode()) for word, count in seen.items() if count >= min_count)
+        frequent = sorted((-n, word.encode()) for word, n in seen.items() if n >= min_count)
         self.known = {word.decode() for _, word in frequent[:max_words]}
         self.order, self._min_count, self._others = order, min_count, len(seen) - len(self.known)
         longest = [gram for text in texts for gram in self._grams(text)]

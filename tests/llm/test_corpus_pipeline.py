@@ -16,7 +16,8 @@ PASSAGE = fluent(1, 80)
 def planted_rows() -> list[tuple]:
     garbled = " ".join(random.Random(0).sample(fluent(2, 300).split(), 300))
     original = fluent(3, 351)
-    planted = [None, "", "too short", "again " * 90, garbled, original, f"{original} {fluent(4, 1)}"]
+    edited = f"{original} {fluent(4, 1)}"
+    planted = [None, "", "too short", "again " * 90, garbled, original, edited]
     planted += [original, f"{fluent(5, 99)}\n{PASSAGE}", f"{PASSAGE}\n{fluent(6, 99)}"]
     with_footer = [f"{text}\nPage {own}" for own, text in CLEAN.items()]
     unnamed = (None, fluent(7, 300), None, None)
@@ -57,7 +58,8 @@ def test_a_stage_keeps_the_clean_documents_and_their_columns(results, stage, sur
     schema, rows = results[stage]
     assert schema == results["input"][0]
     assert bag([(row.doc_id,) for row in rows]) == bag([(own,) for own in [*survivors, *CLEAN]])
-    assert all((row.n_chars, row.kept, row.others) == (len(row.text), "mine", "mine") for row in rows)
+    for row in rows:
+        assert (row.n_chars, row.kept, row.others) == (len(row.text), "mine", "mine")
 
 
 def test_footers_and_the_shared_passage_are_cut_before_packing(results, library_tokenizer):

@@ -71,9 +71,7 @@ def test_a_hot_source_and_a_hot_cluster_pack_tightly_in_any_order(spark):
         (n, chance.randint(1, 100), f"s{n % 3 and n % 20}", n if chance.random() > 1 / 3 else -1)
         for n in range(6000)
     ]
-    one, other = (
-        pack_sequences(spark.createDataFrame(own, SCHEMA), context=100, pieces_per_shard=2000).collect()
-        for own in (rows, rows[::-1])
-    )
+    tables = (spark.createDataFrame(own, SCHEMA) for own in (rows, rows[::-1]))
+    one, other = (pack_sequences(t, context=100, pieces_per_shard=2000).collect() for t in tables)
     assert bag(one) == bag(other)
     assert sum(row[1] for row in rows) > 0.95 * 100 * len(sequences_of(one, 100))

@@ -37,10 +37,11 @@ def test_each_language_keeps_its_fluent_texts_and_loses_the_garbled(spark):
 
     def corpus(seeds, change=str):
         names = enumerate(["en", None])
-        return [(n, change(fluent(n, 200, number)), name, "a") for number, name in names for n in seeds]
+        return [(n, change(fluent(n, 200, k)), name, "a") for k, name in names for n in seeds]
 
     foreign = [(n, prose(n, 200), "xx", "a") for n in range(200, 220)]
-    rows = corpus(range(100, 140)) + foreign + corpus(range(-4, 0), garbled) + [(-5, " ", "yy", "a")]
+    rows = corpus(range(100, 140)) + foreign
+    rows += corpus(range(-4, 0), garbled) + [(-5, " ", "yy", "a")]
     docs = with_clashes(documents(spark, rows + rows[:3]), "kept", "language", "threshold")
     judged = filter_by_perplexity(docs, documents(spark, corpus(range(60)))).collect()
     assert len(judged) == len(rows) + 3

@@ -31,10 +31,11 @@ def test_base_measures_of_odd_rows_with_clashing_columns(spark):
 
 
 def test_a_line_goes_only_where_its_own_host_has_it_too_often(spark):
-    footers = ["Page 1 of the Édition", "PAGE 2 of the édition!", " page 3  of the édition", "page 4, of the édition"]
+    footers = ["Page 1 of the Édition", "PAGE 2 of the édition!"]
+    footers += [" page 3  of the édition", "page 4, of the édition"]
     texts = [f"{footer}\n{prose(n, 60)}\n---\n{footer}" for n, footer in enumerate(footers)]
-    rows = rows_for(texts, 10, "busy") + rows_for(texts[:3], 20, "quiet") + rows_for(texts, 30, None)
-    found = verdicts(spark, rows)
+    rows = rows_for(texts, 10, "busy") + rows_for(texts[:3], 20, "quiet")
+    found = verdicts(spark, rows + rows_for(texts, 30, None))
     for n in range(4):
         assert found[10 + n].kept_text == found[30 + n].kept_text == f"{prose(n, 60)}\n---\n"
         assert (found[10 + n].n_kept_words, found[10 + n].kept) == (61, True)
@@ -43,7 +44,8 @@ def test_a_line_goes_only_where_its_own_host_has_it_too_often(spark):
 
 def test_a_line_must_also_exceed_the_share_of_its_host(spark):
     texts = [f"menu\n{prose(n, 60)}" for n in range(5)] + [prose(n, 60) for n in range(5, 10)]
-    found = verdicts(spark, rows_for(texts, 10, "a") + rows_for(texts[:9], 30, "b"), max_line_share=0.5)
+    rows = rows_for(texts, 10, "a") + rows_for(texts[:9], 30, "b")
+    found = verdicts(spark, rows, max_line_share=0.5)
     assert (found[10].n_kept_words, found[30].n_kept_words) == (61, 60)
 
 

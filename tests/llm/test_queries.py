@@ -64,8 +64,8 @@ def test_repeated_word_windows(spark, folder, texts):
 def test_repeated_byte_strings(spark, folder, texts):
     data, expected = [text.encode() for text in texts.values()], []
     for doc_id, own, marks in zip(texts, data, brute_force.repeated_places(data, 200)):
-        kept = bytes(brute_force.unmarked(own, marks))
-        expected.append((doc_id, len(own), sum(marks), len(brute_force.spans_of(marks)), digest(kept)))
+        kept, spans = bytes(brute_force.unmarked(own, marks)), brute_force.spans_of(marks)
+        expected.append((doc_id, len(own), sum(marks), len(spans), digest(kept)))
     assert bag(queries.repeated_byte_strings(spark, folder), "*") == bag(expected)
 
 

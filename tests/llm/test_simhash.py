@@ -19,7 +19,8 @@ def clustered_fingerprints(seed: int, size: int) -> set[int]:
     chance, found = random.Random(seed), [0, 2**64 - 1]
     while len(found) < size:
         step = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5)))
-        found.append(chance.getrandbits(64) if chance.random() < 0.02 else chance.choice(found) ^ step)
+        afresh = chance.random() < 0.02
+        found.append(chance.getrandbits(64) if afresh else chance.choice(found) ^ step)
     return set(found)
 
 
@@ -33,7 +34,8 @@ def groups_by(pairs) -> set[frozenset[int]]:
 def near_copies() -> list[tuple]:
     body = prose(1, 900)
     edited = [f"{body} {prose(n, n)}" for n in range(30)]
-    return odd_rows() + rows_for([*edited, body.replace("b", "B").replace(" ", "\n"), "two words", "ONE"])
+    restyled = body.replace("b", "B").replace(" ", "\n")
+    return odd_rows() + rows_for([*edited, restyled, "two words", "ONE"])
 
 
 def test_neighbours_in_gray_rank_differ_in_one_bit():

@@ -19,7 +19,7 @@ from tests.llm.builders import bag, documents, odd_rows, prose, rows_for, with_c
 def assert_matches_brute_force(spark, rows, min_bytes, **options):
     docs = with_clashes(documents(spark, rows), "removed", "bytes", "owner", "n_bytes")
     found = [
-        (r.doc_id, r.n_bytes, r.n_removed, list(map(tuple, r.removed)), bytes(r.kept_bytes), r.owner)
+        (r.doc_id, r.n_bytes, r.n_removed, list(map(tuple, r.removed)), r.kept_bytes, r.owner)
         for r in remove_repeated_bytes(docs, min_bytes, **options).collect()
     ]
     texts = [(row[1] or "").encode() for row in rows]
@@ -38,7 +38,8 @@ def test_the_sort_leaves_the_repeated_windows_in_order(parts, depth):
     counts = Counter(data[at : at + depth] for at in starts)
     tied = tied_suffixes(np.frombuffer(data, np.uint8), starts, starts == 0, depth)
     assert len(set(tied)) == len(tied)
-    assert [data[at : at + depth] for at in tied] == sorted(w for w in counts.elements() if counts[w] > 1)
+    repeated = sorted(window for window in counts.elements() if counts[window] > 1)
+    assert [data[at : at + depth] for at in tied] == repeated
 
 
 @pytest.mark.parametrize("anchor_width", [1, 9, 24])
@@ -55,7 +56,7 @@ def test_each_window_is_in_one_run_and_equal_windows_share_their_anchor(anchor_w
 
 
 def test_odd_rows_and_passages_around_the_threshold(spark):
-    passages = [prose(size, 99).encode("ascii", "ignore")[:size].decode() for size in (199, 200, 201)]
+    passages = [prose(n, 99).encode("ascii", "ignore")[:n].decode() for n in (199, 200, 201)]
     texts = [f"{mark}{passage}{mark}" for passage in passages for mark in "12"]
     across = prose(55, 40)
     texts += [across, across[:140], across[140:280], "q" * 200, "w" * 201]

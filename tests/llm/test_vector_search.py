@@ -19,7 +19,9 @@ def search(spark, queries, candidates, k, **options):
     return bag(top_inner_products(*sides, k, **options), "query_id", "rank", "vec_id", "score")
 
 
-@pytest.mark.parametrize("reach, dimensions, block", [(1, 5, 9000), (300, 64, 10**6), (10**8, 27, 10**6)])
+@pytest.mark.parametrize(
+    "reach, dimensions, block", [(1, 5, 9000), (300, 64, 10**6), (10**8, 27, 10**6)]
+)
 def test_random_vectors_with_a_third_of_them_equal(spark, reach, dimensions, block):
     vectors = np.random.default_rng(0).integers(-reach, reach + 1, (9000, dimensions))
     vectors[::3] = vectors[0]

@@ -14,7 +14,7 @@ from tests.llm.builders import bag, documents, odd_rows, prose, rows_for, with_c
 def assert_matches_brute_force(spark, rows, window):
     docs = with_clashes(documents(spark, rows), "removed", "n_words", "bucket")
     found = [
-        (r.doc_id, r.n_words, r.n_removed, list(map(tuple, r.removed)), words_of(r.kept_text), r.key)
+        (r.doc_id, r.n_words, r.n_removed, [*map(tuple, r.removed)], words_of(r.kept_text), r.key)
         for r in remove_repeated_windows(docs, window).collect()
     ]
     words = [tuple(words_of(row[1])) for row in rows]
@@ -32,7 +32,7 @@ def test_a_rolled_hash_is_the_polynomial_of_its_window():
 
 
 def test_odd_rows_and_passages_around_the_window(spark):
-    texts = [f"{prose(n, 9)}\n{prose(-size, size)}" for size in (34, 35, 36) for n in (size, 9 * size)]
+    texts = [f"{prose(n, 9)}\n{prose(-k, k)}" for k in (34, 35, 36) for n in (k, 9 * k)]
     texts += [f"{prose(1000 + n, 40)} {prose(77, 60)} {prose(2000 + n, n)}" for n in range(40)]
     assert_matches_brute_force(spark, odd_rows() + rows_for(texts), 35)
 
