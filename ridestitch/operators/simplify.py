@@ -1,30 +1,58 @@
 """Thin tracks to the points that keep their shape (Douglas and Peucker, 1973)."""
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ridestitch.config import DAY
+from ridestitch.config import DAY, HOUR, MINUTE, SECOND
+from ridestitch.functions.clock import floor_div
 from ridestitch.operators.groups import map_groups
-from ridestitch.operators.ordered import SLICE, time_slices
+from ridestitch.operators.ordered import ROWS_PER_SLICE, SLICE
 from ridestitch.operators.tracks import TRACK_ORDER, ride_points
+from ridestitch.runtime import checkpointed
 
+_STRETCH = ["ride_id", SLICE]
 
-def simplify_tracks(events: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:
+
+def simplify_tracks(
+    events: DataFrame, tolerance_degrees: float = 0.0002, points_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """The points to keep, such that every other lies within the tolerance of the thinned track.
 
-    A track that runs past midnight, or that of a very busy id, is thinned in slices, which costs
-    two more points at each cut.
+    A track of more than `points_per_slice` points is thinned in slices, which costs two more points
+    at each cut. The cuts depend on nothing but the ride's own distinct points.
     """
-    slices = time_slices(events, ["ride_id"], "ts", width=DAY)
-    points = ride_points(events).select("*", slices)
+    points = _sliced(checkpointed(ride_points(events)), points_per_slice)
     thin = partial(_thin, tolerance=tolerance_degrees)
-    kept = map_groups(points, ["ride_id", SLICE], TRACK_ORDER, thin, points.schema)
+    kept = map_groups(points, _STRETCH, TRACK_ORDER, thin, points.schema)
     return kept.select("message_id", "ride_id", "ts", "latitude", "longitude")
 
 
+def _sliced(points: DataFrame, limit: int) -> DataFrame:
+    """Add as SLICE the widest stretch around each point that has at most `limit` points."""
+    settled = []
+    for level, stretch in enumerate(_ever_finer_stretches(limit)):
+        points = points.withColumn(SLICE, F.concat_ws(" ", F.lit(level), *stretch))
+        counts = points.groupBy(*_STRETCH).count()
+        crowded = checkpointed(counts.where(F.col("count") > limit))
+        if crowded.isEmpty():
+            break
+        settled.append(points.join(crowded, _STRETCH, "left_anti"))
+        points = points.join(crowded, _STRETCH, "left_semi")
+    return reduce(DataFrame.unionByName, settled, points)
+
+
+def _ever_finer_stretches(limit: int) -> list[list[Column]]:
+    """Along the track's order, from all of it down to `limit` consecutive message ids."""
+    micros = F.unix_micros("ts")
+    periods = [[floor_div(micros, width)] for width in (DAY, HOUR, MINUTE, SECOND, SECOND // 50, 1)]
+    index = F.col("point_idx")
+    return [[], *periods, [micros, index], [micros, index, floor_div(F.col("message_id"), limit)]]
+
+
 def _thin(points: pa.Table, bounds: np.ndarray, tolerance: float) -> pa.Table:
     """Split all segments of all tracks at their farthest points, one level of recursion a pass."""
     plane = points["longitude"].to_numpy() + 1j * points["latitude"].to_numpy()
