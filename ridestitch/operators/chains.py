@@ -1,30 +1,19 @@
-"""Link rides that are one trip because the meter restarted under a new id.
-
-Where traffic is dense, the number of matching pairs grows with the square of the number of rides.
-Only connectivity matters, so each block of space and time yields a spanning forest of its matches.
-"""
+"""Link rides that are one trip because the meter restarted under a new id."""
 
 import math
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, DROPOFF, PICKUP
 from ridestitch.functions.geo import EARTH_RADIUS_METRES, cartesian
 from ridestitch.operators.components import connected_components
-from ridestitch.operators.groups import map_groups
 from ridestitch.operators.lookups import salted_lookup
+from ridestitch.operators.proximity import Reach, linking_edges
 from ridestitch.operators.tracks import TRACK_ORDER, ride_points
 from ridestitch.runtime import checkpointed
-from ridestitch.schemas import STRING, record
 
-_SITE = ("is_start", "passenger_count", "time", "x", "y", "z")
-_BLOCK = ("passenger_count", "block_time", "block_x", "block_y", "block_z")
-_EDGE = record(a=STRING, b=STRING)
+_SITE = ("is_start", "kind", "time", "x", "y", "z")
 
 
 def chain_rides(
@@ -60,7 +49,7 @@ def _loose_end(which: str, proper_status: str) -> Column:
     position = cartesian(point["latitude"], point["longitude"])
     site = F.struct(
         F.lit(which == "first").alias("is_start"),
-        point["passenger_count"].alias("passenger_count"),
+        point["passenger_count"].alias("kind"),
         F.unix_micros(point["ts"]).alias("time"),
         *[metres.alias(axis) for axis, metres in position.items()],
     )
@@ -71,63 +60,21 @@ def _links(rides: DataFrame, within_micros: int, within_metres: float) -> DataFr
     """Edges (a, b) that connect the same rides as all matches of an end with a start would."""
     loose = rides.select("ride_id", F.inline(F.array_compact(F.array("first", "last"))))
     # Rides that end, or start, at the very same place and time are matched through one of them.
-    sites = loose.groupBy(*_SITE).agg(F.min("ride_id").alias("delegate"))
-
+    node = F.concat(F.when(F.col("is_start"), "+").otherwise("-"), F.min("ride_id")).alias("node")
+    sites = checkpointed(loose.groupBy(*_SITE).agg(node))
     chord = 2 * EARTH_RADIUS_METRES * math.sin(within_metres / (2 * EARTH_RADIUS_METRES))
-    link = partial(_spanning_forests, within_micros=within_micros, chord=chord)
-    blocks = _in_blocks(sites, within_micros, chord)
-    forest = checkpointed(map_groups(blocks, _BLOCK, ["is_start"], link, _EDGE))
+    edges = checkpointed(linking_edges(sites, Reach(within_micros, chord)))
 
-    matched = forest.select(F.lit(False).alias("is_start"), F.col("a").alias("delegate")).union(
-        forest.select(F.lit(True), "b")
-    )
+    matched = edges.select(F.explode(F.array("a", "b")).alias("node"))
     represented = (
         loose.join(sites, list(_SITE))
-        .where(F.col("ride_id") != F.col("delegate"))
-        .join(matched, ["is_start", "delegate"], "left_semi")
+        .where(F.col("ride_id") != _delegate("node"))
+        .join(matched, "node", "left_semi")
     )
-    return forest.union(represented.select("ride_id", "delegate"))
-
-
-def _in_blocks(sites: DataFrame, within_micros: int, chord: float) -> DataFrame:
-    """Put each start in its own block, and each end in every block that a match could lie in."""
-    reaches = {"time": (0, within_micros), **dict.fromkeys("xyz", (chord, chord))}
-    is_end = (~F.col("is_start")).cast("int")
-    for axis, (back, ahead) in reaches.items():
-        side = back + ahead
-        first = F.floor((F.col(axis) - is_end * back) / side)
-        last = F.floor((F.col(axis) + is_end * ahead) / side)
-        sites = sites.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
-    return sites
-
-
-def _spanning_forests(
-    sites: pa.Table, bounds: np.ndarray, within_micros: int, chord: float
-) -> pa.Table:
-    """Search each block from its ends, comparing a site only with those not yet reached."""
-    is_start = sites["is_start"].to_numpy()
-    time = sites["time"].to_numpy()
-    position = np.column_stack([sites[axis].to_numpy() for axis in "xyz"])
+    between_sites = edges.select(_delegate("a").alias("a"), _delegate("b").alias("b"))
+    return between_sites.union(represented.select("ride_id", _delegate("node")))
 
-    def matches(site: int, others: np.ndarray) -> np.ndarray:
-        pause = time[site] - time[others] if is_start[site] else time[others] - time[site]
-        squared = np.square(position[others] - position[site]).sum(axis=1)
-        return (pause >= 0) & (pause < within_micros) & (squared <= chord * chord)
 
-    edges = []
-    for first, stop in pairwise(bounds.tolist()):
-        if is_start[first] or not is_start[stop - 1]:
-            continue
-        rows = np.arange(first, stop)
-        unreached = {False: rows[~is_start[rows]], True: rows[is_start[rows]]}
-        while len(unreached[False]) and len(unreached[True]):
-            frontier, unreached[False] = [unreached[False][0]], unreached[False][1:]
-            while frontier:
-                site = frontier.pop()
-                side = not is_start[site]
-                hit = matches(site, unreached[side])
-                found, unreached[side] = unreached[side][hit].tolist(), unreached[side][~hit]
-                edges += [(site, other) if side else (other, site) for other in found]
-                frontier += found
-    ends, starts = np.array(edges, np.int64).reshape(-1, 2).T
-    return pa.table({"a": sites["delegate"].take(ends), "b": sites["delegate"].take(starts)})
+def _delegate(node: str) -> Column:
+    """The ride that a site is named after."""
+    return F.substr(node, F.lit(2))

@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ridestitch.operators import components, ordered
+from ridestitch.operators import components, ordered, proximity
 from ridestitch.operators.medians import median_seconds
 from ridestitch.operators.ordered import Running, time_slices, with_neighbours, with_running
 from ridestitch.operators.panes import replay_panes
+from ridestitch.operators.simplify import simplify_tracks
 from ridestitch.plans.catalog import all_queries
 from ridestitch.plans.fleet import journeys
 from ridestitch.runtime import settings
 from tests import brute_force
-from tests.builders import event, frame, odd_events, write_tables
+from tests.builders import at, event, frame, odd_events, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, stored_rows
 
 
@@ -133,7 +134,11 @@ def test_components_are_found_when_no_task_sees_one_whole(spark, monkeypatch, ti
     assert_same_rows(found, expected)
 
 
-def test_chains_form_in_crowds_at_the_pole_and_across_the_date_line(spark, tmp_path):
+@pytest.mark.parametrize("tile", [proximity.SITES_PER_TILE, 1])
+def test_chains_form_in_crowds_at_the_pole_and_across_the_date_line(
+    spark, tmp_path, monkeypatch, tile
+):
+    monkeypatch.setattr(proximity, "SITES_PER_TILE", tile)
     chance, events = random.Random(9), []
     places = [
         lambda: (46.3, -31.4),
@@ -181,3 +186,15 @@ def test_thinned_tracks_keep_their_shape_with_few_points(spark, data_dir):
                 assert distance_to_segment(point, track[start], track[end]) <= 0.0002
         needed += min(len(track), 2) + inner_points_kept_by_recursion(track, 0.0002)
     assert len(kept) <= 1.1 * needed
+
+
+def test_a_hot_track_is_cut_in_the_same_places_in_any_order_and_with_redeliveries(spark):
+    # A straight line, so only the ends of slices stay: five minutes, then one crowded instant.
+    times = [*range(300), *[300] * 150]
+    events = [event(n, "hot", ts, latitude=46 + n / 1e5) for n, ts in enumerate(times)]
+    again = [row | {"received_at": at(9000)} for row in events[:60]] * 3
+    for rows in (events, (events + again)[::-1]):
+        kept = simplify_tracks(frame(spark, "ride_events", rows), points_per_slice=100)
+        cuts = [0, 60, 120, 180, 240, 300, 400, 450]
+        ends = [end for first, stop in pairwise(cuts) for end in (first, stop - 1)]
+        assert sorted(row.message_id for row in kept.collect()) == ends
