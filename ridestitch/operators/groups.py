@@ -30,12 +30,19 @@ def map_groups(
     `applyInPandas` pays a round trip per group, which dominates when groups are single rides. Here
     a call covers an Arrow batch. A group is held in memory, so the keys must bound its size.
     """
+    return map_sorted_groups(rows.repartition(*keys), keys, order, step, schema)
+
+
+def map_sorted_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: GroupStep, schema: StructType
+) -> DataFrame:
+    """`map_groups` without the shuffle, for rows that a window over `keys` has brought together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
             yield from step(table, _group_bounds(table, keys)).to_batches()
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+    return map_batches(rows.sortWithinPartitions(*keys, *order), run, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

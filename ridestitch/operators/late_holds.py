@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import LATE
@@ -35,9 +35,25 @@ def hold_late_panes(panes: DataFrame, held: DataFrame, hold: int) -> DataFrame:
     # bounded by the time that the batch covers, however many events it has.
     instant = ["ride_id", "first_ts", "arrived", "due"]
     newest = keep_greatest(relevant, instant, F.col("count_events"))
-    rows = newest.unionByName(held, allowMissingColumns=True)
+    rows = _by_merged_session(newest.unionByName(held, allowMissingColumns=True))
     order = ["arrived", "message_id", "count_events"]
-    return map_groups(rows, ["ride_id"], order, _run_timers, HELD_PANE)
+    return map_groups(rows, ["ride_id", "session", "burst"], order, _run_timers, HELD_PANE)
+
+
+def _by_merged_session(panes: DataFrame) -> DataFrame:
+    """Number the groups of a ride's panes that can affect each other's timers.
+
+    They overlap in event time, and none arrives after all the timers before it have run out.
+    """
+
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(start)
+        covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        apart = rows.withColumn(name, F.col(start) > covered)
+        return apart.withColumn(name, F.count_if(name).over(in_order))
+
+    sessions = numbered(panes, ["ride_id"], "first_ts", "last_ts", "session")
+    return numbered(sessions, ["ride_id", "session"], "arrived", "due", "burst")
 
 
 def _run_timers(panes: pa.Table, bounds: np.ndarray) -> pa.Table:

@@ -5,7 +5,8 @@ that parallel for a ride id that holds much of the feed, arrival time is cut int
 
 1. each slice's events are merged into partial sessions, inside the JVM;
 2. a pass over those few rows finds the sessions that are open when each slice begins;
-3. every slice replays its own events on top of them, independently of the others.
+3. every slice replays its own events on top of them, independently of the others: with window
+   functions if they come in session order, and otherwise one by one in an Arrow step.
 """
 
 from functools import partial
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SessionPolicy
-from ridestitch.operators.groups import map_groups
+from ridestitch.operators.groups import map_groups, map_sorted_groups
 from ridestitch.operators.ordered import FIRST_SLICE, SLICE, time_slices
 from ridestitch.operators.running_merge import NO_ROW, running_merge
+from ridestitch.operators.running_windows import IN_ORDER, number_sessions, running_panes
 from ridestitch.operators.sessions import (
     LIVE_MEASURES,
     LIVE_SUMMARY,
@@ -42,12 +44,17 @@ _PIECE = record(LIVE_SUMMARY, slice=BIGINT)
 
 def replay_panes(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every pane that a stream of these recorded events fires, computed as one batch."""
+    return describe(pane_summaries(events, policy), policy, "trigger_info")
+
+
+def pane_summaries(events: DataFrame, policy: SessionPolicy) -> DataFrame:
+    """The panes of `replay_panes` as live summaries, with their `trigger_info`."""
     spans = sliced_spans(events, policy)
     pieces = partial_sessions(spans)
     fired = fire_panes(spans, pieces, no_rows(events.sparkSession, LIVE_SUMMARY), policy)
     unanswered = merge_spans(pieces, ["ride_id"], LIVE_MEASURES).where(~is_overdue(policy))
-    at_end = describe(unanswered, policy, F.lit(ON_TIME).alias("trigger_info"))
-    return describe(fired, policy, "trigger_info").unionByName(at_end)
+    at_end = unanswered.withColumn("trigger_info", F.lit(ON_TIME))
+    return fired.select(*at_end.columns).union(at_end)
 
 
 def sliced_spans(events: DataFrame, policy: SessionPolicy) -> DataFrame:
@@ -73,7 +80,12 @@ def fire_panes(
     find_open = partial(_open_at_slice_starts, lifetime=policy.lifetime)
     starts = map_groups(pieces.unionByName(carried), ["ride_id"], [SLICE], find_open, _PIECE)
     rows = spans.unionByName(starts, allowMissingColumns=True)
-    return map_groups(rows, ["ride_id", SLICE], ARRIVAL, partial(_fire, gap=policy.gap), PANE)
+    numbered = number_sessions(rows)
+    disordered = numbered.where(~F.col(IN_ORDER)).select(*rows.columns)
+    one_by_one = partial(_fire, gap=policy.gap)
+    return running_panes(numbered.where(IN_ORDER), policy.gap).unionByName(
+        map_sorted_groups(disordered, ["ride_id", SLICE], ARRIVAL, one_by_one, PANE)
+    )
 
 
 def _open_at_slice_starts(pieces: pa.Table, bounds: np.ndarray, lifetime: int) -> pa.Table:
@@ -108,7 +120,7 @@ def _fire(rows: pa.Table, bounds: np.ndarray, gap: int) -> pa.Table:
         arrivals = {name: sessions[name].take(fired_by) for name in ARRIVAL}
         return pa.table(summaries | arrivals | columns)
 
-    events = np.flatnonzero(rows["message_id"].is_valid())
+    events = np.flatnonzero(rows["received_at"].is_valid())
     by_events = panes(
         events,
         events,
