@@ -3,20 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.config import DEFAULT_POLICY, HOUR, ON_TIME, SECOND, SessionPolicy
-from ridestitch.functions.clock import floor_div, floor_to, micros_between, millis_between
+from ridestitch.config import DEFAULT_POLICY, EARLY, HOUR, ON_TIME, SECOND, SessionPolicy
+from ridestitch.functions.clock import floor_div, micros_between, millis_between, truncate
 from ridestitch.functions.versions import version_rank
 from ridestitch.operators.lateness import overdue, verdict
 from ridestitch.operators.ordered import SLICE, Running, time_slices, with_running
-from ridestitch.operators.panes import replay_panes
+from ridestitch.operators.panes import pane_summaries, replay_panes
 from ridestitch.operators.ranking import first_deliveries, keep_greatest
-from ridestitch.operators.sessions import (
-    is_overdue,
-    recover_sessions,
-    replay_sessions,
-    summarize_live,
-    window_end,
-)
+from ridestitch.operators.sessions import recover_sessions, replay_sessions, window_end
+from ridestitch.operators.spans import merge_spans
+from ridestitch.operators.watermarks import watermark_rises, with_first_rise
 from ridestitch.runtime import checkpointed
 from ridestitch.schemas import ARRIVAL
 from ridestitch.sources.tables import read_table
@@ -85,38 +81,32 @@ def pane_replay(
 def on_time_latency(
     spark: SparkSession, data_dir: str, policy: SessionPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Per hour, how long readers waited for the ON_TIME version after a session's window ended.
+    """Per hour in which windows ended, how long readers waited for their ON_TIME panes.
 
-    That version fires with the first delivery whose watermark has reached the window's end.
-    Sessions that ended LATE are left out, and `unfired` counts those that no watermark reached.
+    Such a pane fires with the first delivery whose watermark has reached the window's end. All
+    `panes` count, also those of sessions that late events changed afterwards; `unfired` are those
+    that only the end of the input brought, which have no latency. Of the final `sessions`, those in
+    `never_on_time` had no such pane at any stage.
     """
     events = read_table(spark, data_dir, "ride_events")
-    endings = (
-        summarize_live(events, policy)
-        .where(~is_overdue(policy))
-        .select(window_end(policy).alias("at"), F.lit(1).alias("sessions"))
-    )
-    watermarks = events.select(
-        F.unix_micros("watermark").alias("at"), F.unix_micros("received_at").alias("reached")
-    )
-    instants = (
-        endings.unionByName(watermarks, allowMissingColumns=True)
-        .groupBy("at")
-        .agg(F.sum("sessions").alias("sessions"), F.min("reached").alias("reached"))
-        .withColumn(SLICE, floor_to(F.col("at"), HOUR))
-    )
-    passed = Running("min", F.col("reached"), later=True)
-    sessions, latency = F.col("sessions"), (F.least("reached", "passed") - F.col("at")) / SECOND
-    fired = F.sum(F.when(latency.isNotNull(), sessions))
+    panes = pane_summaries(events, policy).where(F.col("trigger_info") != EARLY)
+    on_time = (F.col("trigger_info") == ON_TIME).alias("on_time")
+    panes = checkpointed(panes.select("ride_id", "reach", "last_ts", on_time))
+    end = window_end(policy).alias("at")
+    firings = with_first_rise(panes.where("on_time").select(end), watermark_rises(events))
+    # A session's last pane spans all its earlier ones, so merging the panes gives the sessions.
+    sessions = merge_spans(panes, ["ride_id"], {"on_time": F.max}).select(end, "on_time")
+    is_pane, latency = F.isnull("on_time"), (F.col("rise.clock") - F.col("at")) / SECOND
     return (
-        with_running(checkpointed(instants), [], ["at"], passed=passed)
-        .dropna(subset="sessions")
-        .groupBy(F.timestamp_micros(SLICE).alias("hour_start"))
+        firings.unionByName(sessions, allowMissingColumns=True)
+        .groupBy(truncate(F.timestamp_micros("at"), HOUR).alias("hour_start"))
         .agg(
-            F.sum(sessions).alias("sessions"),
-            (F.sum(sessions) - F.zeroifnull(fired)).alias("unfired"),
-            (F.sum(sessions * latency) / fired).alias("mean_latency_seconds"),
+            F.count_if(is_pane).alias("panes"),
+            F.count_if(is_pane & F.isnull("rise")).alias("unfired"),
+            F.avg(latency).alias("mean_latency_seconds"),
             F.max(latency).alias("max_latency_seconds"),
+            F.count("on_time").alias("sessions"),
+            F.count_if(~F.col("on_time")).alias("never_on_time"),
         )
     )
 

@@ -1,17 +1,27 @@
 """Evidence for choosing the session gap, the wait for late data and the trigger interval."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.config import DEFAULT_POLICY, DROPOFF, MILLISECOND, PICKUP, SECOND, SessionPolicy
+from ridestitch.config import (
+    DEFAULT_POLICY,
+    DROPOFF,
+    MILLISECOND,
+    ON_TIME,
+    PICKUP,
+    SECOND,
+    SessionPolicy,
+)
 from ridestitch.functions.clock import floor_div, floor_to
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.lateness import is_admitted, overdue
-from ridestitch.operators.sessions import MEASURES, describe, summarize
+from ridestitch.operators.panes import pane_summaries
+from ridestitch.operators.sessions import MEASURES, describe, summarize, window_end
 from ridestitch.operators.spans import combine
+from ridestitch.operators.watermarks import watermark_rises, with_first_rise
+from ridestitch.runtime import checkpointed
 from ridestitch.sources.tables import read_table
 
 
@@ -63,37 +73,49 @@ def late_wait_sweep(
 ) -> DataFrame:
     """The rows, messages, rides and dropoffs that each wait, given in seconds, would lose.
 
-    Whatever can be lost is lost by every wait up to some limit. The limits are found once and then
-    counted for all waits together.
+    Whatever can be lost is lost by all waits up to some length. One scan finds by how many of the
+    waits each row, then each message and then each ride is lost.
     """
-    events = read_table(spark, data_dir, "ride_events").withColumn("limit", overdue(policy))
-    is_overdue = F.col("limit") >= 0
-    least = F.min("limit").alias("limit")
-    late_rows = events.where(is_overdue)
-    messages = events.groupBy("message_id").agg(least).where(is_overdue)
-    rides = late_rows.select("message_id", "ride_id").distinct().join(messages, "message_id")
-    dropoffs = events.where(F.col("ride_status") == DROPOFF)
-    losses = {
-        "dropped_rows": late_rows,
-        "lost_messages": messages,
-        "rides_affected": rides.groupBy("ride_id").agg(F.max("limit").alias("limit")),
-        "dropoffs_lost": dropoffs.groupBy("ride_id").agg(least),
-    }
-    limits = [rows.select(F.lit(name).alias("loss"), "limit") for name, rows in losses.items()]
-
-    def lost(name: str, wait: int) -> Column:
-        return F.count_if((F.col("loss") == name) & (F.col("limit") >= wait * SECOND))
-
+    waits = sorted(set(waits))
+    behind = overdue(policy)
+    lost_by = sum((behind >= wait * SECOND).cast("int") for wait in waits)
+    dropoff = F.when(F.col("ride_status") == DROPOFF, lost_by).alias("dropoff")
+    rows = {"overdue": F.count_if(behind >= 0)}
+    rows |= {f"dropped_{n}": F.count_if(lost_by > n) for n in range(len(waits))}
+    counts = rows | {f"lost_{n}": (F.min(lost_by) > n).cast("int") for n in range(len(waits))}
+    messages = (
+        read_table(spark, data_dir, "ride_events")
+        .groupBy("message_id")
+        .agg(
+            F.min(lost_by).alias("lost_by"),
+            F.collect_set(F.struct("ride_id", dropoff)).alias("rides"),
+            *[count.alias(name) for name, count in counts.items()],
+        )
+    )
+    # The deliveries of a message may name different rides. Its counts go with the first of them.
+    rides = (
+        messages.select("*", F.posexplode("rides").alias("place", "ride"))
+        .where((F.col("overdue") > 0) | F.isnotnull("ride.dropoff"))
+        .groupBy("ride.ride_id")
+        .agg(
+            F.max("lost_by").alias("affected_by"),
+            F.min("ride.dropoff").alias("unfinished_by"),
+            *[F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in counts],
+        )
+    )
+    total = {name: F.zeroifnull(F.sum(name)) for name in counts}
     report = [
         F.struct(
             F.lit(wait).alias("wait_seconds"),
-            (lost("dropped_rows", 0) - lost("dropped_rows", wait)).alias("late_rows"),
-            *[lost(name, wait).alias(name) for name in losses],
+            (total["overdue"] - total[f"dropped_{n}"]).alias("late_rows"),
+            total[f"dropped_{n}"].alias("dropped_rows"),
+            total[f"lost_{n}"].alias("lost_messages"),
+            F.count_if(F.col("affected_by") > n).alias("rides_affected"),
+            F.count_if(F.col("unfinished_by") > n).alias("dropoffs_lost"),
         )
-        for wait in waits
+        for n, wait in enumerate(waits)
     ]
-    totals = reduce(DataFrame.union, limits).agg(F.array(*report).alias("report"))
-    return totals.select(F.inline("report"))
+    return rides.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
 def trigger_interval_sweep(
@@ -102,21 +124,29 @@ def trigger_interval_sweep(
     intervals: Sequence[int] = (5, 30, 60, 300),
     policy: SessionPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The upserts that events cause and how long they wait, for each trigger interval in seconds.
+    """The live job's upserts and how long events wait, for each trigger interval in seconds.
 
-    A trigger writes one version of each ride that had an admitted event since the one before.
+    A trigger upserts one row for each ride that had an admitted event since the one before, or a
+    session whose window the watermark has passed meanwhile. The end of the input is no trigger.
     """
-    arrived, length = F.unix_micros("received_at"), F.col("interval_seconds").cast("bigint")
-    fired = floor_to(arrived, length * SECOND) + length * SECOND
+    events = read_table(spark, data_dir, "ride_events")
+    on_time = pane_summaries(events, policy).where(F.col("trigger_info") == ON_TIME)
+    endings = checkpointed(on_time.select("ride_id", window_end(policy).alias("at")))
+    by_watermark = with_first_rise(endings, watermark_rises(events)).dropna(subset="rise")
+    causes = (
+        events.where(is_admitted(policy))
+        .select("ride_id", F.unix_micros("received_at").alias("clock"), F.lit(1).alias("events"))
+        .union(by_watermark.select("ride_id", "rise.clock", F.lit(0)))
+    )
+    clock, length = F.col("clock"), F.col("interval_seconds").cast("bigint")
+    fired = floor_to(clock, length * SECOND) + length * SECOND
     return (
-        read_table(spark, data_dir, "ride_events")
-        .where(is_admitted(policy))
-        .withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
+        causes.withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
         .groupBy("interval_seconds", fired)
         .agg(
-            F.count("*").alias("events"),
+            F.sum("events").alias("events"),
             F.count_distinct("ride_id").alias("upserts"),
-            F.sum((fired - arrived) / SECOND).alias("waited"),
+            F.sum(F.col("events") * (fired - clock) / SECOND).alias("waited"),
         )
         .groupBy("interval_seconds")
         .agg(
