@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ridestitch.functions.versions import destination, has_key, sequence_number, write_rank
 from ridestitch.operators.ranking import keep_greatest
 from ridestitch.schemas import BIGINT, SESSION_CHANGE, SESSION_VERSION, STRING, record
-from ridestitch.sinks.batches import BatchTable
-from ridestitch.sinks.parquet import write_parquet
+from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sinks.partitioned import PartitionedTable
 from ridestitch.sinks.session_tables import table_folder
 
 MUTATION = record(
@@ -18,25 +18,27 @@ MUTATION = record(
 )
 
 
-def publish_feed(changes: DataFrame, path: str, prefix: str = "sessions") -> None:
+def publish_feed(changes: DataFrame, path: str, batch: BatchId, prefix: str = "sessions") -> None:
     """Append one warehouse mutation per distinct change, in one folder per destination table.
 
     Retries and stale versions stay in the feed. Changes without a key go to <path>/unroutable.
+    Publishing the same `batch` again adds nothing.
     """
-    upsert = F.lit("UPSERT").alias("mutation_type")
-    mutations = (
-        changes.where(has_key())
-        .distinct()
-        .select("*", destination(prefix), upsert, sequence_number())
-        .select(*MUTATION.names, table_folder(prefix).alias("table"))
-    )
-    write_parquet(mutations, f"{path}/mutations", ["table"], append=True)
-    write_parquet(changes.where(~has_key()).distinct(), f"{path}/unroutable", append=True)
-
-
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    spark, upsert = changes.sparkSession, F.lit("UPSERT").alias("mutation_type")
+    change_log(spark, f"{path}/unroutable").append(changes.where(~has_key()).distinct(), batch)
+    feed = _feed(spark, path, prefix)
+    if not feed.has(batch):
+        routed = changes.where(has_key()).distinct()
+        feed.append(routed.select("*", destination(prefix), upsert, sequence_number()), batch)
+
+
+def read_feed(spark: SparkSession, path: str, prefix: str = "sessions") -> DataFrame:
     """The mutations that `publish_feed` wrote, each with its folder as `table`."""
-    return spark.read.schema(record(MUTATION, table=STRING)).parquet(f"{path}/mutations")
+    return _feed(spark, path, prefix).read()
+
+
+def _feed(spark: SparkSession, path: str, prefix: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{path}/mutations", MUTATION, {"table": table_folder(prefix)})
 
 
 def change_log(spark: SparkSession, path: str) -> BatchTable:

@@ -1,6 +1,6 @@
 """Quarantine events that fit the schema but hold impossible values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -8,7 +8,7 @@ from ridestitch.config import DROPOFF, ENROUTE, PICKUP
 from ridestitch.functions.geo import has_fix, in_range
 from ridestitch.functions.numbers import is_finite
 from ridestitch.schemas import RIDE_EVENT, STRING, record
-from ridestitch.sinks.parquet import write_parquet
+from ridestitch.sinks.batches import BatchId, BatchTable
 
 QUARANTINED_EVENT = record(RIDE_EVENT, failed_rules=ArrayType(STRING))
 
@@ -30,11 +30,17 @@ def has_finite_meter() -> Column:
     return is_finite("meter_reading") & is_finite("meter_increment")
 
 
-def screen_events(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Append each event to one of two Parquet tables; a quarantined one lists its failed rules."""
-    rules = event_rules()
-    passes = F.least(*rules.values())
-    failed = F.array_compact(F.array(*[F.when(~rule, name) for name, rule in rules.items()]))
-    write_parquet(events.where(passes), clean_path, append=True)
-    quarantined = events.where(~passes).withColumn("failed_rules", failed)
-    write_parquet(quarantined, quarantine_path, append=True)
+class Screening:
+    """Two tables under `path`: the `clean` events, and the `quarantine` with their failed rules."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.clean = BatchTable(spark, f"{path}/clean", RIDE_EVENT)
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", QUARANTINED_EVENT)
+
+    def screen(self, events: DataFrame, batch: BatchId) -> None:
+        """Append each event to one of the tables. Screening the same `batch` again adds nothing."""
+        rules = event_rules()
+        passes = F.least(*rules.values())
+        failed = F.array_compact(F.array(*[F.when(~rule, name) for name, rule in rules.items()]))
+        self.clean.append(events.where(passes), batch)
+        self.quarantine.append(events.where(~passes).withColumn("failed_rules", failed), batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.batch.screening import QUARANTINED_EVENT, has_finite_meter, screen_events
+from ridestitch.batch.screening import Screening, has_finite_meter
 from ridestitch.functions.clock import micros_between, seconds_between
 from ridestitch.functions.geo import metres_between
 from ridestitch.operators.ordered import time_slices, with_neighbours
@@ -11,6 +11,7 @@ from ridestitch.operators.ranking import first_deliveries
 from ridestitch.operators.sessions import POINT
 from ridestitch.operators.tracks import TOP_SPEED_METRES_PER_SECOND, TRACK_ORDER, linked_points
 from ridestitch.runtime import new_workspace
+from ridestitch.sinks.batches import BatchId
 from ridestitch.sources.tables import read_table
 
 
@@ -19,10 +20,9 @@ def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The other events go unchanged to a clean table, which later steps can trust.
     """
-    workspace = new_workspace(spark, "event-validation")
-    events = read_table(spark, data_dir, "ride_events")
-    screen_events(events, f"{workspace}/clean", f"{workspace}/quarantine")
-    quarantined = spark.read.schema(QUARANTINED_EVENT).parquet(f"{workspace}/quarantine")
+    tables = Screening(spark, new_workspace(spark, "event-validation"))
+    tables.screen(read_table(spark, data_dir, "ride_events"), BatchId("recorded"))
+    quarantined = tables.quarantine.read()
     rule = F.explode("failed_rules").alias("rule_name")
     return quarantined.select("message_id", "received_at", rule, "ride_id").distinct()
 

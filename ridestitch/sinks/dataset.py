@@ -1,14 +1,19 @@
 """The output of the live job and of the backfill."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
-from ridestitch.schemas import PARSING_ERROR
-from ridestitch.sinks.batches import BatchTable
+from ridestitch.sinks.catalog import Catalog
+from ridestitch.sinks.errors import ErrorTable
 from ridestitch.sinks.session_tables import SessionTables
 
 
 class Dataset:
-    """A folder with an append-only table of refused messages and the session tables."""
+    """A folder with an append-only table of refused messages and the session tables.
+
+    With a `name`, every write also publishes them in the catalog, as in `fleet.sessions_a`.
+    """
 
     def __init__(
         self,
@@ -16,21 +21,32 @@ class Dataset:
         path: str,
         sessions_table: str = "sessions",
         errors_table: str = "errors",
+        name: str | None = None,
     ) -> None:
-        if sessions_table.lower() == errors_table.lower():
-            raise ValueError("the sessions table and the errors table need different names")
+        sessions, errors = sessions_table.lower(), errors_table.lower()
+        if errors == sessions or errors[:-1] == f"{sessions}_":
+            raise ValueError("the session tables and the errors table need different names")
+        catalog = Catalog(spark, name, path) if name else None
         self.spark = spark
-        self.errors = BatchTable(spark, f"{path}/{errors_table}", PARSING_ERROR)
-        self.sessions = SessionTables(spark, path, sessions_table)
-        self._errors_table = errors_table
+        self.errors = ErrorTable(spark, path, errors_table, catalog)
+        self.sessions = SessionTables(spark, path, sessions_table, catalog=catalog)
+
+    def publish(self) -> None:
+        """Enter the tables in the catalog now, for a catalog that does not outlast its session."""
+        self.errors.publish()
+        self.sessions.publish()
 
     def create_views(self) -> None:
-        """Let Spark SQL query the tables as they are now, under the names given for them."""
-        self.errors.read().createOrReplaceTempView(self._errors_table)
+        """Make temporary views of the errors and of all session tables in one, as they are now."""
+        self.errors.read().createOrReplaceTempView(self.errors.name)
         self.sessions.read().createOrReplaceTempView(self.sessions.prefix)
 
+    def tidy(self, today: date) -> None:
+        """The daily upkeep: expire old sessions, and compact the errors of finished days."""
+        self.sessions.expire(today)
+        self.errors.compact(today)
+
     def unused_paths(self) -> list[str]:
         """Paths that no table uses any more; safe to delete while no job runs."""
-        storage = self.sessions.storage
-        tables = (self.errors, storage.merged, storage.pending, self.sessions.unroutable)
+        tables = (self.errors.storage, self.sessions.storage, self.sessions.unroutable)
         return [path for table in tables for path in table.unused_paths()]

@@ -15,21 +15,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop
+        self._new_path, self._paths_of = hadoop.fs.Path, hadoop.fs.FileUtil.stat2Paths
+        self._braced_list = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
         self._delete_at: dict[str, float] = {}
 
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same to any other process."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of this name is there."""
         return self._files.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, sorted."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        paths = [status.getPath().toString() for status in found]
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        found = self._files.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # Fetched as one text, since a call for each path would take longer than the listing.
+        root = found[0].getPath().toString().rsplit("/", pattern.count("/") + 1)[0]
+        paths = self._braced_list(self._paths_of(found))[1:-1]
+        return sorted(f",{paths}".split(f",{root}/")[1:])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

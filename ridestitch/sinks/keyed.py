@@ -7,24 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridestitch.operators.ranking import keep_greatest
-from ridestitch.runtime import MEGABYTE, estimated_bytes, persisted
-from ridestitch.sinks.batches import BatchTable
-from ridestitch.sinks.partitioned import PartitionedTable, every_partition
+from ridestitch.runtime import persisted
+from ridestitch.sinks.partitioned import FILE, PartitionedTable, every_partition
 
-MERGE_AT_ONCE_BYTES = 64 * MEGABYTE
 
-_MOST_PENDING_SHARE = 0.1
-_MOST_PENDING_WRITES = 200
-
-
-class KeyedTable:
+class KeyedTable(PartitionedTable):
     """A table with one row per key: of all rows offered for the key, that of the greatest `rank`.
 
-    Offering a row again, or out of order, therefore changes nothing.
-
-    A merge has to look each key up in the whole table, which is too much work for every micro-batch
-    once the table is large. Beyond `merge_at_once_bytes`, upserts first go to a pending log, which
-    `read` folds in and which is merged when it has grown to a tenth of the table.
+    Offering a row again, or out of order, therefore changes nothing. `routed_by` names those
+    partition columns that depend on the key alone, so that a key is looked for only under its own.
     """
 
     def __init__(
@@ -35,81 +26,47 @@ class KeyedTable:
         keys: Sequence[str],
         rank: Column,
         partition_by: Mapping[str, Column],
-        merge_at_once_bytes: int = MERGE_AT_ONCE_BYTES,
+        routed_by: Sequence[str] = (),
     ) -> None:
-        self.merged = PartitionedTable(spark, path, schema, partition_by, cluster_by=keys)
-        self.pending = BatchTable(spark, f"{path}/pending", schema)
-        self._columns = schema.names
+        super().__init__(spark, path, schema, partition_by, cluster_by=keys, looked_up_by=keys)
         self._keys = list(keys)
         self._rank = rank
-        self._partition_by = dict(partition_by)
-        self._merge_at_once_bytes = merge_at_once_bytes
-
-    def read(self) -> DataFrame:
-        """The current row of each key, with the partition columns."""
-        # The log is looked at first: a merge in between then shows its rows twice, not never.
-        if not self.pending.batches():
-            return self.merged.read()
-        pending, stored = self.pending.read(), self.merged.read()
-        winners = self._winners(pending, stored).select(*self._columns)
-        unbeaten = stored.join(winners, self._keys, "left_anti").select(*stored.columns)
-        return unbeaten.unionByName(winners.withColumns(self._partition_by))
+        self._routes = {name: partition_by[name].cast("string") for name in routed_by}
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys, replace outranked rows and ignore stale ones."""
-        rows = rows.select(*self._columns)
-        if self._merge_is_due():
-            self._merge(rows.unionByName(self.pending.read()) if self.pending.batches() else rows)
-        else:
-            self.pending.append(self._best(rows))
+        """Insert new keys, replace outranked rows and ignore stale ones.
+
+        Only the files that hold an outranked row are written again.
+        """
+        if not self.files():
+            self.overwrite(rows)
+            return
+        with persisted(self._best(rows)) as offered, persisted(self._winners(offered)) as winners:
+            files = {row[FILE] for row in winners.select(FILE).distinct().collect()}
+            if files:
+                beaten = sorted(files - {None})
+                unbeaten = self.scan(beaten).join(winners, self._keys, "left_anti")
+                self.swap(beaten, unbeaten.unionByName(winners, allowMissingColumns=True))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's content by the best of `rows` for each key."""
-        self.merge_pending()
-        self.merged.replace(every_partition, self._best(rows.select(*self._columns)))
-
-    def merge_pending(self) -> None:
-        """Move the pending log into the partitions."""
-        if self.pending.batches():
-            self._merge(self.pending.read())
-
-    def _merge_is_due(self) -> bool:
-        size = estimated_bytes(self.merged.read()) if self.merged.folders() else 0
-        return (
-            size <= self._merge_at_once_bytes
-            or len(self.pending.batches()) >= _MOST_PENDING_WRITES
-            or estimated_bytes(self.pending.read()) >= size * _MOST_PENDING_SHARE
-        )
-
-    def _merge(self, offered: DataFrame) -> None:
-        if self.merged.folders():
-            with persisted(self._winners(offered, self.merged.read())) as winners:
-                self._swap_in(winners)
-        else:
-            self.merged.replace(every_partition, self._best(offered))
-        self.pending.clear()
-
-    def _swap_in(self, winners: DataFrame) -> None:
-        """Add the winners, rewriting only the partitions in which one of them replaces a row."""
-        place = [F.col("_stored")[name].cast("string").alias(name) for name in self._partition_by]
-        places = winners.dropna(subset="_stored").select(*place).distinct()
-        touched = {tuple(row) for row in places.collect()}
+        self.replace(every_partition, self._best(rows))
 
-        def is_touched(partition: dict[str, str]) -> bool:
-            return tuple(partition.values()) in touched
+    def rivals(self, offered: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of `offered`, each with its file.
 
-        unbeaten = self.merged.read(is_touched).join(winners, self._keys, "left_anti")
-        rows = unbeaten.select(*self._columns).union(winners.select(*self._columns))
-        self.merged.replace(is_touched, rows)
+        Finding the routes fills the cache of `offered`, so Spark knows its true size when it plans
+        the join. It sends the keys of a small batch to the scan, and then shuffles no stored row.
+        """
+        routes = {tuple(row) for row in offered.select(*self._routes.values()).distinct().collect()}
+        files = self.files(lambda partition: tuple(map(partition.get, self._routes)) in routes)
+        return self.scan(files).join(offered.select(*self._keys), self._keys, "left_semi")
 
-    def _winners(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
-        """The offered rows that take effect; `_stored` locates the row that each replaces."""
-        rival = F.struct(self._rank.alias("rank"), *self._partition_by)
-        return (
-            self._best(offered)
-            .join(stored.select(*self._keys, rival.alias("_stored")), self._keys, "left")
-            .where(F.col("_stored").isNull() | (self._rank > F.col("_stored.rank")))
-        )
+    def _winners(self, offered: DataFrame) -> DataFrame:
+        """The offered rows that take effect, with the file of the row that each replaces."""
+        rivals = self.rivals(offered).select(*self._keys, self._rank.alias("_to_beat"), FILE)
+        contested = offered.join(rivals, self._keys, "left")
+        return contested.where(F.isnull(FILE) | (self._rank > F.col("_to_beat"))).drop("_to_beat")
 
     def _best(self, rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, self._keys, self._rank)
+        return keep_greatest(rows.select(*self.schema.names), self._keys, self._rank)

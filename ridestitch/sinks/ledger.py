@@ -1,5 +1,7 @@
 """A table of all sessions that takes in new events without rereading old ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,8 +10,12 @@ from ridestitch.config import DAY
 from ridestitch.functions.clock import floor_div
 from ridestitch.operators.sessions import MEASURES, SUMMARY
 from ridestitch.operators.spans import Measures, merge_spans
+from ridestitch.runtime import persisted
 from ridestitch.sinks.batches import BatchId
-from ridestitch.sinks.partitioned import Partition, PartitionedTable
+from ridestitch.sinks.partitioned import FILE, Partition, PartitionedTable
+
+OnChange = Callable[[DataFrame, DataFrame], None]
+"""Gets the stored sessions that are about to go, and the sessions that take their place."""
 
 
 class SessionLedger:
@@ -17,6 +23,7 @@ class SessionLedger:
 
     They are divided by the first and the last day of their span, counted from 1970-01-01. Spans
     that overlap share a day, so the days of new events alone tell which partitions they can change.
+    Files are ranges of end times, so the rides under way lie together in the newest of them.
     """
 
     def __init__(
@@ -26,31 +33,45 @@ class SessionLedger:
         schema: StructType = SUMMARY,
         measures: Measures = MEASURES,
     ) -> None:
-        self.table = PartitionedTable(spark, path, schema, _days())
+        self.table = PartitionedTable(spark, path, schema, _days(), cluster_by=["last_ts"])
         self._measures = measures
 
-    def read(self, since: int | None = None) -> DataFrame:
-        """The summaries of all sessions, or of those that last into the day `since` or beyond."""
-        return self.table.read(lambda days: since is None or int(days["last_day"]) >= since)
+    def read(self) -> DataFrame:
+        """The summaries of all sessions."""
+        return self.table.read()
 
-    def merge(self, spans: DataFrame, batch: BatchId) -> int | None:
+    def merge(self, spans: DataFrame, batch: BatchId, on_change: OnChange | None = None) -> None:
         """Let new spans start, extend or join sessions, unless `batch` was merged before.
 
-        `spans` are read twice. Returns the first day whose sessions may have changed, if any.
+        Only sessions of the same rides at about the same time are merged again, and only the files
+        that hold those are written again. `on_change` is called before that.
         """
-        day_ranges = spans.select(*_days().values()).distinct().collect()
-        if not day_ranges:
-            return None
+        if self.table.has(batch):
+            return
+        with (
+            persisted(merge_spans(spans, ["ride_id"], self._measures)) as pieces,
+            persisted(self._touched_by(pieces)) as touched,
+        ):
+            files = sorted(row[FILE] for row in touched.select(FILE).distinct().collect())
+            together = pieces.union(touched.select(*pieces.columns))
+            with persisted(merge_spans(together, ["ride_id"], self._measures)) as merged:
+                if on_change:
+                    on_change(touched, merged)
+                others = self.table.scan(files).join(touched, ["ride_id", "last_ts"], "left_anti")
+                self.table.swap(files, merged.union(others.select(*merged.columns)), batch)
+
+    def _touched_by(self, pieces: DataFrame) -> DataFrame:
+        day_ranges = pieces.select(*_days().values()).distinct().collect()
 
         def is_affected(partition: Partition) -> bool:
             start, end = map(int, partition.values())
             return any(first <= end and start <= last for first, last in day_ranges)
 
-        if not self.table.has(batch):
-            stored = self.table.read(is_affected).select(*spans.columns)
-            merged = merge_spans(spans.union(stored), ["ride_id"], self._measures)
-            self.table.replace(is_affected, merged, batch)
-        return min(first for first, _ in day_ranges)
+        rides = pieces.groupBy(F.col("ride_id").alias("ride")).agg(
+            F.min("reach").alias("since"), F.max("last_ts").alias("until")
+        )
+        overlaps = F.expr("ride_id = ride AND last_ts > since AND reach < until")
+        return self.table.scan(self.table.files(is_affected)).join(rides, overlaps, "left_semi")
 
 
 def _days() -> dict[str, Column]:

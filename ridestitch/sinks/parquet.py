@@ -9,6 +9,11 @@ from ridestitch.runtime import settings
 # Unlike Spark's legacy default, such times have statistics and other readers know them as UTC.
 _FORMAT = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _ROWS_PER_FILE = 5_000_000
+# Without these, even the smallest file would get a filter of a megabyte.
+_FITTED_BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number": "11",
+}
 
 
 def write_parquet(
@@ -17,11 +22,15 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     append: bool = False,
     rows_per_file: int = _ROWS_PER_FILE,
+    indexed: Sequence[str] = (),
 ) -> None:
     """Write to a new folder, or with `append` to any. Nothing is ever overwritten.
 
-    With `rows_per_file` 0, each task writes one file per partition, however large.
+    With `rows_per_file` 0, each task writes one file per partition, however large. The `indexed`
+    columns get Bloom filters, which let a search for a value skip the row groups that lack it.
     """
     writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
+    for column in indexed:
+        writer.options(**_FITTED_BLOOM_FILTERS, **{f"parquet.bloom.filter.enabled#{column}": True})
     with settings(rows.sparkSession, _FORMAT):
         writer.parquet(path, mode="append" if append else "errorifexists")

@@ -1,13 +1,14 @@
-"""A partitioned Parquet table whose partitions can be replaced together, or not at all.
+"""A partitioned Parquet table whose files can be replaced together, or not at all.
 
 Spark's dynamic partition overwrite deletes old files before the new ones are in place, and cannot
 empty a partition. So Spark writes new partitions to fresh `write=<id>` folders here, and a small
-file then lists the folders that are current. Whenever the writer stops, readers find the old table
+file then lists the files that are current. Whenever the writer stops, readers find the old table
 or the new one.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 
@@ -23,6 +24,8 @@ from ridestitch.sinks.parquet import write_parquet
 Partition = dict[str, str]
 PartitionFilter = Callable[[Partition], bool]
 
+FILE = "_file"
+
 _WRITE = "write"
 _KEPT_LISTINGS = 5
 # Creating files is what takes time in a small write to many partitions, so keep that parallel.
@@ -38,7 +41,8 @@ class PartitionedTable:
     """A table at `path`, created by its first write, with one writer at a time.
 
     `partition_by` maps each partition column to an expression over the row, whose values must be
-    plain folder names such as dates. Files hold sorted, disjoint ranges of `cluster_by`.
+    plain folder names such as dates. The files of a write hold sorted, disjoint ranges of
+    `cluster_by`, and a Bloom filter of each column in `looked_up_by`.
     """
 
     def __init__(
@@ -48,25 +52,29 @@ class PartitionedTable:
         schema: StructType,
         partition_by: Mapping[str, Column],
         cluster_by: Sequence[str] = (),
+        looked_up_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self._partition_by = dict(partition_by)
         self._cluster_by = list(cluster_by)
+        self._looked_up_by = list(looked_up_by)
         *outer, inner = partition_by
         self._levels = [*outer, _WRITE, inner]
         self._last_scan: tuple[list[str], DataFrame] | None = None
-        self._listing = {"version": 0, "folders": [], "batches": {}}
+        self._listing = {"version": 0, "files": [], "batches": {}}
 
-    def folders(self, where: PartitionFilter = every_partition) -> list[str]:
-        """The current data folders of the chosen partitions."""
-        return [name for name in self._current()["folders"] if where(_partition_of(name))]
+    def files(self, where: PartitionFilter = every_partition) -> list[str]:
+        """The current data files of the chosen partitions."""
+        return [name for name in self._current()["files"] if where(partition_of(name))]
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that hold rows, in order."""
-        distinct = {tuple(_partition_of(name).items()) for name in self.folders()}
-        return [dict(items) for items in sorted(distinct)]
+    def scattered_partitions(self) -> list[Partition]:
+        """The partitions whose rows come from more than one write."""
+        folders = defaultdict(set)
+        for name in self.files():
+            folders[tuple(partition_of(name).items())].add(_folder_of(name))
+        return [dict(partition) for partition, own in folders.items() if len(own) > 1]
 
     def has(self, batch: BatchId) -> bool:
         """Whether a write with this batch id has gone through."""
@@ -74,9 +82,12 @@ class PartitionedTable:
 
     def read(self, where: PartitionFilter = every_partition) -> DataFrame:
         """The current rows with their partition columns. Later writes do not affect the result."""
-        folders = self.folders(where)
-        if not self._last_scan or self._last_scan[0] != folders:
-            self._last_scan = (folders, self._scan(folders))
+        return self.scan(self.files(where)).drop(FILE)
+
+    def scan(self, files: list[str]) -> DataFrame:
+        """The rows of these files with their partition columns, and each row's file as FILE."""
+        if not self._last_scan or self._last_scan[0] != files:
+            self._last_scan = (files, self._scan(files))
         return self._last_scan[1]
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -90,29 +101,36 @@ class PartitionedTable:
 
         Rows that belong to other partitions are added to those.
         """
-        replaced = self.folders(where)
-        self._publish(self._write(rows), replaced, batch)
-        self.folder.discard(replaced, READER_GRACE_SECONDS)
+        self.swap(self.files(where), rows, batch)
+
+    def swap(self, files: list[str], rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Take these files out of the table and add `rows`, which may be computed from them."""
+        self._publish(self._write(rows), files, batch)
+        self.folder.discard(files, READER_GRACE_SECONDS)
 
     def drop(self, where: PartitionFilter) -> None:
         """Take whole partitions out of the table without reading or writing a row."""
-        if dropped := self.folders(where):
+        if dropped := self.files(where):
             self._publish([], dropped, None)
-            self.folder.discard(dropped)
+            self.folder.discard(dropped, READER_GRACE_SECONDS)
 
     def unused_paths(self) -> list[str]:
         """Paths left by expiry, rewrites and failed writes; safe to delete while no job runs."""
-        stored = self.folder.glob("/".join(f"{level}=*" for level in self._levels))
-        return [f"{self.folder.path}/{name}" for name in sorted(set(stored) - set(self.folders()))]
+        pattern, current = "/".join(f"{level}=*" for level in self._levels), set(self.files())
+        folders = set(self.folder.glob(pattern)) - set(map(_folder_of, current))
+        files = set(self.folder.glob(f"{pattern}/part-*")) - current
+        unused = folders | {name for name in files if _folder_of(name) not in folders}
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, files: list[str]) -> DataFrame:
         empty = no_rows(self.spark, self.schema).withColumns(self._partition_by)
-        if not folders:
-            return empty
+        if not files:
+            return empty.withColumn(FILE, F.lit(None).cast("string"))
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder.path)
-        with self._listing_by_core():
-            rows = reader.parquet(*[f"{self.folder.path}/{name}" for name in folders])
-        return rows.drop(_WRITE)
+        with self.listing_by_core():
+            rows = reader.parquet(*[f"{self.folder.path}/{name}" for name in files])
+        name = F.substring_index("_metadata.file_path", "/", -len(self._levels) - 1)
+        return rows.select(*empty.columns, name.alias(FILE))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = f"w{uuid.uuid4().hex[:12]}"
@@ -122,14 +140,14 @@ class PartitionedTable:
             rows = rows.repartitionByRange(*self._partition_by, *self._cluster_by)
             rows = rows.sortWithinPartitions(*self._levels, *self._cluster_by)
         # After a write Spark lists the folders of any cached scan of this table again.
-        with settings(rows.sparkSession, _SMALL_TASKS), self._listing_by_core():
-            write_parquet(rows, self.folder.path, self._levels, append=True)
+        with settings(rows.sparkSession, _SMALL_TASKS), self.listing_by_core():
+            write_parquet(rows, self.folder.path, self._levels, True, indexed=self._looked_up_by)
         pattern = "/".join(f"{n}={write_id if n == _WRITE else '*'}" for n in self._levels)
-        written = self.folder.glob(pattern)
+        written = self.folder.glob(f"{pattern}/part-*")
         self.folder.claim(written)
         return written
 
-    def _listing_by_core(self) -> AbstractContextManager:
+    def listing_by_core(self) -> AbstractContextManager:
         """Have Spark list many folders with one task per core instead of one per folder."""
         tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         return settings(self.spark, {tasks: str(self.spark.sparkContext.defaultParallelism)})
@@ -138,7 +156,7 @@ class PartitionedTable:
         last = self._current()
         listing = {
             "version": last["version"] + 1,
-            "folders": sorted(set(last["folders"]) - set(dropped) | set(added)),
+            "files": sorted(set(last["files"]) - set(dropped) | set(added)),
             "batches": last["batches"] | ({batch.writer: batch.number} if batch else {}),
         }
         self.folder.create_text(_listing_file(listing["version"]), json.dumps(listing))
@@ -157,6 +175,11 @@ def _listing_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
 
-def _partition_of(folder: str) -> Partition:
-    levels = (level.split("=", 1) for level in folder.split("/"))
+def partition_of(file: str) -> Partition:
+    """The values of the partition columns in a data file."""
+    levels = (level.split("=", 1) for level in _folder_of(file).split("/"))
     return {name: value for name, value in levels if name != _WRITE}
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

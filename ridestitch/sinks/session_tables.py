@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import defaultdict
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,14 @@ from ridestitch.functions.clock import utc_date
 from ridestitch.functions.versions import has_key, write_rank
 from ridestitch.schemas import SESSION_CHANGE
 from ridestitch.sinks.batches import BatchId, BatchTable
-from ridestitch.sinks.keyed import MERGE_AT_ONCE_BYTES, KeyedTable
+from ridestitch.sinks.catalog import Catalog, Entry
+from ridestitch.sinks.keyed import KeyedTable
+from ridestitch.sinks.partitioned import partition_of
 
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 _DEFINITION_FILE = "_table.json"
+_PUBLISHED = ("ingest_day", *SESSION_CHANGE.names)
 
 
 def table_folder(prefix: str = "sessions") -> Column:
@@ -42,7 +46,8 @@ class SessionTables:
     """The tables `<prefix>_<first character>` of the dataset at `root`, written in one Spark job.
 
     Each is created by its first row, keyed and clustered by session_id, and divided by ingestion
-    day. Rows with an empty session_id belong to no table and are set aside in `unroutable`.
+    day. Rows with an empty session_id belong to no table and are set aside in `unroutable`. In a
+    `catalog`, each table is named like its folder.
     """
 
     def __init__(
@@ -51,7 +56,7 @@ class SessionTables:
         root: str,
         prefix: str = "sessions",
         retention_days: int = RETENTION_DAYS,
-        merge_at_once_bytes: int = MERGE_AT_ONCE_BYTES,
+        catalog: Catalog | None = None,
     ) -> None:
         if not PLAIN_NAME.fullmatch(prefix):
             raise ValueError(f"not a table name: {prefix!r}")
@@ -64,16 +69,26 @@ class SessionTables:
             keys=["session_id"],
             rank=write_rank(),
             partition_by={"table": table_folder(prefix), "ingest_day": utc_date("ingested_at")},
-            merge_at_once_bytes=merge_at_once_bytes,
+            routed_by=["table"],
         )
         self.unroutable = BatchTable(spark, f"{root}/{prefix}/unroutable", SESSION_CHANGE)
-        self._folder = self.storage.merged.folder
-        self._defined: set[str] = set()
+        self._folder = self.storage.folder
+        self._catalog = catalog
+        self._defined = {table["folder"] for table in self.definitions()}
 
     def read(self) -> DataFrame:
         """The rows of all tables. Filters on `dest_table` and `ingest_day` skip whole folders."""
         name = _table_name(self.prefix).alias("dest_table")
-        return self.storage.read().select(name, "ingest_day", *SESSION_CHANGE.names)
+        return self.storage.read().select(name, *_PUBLISHED)
+
+    def read_by_name(self) -> DataFrame:
+        """The rows that the catalog's names show, with the dataset in front of `dest_table`."""
+        rows = self.storage.scan([]).select(F.lit("").alias("dest_table"), *_PUBLISHED)
+        with self.storage.listing_by_core():
+            for table in self.definitions():
+                name = F.lit(f"{self._catalog.name}.{table['name']}")
+                rows = rows.union(self._catalog.read(table["folder"]).select(name, *_PUBLISHED))
+        return rows
 
     def lookup(self, session_id: str) -> DataFrame:
         """The row of one session. Only its own table is read, and of that the matching ranges."""
@@ -93,17 +108,12 @@ class SessionTables:
     def upsert(self, versions: DataFrame) -> None:
         """Upsert session versions that are known to have a key."""
         self.storage.upsert(_as_changes(versions))
-        self._define_new_tables()
+        self.publish()
 
     def overwrite(self, versions: DataFrame) -> None:
         """Replace the content of all tables by the best of `versions` for each session."""
         self.storage.overwrite(_as_changes(versions))
-        self._define_new_tables()
-
-    def merge_pending(self) -> None:
-        """Move upserts that are still in the pending log into the tables' partitions."""
-        self.storage.merge_pending()
-        self._define_new_tables()
+        self.publish()
 
     def oldest_kept_day(self, as_of: date) -> date:
         """The first ingestion day that is not past retention on `as_of`."""
@@ -112,21 +122,30 @@ class SessionTables:
     def expire(self, as_of: date) -> None:
         """Drop the partitions that are past retention on `as_of`."""
         oldest_kept = self.oldest_kept_day(as_of)
-        self.merge_pending()
-        self.storage.merged.drop(lambda part: date.fromisoformat(part["ingest_day"]) < oldest_kept)
-
-    def _define_new_tables(self) -> None:
-        for name in {part["table"] for part in self.storage.merged.partitions()} - self._defined:
+        self.storage.drop(lambda part: date.fromisoformat(part["ingest_day"]) < oldest_kept)
+        self.publish()
+
+    def publish(self) -> None:
+        """Define the tables that are new, and let their names in the catalog show current rows."""
+        files = defaultdict(list)
+        for file in self.storage.files():
+            files[partition_of(file)["table"]].append(file)
+        for name in files.keys() - self._defined:
             file = f"table={name}/{_DEFINITION_FILE}"
             if not self._folder.exists(file):
                 self._folder.create_text(file, json.dumps(self._definition(name)))
             self._defined.add(name)
+        if self._catalog:
+            described = {name: self._definition(name)["description"] for name in self._defined}
+            entries = {name: Entry(text, files[name]) for name, text in described.items()}
+            self._catalog.publish(self.storage, entries)
 
     def _definition(self, folder_name: str) -> dict:
         suffix = folder_name.removeprefix(f"{self.prefix}_")
         first = suffix if len(suffix) == 1 else bytes.fromhex(suffix[1:]).decode(errors="replace")
         return {
             "name": f"{self.prefix}_{first}",
+            "folder": folder_name,
             "description": f"The current session of each ride whose id begins with {first!r}.",
             "schema": SESSION_CHANGE.jsonValue(),
             "primary_key": ["session_id"],

@@ -7,6 +7,7 @@ from ridestitch.functions.clock import millis_between, utc_date
 from ridestitch.operators.parsing import parse_messages
 from ridestitch.schemas import BIGINT, DATE, STRING, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sinks.errors import ErrorTable
 from ridestitch.sources.tables import spread
 from ridestitch.streaming.jobs import MicroBatchJob
 
@@ -49,12 +50,12 @@ class FirstDeliveries(MicroBatchJob):
 class DeadLetters(MicroBatchJob):
     """Appends every message that fails to parse to the table `errors`."""
 
-    def __init__(self, errors: BatchTable, checkpoint: str) -> None:
+    def __init__(self, errors: ErrorTable, checkpoint: str) -> None:
         super().__init__(checkpoint)
         self.errors = errors
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.errors.append(parse_messages(spread(rows)).errors.hint("rebalance"), batch)
+        self.errors.append(parse_messages(spread(rows)).errors, batch)
 
 
 class DelayQuantiles(MicroBatchJob):

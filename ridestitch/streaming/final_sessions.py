@@ -3,35 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DecimalType
 
-from ridestitch.config import DAY, DEFAULT_POLICY, HOUR, SessionPolicy
-from ridestitch.functions.clock import seconds_between, truncate
+from ridestitch.config import DAY, DEFAULT_POLICY, HOUR, SECOND, SessionPolicy
+from ridestitch.functions.clock import micros_between, truncate
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.parsing import parse_messages
-from ridestitch.operators.sessions import POINT, describe, summarize
-from ridestitch.runtime import persisted
-from ridestitch.schemas import BIGINT, DOUBLE, SESSION, TIMESTAMP, record
+from ridestitch.operators.sessions import POINT, describe, event_spans
+from ridestitch.schemas import BIGINT, SESSION, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.ledger import SessionLedger
 from ridestitch.sources.tables import spread
 from ridestitch.streaming.jobs import MicroBatchJob, StreamJob
 
-HOURLY_TOTALS = record(
+_HOURLY_SUMS = record(
     hour_start=TIMESTAMP,
     sessions=BIGINT,
     partial_sessions=BIGINT,
     events=BIGINT,
-    mean_seconds=DOUBLE,
+    micros=DecimalType(38, 0),
 )
+# Spark's watermark starts in 1970 and drops anything older, so windows are formed on a later clock.
+_CLOCK_SHIFT = 3_000_000 * DAY
 
 
 def closed_sessions(events: DataFrame, policy: SessionPolicy = DEFAULT_POLICY) -> DataFrame:
     """An append-mode stream of sessions, each emitted once the newest `ts` is a late wait past."""
     # Spark also merges windows that merely touch, so its gap is one microsecond shorter.
-    window = F.session_window("ts", f"{policy.gap - 1} microseconds")
+    window = F.session_window("shifted_ts", f"{policy.gap - 1} microseconds")
     point = F.struct(*POINT.names)
     summaries = (
-        events.withWatermark("ts", f"{policy.late_seconds} seconds")
+        events.withColumn("shifted_ts", F.timestamp_micros(F.unix_micros("ts") + _CLOCK_SHIFT))
+        .withWatermark("shifted_ts", f"{policy.late_seconds} seconds")
         .groupBy("ride_id", window)
         .agg(
             F.min(F.unix_micros("ts")).alias("first_ts"),
@@ -72,7 +75,7 @@ class HourlySessions(MicroBatchJob):
     """Keeps session totals by the hour of each session's last event, from raw messages.
 
     Messages may come in any order and none is too late. A straggler can move its session to another
-    hour, so each micro-batch recomputes the totals from the first day that it reaches back to.
+    hour, so each micro-batch subtracts the sessions that it changes and adds their new forms.
     """
 
     def __init__(
@@ -83,28 +86,34 @@ class HourlySessions(MicroBatchJob):
         policy: SessionPolicy = DEFAULT_POLICY,
     ) -> None:
         super().__init__(checkpoint)
-        self.totals = BatchTable(spark, path, HOURLY_TOTALS)
+        self._sums = BatchTable(spark, path, _HOURLY_SUMS)
         self._sessions = SessionLedger(spark, f"{checkpoint}/sessions")
         self._policy = policy
 
     def process(self, messages: DataFrame, batch: BatchId) -> None:
-        """Merge one micro-batch into the stored sessions and refresh the totals."""
+        """Merge one micro-batch into the stored sessions, and correct the totals to match."""
+
+        def correct_sums(old: DataFrame, new: DataFrame) -> None:
+            if not self._sums.has(batch):
+                terms = self._sums.read().union(self._terms(old, -1)).union(self._terms(new, 1))
+                sums = [F.sum(name).alias(name) for name in _HOURLY_SUMS.names[1:]]
+                hours = terms.groupBy("hour_start").agg(*sums)
+                self._sums.overwrite(hours.where(F.col("sessions") > 0), batch)
+
         events = parse_messages(spread(messages)).events
-        with persisted(summarize(events, self._policy)) as pieces:
-            since = self._sessions.merge(pieces, batch)
-        if since is not None:
-            settled = self.totals.read().where(F.unix_micros("hour_start") < since * DAY)
-            self.totals.overwrite(self._totals_since(since).unionByName(settled))
+        self._sessions.merge(event_spans(events, self._policy), batch, correct_sums)
+
+    def read(self) -> DataFrame:
+        """Per hour its sessions, the partial ones, their events and their mean duration."""
+        mean = F.col("micros").cast("double") / F.col("sessions") / SECOND
+        return self._sums.read().withColumn("mean_seconds", mean).drop("micros")
 
-    def _totals_since(self, since: int) -> DataFrame:
+    def _terms(self, sessions: DataFrame, sign: int) -> DataFrame:
         hour = truncate(F.timestamp_micros("last_ts"), HOUR).alias("hour_start")
-        return (
-            describe(self._sessions.read(since), self._policy, hour)
-            .groupBy("hour_start")
-            .agg(
-                F.count("*").alias("sessions"),
-                F.count_if(is_partial()).alias("partial_sessions"),
-                F.sum("count_events").alias("events"),
-                F.avg(seconds_between("begin_timestamp", "end_timestamp")).alias("mean_seconds"),
-            )
+        return describe(sessions, self._policy, hour).select(
+            "hour_start",
+            F.lit(sign),
+            sign * is_partial().cast("int"),
+            sign * F.col("count_events"),
+            sign * micros_between("begin_timestamp", "end_timestamp"),
         )

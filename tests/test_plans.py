@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch import recover_sessions
+from ridestitch.operators import panes, proximity
 from ridestitch.operators.lookups import salted_lookup
+from ridestitch.operators.sessions import summarize
 from ridestitch.operators.tracks import ride_steps
 from ridestitch.plans.catalog import all_queries
-from ridestitch.runtime import settings
+from ridestitch.runtime import persisted, settings
+from ridestitch.sinks.batches import BatchId
+from ridestitch.sinks.ledger import SessionLedger
 from ridestitch.sinks.session_tables import SessionTables
-from tests.builders import change, frame
+from tests import brute_force
+from tests.builders import change, event, frame
 from tests.compare import assert_same_rows, rows_of
 
 ROWS = 60_000
@@ -72,7 +77,8 @@ def test_messages_are_parsed_in_the_jvm_and_not_again_for_a_filter(query_plan, n
 
 
 @pytest.mark.parametrize(
-    "name", ["ride_trips", "position_jumps", "meter_audit", "status_transitions", "gap_sweep"]
+    "name",
+    "ride_trips position_jumps meter_audit status_transitions gap_sweep late_wait_sweep".split(),
 )
 def test_ordered_work_scans_the_events_once(query_plan, name):
     assert query_plan(name).count("FileScan") == 1
@@ -86,6 +92,69 @@ def test_a_lookup_reads_only_its_own_table(spark, tmp_path):
     assert "EqualTo(session_id,a1)" in plan_of(tables.lookup("a1"))
 
 
+def test_an_upsert_cuts_a_large_table_to_its_batch_before_any_shuffle(spark, tmp_path):
+    tables = SessionTables(spark, str(tmp_path))
+    many = frame(spark, "session_changes", [change(1, "", 1)]).withColumn(
+        "number", F.explode(F.sequence(F.lit(1), F.lit(ROWS)))
+    )
+    tables.upsert(many.withColumn("session_id", F.md5(F.col("number").cast("string"))))
+    key = tables.read().first().session_id
+    batch = frame(spark, "session_changes", [change(2, key, 2)]).dropDuplicates(["session_id"])
+    smaller_than_one_table = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with settings(spark, smaller_than_one_table), persisted(batch) as offered:
+        rivals = tables.storage.rivals(offered)
+        above_stored_scan = plan_of(rivals).partition("FileScan")[0]
+        assert "LeftSemi" in above_stored_scan and "Exchange" not in above_stored_scan
+        assert all(f"table=sessions_{key[0]}/" in file for file in rivals.inputFiles())
+        assert rivals.count() == 1
+
+
+def test_a_ledger_merges_only_the_sessions_that_new_events_can_touch(spark, tmp_path):
+    def spans(*events):
+        return summarize(frame(spark, "ride_events", list(events)))
+
+    def note(old, new):
+        seen.extend(rows.select("ride_id", "count_events").collect() for rows in (old, new))
+
+    ledger, seen = SessionLedger(spark, str(tmp_path)), []
+    ledger.merge(spans(event(1, "a", 0), event(2, "a", 100), event(3, "b", 100)), BatchId("q", 0))
+    ledger.merge(spans(event(4, "a", 110)), BatchId("q", 1), note)
+    assert seen == [[("a", 1)], [("a", 2)]]
+    assert sorted(row.count_events for row in ledger.read().collect()) == [1, 1, 2]
+
+
+def test_only_rides_out_of_session_order_reach_python(spark, monkeypatch):
+    def fire_only_for_strays(rows, bounds, gap, fire=panes._fire):
+        if set(rows["ride_id"].to_pylist()) != {"stray"}:
+            raise AssertionError("a ride in order has reached Python")
+        return fire(rows, bounds, gap)
+
+    monkeypatch.setattr(panes, "_fire", fire_only_for_strays)
+    times = {"tidy": [0, 20, 10, 90, 95], "stray": [0, 50, 25, 90, 95]}
+    events = [
+        event(10 * turn + number, ride, own[turn], watermark=14 * turn)
+        for number, (ride, own) in enumerate(times.items())
+        for turn in range(5)
+    ]
+    fired = panes.replay_panes(frame(spark, "ride_events", events))
+    assert_same_rows(fired, brute_force.run_live(events).panes)
+
+
+def test_a_dense_block_is_split_and_its_linked_sites_are_not_compared(spark):
+    sites = spark.range(ROWS).selectExpr(
+        "string(id) AS node",
+        "IF(id = 0, 'loner', 'crowd') AS component",
+        "id % 2 = 0 AS is_start",
+        "1 AS kind",
+        "0L AS time",
+        *[f"id / 1000 AS {axis}" for axis in "xyz"],
+    )
+    tiles = proximity.unsettled_tiles(sites, proximity.Reach(30, 400))
+    sizes = [row["count"] for row in tiles.groupBy("tile").count().collect()]
+    assert max(sizes) < 1.5 * proximity.SITES_PER_TILE
+    assert sum(sizes) == ROWS // 2 + len(sizes), "each end meets the one start that is not linked"
+
+
 def test_a_hot_id_still_forms_one_whole_session(skewed_events):
     (session,) = rows_of(recover_sessions(skewed_events).where("session_id = 'shared'"))
     assert session["count_events"] == ROWS // 3

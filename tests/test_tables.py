@@ -12,6 +12,7 @@ from ridestitch.batch.change_log import change_log, compact, publish_feed, read_
 from ridestitch.schemas import SESSION_CHANGE
 from ridestitch.sinks import partitioned
 from ridestitch.sinks.batches import BatchId, BatchTable
+from ridestitch.sinks.dataset import Dataset
 from ridestitch.sinks.session_tables import SessionTables
 from tests.builders import ODD_IDS, at, change, frame, odd_changes
 from tests.compare import assert_same_rows, rows_of
@@ -63,42 +64,53 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     assert table.unused_paths() == [str(file.parent.parent) for file in inherited]
 
 
-@pytest.mark.parametrize("merge_at_once_bytes", [2**30, 0], ids=["small table", "large table"])
-def test_upserts_give_the_same_tables_in_any_batching(spark, tmp_path, merge_at_once_bytes):
+def test_upserts_give_the_same_tables_in_any_batching(spark, tmp_path):
     rows = odd_changes(seed=5)
     at_once = SessionTables(spark, f"{tmp_path}/at_once")
     at_once.apply(changes(spark, *rows))
-    expected = rows_of(at_once.read())
 
-    tables = SessionTables(spark, f"{tmp_path}/batched", merge_at_once_bytes=merge_at_once_bytes)
+    tables = SessionTables(spark, f"{tmp_path}/batched")
     batches = [rows[::-1][start::3] for start in range(3)]
     for number in (0, 1, 1, 2):
-        tables.merge_pending()
         tables.apply(changes(spark, *batches[number]), BatchId("query", number))
         keys = [row["session_id"] for row in rows_of(tables.read())]
         assert len(keys) == len(set(keys))
-    assert_same_rows(tables.read(), expected)
-    assert bool(tables.storage.pending.batches()) == (merge_at_once_bytes == 0)
-
-    tables.merge_pending()
-    assert_same_rows(tables.read(), expected)
+    assert_same_rows(tables.read(), rows_of(at_once.read()))
     assert_same_rows(tables.unroutable.read(), [row for row in rows if not row["session_id"]])
 
 
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(spark, tmp_path):
+def test_an_upsert_rewrites_only_files_that_lose_a_row(spark, tmp_path):
     tables = SessionTables(spark, str(tmp_path))
-    tables.apply(changes(spark, change(1, "a1", 10), change(2, "b1", 10), change(3, "c1", 10)))
-    before = set(tables.storage.merged.folders())
+    tables.apply(changes(spark, change(1, "a1", 10), change(2, "b1", 10), change(3, "a2", 10)))
+    holding_a1 = [name for name in tables.storage.files() if "sessions_a" in name][0]
+    tables.apply(changes(spark, change(6, "a3", 10)))
+    before = set(tables.storage.files())
     next_day = at(DAY)
     tables.apply(changes(spark, change(4, "a1", 16, ingested_at=next_day), change(5, "b1", 9)))
 
-    assert [name.split("/")[0] for name in before - set(tables.storage.merged.folders())] == [
-        "table=sessions_a"
-    ]
-    assert ids(tables.read()) == [2, 3, 4]
+    assert before - set(tables.storage.files()) == {holding_a1}
+    assert ids(tables.read()) == [2, 3, 4, 6]
     assert [row["ingest_day"] for row in rows_of(tables.lookup("a1"))] == [next_day.date()]
 
 
+def test_names_in_the_catalog_show_the_current_rows_after_each_write(spark, tmp_path):
+    tables = Dataset(spark, f"{tmp_path}/it's here", name="depot").sessions
+    reader = spark.newSession()
+    tables.upsert(changes(spark, change(1, "a1", 1), change(2, "A1", 1)))
+    assert ids(reader.sql("SELECT * FROM depot.sessions_a")) == [1]
+    assert not reader.catalog.tableExists("depot.sessions_b")
+
+    tables.upsert(changes(spark, change(3, "b1", 1), change(4, "a1", 2, ingested_at=at(DAY))))
+    shown = {name: ids(reader.table(f"depot.sessions_{name}")) for name in ("a", "b", "x41")}
+    assert shown == {"a": [4], "b": [3], "x41": [2]}
+    assert "begins with 'A'" in reader.catalog.getTable("depot.sessions_x41").description
+
+    tables.expire(date(2026, 4, 1))
+    shown = {name: ids(reader.table(f"depot.sessions_{name}")) for name in shown}
+    assert shown == {"a": [4], "b": [], "x41": []}
+    assert reader.table("depot.sessions_a").dtypes == reader.table("depot.sessions_b").dtypes
+
+
 def test_a_reader_catches_up_with_a_writer_that_keeps_few_listings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioned, "_KEPT_LISTINGS", 1)
     reader, writer = SessionTables(spark, str(tmp_path)), SessionTables(spark, str(tmp_path))
@@ -137,7 +149,7 @@ def test_expiry_drops_old_partitions_and_touches_no_others(spark, tmp_path):
         SessionTables(spark, str(tmp_path)).expire(date(2025, 4, 2))
         assert ids(SessionTables(spark, str(tmp_path)).read()) == [2]
     assert data_files(tmp_path) == before
-    (unused,) = SessionTables(spark, str(tmp_path)).storage.merged.unused_paths()
+    (unused,) = SessionTables(spark, str(tmp_path)).storage.unused_paths()
     assert unused.endswith("ingest_day=2024-04-01")
 
 
@@ -155,9 +167,10 @@ def test_compaction_is_idempotent_and_does_not_change_the_tables(spark, tmp_path
     assert_same_rows(tables[1].read(), rows_of(tables[0].read()))
 
 
-def test_the_change_feed_is_written_per_destination(spark, tmp_path):
+def test_the_change_feed_is_written_per_destination_and_only_once(spark, tmp_path):
     logged = changes(spark, change(1, "c", 10), change(2, "C", -1), change(3, "", 1))
-    publish_feed(logged, str(tmp_path))
+    for _ in range(2):
+        publish_feed(logged, str(tmp_path), BatchId("monday"))
     rows = rows_of(read_feed(spark, str(tmp_path)))
     assert sorted((row["table"], row["dest_table"], row["sequence_number"]) for row in rows) == [
         ("sessions_c", "sessions_c", "a"),
