@@ -1,34 +1,52 @@
 """Rebuild a dataset in batch, so that missed and too-late messages count."""
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.config import DEFAULT_POLICY, ON_TIME, SessionPolicy
 from ridestitch.operators.parsing import accepted, check_messages, refused, without_valid_text
 from ridestitch.operators.ranking import keep_least
-from ridestitch.operators.sessions import MEASURES, SESSION_INPUT, describe, event_spans
-from ridestitch.operators.spans import merge_spans
+from ridestitch.operators.sessions import SESSION_INPUT, describe, summarize
 from ridestitch.runtime import persisted
+from ridestitch.schemas import SESSION_VERSION
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.exports import copy_order, message_copies
 from ridestitch.sources.tables import spread
 
+HandOver = Callable[[DataFrame, DataFrame], None]
+"""Gets the summaries of all sessions, and the `message_id` of every message that was read."""
+
 
 def backfill(
-    live: DataFrame, exported: DataFrame, dataset: Dataset, policy: SessionPolicy = DEFAULT_POLICY
+    live: DataFrame,
+    exported: DataFrame,
+    dataset: Dataset,
+    policy: SessionPolicy = DEFAULT_POLICY,
+    loaded_at: datetime | None = None,
+    hand_over: HandOver | None = None,
 ) -> None:
     """Replace the dataset's errors and sessions by those of the live and exported messages.
 
-    Each message_id counts once and nothing is late. A session counts as ingested when its last
-    message arrived, so a rerun on any day gives the same tables, down to their partitions.
+    Each message_id counts once and nothing is late. Rows are ingested at `loaded_at`, by default
+    now, so their retention starts then however old the messages are. A session that is stored
+    already keeps its time, so a second run leaves the same tables, down to their partitions.
+
+    `RideJob.take_over` as `hand_over` lets a live job carry on from here.
     """
+    now = F.lit(loaded_at or datetime.now(timezone.utc))
     # Parsed before the copies are brought together, the text of valid messages is never shuffled.
     copies = without_valid_text(check_messages(spread(message_copies(live, exported)))).select(
         "message_id", "exported", "arrived_at", "value", "error_message", *SESSION_INPUT
     )
     with persisted(keep_least(copies, ["message_id"], copy_order())) as checked:
-        dataset.errors.overwrite(refused(checked).hint("rebalance"))
-        spans = event_spans(accepted(checked), policy, F.col("arrived_at").alias("ingested_at"))
-        summaries = merge_spans(spans, ["ride_id"], {**MEASURES, "ingested_at": F.max})
-        final = F.lit(ON_TIME).alias("trigger_info")
-        dataset.sessions.overwrite(describe(summaries, policy, final, "ingested_at"))
+        dataset.errors.overwrite(refused(checked).withColumn("ingested_at", now))
+        summaries = summarize(accepted(checked), policy)
+        sessions = describe(summaries, policy, F.lit(ON_TIME).alias("trigger_info"))
+        stored = dataset.sessions.read().select(*SESSION_VERSION.names, "ingested_at")
+        dated = sessions.join(stored, SESSION_VERSION.names, "left")
+        dataset.sessions.overwrite(dated.withColumn("ingested_at", F.coalesce("ingested_at", now)))
+        if hand_over:
+            hand_over(summaries, checked.select("message_id"))

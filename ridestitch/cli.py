@@ -8,18 +8,22 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestitch.batch.backfill import backfill
+from ridestitch.batch.repairs import SessionRepairs
 from ridestitch.batch.retries import retry_errors
 from ridestitch.config import DEFAULT_POLICY, SessionPolicy
 from ridestitch.plans.catalog import all_queries
-from ridestitch.runtime import CHECKPOINT_SETTING
-from ridestitch.schemas import EXPORTED_MESSAGE, MESSAGE
+from ridestitch.runtime import CHECKPOINT_SETTING, is_cluster
+from ridestitch.schemas import EXPORTED_MESSAGE, MESSAGE, UNMARKED_MESSAGE
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sinks.parquet import write_parquet
 from ridestitch.sinks.session_tables import PLAIN_NAME
 from ridestitch.sources.streams import FileFeed, kafka_messages
 from ridestitch.streaming.ride_job import RideJob
+from ridestitch.streaming.timed_job import TimedRideJob, Timers
+from ridestitch.streaming.watermarks import Derivation
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -47,8 +51,12 @@ def _start_application(job: str) -> SparkSession:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     checkpoint = options.checkpoint or _default_checkpoint(spark, options)
-    derive_watermark = options.derive_watermark or options.source_format == "kafka"
-    job = RideJob(_dataset(spark, options), checkpoint, _policy(options), derive_watermark)
+    dataset, rules = _dataset(spark, options), (_policy(options), _derivation(options))
+    timers = Timers(options.quiet_seconds, options.late_hold_seconds)
+    if timers == Timers():
+        job = RideJob(dataset, checkpoint, *rules)
+    else:
+        job = TimedRideJob(dataset, checkpoint, timers, *rules)
     every_seconds = options.trigger_seconds if options.until == "stopped" else None
     job.start(_messages(spark, options), every_seconds).awaitTermination()
     if options.until == "end-of-input":
@@ -58,16 +66,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     live = spark.read.schema(MESSAGE).parquet(options.source)
     exported = spark.read.schema(EXPORTED_MESSAGE).parquet(options.backlog)
-    backfill(live, exported, _dataset(spark, options), _policy(options))
+    dataset, policy, hand_over = _dataset(spark, options), _policy(options), None
+    if options.cut_over:
+        live = live.where(F.col("received_at") < F.lit(options.cut_over))
+        checkpoint = options.checkpoint or _default_checkpoint(spark, options)
+        hand_over = RideJob(dataset, checkpoint, policy).take_over
+    backfill(live, exported, dataset, policy, options.loaded_at, hand_over)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
     dataset = _dataset(spark, options)
-    dataset.sessions.expire(options.as_of or datetime.now(timezone.utc).date())
+    dataset.tidy(options.as_of or datetime.now(timezone.utc).date())
     for path in dataset.unused_paths():
         print(path)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    dataset = _dataset(spark, options)
+    SessionRepairs(dataset.sessions, _policy(options)).run(dataset.errors.read())
+
+
 def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
     errors = _dataset(spark, options).errors.read()
     retry_errors(errors, f"{options.output}/recovered", f"{options.output}/still_failing")
@@ -84,19 +102,28 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.source_format == "kafka":
         servers, _, topic = options.source.rpartition("/")
-        return kafka_messages(spark, servers, topic)
-    feed = FileFeed(options.source, MESSAGE, options.files_per_batch, options.source_format)
+        return kafka_messages(spark, servers, topic, options.records_per_batch)
+    schema = UNMARKED_MESSAGE if options.derive_watermark else MESSAGE
+    feed = FileFeed(options.source, schema, options.files_per_batch, options.source_format)
     return feed.stream(spark)
 
 
+def _derivation(options: argparse.Namespace) -> Derivation | None:
+    if options.derive_watermark or options.source_format == "kafka":
+        return Derivation(options.trigger_seconds, options.cap_at_arrival)
+    return None
+
+
 def _dataset_path(spark: SparkSession, options: argparse.Namespace) -> str:
     warehouse = options.warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    if not options.warehouse and warehouse.startswith("file:") and is_cluster(spark):
+        raise RuntimeError(f"{warehouse} is local to one machine; name a shared --warehouse")
     return f"{warehouse.rstrip('/')}/{options.dataset}"
 
 
 def _dataset(spark: SparkSession, options: argparse.Namespace) -> Dataset:
     path = _dataset_path(spark, options)
-    return Dataset(spark, path, options.sessions_table, options.errors_table)
+    return Dataset(spark, path, options.sessions_table, options.errors_table, options.dataset)
 
 
 def _default_checkpoint(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -124,9 +151,17 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     batch.set_defaults(run=_backfill)
     batch.add_argument("--source", required=True, help="Parquet files of live deliveries")
     batch.add_argument("--backlog", required=True, help="Parquet files exported from the broker")
+    batch.add_argument("--loaded-at", type=_instant, help="when retention starts (default: now)")
+    batch.add_argument(
+        "--cut-over",
+        type=_instant,
+        help="read deliveries before this time, and prepare a new stream to go on from them",
+    )
     _add_policy_options(batch)
+    for job in (stream, batch):
+        job.add_argument("--checkpoint", help=f"of the stream (default: in {CHECKPOINT_SETTING})")
 
-    expire = jobs.add_parser("expire", help="expire old partitions and list the unused folders")
+    expire = jobs.add_parser("expire", help="expire sessions, compact errors, list unused paths")
     expire.set_defaults(run=_expire)
     expire.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
 
@@ -134,7 +169,11 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     retry.set_defaults(run=_retry)
     retry.add_argument("--output", required=True, help="a new folder for the two outcomes")
 
-    for job in (stream, batch, expire, retry):
+    repair = jobs.add_parser("repair", help="merge the recoverable errors into the sessions")
+    repair.set_defaults(run=_repair)
+    _add_policy_options(repair)
+
+    for job in (stream, batch, expire, retry, repair):
         _add_destination_options(job)
 
     query = jobs.add_parser("query", help="run a ready-made query over a data folder")
@@ -147,12 +186,25 @@ def _add_stream_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--source", required=True, help="a folder of files, or HOST:PORT/TOPIC")
     job.add_argument("--source-format", choices=["parquet", "json", "kafka"], default="parquet")
     job.add_argument("--files-per-batch", type=_positive, help="default: by size")
+    job.add_argument("--records-per-batch", type=_positive, help="for Kafka (default: by cores)")
     job.add_argument(
         "--derive-watermark",
         action="store_true",
-        help="use the newest event time so far, for a source without a watermark",
+        help="use the newest event time of earlier triggers, for a source without a watermark",
+    )
+    job.add_argument(
+        "--cap-at-arrival",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="keep event times in the future from moving a derived watermark",
+    )
+    job.add_argument("--quiet-seconds", type=_positive, help="end sessions after this much silence")
+    job.add_argument(
+        "--late-hold-seconds",
+        type=_not_negative,
+        default=0,
+        help="hold late corrections back, so that close ones are written once (default: 0)",
     )
-    job.add_argument("--checkpoint", help=f"default: a folder in {CHECKPOINT_SETTING}")
     job.add_argument(
         "--until",
         choices=["stopped", "caught-up", "end-of-input"],
@@ -199,6 +251,11 @@ def _name(text: str) -> str:
     return text
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _not_negative(text: str) -> int:
     if not text.isdecimal():
         raise argparse.ArgumentTypeError("must be a whole number, 0 or more")

@@ -1,28 +1,52 @@
 """The live job and its batch counterpart, end to end."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestitch import cli
 from ridestitch.batch.backfill import backfill
 from ridestitch.config import LATE
-from ridestitch.runtime import new_workspace
-from ridestitch.schemas import ARRIVAL, SESSION_VERSION
+from ridestitch.runtime import checkpointed, new_workspace
+from ridestitch.schemas import ARRIVAL, SESSION_VERSION, UNMARKED_MESSAGE
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import replay, stream_table
 from ridestitch.sources.tables import read_table
 from ridestitch.streaming.deliveries import DeadLetters
 from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.ride_job import RideJob
+from ridestitch.streaming.timed_job import firing_log
+from ridestitch.streaming.watermarks import Derivation
 
 
 def _session_rows(dataset: Dataset) -> DataFrame:
     return dataset.sessions.read().select("dest_table", *SESSION_VERSION.names)
 
 
-def _job_in(spark: SparkSession, workspace: str) -> RideJob:
+def _job_in(spark: SparkSession, workspace: str, derivation: Derivation | None = None) -> RideJob:
     """The job as a freshly started process finds it in `workspace`."""
-    return RideJob(Dataset(spark, f"{workspace}/dataset"), f"{workspace}/checkpoint")
+    dataset = Dataset(spark, f"{workspace}/dataset")
+    return RideJob(dataset, f"{workspace}/checkpoint", derivation=derivation)
+
+
+def _run_command(spark: SparkSession, data_dir: str, dataset: str, **settings: int) -> Dataset:
+    """Run the `stream` command on the recorded messages, into a new warehouse."""
+    warehouse = new_workspace(spark, "stream-command")
+    with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
+        options = {
+            "source": feed.path,
+            "files_per_batch": feed.files_per_batch,
+            "warehouse": warehouse,
+            "dataset": dataset,
+            "sessions_table": "sessions",
+            "errors_table": "errors",
+            "until": "end-of-input",
+            **settings,
+        }
+        words = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        cli.main(["stream", *words], spark)
+    return Dataset(spark, f"{warehouse}/{dataset}", name=dataset)
 
 
 def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,23 +97,40 @@ def ride_stream_job_options(
     """The session tables of a named dataset after the live job was run from its command line.
 
     It shows a deployment with settings of its own. Without a late wait no version is ever LATE.
+    The rows are read through the catalog, as from `fleet.sessions_a`.
     """
-    warehouse = new_workspace(spark, "ride-job-options")
-    with replay(read_table(spark, data_dir, "ride_messages"), ARRIVAL) as feed:
-        options = {
-            "source": feed.path,
-            "files-per-batch": feed.files_per_batch,
-            "warehouse": warehouse,
-            "dataset": dataset,
-            "sessions-table": "sessions",
-            "errors-table": "errors",
-            "gap-seconds": gap_seconds,
-            "late-seconds": late_seconds,
-            "until": "end-of-input",
-        }
-        cli.main(["stream", *[f"--{name}={value}" for name, value in options.items()]], spark)
-    rows = _session_rows(Dataset(spark, f"{warehouse}/{dataset}"))
-    return rows.withColumn("dest_table", F.concat(F.lit(f"{dataset}."), "dest_table"))
+    settings = {"gap_seconds": gap_seconds, "late_seconds": late_seconds}
+    tables = _run_command(spark, data_dir, dataset, **settings).sessions
+    return tables.read_by_name().select("dest_table", *SESSION_VERSION.names)
+
+
+def ride_stream_job_derived_watermark(
+    spark: SparkSession, data_dir: str, derivation: Derivation = Derivation()
+) -> DataFrame:
+    """The session tables after the live job has run on a source without a watermark, like Kafka.
+
+    A message is judged by the newest event time of the 5-second intervals before its own.
+    """
+    job = _job_in(spark, new_workspace(spark, "ride-job-derived"), derivation)
+    messages = read_table(spark, data_dir, "ride_messages").select(*UNMARKED_MESSAGE.names)
+    with replay(messages, ARRIVAL) as feed:
+        job.run_to_end(feed.stream(spark))
+    return _session_rows(job.dataset)
+
+
+def ride_stream_job_timers(
+    spark: SparkSession,
+    data_dir: str,
+    quiet_seconds: int = 60,
+    late_hold_seconds: int = 10,
+    dataset: str = "fleet_with_timers",
+) -> DataFrame:
+    """When and why the live job fires ON_TIME and LATE panes if it also runs on timers.
+
+    A quiet feed then ends its sessions, and late corrections are written after a hold.
+    """
+    settings = {"quiet_seconds": quiet_seconds, "late_hold_seconds": late_hold_seconds}
+    return firing_log(_run_command(spark, data_dir, dataset, **settings)).read()
 
 
 def ride_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +144,28 @@ def ride_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _session_rows(dataset)
 
 
+def backfill_handover_job(
+    spark: SparkSession,
+    data_dir: str,
+    cut_over: datetime = datetime(2025, 3, 31, 11, 15, tzinfo=timezone.utc),
+) -> DataFrame:
+    """The session tables after a backfill up to `cut_over`, and the live job from there on.
+
+    Rides under way stay whole. `backfill_events` is a row's count before the live job started.
+    """
+    job = _job_in(spark, new_workspace(spark, "handover"))
+    messages = read_table(spark, data_dir, "ride_messages")
+    exported = read_table(spark, data_dir, "backlog_messages")
+    is_history = F.col("received_at") < F.lit(cut_over)
+    backfill(messages.where(is_history), exported, job.dataset, hand_over=job.take_over)
+    counts = job.dataset.sessions.read().select("session_id", "count_events")
+    counts = checkpointed(counts.withColumnRenamed("count_events", "backfill_events"))
+    with replay(messages.where(~is_history), ARRIVAL) as feed:
+        job.run_to_end(feed.stream(spark))
+    rows = _session_rows(job.dataset)
+    return rows.join(counts, "session_id", "left").select(*rows.columns, "backfill_events")
+
+
 def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors table after a stream has appended its refused messages to the stored ones.
 

@@ -7,7 +7,7 @@ from ridestitch.operators.sessions import SESSION_INPUT
 from ridestitch.runtime import new_job_folders
 from ridestitch.schemas import ARRIVAL, SESSION_VERSION
 from ridestitch.sinks.session_tables import SessionTables
-from ridestitch.sources.streams import replay, stream_table
+from ridestitch.sources.streams import deal, replay, stream_table
 from ridestitch.sources.tables import read_table
 from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
 from ridestitch.streaming.jobs import StreamJob
@@ -15,9 +15,12 @@ from ridestitch.streaming.pane_logs import LatePaneLog, PaneLog, WallClockPaneLo
 from ridestitch.streaming.ride_job import SessionUpserts
 
 
+def _live_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ride_events").select(*ARRIVAL, "watermark", *SESSION_INPUT)
+
+
 def _run_on_events(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
-    events = read_table(spark, data_dir, "ride_events")
-    with replay(events.select(*ARRIVAL, "watermark", *SESSION_INPUT), ARRIVAL) as feed:
+    with replay(_live_events(spark, data_dir), ARRIVAL) as feed:
         job.run_to_end(feed.stream(spark))
 
 
@@ -41,13 +44,18 @@ def late_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.log.read()
 
 
-def live_pane_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_pane_firings(
+    spark: SparkSession, data_dir: str, triggers: int = 20, trigger_seconds: float = 1
+) -> DataFrame:
     """Panes fired by the wall clock. Which fire depends on timing; each session's last does not.
 
     This is how an endless feed is best served: one pane covers all that came since the one before.
+    The recorded events arrive in equal shares over `triggers` triggers, and the clock runs on until
+    the last hold has run out.
     """
     job = WallClockPaneLog(spark, *new_job_folders(spark, "wall-clock-panes"))
-    _run_on_events(job, spark, data_dir)
+    with replay(_live_events(spark, data_dir), ARRIVAL, triggers, most_batches=triggers) as feed:
+        job.run_until_drained(feed.stream(spark), trigger_seconds)
     return job.log.read()
 
 
@@ -69,7 +77,7 @@ def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = HourlySessions(spark, *new_job_folders(spark, "hourly-sessions"))
     job.run_to_end(stream_table(spark, data_dir, "ride_messages"))
-    return job.totals.read()
+    return job.read()
 
 
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +87,6 @@ def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset, checkpoint = new_job_folders(spark, "stream-upsert")
     job = SessionUpserts(SessionTables(spark, dataset), checkpoint)
-    changes = read_table(spark, data_dir, "session_changes")
-    with replay(changes, ["ingested_at", "change_id"], least_batches=3) as feed:
+    with deal(read_table(spark, data_dir, "session_changes"), batches=3) as feed:
         job.run_to_end(feed.stream(spark))
     return job.tables.read().select("dest_table", *SESSION_VERSION.names, sequence_number())

@@ -1,15 +1,24 @@
-"""Jobs that load, merge, expire and compact the session tables and their change log."""
+"""Jobs that load, merge, repair, publish, expire and compact a dataset's tables and its log."""
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestitch.batch.change_log import MUTATION, change_log, compact, publish_feed, read_feed
+from ridestitch.batch.repairs import SessionRepairs
+from ridestitch.config import HOUR
+from ridestitch.functions.clock import floor_div
+from ridestitch.functions.versions import is_partial
+from ridestitch.operators.parsing import parse_messages
 from ridestitch.runtime import checkpointed, new_workspace
-from ridestitch.schemas import SESSION_CHANGE, SESSION_VERSION
+from ridestitch.schemas import BIGINT, DATE, SESSION_CHANGE, SESSION_VERSION, record
+from ridestitch.sinks.batches import BatchId
+from ridestitch.sinks.dataset import Dataset
+from ridestitch.sinks.errors import ErrorTable
 from ridestitch.sinks.session_tables import SessionTables
-from ridestitch.sources.tables import read_table
+from ridestitch.sources.tables import read_table, spread
 
 
 def _loaded_tables(spark: SparkSession, data_dir: str, purpose: str) -> SessionTables:
@@ -44,7 +53,6 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = _loaded_tables(spark, data_dir, "session-upsert")
     tables.apply(read_table(spark, data_dir, "session_changes"))
-    tables.merge_pending()
     return tables.read().select("dest_table", "ingest_day", *SESSION_VERSION.names)
 
 
@@ -83,7 +91,7 @@ def change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     The feed is for a warehouse that does the upserts itself.
     """
     feed = new_workspace(spark, "change-sequence")
-    publish_feed(read_table(spark, data_dir, "session_changes"), feed)
+    publish_feed(read_table(spark, data_dir, "session_changes"), feed, BatchId("recorded"))
     return read_feed(spark, feed).select(*MUTATION.names)
 
 
@@ -97,3 +105,90 @@ def change_log_compaction(
     log.append(read_table(spark, data_dir, "session_changes"))
     compact(log, cut_off)
     return log.read().select(*SESSION_CHANGE.names)
+
+
+def session_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table rows of the rides for which events were recovered from the stored errors.
+
+    The events are merged into the stored sessions, and `outcome` says what that did to each row.
+    """
+    tables = _loaded_tables(spark, data_dir, "session-repair")
+    repairs = SessionRepairs(tables)
+    repairs.run(read_table(spark, data_dir, "stored_errors"))
+    repaired = tables.read().join(repairs.outcomes(), "session_id")
+    return repaired.select("dest_table", *SESSION_VERSION.names, "outcome")
+
+
+def dataset_catalog_job(
+    spark: SparkSession, data_dir: str, name: str = "fleet", as_of: date = date(2025, 4, 2)
+) -> DataFrame:
+    """What a SQL reader finds under each table's name after a load, an upsert and an expiry.
+
+    The tables are published in the database `name` of the session's catalog.
+    """
+    dataset = Dataset(spark, new_workspace(spark, "dataset-catalog"), name=name)
+
+    def census(stage: str) -> DataFrame:
+        counts = _census(dataset, name).select(F.lit(stage).alias("stage"), "*")
+        return counts.where(F.col("row_count") > 0)
+
+    dataset.errors.append(read_table(spark, data_dir, "stored_errors"))
+    dataset.sessions.apply(read_table(spark, data_dir, "stored_sessions"))
+    stages = [census("loaded")]
+    dataset.sessions.apply(read_table(spark, data_dir, "session_changes"))
+    stages.append(census("merged"))
+    dataset.sessions.expire(as_of)
+    return reduce(DataFrame.union, stages, census("expired"))
+
+
+def _census(dataset: Dataset, name: str) -> DataFrame:
+    """Totals per table, of the rows that its name shows at this moment."""
+    rows, errors_name = F.count("*").alias("row_count"), f"{name}.{dataset.errors.name}"
+    errors = dataset.spark.table(errors_name).agg(F.lit(errors_name).alias("table_name"), rows)
+    sessions = dataset.sessions.read_by_name().groupBy(F.col("dest_table").alias("table_name"))
+    totals = sessions.agg(
+        rows,
+        F.sum("count_events").alias("event_total"),
+        F.count_if(is_partial()).alias("partial_rows"),
+        F.min("ingest_day").alias("oldest_day"),
+    )
+    return checkpointed(totals.unionByName(errors, allowMissingColumns=True))
+
+
+def error_table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    first_unfinished: date = date(2025, 4, 1),
+    hours_per_append: int = 6,
+) -> DataFrame:
+    """Per ingestion day, what the errors table holds after its finished days were compacted.
+
+    The refused messages are appended period by period. Afterwards the first append is sent again,
+    as a writer would after a stop, which must add nothing.
+    """
+    table = ErrorTable(spark, new_workspace(spark, "error-compaction"))
+    errors = parse_messages(spread(read_table(spark, data_dir, "ride_messages"))).errors
+    errors = checkpointed(errors.withColumnRenamed("received_at", "ingested_at").hint("rebalance"))
+    period = floor_div(F.unix_micros("ingested_at"), hours_per_append * HOUR)
+    periods = sorted(number for (number,) in errors.select(period).distinct().collect())
+
+    def append(numbers: list[int]) -> None:
+        for number in numbers:
+            table.append(errors.where(period == number), BatchId("recorded", number - periods[0]))
+
+    append(periods)
+    before = table.files_per_day()
+    table.compact(first_unfinished)
+    append(periods[:1])
+    files = spark.createDataFrame(
+        [(day, before[day], after) for day, after in table.files_per_day().items()],
+        record(ingest_day=DATE, files_before=BIGINT, files_after=BIGINT),
+    )
+    days = table.storage.read().groupBy("ingest_day")
+    return days.agg(
+        F.count("*").alias("error_rows"),
+        F.count_distinct("input_data").alias("distinct_inputs"),
+        F.zeroifnull(F.sum(F.octet_length("input_data"))).alias("input_bytes"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    ).join(files, "ingest_day")

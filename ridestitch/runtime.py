@@ -17,6 +17,11 @@ MEGABYTE = 1 << 20
 Built = TypeVar("Built")
 
 
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether executors may run on other machines, and so cannot see local folders."""
+    return not spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and working tables.
 
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if is_cluster(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ridestitch-")
     if not context.getCheckpointDir():

@@ -54,6 +54,9 @@ ARRIVAL = ("received_at", "message_id")
 
 MESSAGE = record(ENVELOPE, value=STRING)
 
+# A message of a source that reports no watermark.
+UNMARKED_MESSAGE = StructType([field for field in MESSAGE if field.name != "watermark"])
+
 RIDE_EVENT = record(ENVELOPE, PAYLOAD)
 
 EXPORTED_MESSAGE = record(

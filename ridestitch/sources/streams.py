@@ -20,11 +20,14 @@ _SMALLEST_FILE = MEGABYTE // 4
 _BATCH_BYTES_PER_CORE = 64 * MEGABYTE
 _MOST_FILES = 50_000
 _MOST_UNORDERED_BATCHES = 16
+_KAFKA_RECORDS_PER_CORE = 250_000
+# By default Spark passes over files that are a week older than the newest, without an error.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
 class FileFeed:
-    """A folder into which files are dropped; they are read oldest first."""
+    """A folder into which files are dropped; each is read once, however old, oldest first."""
 
     path: str
     schema: StructType
@@ -35,6 +38,7 @@ class FileFeed:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream. By default a micro-batch is about one task's worth per core."""
         reader = spark.readStream.format(self.file_format).schema(self.schema)
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -55,16 +59,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 2) -> Iterator[FileFeed]:
+def replay(
+    rows: DataFrame, order: Sequence[str], least_batches: int = 2, most_batches: float = math.inf
+) -> Iterator[FileFeed]:
     """Offer recorded rows as a feed whose micro-batches follow each other in `order`.
 
     The rows are range-partitioned into files in the shared folder, where they stay for the length
-    of the block. A micro-batch has a bounded size, so a large table gives many of them.
+    of the block. A micro-batch has a bounded size, so a large table gives many of them, unless
+    `most_batches` says otherwise.
     """
     spark = rows.sparkSession
     size = estimated_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    batches = max(least_batches, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
+    batches = max(least_batches, min(math.ceil(size / cores / _BATCH_BYTES_PER_CORE), most_batches))
     # Beyond that many files they grow instead; Spark reads a large one with several tasks.
     files = min(_MOST_FILES, size // _SMALLEST_FILE)
     files_per_batch = max(1, min(cores, files // batches))
@@ -80,6 +87,20 @@ def replay(rows: DataFrame, order: Sequence[str], least_batches: int = 2) -> Ite
         workspace.discard(["staged"])
 
 
+@contextmanager
+def deal(rows: DataFrame, batches: int) -> Iterator[FileFeed]:
+    """Offer recorded rows as a feed of about `batches` micro-batches in no order, unshuffled."""
+    workspace = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "deal"))
+    workspace.claim(["staged"])
+    try:
+        dealt = rows.withColumn("hand", F.pmod(F.hash(*rows.columns), F.lit(batches)))
+        write_parquet(dealt, f"{workspace.path}/staged", ["hand"])
+        files_per_batch = max(len(workspace.glob("staged/hand=*/part-*")) // batches, 1)
+        yield FileFeed(f"{workspace.path}/staged", dealt.schema, files_per_batch)
+    finally:
+        workspace.discard(["staged"])
+
+
 def _release_in_order(workspace: Folder, parts: list[str]) -> None:
     """Make the files' modification times follow their ranges, as the file source reads by age.
 
@@ -93,14 +114,22 @@ def _release_in_order(workspace: Folder, parts: list[str]) -> None:
         workspace.set_modified(name, (start + number) * 1000)
 
 
-def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The messages of a Kafka topic. Needs Spark's Kafka connector on the class path."""
+def kafka_messages(
+    spark: SparkSession, servers: str, topic: str, records_per_batch: int | None = None
+) -> DataFrame:
+    """The messages of a Kafka topic. Needs Spark's Kafka connector on the class path.
+
+    A backlog is worked off in micro-batches of `records_per_batch`, by default a task's worth for
+    each core.
+    """
+    by_cores = spark.sparkContext.defaultParallelism * _KAFKA_RECORDS_PER_CORE
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("includeHeaders", "true")
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", records_per_batch or by_cores)
         .load()
     )
     return from_kafka_records(records)

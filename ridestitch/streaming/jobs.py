@@ -4,9 +4,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridestitch.runtime import settings
+from ridestitch.runtime import is_cluster, settings
 from ridestitch.sinks.batches import BatchId
 
 # RocksDB keeps state on disk, so it may outgrow the executors' memory. Merging session windows
@@ -24,9 +25,8 @@ _LEAST_CLUSTER_PARTITIONS = 200
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for a stream. Its state keeps the partitions of the first start for good."""
-    context = spark.sparkContext
-    least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
-    partitions = max(least, context.defaultParallelism)
+    least = _LEAST_CLUSTER_PARTITIONS if is_cluster(spark) else 1
+    partitions = max(least, spark.sparkContext.defaultParallelism)
     return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
 
@@ -85,6 +85,22 @@ class MicroBatchJob(StreamJob):
         return self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
 
 
+class ClockedJob(MicroBatchJob):
+    """A job with timers. Its rows have `triggered_at`, the wall-clock time of their micro-batch."""
+
+    def start(self, source: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
+        """An endless feed gets an empty row per trigger, so that timers fire while it is idle."""
+        if every_seconds is not None:
+            ticks = source.sparkSession.readStream.format("rate-micro-batch")
+            ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()
+            source = source.unionByName(ticks, allowMissingColumns=True)
+        return super().start(source, every_seconds)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Add `triggered_at`, which the replay of a micro-batch keeps."""
+        return source.withColumn("triggered_at", F.current_timestamp())
+
+
 class RecoveryDrill(MicroBatchJob):
     """Runs `job` and breaks it off once it has handled `batches` micro-batches.
 

@@ -5,7 +5,6 @@ All three jobs take typed ride events in micro-batches that follow each other by
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ridestitch.config import DEFAULT_POLICY, EARLY, LATE, ON_TIME, SessionPolicy
 from ridestitch.operators.late_holds import HELD_PANE, hold_late_panes
@@ -22,7 +21,7 @@ from ridestitch.operators.spans import merge_spans
 from ridestitch.runtime import persisted
 from ridestitch.schemas import BIGINT, SESSION_VERSION, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
-from ridestitch.streaming.jobs import MicroBatchJob
+from ridestitch.streaming.jobs import ClockedJob, MicroBatchJob
 from ridestitch.streaming.state import CarriedRows, OpenSessions, latest
 
 TIMED_VERSION = record(SESSION_VERSION, fired_at=TIMESTAMP)
@@ -116,7 +115,7 @@ class LatePaneLog(MicroBatchJob):
         self.log.append(describe(panes, self._policy, *firing), batch)
 
 
-class WallClockPaneLog(MicroBatchJob):
+class WallClockPaneLog(ClockedJob):
     """Logs at most one pane per session and trigger, for whatever arrived since its last one.
 
     EARLY panes fire with the trigger that brings their events, ON_TIME panes when the watermark
@@ -136,26 +135,30 @@ class WallClockPaneLog(MicroBatchJob):
         carried = record(HELD_PANE, new_events=BIGINT)
         self._state = CarriedRows(spark, checkpoint, "sessions_and_timers", carried)
         self._policy = policy
-
-    def start(self, source: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
-        """An endless feed gets an empty row per trigger, so held panes fire while it is idle."""
-        if every_seconds is not None:
-            ticks = source.sparkSession.readStream.format("rate-micro-batch")
-            ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()
-            source = source.unionByName(ticks, allowMissingColumns=True)
-        return super().start(source, every_seconds)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """Add `triggered_at`, the wall-clock time of the micro-batch, which a replay keeps."""
-        return source.withColumn("triggered_at", F.current_timestamp())
+        self._is_drained = False
+
+    def run_until_drained(self, source: DataFrame, every_seconds: float) -> None:
+        """Run on an input that is complete, until a trigger finds no event and no pane on hold."""
+        query = self.start(source, every_seconds)
+        try:
+            while not self._is_drained and not query.awaitTermination(every_seconds):
+                pass
+        finally:
+            query.stop()
+        if self._is_drained:
+            self.finish()
 
     def process(self, events: DataFrame, batch: BatchId) -> None:
         """Handle one trigger, with or without events."""
         policy = self._policy
         watermark, now = latest(events, "watermark", "triggered_at")
-        nothing_to_do = now is None or (watermark is None and self._state.read().isEmpty())
-        if nothing_to_do or self._state.has(batch):
+        if now is None or self._state.has(batch):
             return
+        if watermark is None:
+            (next_due,) = self._state.read().agg(F.min("due")).first()
+            self._is_drained = next_due is None
+            if self._is_drained or next_due > now:
+                return
         spans = admitted_spans(events, policy, F.lit(1).alias("new_events"))
         together = spans.unionByName(self._state.read(), allowMissingColumns=True)
         measures = {**LIVE_MEASURES, "new_events": F.sum, "due": F.min}

@@ -1,6 +1,8 @@
 """The live job: raw messages in, errors appended and sessions upserted."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Row
@@ -18,13 +20,15 @@ from ridestitch.operators.parsing import (
 )
 from ridestitch.operators.sessions import SESSION_INPUT, admitted_spans, describe
 from ridestitch.runtime import persisted
-from ridestitch.sinks.batches import BatchId
+from ridestitch.schemas import ARRIVAL, BIGINT, record
+from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sinks.session_tables import SessionTables
 from ridestitch.streaming.jobs import MicroBatchJob
 from ridestitch.streaming.state import OpenSessions
+from ridestitch.streaming.watermarks import Derivation, DerivedWatermark
 
-_NEEDED = ("received_at", "watermark", "value", "error_message", *SESSION_INPUT)
+_NEEDED = (*ARRIVAL, "watermark", "value", "error_message", *SESSION_INPUT)
 
 _log = logging.getLogger(__name__)
 
@@ -34,10 +38,9 @@ class RideJob(MicroBatchJob):
 
     The tables keep only the greatest version of a session, so of the versions that it goes through
     within one micro-batch only the last is written. That takes no per-event step: the whole job
-    runs inside the JVM. Once a day the job also expires old partitions.
+    runs inside the JVM. Once a day the job also expires old sessions and compacts the errors.
 
-    For a source that reports no watermark, `derive_watermark` uses the newest event time of the
-    earlier micro-batches instead.
+    For a source that reports no watermark, `derivation` says how to work one out.
     """
 
     def __init__(
@@ -45,61 +48,78 @@ class RideJob(MicroBatchJob):
         dataset: Dataset,
         checkpoint: str,
         policy: SessionPolicy = DEFAULT_POLICY,
-        derive_watermark: bool = False,
+        derivation: Derivation | None = None,
     ) -> None:
         super().__init__(checkpoint)
+        spark = dataset.spark
         self.dataset = dataset
-        self.open_sessions = OpenSessions(dataset.spark, checkpoint, policy)
+        self.open_sessions = OpenSessions(spark, checkpoint, policy)
         self._policy = policy
-        self._derive_watermark = derive_watermark
-        self._expired_on: date | None = None
+        self._derived = DerivedWatermark(spark, checkpoint, derivation) if derivation else None
+        self._backfilled = BatchTable(spark, f"{checkpoint}/backfilled", record(message_id=BIGINT))
+        self._tidied_on: date | None = None
+
+    def take_over(self, sessions: DataFrame, message_ids: DataFrame) -> None:
+        """Before the first start, go on from a backfill's sessions and skip what it has read."""
+        self._backfilled.overwrite(message_ids.sortWithinPartitions("message_id"))
+        self.open_sessions.adopt(sessions)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         """Write the errors and session versions of one micro-batch, then save the open sessions."""
         if self.open_sessions.table.has(batch):
             return
-        if self._derive_watermark:
-            reached = F.timestamp_micros(F.lit(self.open_sessions.watermark()))
-            rows = rows.withColumn("watermark", reached)
-        with persisted(without_valid_text(check_messages(rows)).select(*_NEEDED)) as checked:
+        with self._intake(rows, batch) as (checked, watermark):
+            if watermark is not None:
+                spans = admitted_spans(accepted(checked), self._policy)
+                with self.open_sessions.advance(spans, watermark, batch) as versions:
+                    self._upsert(versions)
+
+    def finish(self) -> None:
+        """Declare the input ended: open sessions fire their ON_TIME versions and close."""
+        self.open_sessions.close_all(lambda versions, batch: self._upsert(versions))
+
+    @contextmanager
+    def _intake(self, rows: DataFrame, batch: BatchId) -> Iterator[tuple[DataFrame, int | None]]:
+        """Append the refused messages. Yields all as checked, and their greatest watermark."""
+        messages = self._marked(self._not_backfilled(rows), batch)
+        with persisted(without_valid_text(check_messages(messages)).select(*_NEEDED)) as checked:
             tally = self._tally(checked)
             if tally.unmarked:
                 raise ValueError(f"{tally.unmarked} messages have no watermark; derive one instead")
-            if not tally.messages:
-                return
             if tally.refused:
-                self.dataset.errors.append(refused(checked).hint("rebalance"), batch)
-            spans = admitted_spans(accepted(checked), self._policy)
-            with self.open_sessions.advance(spans, tally.watermark, batch) as versions:
-                self._upsert(versions)
+                self.dataset.errors.append(refused(checked), batch)
+            yield checked, tally.watermark
         counts = tally.messages, tally.refused, tally.too_late
         _log.info("batch %d: %d messages, %d refused, %d too late", batch.number, *counts)
 
-    def finish(self) -> None:
-        """Declare the input ended: open sessions fire their ON_TIME versions and close."""
-        self.open_sessions.close_all(lambda versions, batch: self._upsert(versions))
-        self.dataset.sessions.merge_pending()
+    def _marked(self, messages: DataFrame, batch: BatchId) -> DataFrame:
+        """The messages with the watermark that each is judged by."""
+        return self._derived.mark(messages, batch) if self._derived else messages
+
+    def _not_backfilled(self, messages: DataFrame) -> DataFrame:
+        if not self._backfilled.batches():
+            return messages
+        # The stored ids are sorted, so the range of the batch's ids prunes their scan.
+        least, greatest = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        read = self._backfilled.read().where(F.col("message_id").between(least, greatest))
+        again = read.join(messages.select("message_id"), "message_id", "left_semi")
+        return messages.join(again, "message_id", "left_anti")
 
     def _upsert(self, versions: DataFrame) -> None:
-        if not versions.isEmpty():
-            self.dataset.sessions.upsert(describe(versions, self._policy, "trigger_info"))
+        self.dataset.sessions.upsert(describe(versions, self._policy, "trigger_info"))
         today = datetime.now(timezone.utc).date()
-        if today != self._expired_on:
-            self.dataset.sessions.expire(today)
-            self._expired_on = today
+        if today != self._tidied_on:
+            self.dataset.tidy(today)
+            self._tidied_on = today
 
     def _tally(self, checked: DataFrame) -> Row:
         """What becomes of a micro-batch's messages, and the watermark after them."""
-        watermark, is_valid = F.col("watermark"), ~is_refused()
-        if self._derive_watermark:
-            # A meter whose clock runs ahead must not make everyone else late.
-            watermark = F.greatest(watermark, F.when(is_valid, F.least("ts", "received_at")))
         totals = checked.withColumn("ts", event_time()).agg(
             F.count("*").alias("messages"),
-            F.count_if(~is_valid).alias("refused"),
-            F.count_if(is_valid & ~is_admitted(self._policy)).alias("too_late"),
-            F.count_if(watermark.isNull()).alias("unmarked"),
-            F.unix_micros(F.max(watermark)).alias("watermark"),
+            F.count_if(is_refused()).alias("refused"),
+            F.count_if(~is_refused() & ~is_admitted(self._policy)).alias("too_late"),
+            F.count_if(F.isnull("watermark")).alias("unmarked"),
+            F.unix_micros(F.max("watermark")).alias("watermark"),
         )
         return totals.first()
 
@@ -113,6 +133,3 @@ class SessionUpserts(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.tables.apply(rows, batch)
-
-    def finish(self) -> None:
-        self.tables.merge_pending()

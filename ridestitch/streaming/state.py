@@ -25,7 +25,7 @@ from ridestitch.sinks.batches import BatchId, BatchTable
 Flush = Callable[[DataFrame, BatchId], None]
 
 # The start of the year 1, in microseconds.
-_DAWN = -62_135_596_800_000_000
+DAWN = -62_135_596_800_000_000
 
 
 class CarriedRows(BatchTable):
@@ -56,7 +56,11 @@ class OpenSessions:
     def watermark(self) -> int:
         """The watermark of the last `advance`; before any time if no session is open."""
         (reached,) = self.table.read().agg(F.max("watermark")).first()
-        return _DAWN if reached is None else reached
+        return DAWN if reached is None else reached
+
+    def adopt(self, summaries: DataFrame) -> None:
+        """Start from these sessions, none of which a watermark has reached."""
+        self.table.overwrite(summaries.withColumn("watermark", F.lit(DAWN)))
 
     @contextmanager
     def advance(self, spans: DataFrame, watermark: int, batch: BatchId) -> Iterator[DataFrame]:

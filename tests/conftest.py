@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,6 +45,8 @@ def odd_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request, samples, odd_data) -> str:
+def data_dir(request, odd_data) -> str:
     """Each of the two kinds of data folder in turn."""
-    return odd_data if request.param == "odd" else str(samples / "sf0.01")
+    if request.param == "odd":
+        return odd_data
+    return str(request.getfixturevalue("samples") / "sf0.01")

@@ -3,6 +3,7 @@
 import json
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,17 @@ from ridestitch.sinks.folders import Folder
 from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.streaming.ride_job import RideJob
 from tests import brute_force
-from tests.builders import arrow_table, at, event, frame, iso, message, odd_messages, payload
+from tests.builders import (
+    arrow_table,
+    at,
+    event,
+    frame,
+    iso,
+    message,
+    odd_messages,
+    payload,
+    write_tables,
+)
 from tests.compare import assert_same_rows, rows_of, sql_rows, stored_rows
 
 
@@ -125,13 +136,14 @@ def test_a_source_without_watermarks_is_judged_by_its_newest_event_time(spark, t
         lines = [json.dumps(envelope | {"ts": iso(e["ts"]), "value": payload(e)}) for e in events]
         (inbox / name).write_text("\n".join(lines))
 
-    drop_file("1.json", 36, event(1, "slow", 0), event(2, "ahead", 9000))
+    drop_file("0.json", 36, event(1, "slow", 0), event(2, "ahead", 9000))
+    drop_file("1.json", 40, event(5, "", 0))
     with pytest.raises(StreamingQueryException, match="no watermark"):
         cli.main(command, spark)
     assert cli.main([*command, "--derive-watermark"], spark) == 0
     assert standing(written_to(spark, tmp_path)) == {"slow": (1, "ON_TIME"), "ahead": (1, "EARLY")}
 
-    drop_file("2.json", 37, event(3, "slow", 2), event(4, "lost", -4))
+    drop_file("2.json", 41, event(3, "slow", 2), event(4, "lost", -4))
     assert cli.main([*command, "--derive-watermark"], spark) == 0
     assert standing(written_to(spark, tmp_path)) == {"slow": (2, "LATE"), "ahead": (1, "EARLY")}
 
@@ -149,7 +161,7 @@ def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(
         f"--source={odd_data}/ride_messages.parquet",
         f"--backlog={odd_data}/backlog_messages.parquet",
     ]
-    cli.main(["backfill", *inputs, *destination(tmp_path)], spark)
+    cli.main(["backfill", *inputs, "--loaded-at=2025-04-01", *destination(tmp_path)], spark)
     first = rows_of(written_to(spark, tmp_path).sessions.read())
     cli.main(["backfill", *inputs, *destination(tmp_path)], spark)
 
@@ -161,7 +173,30 @@ def test_a_second_backfill_replaces_the_first_and_expiry_lists_the_rest(
     cli.main(["expire", "--as-of=2026-04-01", *destination(tmp_path)], spark)
     days_left = {row["ingest_day"].isoformat() for row in rows_of(dataset.sessions.read())}
     assert days_left == {"2025-04-01"}
-    assert capsys.readouterr().out.splitlines() == dataset.unused_paths()
+    assert capsys.readouterr().out.splitlines() == dataset.unused_paths() != []
+    cli.main(["expire", "--as-of=2026-04-02", *destination(tmp_path)], spark)
+    assert dataset.sessions.read().isEmpty()
+
+
+def test_a_backfill_of_old_messages_outlives_the_live_job_that_goes_on_from_it(spark, tmp_path):
+    decade = 10 * 365 * 86400
+    history = [event(1, "old", -decade), event(2, "ride", 0)]
+    later = [event(2, "ride", 0, received_at=at(9)), event(10, "ride", 10)]
+    write_tables(tmp_path, ride_messages=list(map(message, history + later)), backlog_messages=[])
+    options = [f"--source={tmp_path}/ride_messages.parque[t]", *destination(tmp_path)]
+    backlog = f"--backlog={tmp_path}/backlog_messages.parquet"
+    cli.main(["backfill", backlog, f"--cut-over={at(9).isoformat()}", *options], spark)
+    cli.main(["stream", "--until=caught-up", *options], spark)
+    assert standing(written_to(spark, tmp_path)) == {"old": (1, "ON_TIME"), "ride": (2, "EARLY")}
+    assert spark.table("fleet.rides_r").first().count_events == 2
+
+
+def test_a_cluster_refuses_to_keep_its_progress_in_a_local_default_folder():
+    # A made-up session: nothing connects to this master.
+    conf = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf)
+    with pytest.raises(RuntimeError, match="--warehouse"):
+        cli.main(COMPLETE, cluster)
 
 
 def test_the_tables_can_be_queried_with_sql(spark, tmp_path):

@@ -1,7 +1,8 @@
 """Pane logs and monitors: their results, whatever the batches, and their recovery."""
 
+import os
 from collections import Counter
-from datetime import timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import FileFeed, replay
 from ridestitch.sources.tables import TABLES, read_table
-from ridestitch.streaming.deliveries import FirstDeliveries
+from ridestitch.streaming.deliveries import DeadLetters, FirstDeliveries
 from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
 from ridestitch.streaming.jobs import RecoveryDrill
 from ridestitch.streaming.meter_rate import MeterRate
@@ -132,6 +133,35 @@ def test_wall_clock_panes_end_in_the_final_sessions(spark, odd_data):
     assert all(fired[tuple(session.values())] == 1 for session in sessions)
     assert sum(pane["new_events"] for pane in panes) == sum(s["count_events"] for s in sessions)
 
+    early = [pane for pane in panes if pane["trigger_info"] == "EARLY"]
+    assert len({pane["fired_at"] for pane in early}) >= 15
+    assert any(pane["new_events"] < pane["count_events"] for pane in early)
+    first, *_, last = sorted(pane["fired_at"] for pane in panes)
+    late = [pane["fired_at"] for pane in panes if pane["trigger_info"] == "LATE"]
+    assert first + timedelta(seconds=10) <= min(late) and max(late) < last, "all holds run out"
+
+
+def test_a_session_from_before_1970_closes_like_any_other(spark, tmp_path):
+    long_ago = event(1, "ride", 0) | {"ts": datetime(1969, 12, 31, 12)}
+    data_dir = write_tables(tmp_path, ride_events=[long_ago, event(2, "ride", 0)])
+    (session,) = rows_of(session_streams.stream_closed_sessions(spark, data_dir))
+    assert session["window_id"] == "[1969-12-31T12:00:00.000Z..1969-12-31T12:00:30.000Z)"
+
+
+def test_dead_letters_resume_after_a_break_and_read_a_file_however_old(spark, tmp_path):
+    def new_job():
+        return DeadLetters(Dataset(spark, f"{tmp_path}/dataset").errors, f"{tmp_path}/checkpoint")
+
+    def drop_broken(text):
+        return drop_file(spark, tmp_path, "ride_messages", [message(event(1, "r", 0), value=text)])
+
+    RecoveryDrill(new_job(), batches=1).catch_up(drop_broken("first"))
+    stream = drop_broken("second")
+    os.utime(tmp_path / "inbox" / "1.parquet", (1000, 1000))
+    new_job().catch_up(stream)
+    kept = [row["input_data"] for row in rows_of(new_job().errors.read())]
+    assert sorted(kept) == ["first", "second"]
+
 
 def test_a_session_closes_exactly_a_late_wait_after_its_window_also_across_starts(spark, tmp_path):
     new_job = maker(ClosedSessions, spark, tmp_path)
@@ -181,7 +211,7 @@ def test_hourly_totals_do_not_depend_on_the_order_of_messages(spark, odd_data, t
     newest_first = sorted(messages, key=lambda row: -row["message_id"])
     batches = [newest_first[200::2], newest_first[201::2], newest_first[:200]]
     job = feed_by_hand(spark, maker(HourlySessions, spark, tmp_path), "ride_messages", batches)
-    assert_same_rows(job.totals.read(), sql_rows("stream_hourly_sessions", odd_data))
+    assert_same_rows(job.read(), sql_rows("stream_hourly_sessions", odd_data))
 
 
 def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
@@ -189,7 +219,7 @@ def test_clocks_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
     rows = [event(number, "ride", 0) for number in range(len(times))]
     batch = [message(e, ts=None, value=payload(e, timestamp=t)) for e, t in zip(rows, times)]
     hourly = feed_by_hand(spark, maker(HourlySessions, spark, tmp_path), "ride_messages", [batch])
-    assert hourly.totals.read().count() == 2
+    assert hourly.read().count() == 2
 
     dataset = Dataset(spark, f"{tmp_path}/dataset")
     feed_by_hand(spark, lambda: RideJob(dataset, f"{tmp_path}/live"), "ride_messages", [batch])
