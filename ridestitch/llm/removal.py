@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +13,21 @@ from ridestitch.operators.groups import map_groups
 SPANS = "array<struct<start: int, end: int>>"
 """Sorted half-open spans that do not overlap."""
 
+SPANS_BY_KEY = f"key binary, spans {SPANS}"
+
 
 def merged_spans(stretches: DataFrame) -> DataFrame:
-    """(key, spans) for rows (key, starts, length) that each name stretches of one document.
+    """(key, spans) for rows (key, start, length). Stretches that overlap or touch become one."""
+    return map_groups(stretches, ["key"], [], _merge_by_key, SPANS_BY_KEY)
+
 
-    Stretches that overlap or touch become one span.
-    """
-    return map_groups(stretches, ["key"], [], _merge_by_key, f"key binary, spans {SPANS}")
+def span_table(
+    keys: pa.Array, documents: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
+) -> pa.Table:
+    """`merged_spans` within a task. Stretch i is of `keys[documents[i]]`, and each key has one."""
+    documents, starts, ends = merge(documents, starts, lengths)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.table({"key": keys, "spans": list_column(spans, run_bounds(documents))})
 
 
 def merge(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> list[np.ndarray]:
@@ -70,12 +77,5 @@ def text_outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _merge_by_key(stretches: pa.Table, bounds: np.ndarray) -> pa.Table:
-    rows = pc.list_parent_indices(stretches["starts"]).to_numpy()
-    documents, starts, ends = merge(
-        owners(bounds)[rows],
-        pc.list_flatten(stretches["starts"]).to_numpy(),
-        stretches["length"].to_numpy()[rows],
-    )
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    keys = stretches["key"].take(bounds[:-1])
-    return pa.table({"key": keys, "spans": list_column(spans, run_bounds(documents))})
+    starts, lengths = stretches["start"].to_numpy(), stretches["length"].to_numpy()
+    return span_table(stretches["key"].take(bounds[:-1]), owners(bounds), starts, lengths)

@@ -51,8 +51,7 @@ def remove_repeated_bytes(
     with working_tables(spark, "suffix-dedup") as store:
         sorter = _SuffixSorter(min_bytes, pieces_per_sort, store)
         repeats = sorter.repeats(sorter.pieces_with_company(texts, choices), choices)
-        stretches = repeats.selectExpr("owner AS key", "array(start) AS starts", "length")
-        spans = lasting(merged_spans(stretches.distinct()))
+        spans = lasting(merged_spans(repeats.withColumnRenamed("owner", "key").distinct()))
     marked = with_findings(
         docs, key, spans, lambda own: {"removed": spans_or_none(own["spans"])}
     )

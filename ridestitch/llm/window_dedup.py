@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 from ridestitch.llm import arrays
 from ridestitch.llm.documents import KEY_DTYPE, document_key, with_derived, with_findings
 from ridestitch.llm.execution import batch_udf, lasting, map_each_batch, shuffle_partitions
-from ridestitch.llm.removal import merged_spans, outside, spans_or_none, total_length, with_spans
+from ridestitch.llm.removal import (
+    SPANS_BY_KEY,
+    outside,
+    span_table,
+    spans_or_none,
+    total_length,
+    with_spans,
+)
 from ridestitch.llm.words import numbered, split_words, word_starts
 from ridestitch.operators.groups import map_groups
 from ridestitch.runtime import MEGABYTE
 
 # Windows cross the shuffle as runs of such records, which costs half the bytes of a row each.
 _WINDOW = np.dtype([("start", "<i4"), ("key", KEY_DTYPE), ("hash", "<u8")])
+_PLACE = np.dtype([("start", "<i4"), ("key", KEY_DTYPE)])
 _TEXT_PER_BUCKET = 16 * MEGABYTE
 _ALREADY_COUNTED = -1
 # Two unrelated odd numbers.
@@ -47,16 +55,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     hashed = map_each_batch(
         docs.select(key.alias("key"), "text"),
         partial(_hash_windows, window, buckets, [arrays.RollingHash(base) for base in _BASES]),
-        "bucket long, windows binary",
+        "bucket long, records binary",
     )
-    repeated = map_groups(
-        hashed,
-        ["bucket"],
-        [],
-        partial(_repeated_windows, window),
-        "key binary, starts array<int>, length int",
-    )
-    spans = lasting(merged_spans(repeated))
+    count, merge = partial(_count_hashes, buckets), partial(_merge_windows, window)
+    repeated = map_groups(hashed, ["bucket"], [], count, "bucket long, records binary")
+    spans = lasting(map_groups(repeated, ["bucket"], [], merge, SPANS_BY_KEY))
     marked = with_findings(docs, key, spans, lambda own: {"removed": spans_or_none(own["spans"])})
     return with_derived(
         marked,
@@ -88,23 +91,20 @@ def _hash_windows(
     groups = arrays.run_bounds(hashes[order], routes[order])
     sizes = np.diff(groups)
     once, again = np.sort(order[groups[:-1]]), np.sort(order[np.repeat(sizes > 1, sizes)])
-    keys = arrays.flat_bytes(batch["key"])[0]
-    by_document = keys.view("<u4")[::3].astype(np.int64) % buckets
-    targets = np.concatenate([routes[once], _ALREADY_COUNTED - by_document[texts[again]]])
+    keys = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
+    again = again[np.isin(texts[again], np.unique(keys, return_index=True)[1])]
 
-    order = np.argsort(targets.astype(np.min_scalar_type(-buckets)), kind="stable")
-    sent, targets = np.concatenate([once, again])[order], targets[order]
-    records = np.empty(len(sent), _WINDOW)
-    records["start"] = (starts - bounds[texts])[sent]
-    records["key"] = keys.view(KEY_DTYPE)[texts[sent]]
-    records["hash"] = np.where(targets <= _ALREADY_COUNTED, 0, hashes[sent])
-    runs = arrays.run_bounds(targets)
-    return {"bucket": targets[runs[:-1]], "windows": arrays.binary_column(records, runs)}
-
-
-def _repeated_windows(window: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Count the hashes of each bucket, and list by document where the repeated windows start."""
-    data, offsets = arrays.flat_bytes(rows["windows"])
+    sent = np.concatenate([once, again])
+    records = np.zeros(len(sent), _WINDOW)
+    records["start"], records["key"] = (starts - bounds[texts])[sent], keys[texts[sent]]
+    records["hash"][: len(once)] = hashes[once]
+    by_document = _ALREADY_COUNTED - _document_bucket(keys, buckets)[texts[again]]
+    return _dealt_out(records, np.concatenate([routes[once], by_document]), buckets)
+
+
+def _count_hashes(buckets: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Deal the places of each bucket's repeated hashes out again, this time by document."""
+    data, offsets = arrays.flat_bytes(rows["records"])
     found = []
     for first, last in zip(bounds, bounds[1:]):
         records = data[offsets[first] : offsets[last]].view(_WINDOW)
@@ -112,14 +112,28 @@ def _repeated_windows(window: int, rows: pa.Table, bounds: np.ndarray) -> pa.Tab
             hashes = records["hash"].copy()
             order = np.argsort(hashes)
             counts = np.diff(arrays.run_bounds(hashes[order]))
-            records = records[np.sort(order[np.repeat(counts > 1, counts)])]
-        found.append(records)
-    records = np.concatenate(found)
-    documents, keys = numbered(arrays.binary_column(records["key"]))
-    places = np.sort((documents.astype(np.int64) << 32) | records["start"])
-    places = places[arrays.changes(places)]
-    starts = arrays.list_column(places.astype(np.int32), arrays.run_bounds(places >> 32))
-    return pa.table({"key": keys, "starts": starts, "length": np.full(len(keys), window, np.int32)})
+            records = records.take(np.sort(order[np.repeat(counts > 1, counts)]))
+        found.append(records[list(_PLACE.names)].astype(_PLACE))
+    places = np.concatenate(found)
+    return pa.table(_dealt_out(places, _document_bucket(places["key"], buckets), buckets))
+
+
+def _merge_windows(window: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+    places = arrays.flat_bytes(rows["records"])[0].view(_PLACE)
+    documents, keys = numbered(arrays.binary_column(places["key"]))
+    return span_table(keys, documents, places["start"], window)
+
+
+def _document_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return keys.astype("V4").view("<u4").astype(np.int64) % buckets
+
+
+def _dealt_out(records: np.ndarray, targets: np.ndarray, buckets: int) -> dict:
+    """A row per bucket. Records keep their order, so that those of a document compress well."""
+    order = np.argsort(targets.astype(np.min_scalar_type(-buckets)), kind="stable")
+    runs = arrays.run_bounds(targets[order])
+    packed = arrays.binary_column(records.take(order), runs)
+    return {"bucket": targets[order[runs[:-1]]], "records": packed}
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
