@@ -8,6 +8,9 @@ weights per document, and only those sums go on.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,19 @@ _LOOKUPS_PER_NGRAM = 24
 _PARCEL = "shard int, size int, planes array<binary>, keys binary, sender int"
 
 
+class _Parcel(NamedTuple):
+    """N-grams for one shard, each as its last two words and the head before them, and with a value.
+
+    They are ordered by those pairs. A value is a weight, or the place of a document in `keys`.
+    """
+
+    shard: int
+    pairs: np.ndarray
+    heads: np.ndarray
+    values: np.ndarray
+    keys: bytes | None = None
+
+
 def score_perplexity(docs: DataFrame, model: NgramModel, shard_size: int = 1 << 19) -> DataFrame:
     """Add `perplexity`, per word and end of text. It is null for a text without words.
 
@@ -99,8 +115,7 @@ def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int) -> DataF
     word_weights = model.word_weights.copy()
     word_weights[END] += word_weights[START] + (opening or 0)
 
-    count_lookups = partial(_count_lookups, lexicon, order, shards)
-    loads = map_each_batch(texts, count_lookups, "shard long, n long")
+    loads = map_each_batch(texts, partial(_count_lookups, lexicon, shards), "shard long, n long")
     copies = np.ones(shards, np.int32)
     for shard, lookups in loads.groupBy("shard").sum("n").collect():
         copies[shard] = math.ceil(lookups / (_LOOKUPS_PER_NGRAM * shard_size))
@@ -125,121 +140,118 @@ def _in_units(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights.astype(float) * _UNITS_PER_NAT).astype(np.int32)
 
 
-def _shard_of(grams: np.ndarray, base: int, shards: int) -> np.ndarray:
-    pairs = (grams - grams // base**2 * base**2).view(np.uint64)
-    mixed = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+def _shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
+    mixed = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     return ((mixed * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
 
 
-def _count_lookups(lexicon: Lexicon, order: int, shards: int, batch: pa.RecordBatch) -> dict:
-    counts = np.bincount(_shard_of(lexicon.ngrams(batch["text"], order)[0], lexicon.size, shards))
+def _count_lookups(lexicon: Lexicon, shards: int, batch: pa.RecordBatch) -> dict:
+    counts = np.bincount(_shard_of(lexicon.ngrams(batch["text"], 2)[0], shards))
     return {"shard": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
 def _send_weights(base: int, shards: int, batch: pa.RecordBatch) -> dict:
-    """Parcels of (n-gram, weight). A leading digit 1 keeps n-grams of different lengths apart."""
+    """A leading digit 1 in each head keeps n-grams of different lengths apart."""
     grams = batch["gram"].to_numpy() + base ** batch["n"].to_numpy().astype(np.int64)
-    parts = _by_shard(grams, _in_units(batch["weight"].to_numpy()), base, shards)
-    return _parcels([(shard, own, weights, None) for shard, own, weights in parts])
+    return _sealed(list(_by_shard(grams, _in_units(batch["weight"].to_numpy()), base, shards)))
 
 
 def _send_lookups(lexicon: Lexicon, order: int, shards: int, batch: pa.RecordBatch) -> dict:
-    """Parcels of (n-gram, place of its document among the parcel's keys)."""
-    keys = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
-    ngrams, contents = lexicon.ngrams(batch["text"], order), []
-    for shard, grams, texts in _by_shard(*ngrams, lexicon.size, shards):
-        present = np.bincount(texts, minlength=len(keys)) > 0
+    keys, parcels = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE), []
+    for parcel in _by_shard(*lexicon.ngrams(batch["text"], order), lexicon.size, shards):
+        present = np.bincount(parcel.values, minlength=len(keys)) > 0
         places = np.cumsum(present, dtype=np.int32) - 1
-        contents.append((shard, grams, places[texts], keys[present].tobytes()))
-    return _parcels(contents)
-
-
-def _by_shard(
-    grams: np.ndarray, values: np.ndarray, base: int, shards: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard with its n-grams in rising order, and their values."""
-    rising = np.argsort(grams)
-    targets = _shard_of(grams, base, shards)[rising]
-    grouped = np.argsort(targets, kind="stable")
-    targets, order = targets[grouped], rising[grouped]
-    bounds = arrays.run_bounds(targets)
-    for first, last in zip(bounds, bounds[1:]):
-        yield int(targets[first]), grams[order[first:last]], values[order[first:last]]
-
-
-def _parcels(contents: list[tuple[int, np.ndarray, np.ndarray, bytes | None]]) -> dict:
-    """A row per shard. The gaps between n-grams, and the values, are compressed byte by byte."""
-    shards, grams, values, keys = zip(*contents)
+        parcels.append(parcel._replace(values=places[parcel.values], keys=keys[present].tobytes()))
+    return _sealed(parcels)
+
+
+def _by_shard(grams: np.ndarray, values: np.ndarray, base: int, shards: int) -> Iterator[_Parcel]:
+    heads, pairs = np.divmod(grams, base**2)
+    targets = _shard_of(pairs, shards)
+    # NumPy sorts keys of 16 bits by radix, and keeps the documents of a pair in their order.
+    digits = [(pairs >> bits).astype(np.uint16) for bits in range(0, (base**2).bit_length(), 16)]
+    order = np.lexsort([*digits, targets])
+    for own in np.split(order, arrays.run_bounds(targets[order])[1:-1]):
+        yield _Parcel(int(targets[own[0]]), pairs[own], heads[own], values[own])
+
+
+def _sealed(parcels: list[_Parcel]) -> dict:
+    """A row per parcel. Pairs go as their gaps, and each byte of a number is compressed apart."""
     codec = pa.Codec("zstd")
     planes = [
         [
             codec.compress(plane.tobytes(), asbytes=True)
-            for numbers in (np.diff(own, prepend=0), own_values)
-            for plane in numbers.view(np.uint8).reshape(len(own), -1).T
+            for numbers in (np.diff(parcel.pairs, prepend=0), parcel.heads, parcel.values)
+            for plane in numbers.view(np.uint8).reshape(len(numbers), -1).T
         ]
-        for own, own_values in zip(grams, values)
+        for parcel in parcels
     ]
     return {
-        "shard": pa.array(shards, pa.int32()),
-        "size": pa.array(map(len, grams), pa.int32()),
+        "shard": pa.array([parcel.shard for parcel in parcels], pa.int32()),
+        "size": pa.array([len(parcel.pairs) for parcel in parcels], pa.int32()),
         "planes": pa.array(planes, pa.list_(pa.binary())),
-        "keys": pa.array(keys, pa.binary()),
-        "sender": np.full(len(shards), TaskContext.get().partitionId(), np.int32),
+        "keys": pa.array([parcel.keys for parcel in parcels], pa.binary()),
+        "sender": np.full(len(parcels), TaskContext.get().partitionId(), np.int32),
     }
 
 
-def _opened(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams and values of a parcel."""
-    codec, size = pa.Codec("zstd"), parcel["size"]
-    planes = [np.frombuffer(codec.decompress(plane, size), np.uint8) for plane in parcel["planes"]]
-    gaps, values = np.stack(planes[:8], axis=1), np.stack(planes[8:], axis=1)
-    return np.cumsum(gaps.view(np.int64)), values.view(np.int32).ravel()
+def _opened(row: dict) -> _Parcel:
+    codec = pa.Codec("zstd")
+    planes = [np.frombuffer(codec.decompress(own, row["size"]), np.uint8) for own in row["planes"]]
+    gaps, heads, values = (
+        np.stack(own, axis=1).view(f"i{len(own)}").ravel()
+        for own in (planes[:8], planes[8:16], planes[16:])
+    )
+    return _Parcel(row["shard"], np.cumsum(gaps), heads, values, row["keys"])
 
 
 def _join_shards(
     word_weights: np.ndarray, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hold one shard's weights at a time, and stream its lookups past them."""
-    current = shard = None
-    for batch in batches:
-        for parcel in batch.to_pylist():
-            if current != (parcel["shard"], parcel["copy"]):
-                current, shard = (parcel["shard"], parcel["copy"]), _Shard(word_weights, order)
-            if parcel["keys"] is None:
-                shard.add(*_opened(parcel))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, itemgetter("shard", "copy")):
+        shard = _Shard(word_weights, order)
+        for parcel in map(_opened, own):
+            if parcel.keys is None:
+                shard.add(parcel)
             else:
-                yield shard.sums(*_opened(parcel), np.frombuffer(parcel["keys"], KEY_DTYPE))
+                yield shard.sums(parcel)
 
 
 class _Shard:
-    """Some of the model's weights, ordered for binary search."""
+    """Some of the model's weights, ordered by pair and head for binary search."""
 
     def __init__(self, word_weights: np.ndarray, order: int) -> None:
-        self._word_weights, self._order = word_weights, order
+        self._word_weights = word_weights
+        self._leading_ones = [len(word_weights) ** words for words in range(order - 1)]
         beyond_all = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
         self._parts = [beyond_all]
 
-    def add(self, grams: np.ndarray, weights: np.ndarray) -> None:
+    def add(self, weights: _Parcel) -> None:
         """Take in more weights."""
-        self._parts.append((grams, weights))
+        self._parts.append((self._codes(weights.pairs, weights.heads), weights.values))
 
-    def sums(self, grams: np.ndarray, texts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        """Per key, the weights of its n-grams and their suffixes, and its tokens and ENDs."""
+    def sums(self, lookups: _Parcel) -> pa.RecordBatch:
+        """Per document, the weights of its n-grams and their suffixes, and its tokens and ENDs."""
         known, weights = self._ordered()
-        base = len(self._word_weights)
-        words = grams % base
+        words = lookups.pairs % len(self._word_weights)
         units = self._word_weights[words].astype(float)
-        for n in range(2, self._order + 1):
-            wanted = grams % base**n + base**n
+        for one in self._leading_ones:
+            wanted = self._codes(lookups.pairs, one + lookups.heads % one)
             places = np.searchsorted(known, wanted)
             units += np.where(known[places] == wanted, weights[places], 0)
-        parts = {"units": units, "tokens": None, "ends": words == END}
-        sums = {name: np.bincount(texts, part).astype(np.int64) for name, part in parts.items()}
-        return pa.record_batch({"key": arrays.binary_column(keys), **sums})
+        columns = {"key": arrays.binary_column(np.frombuffer(lookups.keys, KEY_DTYPE))}
+        for name, terms in {"units": units, "tokens": None, "ends": words == END}.items():
+            columns[name] = np.bincount(lookups.values, terms).astype(np.int64)
+        return pa.record_batch(columns)
+
+    def _codes(self, pairs: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        return pairs * (2 * self._leading_ones[-1]) + heads
 
     def _ordered(self) -> tuple[np.ndarray, np.ndarray]:
         if len(self._parts) > 1:
-            grams, weights = map(np.concatenate, zip(*self._parts))
-            rising = np.argsort(grams)
-            self._parts = [(grams[rising], weights[rising])]
+            codes, weights = map(np.concatenate, zip(*self._parts))
+            rising = np.argsort(codes)
+            self._parts = [(codes[rising], weights[rising])]
         return self._parts[0]
