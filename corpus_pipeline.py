@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, de-duplicate, pack.
 
-Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Each stage takes what the one before it kept. All but the last return the columns of `documents`,
+whichever those are; they change only `text` and `n_chars`. Texts of any length are handled whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,39 +9,54 @@ from pyspark.sql import functions as F
 
 from ridestitch.llm.bpe import Tokenizer
 from ridestitch.llm.corpus import read_corpus_table, read_documents, trusted_texts
-from ridestitch.llm.execution import lasting, working_tables
 from ridestitch.llm.packing import pack_sequences
 from ridestitch.llm.perplexity import filter_by_perplexity
 from ridestitch.llm.quality_rules import apply_quality_rules
 from ridestitch.llm.simhash import drop_near_duplicates
 from ridestitch.llm.suffix_dedup import remove_repeated_bytes
+from ridestitch.runtime import new_workspace
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out, and drop documents that are short, repetitive or depleted."""
+    """Take boilerplate lines out, and drop documents that are short, repetitive or depleted.
+
+    Null and empty texts go. Repeated rows share one fate, and a null source is a host of its own.
+    """
     judged = apply_quality_rules(_carried(docs, "source"))
     return _restored(judged.where("kept"), docs, "kept_text")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a language model of the approved ones finds far too unlikely."""
+    """Drop documents that a language model of the approved ones finds far too unlikely.
+
+    Texts without words go. Repeated rows share one fate, and null is a language of its own.
+    """
     trusted = trusted_texts(docs, read_corpus_table(spark, sf_dir, "labels"))
     judged = filter_by_perplexity(_carried(docs, "lang"), trusted)
     return _restored(judged.where("kept"), docs, "text")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts form one group, a repeated row stays once, and null ids come last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still occurs twice. All rows stay."""
+    """Cut out every passage of 200 bytes or more that still occurs twice, also in repeated rows.
+
+    All rows stay, even if nothing is left of their text. A null text becomes an empty one.
+    """
     return _restored(remove_repeated_bytes(_carried(docs), min_bytes=200), docs, "kept_text")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences, none of which has a source or a text twice."""
+    """Place all tokens in sequences, none of which has a source or a text twice.
+
+    Long texts span several. Each row is placed, a null or empty text as a piece without tokens.
+    """
     return pack_sequences(docs, Tokenizer(spark).count("text"), cluster=F.xxhash64("text"))
 
 
@@ -53,16 +69,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each writing Parquet for the next to read.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the pieces of the sequences.
 
-    Null, empty and repeated texts go in the first three stages; no document gives no sequence.
+    Each stage leaves its result as Parquet in `<output>/<its name>`, by default under a new folder
+    in `spark.checkpoint.dir`; the pieces refer to the texts of the stage before them. Null, empty
+    and repeated texts go in the first three stages, and no documents give no pieces.
     """
-    docs = read_documents(spark, sf_dir)
-    with working_tables(spark, "corpus-pipeline") as store:
-        for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
-        return lasting(docs)
+    docs, output = read_documents(spark, sf_dir), output or new_workspace(spark, "corpus-pipeline")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
+    return docs
 
 
 def _carried(docs: DataFrame, *needed: str) -> DataFrame:
