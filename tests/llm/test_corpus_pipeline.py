@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ridestitch.llm.execution import working_tables
-from tests.llm.builders import bag, documents, fluent, rows_for, with_clashes
+from tests.llm.builders import bag, documents, fluent, odd_rows, rows_for, with_clashes
 
 CLEAN = {n: fluent(n, 300) for n in range(100, 160)}
 PASSAGE = fluent(1, 80)
@@ -36,13 +35,10 @@ def corpus_folder(spark, folder, rows) -> str:
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     folder = corpus_folder(spark, tmp_path_factory.mktemp("corpus"), planted_rows())
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = {"input": (docs.schema, docs.collect())}
-    with working_tables(spark, "stages") as store:
-        for name, stage in corpus_pipeline.STAGES:
-            docs = store(stage(spark, docs, folder))
-            found[name] = docs.schema, docs.collect()
-    return found
+    corpus_pipeline.run(spark, folder, output=folder)
+    names = ["documents.parquet", *dict(corpus_pipeline.STAGES)]
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+    return {name: (table.schema, table.collect()) for name, table in tables.items()}
 
 
 @pytest.mark.parametrize(
@@ -56,7 +52,7 @@ def results(spark, tmp_path_factory):
 )
 def test_a_stage_keeps_the_clean_documents_and_their_columns(results, stage, survivors):
     schema, rows = results[stage]
-    assert schema == results["input"][0]
+    assert schema == results["documents.parquet"][0]
     assert bag([(row.doc_id,) for row in rows]) == bag([(own,) for own in [*survivors, *CLEAN]])
     for row in rows:
         assert (row.n_chars, row.kept, row.others) == (len(row.text), "mine", "mine")
@@ -72,5 +68,23 @@ def test_footers_and_the_shared_passage_are_cut_before_packing(results, library_
         assert packed == len(library_tokenizer.encode(text).ids)
 
 
+@pytest.mark.parametrize(
+    "stage, ids_that_stay",
+    [
+        (corpus_pipeline.quality_rules, [6, 7, 7, 8, 8]),
+        (corpus_pipeline.quality_classifier, [4, 5, 6, 7, 7, 8, 8]),
+        (corpus_pipeline.near_dedup, [1, 4, 5, 6, 7, 8, 8]),
+        (corpus_pipeline.suffix_dedup, [1, 2, 3, 4, 5, 6, 7, 7, 8, 8]),
+        (corpus_pipeline.packing, [1, 2, 3, 4, 5, 6, 7, 7, 8, 8]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_they_come(spark, tmp_path, stage, ids_that_stay):
+    folder = corpus_folder(spark, tmp_path, odd_rows())
+    rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    ids = [row.doc_id for row in rows if not row.asDict().get("token_start")]
+    assert sorted(own for own in ids if own in range(9)) == ids_that_stay
+    assert ids.count(None) == (3 if 2 in ids_that_stay else 2)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).collect() == []

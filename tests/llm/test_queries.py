@@ -4,10 +4,11 @@ import math
 import struct
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 
-from ridestitch.llm import queries
+from ridestitch.llm import queries, statements
 from tests.compare import stored_rows
 from tests.llm import brute_force
 from tests.llm.builders import bag
@@ -87,6 +88,23 @@ def test_nearest_embeddings(spark, folder):
     assert bag(queries.nearest_embeddings(spark, folder), "*") == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.repeated_word_windows, statements.REPEATED_WORD_WINDOWS),
+        (queries.nearest_embeddings, statements.NEAREST_EMBEDDINGS),
+    ],
+    ids=["windows", "embeddings"],
+)
+def test_query_matches_its_sql(spark, samples, query, statement):
+    folder = samples / "sf0.01"
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        stated, found = connection.sql(statement), query(spark, str(folder))
+        assert (found.columns, bag(found, "*")) == (stated.columns, bag(stated.fetchall()))
+
+
 def test_histogram_and_sequences_hold_every_token(spark, folder, texts, library_tokenizer):
     lengths = {own: len(library_tokenizer.encode(text).ids) for own, text in texts.items()}
     packed = queries.packed_sequences(spark, folder).groupBy("doc_id").sum("n_tokens")
