@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from ridestitch.plans.sessions.late_data import pane_replay
 from ridestitch.schemas import ARRIVAL, RIDE_EVENT
 from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
-from ridestitch.sources.streams import FileFeed, replay
+from ridestitch.sources.streams import FileFeed, kafka_messages, replay
 from ridestitch.sources.tables import TABLES, read_table
 from ridestitch.streaming.deliveries import DeadLetters, FirstDeliveries
 from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
@@ -64,6 +65,15 @@ def test_a_replay_delivers_every_row_in_batches_that_follow_each_other(spark, od
     assert [row for batch in batches for row in sorted(batch)] == sorted(events.collect())
 
 
+def test_a_kafka_backlog_is_read_in_bounded_batches(spark):
+    # A made-up session, since the connector is not installed.
+    cluster = MagicMock(**{"sparkContext.defaultParallelism": 4})
+    reader = cluster.readStream.format("kafka")
+    reader.option.return_value = reader
+    kafka_messages(cluster, "broker.invalid:9092", "rides")
+    reader.option.assert_any_call("maxOffsetsPerTrigger", 1_000_000)
+
+
 @pytest.mark.parametrize("query", [session_streams.session_panes, pane_replay])
 def test_the_pane_log_holds_every_firing(spark, data_dir, query):
     expected = brute_force.run_live(stored_rows(data_dir, "ride_events")).panes
