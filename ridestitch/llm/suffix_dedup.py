@@ -94,13 +94,9 @@ class _SuffixSorter:
             .groupBy("owner")
             .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("runs"))
         )
-        cut = F.transform(
-            "runs",
-            lambda run: run.withField(
-                "bytes", F.substring("bytes", run["start"] + 1, run["length"])
-            ).dropFields("length"),
-        )
-        return self._store(texts.join(wanted, "owner").select("owner", F.inline(cut)))
+        # The one-element array gives the bytes a name, so that they are not copied for every run.
+        pieces = F.transform(F.array("bytes"), _cut_into_runs)[0]
+        return self._store(texts.join(wanted, "owner").select("owner", F.inline(pieces)))
 
     def repeats(self, pieces: DataFrame, choices: int) -> DataFrame:
         """(owner, start, length) of the stretches that the repeated windows of `pieces` cover.
@@ -133,6 +129,14 @@ class _SuffixSorter:
         return map_groups(kinds, ["anchor"], [], step, "owner binary, start int, length int")
 
 
+def _cut_into_runs(text: Column) -> Column:
+    def piece(run: Column) -> Column:
+        own = F.substring(text, run["start"] + 1, run["length"])
+        return run.withField("bytes", own).dropFields("length")
+
+    return F.transform("runs", piece)
+
+
 def _digest(piece: Column) -> Column:
     return F.unhex(F.substring(F.sha2(piece, 256), 1, 32))
 

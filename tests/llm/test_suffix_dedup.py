@@ -79,5 +79,11 @@ def test_the_text_loses_a_character_that_a_span_cuts_through(spark):
     assert bag(cut, "kept_bytes", "kept_text") == [(b"1\xa9!", "1!"), (b"2\xa8?", "2?")]
 
 
+def test_a_text_of_megabytes_and_its_copy(spark):
+    book = random.Random(0).randbytes(3_000_000).hex()
+    cut = remove_repeated_bytes(documents(spark, rows_for([f"<{book}>", f"[{book}]"])))
+    assert bag(cut, "n_removed", "kept_text") == [(len(book), "<>"), (len(book), "[]")]
+
+
 def test_no_documents(spark):
     assert_matches_brute_force(spark, [], 200)
