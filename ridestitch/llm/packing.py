@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable
 from functools import partial
 
@@ -30,7 +31,8 @@ def pack_sequences(
     Only a document longer than the context is cut: into full sequences and one last piece. No
     sequence holds two pieces of one `source` or of one duplicate `cluster`; null conflicts with
     nothing. Pieces are dealt out by hash to shards of about `pieces_per_shard`, which spreads even
-    the largest source or cluster evenly, and each shard is packed longest piece first.
+    the largest source or cluster evenly. A shard is packed longest piece first, but starts with
+    its largest source or cluster, whose pieces need a sequence each in any case.
 
     Returns one row per piece: `doc_id`, `source`, `cluster`, the piece's `token_start` and
     `n_tokens` within its document, and its `sequence_id` and `offset` there. Other columns are
@@ -94,13 +96,26 @@ def _pack_shards(context: int, pieces: pa.Table, bounds: np.ndarray) -> pa.Table
     for first, last in zip(bounds, bounds[1:]):
         shard = pieces[first:last]
         marks = _bits(shard["source"]), _bits(shard["cluster"])
-        places += best_fit(zip(shard["n_tokens"].to_pylist(), *marks), context)
+        places += _pack_shard(list(zip(shard["n_tokens"].to_pylist(), *marks)), context)
     bins, offsets = np.array(places, np.int64).T
     sequences = (pieces["shard"].to_numpy() << 32) | bins
     placed = pieces.drop_columns("shard").append_column("sequence_id", pa.array(sequences))
     return placed.append_column("offset", pa.array(offsets))
 
 
+def _pack_shard(pieces: list[tuple[int, int, int]], context: int) -> list[tuple[int, int]]:
+    """`best_fit` with the largest group of conflicting pieces moved to the front.
+
+    Left to the end, its short pieces would find the other bins full, and open nearly empty ones.
+    """
+    groups = [{(source, 0), (0, cluster)} - {(0, 0)} for _, source, cluster in pieces]
+    sizes = Counter(g for own, piece in zip(groups, pieces) if piece[0] < context for g in own)
+    largest = max(sorted(sizes), key=sizes.get, default=None)
+    order = sorted(range(len(pieces)), key=lambda number: largest not in groups[number])
+    places = dict(zip(order, best_fit((pieces[number] for number in order), context)))
+    return [places[number] for number in range(len(pieces))]
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value, and no bit for null."""
     numbers = pc.dictionary_encode(values.combine_chunks()).indices.to_pylist()

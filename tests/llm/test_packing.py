@@ -65,6 +65,12 @@ def test_odd_rows_lose_no_token(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_the_short_pieces_of_a_hot_source_do_not_end_up_alone(spark):
+    rows = [(n, 5, f"s{n}", n) for n in range(20)] + [(n, 1, "hot", n) for n in range(20, 40)]
+    packed = pack_sequences(spark.createDataFrame(rows, SCHEMA), context=10).collect()
+    assert len(sequences_of(packed, 10)) == 20
+
+
 def test_a_hot_source_and_a_hot_cluster_pack_tightly_in_any_order(spark):
     chance = random.Random(0)
     rows = [
