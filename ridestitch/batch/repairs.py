@@ -44,7 +44,8 @@ class SessionRepairs:
         with persisted(recovered.join(self._done.read(), "error", "left_anti")) as events:
             if events.count():
                 used = events.select("error")
-                self._planned.overwrite(self._repaired(events).unionByName(used, True))
+                steps = self._repaired(events).unionByName(used, allowMissingColumns=True)
+                self._planned.overwrite(steps)
         self._planned.drain(self._carry_out)
 
     def outcomes(self) -> DataFrame:

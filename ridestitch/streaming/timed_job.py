@@ -23,7 +23,7 @@ from ridestitch.streaming.watermarks import Derivation, Silences
 
 FIRING = record(SESSION_VERSION, fired_at=TIMESTAMP, cause=STRING)
 
-_VERSION = (*LIVE_SUMMARY.names, "trigger_info")
+_VERSION = record(LIVE_SUMMARY, trigger_info=STRING)
 _END_OF_TIME = 2**62
 
 
@@ -61,6 +61,7 @@ class TimedRideJob(ClockedJob, RideJob):
         self._silences = Silences(spark, checkpoint, quiet * SECOND) if quiet else None
         # Panes stay here for the micro-batch in which they fire, so that its replay finds them.
         self._holds = CarriedRows(spark, checkpoint, "holds", record(HELD_PANE, fired=BOOLEAN))
+        self._versions = CarriedRows(spark, checkpoint, "newest_versions", _VERSION)
         self._hold = timers.hold_seconds * SECOND
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
@@ -117,12 +118,14 @@ class TimedRideJob(ClockedJob, RideJob):
             panes = stack.enter_context(persisted(panes.where((trigger != EARLY) | panes.reopens)))
             late = self._released(panes, now, batch)
             with sessions.advance(pieces, watermark, batch) as versions:
-                ended = panes.select(*_VERSION).union(versions.select(*_VERSION))
-                ended = ended.where(trigger == ON_TIME)
-                fired = self._timed(ended, checked, silence).unionByName(late)
+                taken_in = panes.where(trigger == ON_TIME).select(*_VERSION.names)
+                newest = versions.where(trigger != LATE).select(*_VERSION.names)
+                # Written down, since what follows would repeat their long plan many times.
+                self._versions.overwrite(taken_in.union(newest))
+                unheld = self._versions.read()
+                fired = self._timed(unheld.where(trigger == ON_TIME), checked, silence).union(late)
                 self.firings.append(describe(fired, policy, *FIRING.names[-3:]), batch)
-                early = versions.where(trigger == EARLY).select(*_VERSION)
-                self._upsert(early.union(ended).union(late.select(*_VERSION)))
+                self._upsert(unheld.union(late.select(*_VERSION.names)))
 
     def _released(self, panes: DataFrame, now: int, batch: BatchId) -> DataFrame:
         """Start and cancel holds by the new `panes`, and return the LATE panes that are due."""
@@ -132,7 +135,7 @@ class TimedRideJob(ClockedJob, RideJob):
             self._holds.overwrite(held.withColumn("fired", F.col("due") <= now), batch)
         firing = {"trigger_info": F.lit(LATE), "fired_at": F.timestamp_micros("due")}
         due = self._holds.read().where("fired").withColumns(firing)
-        return due.select(*_VERSION, "fired_at", F.lit("hold").alias("cause"))
+        return due.select(*_VERSION.names, "fired_at", F.lit("hold").alias("cause"))
 
     def _timed(self, ended: DataFrame, messages: DataFrame, last_silence: int) -> DataFrame:
         """Add to ON_TIME panes when and why the watermark reached the end of their window."""
@@ -143,7 +146,7 @@ class TimedRideJob(ClockedJob, RideJob):
             rise = F.struct(F.col("at").alias("clock"), F.lit(False).alias("by_message"))
             rises = rises.union(times.select("at", rise))
         return with_first_rise(ended.withColumn("at", window_end(self._policy)), rises).select(
-            *_VERSION,
+            *_VERSION.names,
             F.timestamp_micros("rise.clock").alias("fired_at"),
             F.when(F.col("rise.by_message"), "message").otherwise("silence").alias("cause"),
         )

@@ -5,6 +5,7 @@ per interval, so the result is the same wherever the micro-batches are cut.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ _INTERVAL = record(interval=BIGINT, least=BIGINT, greatest=BIGINT, before=BIGINT
 
 
 class Intervals:
-    """Per interval of the current micro-batch, the `least` and `greatest` of a time, and the
-    greatest `before` that interval, all in microseconds. The last earlier interval stays too."""
+    """Per interval of the current micro-batch, the `least` and the `greatest` of a time.
+
+    `before` is the greatest in any earlier interval. All are in microseconds.
+    """
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str, length: int) -> None:
         self._table = CarriedRows(spark, checkpoint, name, _INTERVAL)
@@ -30,14 +33,19 @@ class Intervals:
         """The intervals as the last `advance` left them."""
         return self._table.read()
 
-    def advance(self, rows: DataFrame, time: Column, batch: BatchId) -> None:
-        """Take in a micro-batch, unless it was taken in before a stop."""
+    def advance(self, rows: DataFrame, time: Column, batch: BatchId, *notable: Column) -> None:
+        """Take in a micro-batch, unless it was taken in before a stop.
+
+        Of the earlier intervals the last one stays, and the last that is `notable`.
+        """
         if self._table.has(batch):
             return
         micros = F.unix_micros(time)
         seen = rows.select(self._interval, micros, micros, F.lit(None)).toDF(*_INTERVAL.names)
+        earlier = self.read().orderBy(F.desc("interval"))
+        carried = [earlier.where(condition).limit(1) for condition in (F.lit(True), *notable)]
         intervals = (
-            seen.union(self.read().orderBy(F.desc("interval")).limit(1))
+            reduce(DataFrame.union, carried, seen)
             .groupBy("interval")
             .agg(F.min("least"), F.max("greatest"), F.max("before"))
             .toDF(*_INTERVAL.names)
@@ -94,7 +102,7 @@ class Silences:
 
     def mark(self, messages: DataFrame, batch: BatchId) -> DataFrame:
         """The messages of a micro-batch, each `watermark` raised to the last silence before it."""
-        self._intervals.advance(messages, F.col("received_at"), batch)
+        self._intervals.advance(messages, F.col("received_at"), batch, F.isnotnull(self._silence))
         latest = F.max(self._silence).over(Window.orderBy("interval"))
         return self._intervals.raise_watermark(messages, latest)
 

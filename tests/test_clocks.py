@@ -15,7 +15,7 @@ from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import FileFeed
 from ridestitch.streaming.ride_job import RideJob
 from ridestitch.streaming.timed_job import TimedRideJob, Timers
-from ridestitch.streaming.watermarks import Derivation, DerivedWatermark
+from ridestitch.streaming.watermarks import Derivation, DerivedWatermark, Silences
 from tests import brute_force
 from tests.builders import at, event, frame, message, write_tables
 from tests.compare import assert_same_rows, rows_of, stored_rows
@@ -69,6 +69,14 @@ def test_a_derived_watermark_survives_restarts_in_the_middle_of_an_interval(spar
         assert rows_of(marked)[0]["watermark"] == (at(expected) if expected else datetime.min)
 
 
+def test_a_silence_is_remembered_while_the_source_watermark_lags(spark, tmp_path):
+    silences = Silences(spark, str(tmp_path), quiet=60_000_000)
+    for number, (arrivals, expected) in enumerate([([0, 60, 119, 170], 60), ([200], 60)]):
+        rows = frame(spark, "ride_messages", [message(event(time, "", 0)) for time in arrivals])
+        marked = rows_of(silences.mark(rows, BatchId("query", number)))
+        assert max(row["watermark"] for row in marked) == at(expected)
+
+
 def test_the_job_with_timers(spark, data_dir):
     expected = timed_firings(stored_rows(data_dir, "ride_messages"))
     assert {firing["cause"] for firing in expected} == {"message", "silence", "hold"}
