@@ -1,7 +1,9 @@
 """Remove repeated passages, found by counting the Rabin-Karp hash of every window of words."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,10 @@ from ridestitch.llm.removal import (
     with_spans,
 )
 from ridestitch.llm.words import numbered, split_words, word_starts
-from ridestitch.operators.groups import map_groups
+from ridestitch.operators.groups import map_batches, map_groups
 from ridestitch.runtime import MEGABYTE
 
-# Windows cross the shuffle as runs of such records, which costs half the bytes of a row each.
-_WINDOW = np.dtype([("start", "<i4"), ("key", KEY_DTYPE), ("hash", "<u8")])
+# Windows cross the shuffle as runs of hashes and of these, for half the bytes of a row each.
 _PLACE = np.dtype([("start", "<i4"), ("key", KEY_DTYPE)])
 _TEXT_PER_BUCKET = 16 * MEGABYTE
 _ALREADY_COUNTED = -1
@@ -55,10 +56,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     hashed = map_each_batch(
         docs.select(key.alias("key"), "text"),
         partial(_hash_windows, window, buckets, [arrays.RollingHash(base) for base in _BASES]),
-        "bucket long, records binary",
+        "bucket long, places binary, hashes binary",
     )
-    count, merge = partial(_count_hashes, buckets), partial(_merge_windows, window)
-    repeated = map_groups(hashed, ["bucket"], [], count, "bucket long, records binary")
+    by_bucket = hashed.repartition("bucket").sortWithinPartitions("bucket")
+    repeated = map_batches(by_bucket, partial(_count_hashes, buckets), "bucket long, places binary")
+    merge = partial(_merge_windows, window)
     spans = lasting(map_groups(repeated, ["bucket"], [], merge, SPANS_BY_KEY))
     marked = with_findings(docs, key, spans, lambda own: {"removed": spans_or_none(own["spans"])})
     return with_derived(
@@ -95,31 +97,40 @@ def _hash_windows(
     again = again[np.isin(texts[again], np.unique(keys, return_index=True)[1])]
 
     sent = np.concatenate([once, again])
-    records = np.zeros(len(sent), _WINDOW)
-    records["start"], records["key"] = (starts - bounds[texts])[sent], keys[texts[sent]]
-    records["hash"][: len(once)] = hashes[once]
+    places = np.empty(len(sent), _PLACE)
+    places["start"], places["key"] = (starts - bounds[texts])[sent], keys[texts[sent]]
     by_document = _ALREADY_COUNTED - _document_bucket(keys, buckets)[texts[again]]
-    return _dealt_out(records, np.concatenate([routes[once], by_document]), buckets)
+    targets = np.concatenate([routes[once], by_document])
+    return _dealt_out(targets, buckets, places=places, hashes=np.pad(hashes[once], (0, len(again))))
 
 
-def _count_hashes(buckets: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+def _count_hashes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Deal the places of each bucket's repeated hashes out again, this time by document."""
-    data, offsets = arrays.flat_bytes(rows["records"])
-    found = []
-    for first, last in zip(bounds, bounds[1:]):
-        records = data[offsets[first] : offsets[last]].view(_WINDOW)
-        if rows["bucket"][first].as_py() > _ALREADY_COUNTED:
-            hashes = records["hash"].copy()
-            order = np.argsort(hashes)
-            counts = np.diff(arrays.run_bounds(hashes[order]))
-            records = records.take(np.sort(order[np.repeat(counts > 1, counts)]))
-        found.append(records[list(_PLACE.names)].astype(_PLACE))
-    places = np.concatenate(found)
-    return pa.table(_dealt_out(places, _document_bucket(places["key"], buckets), buckets))
+    parts = (
+        batch[first:last]
+        for batch in batches
+        for first, last in pairwise(arrays.run_bounds(batch["bucket"].to_numpy()))
+    )
+    for bucket, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        places = _repeated_places(list(own), bucket <= _ALREADY_COUNTED)
+        targets = _document_bucket(places["key"], buckets)
+        yield pa.record_batch(_dealt_out(targets, buckets, places=places))
+
+
+def _repeated_places(parts: list[pa.RecordBatch], already_counted: bool) -> np.ndarray:
+    hashes = np.hstack([arrays.flat_bytes(part["hashes"])[0] for part in parts]).view(np.uint64)
+    repeats = np.full(len(hashes), already_counted)
+    if not already_counted:
+        order = np.argsort(hashes)
+        twice = np.flatnonzero(~arrays.changes(hashes[order]))
+        repeats[order[twice]] = repeats[order[twice - 1]] = True
+    places = [arrays.flat_bytes(part["places"])[0].view(_PLACE) for part in parts]
+    marks = np.split(repeats, np.cumsum(list(map(len, places))))
+    return np.concatenate([own.compress(marked) for own, marked in zip(places, marks)])
 
 
 def _merge_windows(window: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-    places = arrays.flat_bytes(rows["records"])[0].view(_PLACE)
+    places = arrays.flat_bytes(rows["places"])[0].view(_PLACE)
     documents, keys = numbered(arrays.binary_column(places["key"]))
     return span_table(keys, documents, places["start"], window)
 
@@ -128,12 +139,12 @@ def _document_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return keys.astype("V4").view("<u4").astype(np.int64) % buckets
 
 
-def _dealt_out(records: np.ndarray, targets: np.ndarray, buckets: int) -> dict:
-    """A row per bucket. Records keep their order, so that those of a document compress well."""
+def _dealt_out(targets: np.ndarray, buckets: int, **columns: np.ndarray) -> dict:
+    """A row per bucket. Values keep their order, so that the places of a document compress well."""
     order = np.argsort(targets.astype(np.min_scalar_type(-buckets)), kind="stable")
     runs = arrays.run_bounds(targets[order])
-    packed = arrays.binary_column(records.take(order), runs)
-    return {"bucket": targets[order[runs[:-1]]], "records": packed}
+    packed = {name: arrays.binary_column(own.take(order), runs) for name, own in columns.items()}
+    return {"bucket": targets[order[runs[:-1]]], **packed}
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
