@@ -76,6 +76,22 @@ class Tokenizer:
 
         return batch_udf(self._spark, texts, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """`encode` and `decode` in one Python worker instead of two, which halves their memory.
+
+        A struct of the `ids`, packed as little-endian unsigned 32-bit integers, and their `text`.
+        """
+        shared = self._shared
+
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            spellings = _spellings(Vocabulary(*shared.value["vocabulary"]))
+            for ids in map(_encoder(shared.value).ids, batches):
+                flat, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+                columns = [arrays.binary_column(flat, bounds), _decode(spellings, ids)]
+                yield pa.StructArray.from_arrays(columns, ["ids", "text"])
+
+        return batch_udf(self._spark, both, "ids binary, text string")(text)
+
 
 def read_vocabulary(path: str | Path) -> Vocabulary:
     """Read a JSON file of the tokenizers library, and refuse all but plain byte-level BPE."""

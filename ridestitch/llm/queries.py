@@ -1,8 +1,5 @@
 """Each operator with its production settings, over a whole table of a corpus folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ from ridestitch.llm.corpus import (
     toxicity_examples,
     trusted_texts,
 )
-from ridestitch.llm.execution import batch_udf, working_tables
+from ridestitch.llm.execution import working_tables
 from ridestitch.llm.packing import pack_sequences
 from ridestitch.llm.perplexity import filter_by_perplexity
 from ridestitch.llm.quality_rules import apply_quality_rules
@@ -46,12 +43,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document its number of tokens, and digests of its ids and of the text they decode to."""
     docs, tokenizer = read_documents(spark, data_dir), Tokenizer(spark, tokenizer_file)
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_udf(spark, _ids_digest, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )
 
 
@@ -118,9 +114,3 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth id, the 10 embeddings of all with the highest inner product."""
     vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), scale=1024)
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
-
-
-def _ids_digest(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-    return pa.array(digests, pa.string())

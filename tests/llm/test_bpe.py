@@ -2,6 +2,7 @@
 
 import json
 import random
+import struct
 from itertools import pairwise
 
 import pyarrow as pa
@@ -62,6 +63,9 @@ def test_odd_rows_make_the_round_trip(spark, library_tokenizer):
     ids = [library_tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in rows]
     expected = [(row[0], len(own), own, row[1] or "") for row, own in zip(rows, ids)]
     assert bag(docs, "doc_id", "n", "ids", "back") == bag(expected)
+    packed = [(row[0], struct.pack(f"<{row[1]}I", *row[2]), row[3]) for row in expected]
+    both = docs.withColumn("both", tokenizer.round_trip("text"))
+    assert bag(both, "doc_id", "both.ids", "both.text") == bag(packed)
     assert documents(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
 
 
