@@ -6,7 +6,6 @@ one last token: of those that end there, the one compatible with the last token
 """
 
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
@@ -14,7 +13,7 @@ from ridestitch.llm.arrays import bounds_of
 from ridestitch.llm.words import numbered
 
 _NO_TOKEN = _UNMERGED = -1
-_REMEMBERED_CALLS = 1 << 17
+_REMEMBERED_CALLS = 1 << 19
 _TOO_FEW_FOR_ARRAYS = 50
 
 
@@ -38,6 +37,26 @@ class SuffixAutomaton:
         return _by_longest_suffix(self._states, self._texts[state] + bytes([byte]))
 
 
+class _Remembered(dict):
+    """A function of two numbers that keeps a bounded number of its results."""
+
+    def __init__(self, function: Callable[[int, int], int]) -> None:
+        self._function = function
+
+    def __call__(self, one: int, other: int) -> int:
+        return self[one << 32 | other]
+
+    def __missing__(self, pair: int) -> int:
+        if len(self) == _REMEMBERED_CALLS:
+            self.clear()
+        return self.setdefault(pair, self._function(*divmod(pair, 1 << 32)))
+
+    def each(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The function of each pair; equal pairs are looked up once."""
+        pairs, distinct = numbered(one.astype(np.int64) << 32 | other)
+        return np.fromiter(map(self.__getitem__, distinct.to_numpy().tolist()), int)[pairs]
+
+
 class PrefixEncoder:
     """Encodes words by a vocabulary that has a token for each of their bytes."""
 
@@ -58,8 +77,8 @@ class PrefixEncoder:
         self._suffixes = SuffixAutomaton(reachable)
         self._sizes = np.zeros(max(reachable.values()) + 1, np.int32)
         self._sizes[list(reachable.values())] = list(map(len, reachable))
-        self._step = lru_cache(_REMEMBERED_CALLS)(self._suffixes.step)
-        self._fits = lru_cache(_REMEMBERED_CALLS)(self._compatible)
+        self._step = _Remembered(self._suffixes.step)
+        self._fits = _Remembered(self._compatible)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids that merging in order gives for each word, none of them empty, and their bounds.
@@ -80,14 +99,14 @@ class PrefixEncoder:
         table = np.empty(len(data), np.int32)
         places, ends, states, length = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, int), 1
         while len(places) > _TOO_FEW_FOR_ARRAYS:
-            states = _for_pairs(self._step, states, data[places])
+            states = self._step.each(states, data[places])
             unsettled, matches = places, self._suffixes.longest[states]
             while len(unsettled):
                 table[unsettled] = matches
                 inner = np.flatnonzero(self._sizes[matches] < length)
                 unsettled, matches = unsettled[inner], matches[inner]
                 before = table[unsettled - self._sizes[matches]]
-                wrong = np.flatnonzero(_for_pairs(self._fits, before, matches) == 0)
+                wrong = np.flatnonzero(self._fits.each(before, matches) == 0)
                 unsettled, matches = unsettled[wrong], self._suffixes.shorter[matches[wrong]]
             longer = np.flatnonzero(places + 1 < ends)
             places, ends, states = places[longer] + 1, ends[longer], states[longer]
@@ -129,10 +148,3 @@ def _by_longest_suffix(known: dict[bytes, int], text: bytes) -> int:
     while text not in known:
         text = text[1:]
     return known[text]
-
-
-def _for_pairs(function: Callable, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """`function` of each pair of numbers, called once for equal pairs."""
-    pairs, distinct = numbered(one.astype(np.int64) << 32 | other)
-    arguments = (half.tolist() for half in np.divmod(distinct.to_numpy(), 1 << 32))
-    return np.fromiter(map(function, *arguments), int, len(distinct))[pairs]
