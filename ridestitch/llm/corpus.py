@@ -22,12 +22,12 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(approved, "doc_id", "left_semi").select("text")
 
 
-def toxicity_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) for each row and each different verdict, 0 or 1, that its id was given."""
-    by_verdict = [
-        docs.join(labels.where(F.col("toxic") == verdict), "doc_id", "left_semi").select(
-            "text", F.lit(verdict).alias("toxic")
-        )
-        for verdict in (0, 1)
-    ]
-    return by_verdict[0].union(by_verdict[1])
+def toxicity_examples(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> DataFrame:
+    """(text, toxic) for each row and each different verdict that its id was given.
+
+    At most `max_labels` verdicts are used, chosen by hash. That bound lets them go to the texts, so
+    that no text is shuffled.
+    """
+    verdicts = labels.select("doc_id", "toxic").dropna().distinct()
+    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labels)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
