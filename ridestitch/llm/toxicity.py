@@ -22,6 +22,8 @@ from ridestitch.llm.words import numbered, split_words
 _STEM_LETTERS = 4
 # The log-likelihood ratio, in nats, from which a term is held to be more frequent in toxic text.
 _MIN_EVIDENCE = 8.0
+# Many examples make even a slight leaning evident, so a term must also multiply the odds by this.
+_MIN_ODDS_RATIO = 4.0
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ def telling_terms(labelled: DataFrame, label: str = "toxic", limit: int = 2048)
         F.zeroifnull(seen * F.log(seen / (documents * usual)))
         for seen, usual in ((toxic, share), (documents - toxic, 1 - share))
     )
-    terms = tallies.groupBy("term").agg(F.when(toxic > share * documents, evidence).alias("nats"))
+    is_strong = toxic * (1 - share) >= _MIN_ODDS_RATIO * share * (documents - toxic)
+    terms = tallies.groupBy("term").agg(F.when(is_strong, evidence).alias("nats"))
     telling = terms.where(F.col("nats") >= _MIN_EVIDENCE).orderBy(F.desc("nats"), "term")
     return [row.term for row in telling.limit(limit).collect()]
 
