@@ -28,8 +28,8 @@ def publish_feed(changes: DataFrame, path: str, batch: BatchId, prefix: str = "s
     change_log(spark, f"{path}/unroutable").append(changes.where(~has_key()).distinct(), batch)
     feed = _feed(spark, path, prefix)
     if not feed.has(batch):
-        routed = changes.where(has_key()).distinct()
-        feed.append(routed.select("*", destination(prefix), upsert, sequence_number()), batch)
+        routed = changes.where(has_key()).distinct().select("*", destination(prefix), upsert)
+        feed.append(routed.select("*", sequence_number()).hint("rebalance", "dest_table"), batch)
 
 
 def read_feed(spark: SparkSession, path: str, prefix: str = "sessions") -> DataFrame:

@@ -87,6 +87,6 @@ def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset, checkpoint = new_job_folders(spark, "stream-upsert")
     job = SessionUpserts(SessionTables(spark, dataset), checkpoint)
-    with deal(read_table(spark, data_dir, "session_changes"), batches=3) as feed:
+    with deal(read_table(spark, data_dir, "session_changes"), "ingested_at", batches=3) as feed:
         job.run_to_end(feed.stream(spark))
     return job.tables.read().select("dest_table", *SESSION_VERSION.names, sequence_number())

@@ -88,14 +88,20 @@ def replay(
 
 
 @contextmanager
-def deal(rows: DataFrame, batches: int) -> Iterator[FileFeed]:
-    """Offer recorded rows as a feed of about `batches` micro-batches in no order, unshuffled."""
+def deal(rows: DataFrame, clock: str, batches: int) -> Iterator[FileFeed]:
+    """Offer recorded rows as a feed of about `batches` micro-batches in no order, unshuffled.
+
+    Each file holds one period of the column `clock`, so that it touches few partitions of a table.
+    """
+    micros = F.unix_micros(clock)
+    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
     workspace = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "deal"))
     workspace.claim(["staged"])
     try:
-        dealt = rows.withColumn("hand", F.pmod(F.hash(*rows.columns), F.lit(batches)))
-        write_parquet(dealt, f"{workspace.path}/staged", ["hand"])
-        files_per_batch = max(len(workspace.glob("staged/hand=*/part-*")) // batches, 1)
+        period = F.width_bucket(micros, F.lit(first), F.lit(last + 1), batches)
+        dealt = rows.withColumn("period", period)
+        write_parquet(dealt, f"{workspace.path}/staged", ["period"])
+        files_per_batch = max(len(workspace.glob("staged/period=*/part-*")) // batches, 1)
         yield FileFeed(f"{workspace.path}/staged", dealt.schema, files_per_batch)
     finally:
         workspace.discard(["staged"])
