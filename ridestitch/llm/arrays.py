@@ -1,8 +1,12 @@
 """NumPy steps on ragged data: one flat array, of which item i is bounds[i] up to bounds[i + 1]."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+_PLACE_BYTES = 4
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive items that have these sizes."""
@@ -65,6 +69,35 @@ def list_column(elements: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), elements)
 
 
+def packed_places(places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per item of rising places, in a form that a shuffle compresses well.
+
+    It holds the gaps between them: first all their lowest bytes, and last the mostly empty highest.
+    """
+    gaps = np.diff(places, prepend=0).astype("<i4")
+    firsts = bounds[:-1][np.diff(bounds) > 0]
+    gaps[firsts] = places[firsts]
+    data = np.empty(gaps.nbytes, np.uint8)
+    for byte, plane in enumerate(_byte_planes(bounds)):
+        data[plane] = gaps.view(np.uint8)[byte::_PLACE_BYTES]
+    return binary_column(data, _PLACE_BYTES * bounds)
+
+
+def unpacked_places(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the bounds that `packed_places` was given."""
+    data, bounds = flat_bytes(values)
+    bounds = bounds // _PLACE_BYTES
+    gaps = np.stack([data[plane] for plane in _byte_planes(bounds)], axis=1).view("<i4").ravel()
+    sums = bounds_of(gaps)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds
+
+
+def _byte_planes(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(bounds)
+    lowest, stride = ranges(_PLACE_BYTES * bounds[:-1], sizes), np.repeat(sizes, sizes)
+    return (lowest + byte * stride for byte in range(_PLACE_BYTES))
+
+
 class RollingHash:
     """Rabin-Karp hashes: a window is a polynomial in an odd `base`, modulo 2**64.
 

@@ -1,4 +1,9 @@
-"""Remove repeated passages, found by counting the Rabin-Karp hash of every window of words."""
+"""Remove repeated passages, found by counting the Rabin-Karp hash of every window of words.
+
+Each batch of documents, a *sender*, deals its hashes out to buckets, with no more about a window
+than its place in the batch. A bucket counts its hashes and answers each sender with the places that
+repeat. Those meet the sender's list of documents again, and merge into spans.
+"""
 
 import math
 from collections.abc import Iterator
@@ -8,12 +13,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.llm import arrays
 from ridestitch.llm.documents import KEY_DTYPE, document_key, with_derived, with_findings
-from ridestitch.llm.execution import batch_udf, lasting, map_each_batch, shuffle_partitions
+from ridestitch.llm.execution import batch_udf, bound_batches, lasting, shuffle_partitions
 from ridestitch.llm.removal import (
     SPANS_BY_KEY,
     outside,
@@ -26,10 +32,10 @@ from ridestitch.llm.words import numbered, split_words, word_starts
 from ridestitch.operators.groups import map_batches, map_groups
 from ridestitch.runtime import MEGABYTE
 
-# Windows cross the shuffle as runs of hashes and of these, for half the bytes of a row each.
-_PLACE = np.dtype([("start", "<i4"), ("key", KEY_DTYPE)])
+_DOCUMENT = np.dtype([("key", KEY_DTYPE), ("first_word", "<i4")])
+_ANSWER = "sender long, places binary, documents binary"
+_PARCEL = f"{_ANSWER}, bucket long, hashes binary"
 _TEXT_PER_BUCKET = 16 * MEGABYTE
-_ALREADY_COUNTED = -1
 # Two unrelated odd numbers.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -53,15 +59,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     spark, key = docs.sparkSession, document_key()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), math.ceil(size / _TEXT_PER_BUCKET))
-    hashed = map_each_batch(
-        docs.select(key.alias("key"), "text"),
-        partial(_hash_windows, window, buckets, [arrays.RollingHash(base) for base in _BASES]),
-        "bucket long, places binary, hashes binary",
-    )
-    by_bucket = hashed.repartition("bucket").sortWithinPartitions("bucket")
-    repeated = map_batches(by_bucket, partial(_count_hashes, buckets), "bucket long, places binary")
+    parcels = window_parcels(docs, window, buckets).repartition("bucket")
+    answers = map_batches(parcels.sortWithinPartitions("bucket"), _count_hashes, _ANSWER)
     merge = partial(_merge_windows, window)
-    spans = lasting(map_groups(repeated, ["bucket"], [], merge, SPANS_BY_KEY))
+    spans = lasting(map_groups(answers, ["sender"], [], merge, SPANS_BY_KEY).distinct())
     marked = with_findings(docs, key, spans, lambda own: {"removed": spans_or_none(own["spans"])})
     return with_derived(
         marked,
@@ -74,77 +75,104 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     )
 
 
-def _hash_windows(
-    window: int, buckets: int, rollers: list[arrays.RollingHash], batch: pa.RecordBatch
-) -> dict:
-    """Deal a batch's distinct windows out to the buckets.
+def window_parcels(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """A row per `sender` and `bucket`, with the `hashes` and `places` of its distinct windows.
 
-    Those that it holds twice are known to repeat. They also go to negative buckets, by document.
+    One more row per sender, in a negative bucket, lists its `documents` and the places of the
+    windows that it holds twice. Documents are sorted before they are cut into batches. A task that
+    is run again after the loss of an executor thus sends the same rows, in whatever order it gets
+    its input, and the parcels of both attempts fit together.
     """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rollers = [arrays.RollingHash(base) for base in _BASES]
+        for sender, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            yield from _hash_windows(window, buckets, rollers, sender, batch)
+
+    bound_batches(docs.sparkSession)
+    texts = docs.select(document_key().alias("key"), "text")
+    return map_batches(texts.sortWithinPartitions("key"), deal, _PARCEL)
+
+
+def _hash_windows(
+    window: int, buckets: int, rollers: list[arrays.RollingHash], sender: int, batch: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     words, bounds = split_words(batch["text"])
     ids, distinct = numbered(words)
     digests = b"".join(map(xxhash.xxh3_128_digest, distinct.cast(pa.large_binary()).to_pylist()))
     halves = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
-    starts, texts = arrays.window_starts(bounds, window)
+    starts, _ = arrays.window_starts(bounds, window)
     hashes, routes = (roll(half[ids], window)[starts] for roll, half in zip(rollers, halves))
-    routes = (routes >> np.uint64(24)).astype(np.int64) % buckets
+    routes = ((routes >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
     order = np.argsort(hashes)
     groups = arrays.run_bounds(hashes[order], routes[order])
     sizes = np.diff(groups)
     once, again = np.sort(order[groups[:-1]]), np.sort(order[np.repeat(sizes > 1, sizes)])
-    keys = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
-    again = again[np.isin(texts[again], np.unique(keys, return_index=True)[1])]
+    once = once[np.argsort(routes[once], kind="stable")]
+    runs = arrays.run_bounds(routes[once])
+    yield pa.record_batch(
+        {
+            "sender": np.full(len(runs) - 1, sender),
+            "places": arrays.packed_places(starts[once], runs),
+            "documents": pa.nulls(len(runs) - 1, pa.binary()),
+            "bucket": routes[once[runs[:-1]]].astype(np.int64),
+            "hashes": arrays.binary_column(hashes[once], runs),
+        }
+    )
 
-    sent = np.concatenate([once, again])
-    places = np.empty(len(sent), _PLACE)
-    places["start"], places["key"] = (starts - bounds[texts])[sent], keys[texts[sent]]
-    by_document = _ALREADY_COUNTED - _document_bucket(keys, buckets)[texts[again]]
-    targets = np.concatenate([routes[once], by_document])
-    return _dealt_out(targets, buckets, places=places, hashes=np.pad(hashes[once], (0, len(again))))
+    documents = np.empty(len(batch), _DOCUMENT)
+    documents["key"] = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
+    documents["first_word"] = bounds[:-1]
+    yield pa.record_batch(
+        {
+            "sender": [sender],
+            "places": arrays.packed_places(starts[again], np.array([0, len(again)])),
+            "documents": [documents.tobytes()],
+            "bucket": [~sender],
+            "hashes": pa.nulls(1, pa.binary()),
+        }
+    )
 
 
-def _count_hashes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Deal the places of each bucket's repeated hashes out again, this time by document."""
+def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the parcels of each bucket, and pass the lists of documents on."""
     parts = (
         batch[first:last]
         for batch in batches
         for first, last in pairwise(arrays.run_bounds(batch["bucket"].to_numpy()))
     )
     for bucket, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
-        places = _repeated_places(list(own), bucket <= _ALREADY_COUNTED)
-        targets = _document_bucket(places["key"], buckets)
-        yield pa.record_batch(_dealt_out(targets, buckets, places=places))
+        for answers in own if bucket < 0 else _cut_to_repeats(list(own)):
+            yield answers.drop_columns(["bucket", "hashes"])
 
 
-def _repeated_places(parts: list[pa.RecordBatch], already_counted: bool) -> np.ndarray:
+def _cut_to_repeats(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parcels of one bucket, with only the places of hashes that it has more than once."""
     hashes = np.hstack([arrays.flat_bytes(part["hashes"])[0] for part in parts]).view(np.uint64)
-    repeats = np.full(len(hashes), already_counted)
-    if not already_counted:
-        order = np.argsort(hashes)
-        twice = np.flatnonzero(~arrays.changes(hashes[order]))
-        repeats[order[twice]] = repeats[order[twice - 1]] = True
-    places = [arrays.flat_bytes(part["places"])[0].view(_PLACE) for part in parts]
-    marks = np.split(repeats, np.cumsum(list(map(len, places))))
-    return np.concatenate([own.compress(marked) for own, marked in zip(places, marks)])
-
-
-def _merge_windows(window: int, rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-    places = arrays.flat_bytes(rows["places"])[0].view(_PLACE)
-    documents, keys = numbered(arrays.binary_column(places["key"]))
-    return span_table(keys, documents, places["start"], window)
-
-
-def _document_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return keys.astype("V4").view("<u4").astype(np.int64) % buckets
-
-
-def _dealt_out(targets: np.ndarray, buckets: int, **columns: np.ndarray) -> dict:
-    """A row per bucket. Values keep their order, so that the places of a document compress well."""
-    order = np.argsort(targets.astype(np.min_scalar_type(-buckets)), kind="stable")
-    runs = arrays.run_bounds(targets[order])
-    packed = {name: arrays.binary_column(own.take(order), runs) for name, own in columns.items()}
-    return {"bucket": targets[order[runs[:-1]]], **packed}
+    order = np.argsort(hashes)
+    twice = np.flatnonzero(~arrays.changes(hashes[order]))
+    repeats = np.zeros(len(hashes), dtype=bool)
+    repeats[order[twice]] = repeats[order[twice - 1]] = True
+    for part in parts:
+        places, bounds = arrays.unpacked_places(part["places"])
+        marks, repeats = np.split(repeats, [len(places)])
+        bounds = arrays.bounds_of(marks)[bounds]
+        column = part.schema.get_field_index("places")
+        cut = part.set_column(column, "places", arrays.packed_places(places[marks], bounds))
+        yield cut.filter(np.diff(bounds) > 0)
+
+
+def _merge_windows(window: int, answers: pa.Table, bounds: np.ndarray) -> pa.Table:
+    senders = arrays.owners(bounds) << 32
+    places, edges = arrays.unpacked_places(answers["places"])
+    places += np.repeat(senders, np.diff(edges))
+    listed, edges = arrays.flat_bytes(answers["documents"])
+    documents = listed.view(_DOCUMENT)
+    firsts = documents["first_word"] + np.repeat(senders, np.diff(edges) // _DOCUMENT.itemsize)
+    holders = np.searchsorted(firsts, places, side="right") - 1
+    keys = arrays.binary_column(documents["key"][np.flatnonzero(np.bincount(holders))])
+    return span_table(keys, holders, places - firsts[holders], window)
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -4,12 +4,17 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from ridestitch.llm.arrays import RollingHash
-from ridestitch.llm.window_dedup import remove_repeated_windows
+from ridestitch.llm.arrays import RollingHash, bounds_of, packed_places, unpacked_places
+from ridestitch.llm.window_dedup import remove_repeated_windows, window_parcels
+from ridestitch.runtime import settings
 from tests.llm.brute_force import repeated_places, spans_of, unmarked, words_of
 from tests.llm.builders import bag, documents, odd_rows, prose, rows_for, with_clashes
 
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+
 
 def assert_matches_brute_force(spark, rows, window):
     docs = with_clashes(documents(spark, rows), "removed", "n_words", "bucket")
@@ -31,10 +36,34 @@ def test_a_rolled_hash_is_the_polynomial_of_its_window():
     assert RollingHash(base)(np.array(values, np.uint64), 3).tolist() == expected
 
 
-def test_odd_rows_and_passages_around_the_window(spark):
+@given(st.lists(st.lists(st.integers(0, 2**31 - 1)).map(sorted)))
+def test_places_come_back_as_they_were_packed(items):
+    flat, bounds = [place for item in items for place in item], bounds_of(list(map(len, items)))
+    places, edges = unpacked_places(packed_places(np.array(flat, np.int64), bounds))
+    assert (places.tolist(), edges.tolist()) == (flat, bounds.tolist())
+
+
+def test_a_task_sends_the_same_parcels_in_whatever_order_it_gets_its_rows(spark):
+    rows = odd_rows() + rows_for([f"{prose(n, 9)} {prose(n % 3, 9)}" for n in range(20)])
+    with settings(spark, TINY_BATCHES):
+        one, other = (
+            bag(window_parcels(documents(spark, own).coalesce(1), 5, buckets=4), "*")
+            for own in (rows, random.Random(0).sample(rows, len(rows)))
+        )
+    assert one == other
+
+
+@pytest.mark.parametrize("batches", [{}, TINY_BATCHES], ids=["usual", "tiny"])
+def test_odd_rows_and_passages_around_the_window(spark, batches):
     texts = [f"{prose(n, 9)}\n{prose(-k, k)}" for k in (34, 35, 36) for n in (k, 9 * k)]
     texts += [f"{prose(1000 + n, 40)} {prose(77, 60)} {prose(2000 + n, n)}" for n in range(40)]
-    assert_matches_brute_force(spark, odd_rows() + rows_for(texts), 35)
+    with settings(spark, batches):
+        assert_matches_brute_force(spark, odd_rows() + rows_for(texts), 35)
+
+
+def test_a_row_that_is_repeated_across_batches_comes_back_as_often(spark):
+    with settings(spark, TINY_BATCHES):
+        assert_matches_brute_force(spark, rows_for([prose(1, 40)]) * 20 + rows_for(["a b"], 0), 35)
 
 
 @pytest.mark.parametrize("window", [1, 7])
