@@ -1,11 +1,11 @@
 """How the operators run: Arrow batches of bounded size, and working tables in the shared folder."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +49,24 @@ def map_each_batch(
     return map_batches(rows, run, schema)
 
 
+def map_senders(
+    texts: DataFrame, step: Callable[[int, pa.RecordBatch], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Apply `step` to each batch of rows (key, text), a *sender*, and to a number that names it.
+
+    A later step can then point into a batch instead of carrying keys. Rows are sorted before they
+    are cut into batches, so a task that runs again after the loss of an executor forms the same
+    senders in whatever order it gets its input, and the output of both attempts fits together.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sender, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            yield from map(pa.record_batch, step(sender, batch))
+
+    bound_batches(texts.sparkSession)
+    return map_batches(texts.sortWithinPartitions("key"), run, schema)
+
+
 def batch_udf(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """An Arrow UDF that travels with its code, and that the optimizer never evaluates twice."""
     bound_batches(spark)

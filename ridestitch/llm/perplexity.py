@@ -2,7 +2,8 @@
 
 The model is never broadcast. Its n-grams and those of the documents are dealt out by their last two
 words, so that a word's n-grams of all lengths meet their weights in one shard. A shard sums the
-weights per document, and only those sums go on.
+weights per document, and answers each batch of documents with one row of such sums. The keys of a
+batch travel once, however many shards there are.
 """
 
 import math
@@ -14,35 +15,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestitch.llm import arrays
 from ridestitch.llm.documents import KEY_DTYPE, document_key, with_findings
-from ridestitch.llm.execution import lasting, map_each_batch, working_tables
+from ridestitch.llm.execution import lasting, map_each_batch, map_senders, working_tables
 from ridestitch.llm.kneser_ney import END, START, Lexicon, NgramModel, train_kneser_ney
-from ridestitch.operators.groups import map_batches
+from ridestitch.operators.groups import map_batches, map_groups
 
 # Weights are summed as integers, so that a score does not depend on the order of the sum.
 _UNITS_PER_NAT = 1 << 22
 _BINS_PER_NAT = 1000
 # A shard is copied to one more task for each so many lookups per n-gram that it may hold.
 _LOOKUPS_PER_NGRAM = 24
-_PARCEL = "shard int, size int, planes array<binary>, keys binary, sender int"
+_PARCEL = "shard int, size int, planes array<binary>, sender long, documents binary"
+_ANSWER = "sender long, documents binary, places binary, units binary"
+_DOCUMENT = np.dtype([("key", KEY_DTYPE), ("tokens", "<i4")])
 
 
 class _Parcel(NamedTuple):
     """N-grams for one shard, each as its last two words and the head before them, and with a value.
 
-    They are ordered by those pairs. A value is a weight, or the place of a document in `keys`.
+    They are ordered by those pairs. A value is a weight, or the place of a document in the batch
+    `sender`. One of a batch's parcels takes its list of `documents` along.
     """
 
     shard: int
     pairs: np.ndarray
     heads: np.ndarray
     values: np.ndarray
-    keys: bytes | None = None
+    sender: int | None = None
+    documents: bytes = b""
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel, shard_size: int = 1 << 19) -> DataFrame:
@@ -122,17 +126,18 @@ def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int) -> DataF
     copies = F.lit(copies)[F.col("shard")]
 
     weights = map_each_batch(model.weights, partial(_send_weights, lexicon.size, shards), _PARCEL)
-    lookups = map_each_batch(texts, partial(_send_lookups, lexicon, order, shards), _PARCEL)
+    lookups = map_senders(texts, partial(_send_lookups, lexicon, order, shards), _PARCEL)
     parcels = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).union(
-        lookups.withColumn("copy", F.col("sender") % copies)
+        lookups.withColumn("copy", F.pmod(F.xxhash64("sender"), copies))
     )
     weights_first = parcels.repartition("shard", "copy").sortWithinPartitions(
-        "shard", "copy", F.col("keys").isNotNull()
+        "shard", "copy", F.col("sender").isNotNull()
     )
     join = partial(_join_shards, _in_units(word_weights), order)
-    sums = map_batches(weights_first, join, "key binary, units long, tokens long, ends long")
+    answers = map_batches(weights_first, join, _ANSWER)
+    sums = map_groups(answers, ["sender"], [], _add_answers, "key binary, units long, tokens long")
     mean = F.sum("units") / F.sum("tokens") / _UNITS_PER_NAT
-    perplexity = F.when(F.sum("tokens") > F.sum("ends"), F.exp(-mean))
+    perplexity = F.when(F.max("tokens") > 1, F.exp(-mean))
     return sums.groupBy("key").agg(perplexity.alias("perplexity"))
 
 
@@ -156,13 +161,19 @@ def _send_weights(base: int, shards: int, batch: pa.RecordBatch) -> dict:
     return _sealed(list(_by_shard(grams, _in_units(batch["weight"].to_numpy()), base, shards)))
 
 
-def _send_lookups(lexicon: Lexicon, order: int, shards: int, batch: pa.RecordBatch) -> dict:
-    keys, parcels = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE), []
-    for parcel in _by_shard(*lexicon.ngrams(batch["text"], order), lexicon.size, shards):
-        present = np.bincount(parcel.values, minlength=len(keys)) > 0
-        places = np.cumsum(present, dtype=np.int32) - 1
-        parcels.append(parcel._replace(values=places[parcel.values], keys=keys[present].tobytes()))
-    return _sealed(parcels)
+def _send_lookups(
+    lexicon: Lexicon, order: int, shards: int, sender: int, batch: pa.RecordBatch
+) -> Iterator[dict]:
+    grams, places = lexicon.ngrams(batch["text"], order)
+    documents = np.empty(len(batch), _DOCUMENT)
+    documents["key"] = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
+    documents["tokens"] = np.bincount(places)
+    dealt = _by_shard(grams, places.astype(np.int32), lexicon.size, shards)
+    parcels = [parcel._replace(sender=sender) for parcel in dealt]
+    # Chosen by a key, so that no shard has to pass on the lists of all batches.
+    bearer = int.from_bytes(batch["key"][0].as_py()) % len(parcels)
+    parcels[bearer] = parcels[bearer]._replace(documents=documents.tobytes())
+    yield _sealed(parcels)
 
 
 def _by_shard(grams: np.ndarray, values: np.ndarray, base: int, shards: int) -> Iterator[_Parcel]:
@@ -190,8 +201,8 @@ def _sealed(parcels: list[_Parcel]) -> dict:
         "shard": pa.array([parcel.shard for parcel in parcels], pa.int32()),
         "size": pa.array([len(parcel.pairs) for parcel in parcels], pa.int32()),
         "planes": pa.array(planes, pa.list_(pa.binary())),
-        "keys": pa.array([parcel.keys for parcel in parcels], pa.binary()),
-        "sender": np.full(len(parcels), TaskContext.get().partitionId(), np.int32),
+        "sender": pa.array([parcel.sender for parcel in parcels], pa.int64()),
+        "documents": pa.array([parcel.documents for parcel in parcels], pa.binary()),
     }
 
 
@@ -202,7 +213,7 @@ def _opened(row: dict) -> _Parcel:
         np.stack(own, axis=1).view(f"i{len(own)}").ravel()
         for own in (planes[:8], planes[8:16], planes[16:])
     )
-    return _Parcel(row["shard"], np.cumsum(gaps), heads, values, row["keys"])
+    return _Parcel(row["shard"], np.cumsum(gaps), heads, values, row["sender"], row["documents"])
 
 
 def _join_shards(
@@ -213,10 +224,22 @@ def _join_shards(
     for _, own in groupby(rows, itemgetter("shard", "copy")):
         shard = _Shard(word_weights, order)
         for parcel in map(_opened, own):
-            if parcel.keys is None:
+            if parcel.sender is None:
                 shard.add(parcel)
             else:
-                yield shard.sums(parcel)
+                yield shard.answer(parcel)
+
+
+def _add_answers(answers: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Total what the shards have found for each document of these senders."""
+    listed, edges = arrays.flat_bytes(answers["documents"])
+    documents, firsts = listed.view(_DOCUMENT), edges[bounds[:-1]] // _DOCUMENT.itemsize
+    places, edges = arrays.unpacked_places(answers["places"])
+    places += np.repeat(firsts, np.diff(edges[bounds]))
+    units = np.zeros(len(documents), np.int64)
+    np.add.at(units, places, arrays.flat_bytes(answers["units"])[0].view(np.int64))
+    keys = arrays.binary_column(documents["key"])
+    return pa.table({"key": keys, "units": units, "tokens": documents["tokens"].astype(np.int64)})
 
 
 class _Shard:
@@ -232,8 +255,8 @@ class _Shard:
         """Take in more weights."""
         self._parts.append((self._codes(weights.pairs, weights.heads), weights.values))
 
-    def sums(self, lookups: _Parcel) -> pa.RecordBatch:
-        """Per document, the weights of its n-grams and their suffixes, and its tokens and ENDs."""
+    def answer(self, lookups: _Parcel) -> pa.RecordBatch:
+        """One row, with the sum per document of the weights of its n-grams and their suffixes."""
         known, weights = self._ordered()
         words = lookups.pairs % len(self._word_weights)
         units = self._word_weights[words].astype(float)
@@ -241,10 +264,16 @@ class _Shard:
             wanted = self._codes(lookups.pairs, one + lookups.heads % one)
             places = np.searchsorted(known, wanted)
             units += np.where(known[places] == wanted, weights[places], 0)
-        columns = {"key": arrays.binary_column(np.frombuffer(lookups.keys, KEY_DTYPE))}
-        for name, terms in {"units": units, "tokens": None, "ends": words == END}.items():
-            columns[name] = np.bincount(lookups.values, terms).astype(np.int64)
-        return pa.record_batch(columns)
+        present = np.flatnonzero(np.bincount(lookups.values))
+        sums = np.bincount(lookups.values, units)[present].astype(np.int64)
+        return pa.record_batch(
+            {
+                "sender": [lookups.sender],
+                "documents": [lookups.documents],
+                "places": arrays.packed_places(present, np.array([0, len(present)])),
+                "units": [sums.tobytes()],
+            }
+        )
 
     def _codes(self, pairs: np.ndarray, heads: np.ndarray) -> np.ndarray:
         return pairs * (2 * self._leading_ones[-1]) + heads

@@ -13,13 +13,12 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestitch.llm import arrays
 from ridestitch.llm.documents import KEY_DTYPE, document_key, with_derived, with_findings
-from ridestitch.llm.execution import batch_udf, bound_batches, lasting, shuffle_partitions
+from ridestitch.llm.execution import batch_udf, lasting, map_senders, shuffle_partitions
 from ridestitch.llm.removal import (
     SPANS_BY_KEY,
     outside,
@@ -79,24 +78,15 @@ def window_parcels(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """A row per `sender` and `bucket`, with the `hashes` and `places` of its distinct windows.
 
     One more row per sender, in a negative bucket, lists its `documents` and the places of the
-    windows that it holds twice. Documents are sorted before they are cut into batches. A task that
-    is run again after the loss of an executor thus sends the same rows, in whatever order it gets
-    its input, and the parcels of both attempts fit together.
+    windows that it holds twice.
     """
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rollers = [arrays.RollingHash(base) for base in _BASES]
-        for sender, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-            yield from _hash_windows(window, buckets, rollers, sender, batch)
-
-    bound_batches(docs.sparkSession)
-    texts = docs.select(document_key().alias("key"), "text")
-    return map_batches(texts.sortWithinPartitions("key"), deal, _PARCEL)
+    step = partial(_hash_windows, window, buckets, [arrays.RollingHash(base) for base in _BASES])
+    return map_senders(docs.select(document_key().alias("key"), "text"), step, _PARCEL)
 
 
 def _hash_windows(
     window: int, buckets: int, rollers: list[arrays.RollingHash], sender: int, batch: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[dict]:
     words, bounds = split_words(batch["text"])
     ids, distinct = numbered(words)
     digests = b"".join(map(xxhash.xxh3_128_digest, distinct.cast(pa.large_binary()).to_pylist()))
@@ -111,28 +101,24 @@ def _hash_windows(
     once, again = np.sort(order[groups[:-1]]), np.sort(order[np.repeat(sizes > 1, sizes)])
     once = once[np.argsort(routes[once], kind="stable")]
     runs = arrays.run_bounds(routes[once])
-    yield pa.record_batch(
-        {
-            "sender": np.full(len(runs) - 1, sender),
-            "places": arrays.packed_places(starts[once], runs),
-            "documents": pa.nulls(len(runs) - 1, pa.binary()),
-            "bucket": routes[once[runs[:-1]]].astype(np.int64),
-            "hashes": arrays.binary_column(hashes[once], runs),
-        }
-    )
+    yield {
+        "sender": np.full(len(runs) - 1, sender),
+        "places": arrays.packed_places(starts[once], runs),
+        "documents": pa.nulls(len(runs) - 1, pa.binary()),
+        "bucket": routes[once[runs[:-1]]].astype(np.int64),
+        "hashes": arrays.binary_column(hashes[once], runs),
+    }
 
     documents = np.empty(len(batch), _DOCUMENT)
     documents["key"] = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
     documents["first_word"] = bounds[:-1]
-    yield pa.record_batch(
-        {
-            "sender": [sender],
-            "places": arrays.packed_places(starts[again], np.array([0, len(again)])),
-            "documents": [documents.tobytes()],
-            "bucket": [~sender],
-            "hashes": pa.nulls(1, pa.binary()),
-        }
-    )
+    yield {
+        "sender": [sender],
+        "places": arrays.packed_places(starts[again], np.array([0, len(again)])),
+        "documents": [documents.tobytes()],
+        "bucket": [~sender],
+        "hashes": pa.nulls(1, pa.binary()),
+    }
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

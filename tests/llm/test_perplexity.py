@@ -6,6 +6,7 @@ import pytest
 
 from ridestitch.llm.kneser_ney import modified_discounts, train_kneser_ney
 from ridestitch.llm.perplexity import filter_by_perplexity, score_perplexity
+from ridestitch.runtime import settings
 from tests.llm.brute_force import KneserNey
 from tests.llm.builders import bag, documents, fluent, odd_rows, prose, rows_for, with_clashes
 
@@ -31,6 +32,14 @@ def test_perplexity_equals_the_recursion(spark, order, max_words, min_count):
         assert row.perplexity == (expected and pytest.approx(expected, rel=1e-5))
 
 
+def test_scores_do_not_depend_on_batches_shards_or_the_order_of_rows(spark):
+    rows = odd_rows() + rows_for([fluent(n, n) for n in range(20, 40)])
+    model = train_kneser_ney(documents(spark, rows[-20:]), order=2)
+    usual = bag(score_perplexity(documents(spark, rows), model), "*")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert bag(score_perplexity(documents(spark, rows[::-1]), model, 5), "*") == usual
+
+
 def test_each_language_keeps_its_fluent_texts_and_loses_the_garbled(spark):
     def garbled(text):
         return " ".join(random.Random(0).sample(text.split(), len(text.split())))
