@@ -41,9 +41,15 @@ def middle_values(
     )
 
 
-def median_seconds(rows: DataFrame, keys: Sequence[str], micros: Column) -> DataFrame:
-    """`median_seconds` per key of durations in microseconds. Null durations are left out."""
-    counts = rows.groupBy(*keys, micros.alias("micros")).count().dropna(subset="micros")
+def median_seconds(
+    rows: DataFrame, keys: Sequence[str], micros: Column, weight: str | None = None
+) -> DataFrame:
+    """`median_seconds` per key of durations in microseconds. Null durations are left out.
+
+    A row counts once, or as often as its column `weight` says.
+    """
+    occurrences = (F.sum(weight) if weight else F.count("*")).alias("count")
+    counts = rows.groupBy(*keys, micros.alias("micros")).agg(occurrences).dropna(subset="micros")
     middle = middle_values(counts, keys, "micros", weight="count", band_width=SECOND)
     median = (F.col("lower_middle") + F.col("upper_middle")) / (2 * SECOND)
     return middle.select(*keys, median.alias("median_seconds"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridestitch.config import EARLY, SECOND
+from ridestitch.config import EARLY, HOUR, SECOND
 from ridestitch.functions.clock import (
     floor_div,
+    floor_to,
     micros_between,
     millis_between,
     reporting_periods,
@@ -14,6 +15,7 @@ from ridestitch.functions.clock import (
 )
 from ridestitch.functions.versions import is_complete, is_partial
 from ridestitch.operators.medians import median_seconds
+from ridestitch.runtime import checkpointed
 from ridestitch.sources.tables import read_table
 
 
@@ -41,21 +43,26 @@ def partial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, completeness and duration of sessions by hour, by day and overall.
 
-    Durations cover only complete sessions, and their median is exact.
+    Durations cover only complete sessions, and their median is exact. The table is read once, into
+    a histogram of durations per hour from which every period is answered.
     """
+    hour = F.timestamp_micros(floor_to(F.unix_micros("begin_timestamp"), HOUR))
     duration = F.when(is_complete(), micros_between("begin_timestamp", "end_timestamp"))
-    sessions = read_table(spark, data_dir, "stored_sessions").select(
-        F.explode(reporting_periods("begin_timestamp")).alias("period"),
-        "count_events",
-        duration.alias("duration"),
-    )
-    totals = sessions.groupBy("period").agg(
-        F.count("*").alias("sessions"),
-        F.count("duration").alias("complete_sessions"),
-        F.sum("count_events").alias("events"),
-        (F.avg("duration") / SECOND).alias("mean_seconds"),
+    histogram = checkpointed(
+        read_table(spark, data_dir, "stored_sessions")
+        .groupBy(hour.alias("hour"), duration.alias("duration"))
+        .agg(F.count("*").alias("sessions"), F.sum("count_events").alias("events"))
+    ).withColumn("period", F.explode(reporting_periods("hour")))
+    complete = F.sum(F.when(F.col("duration").isNotNull(), F.col("sessions")))
+    total_micros = F.sum(F.col("duration").cast("double") * F.col("sessions"))
+    totals = histogram.groupBy("period").agg(
+        F.sum("sessions").alias("sessions"),
+        F.zeroifnull(complete).alias("complete_sessions"),
+        F.sum("events").alias("events"),
+        (total_micros / complete / SECOND).alias("mean_seconds"),
     )
-    return totals.join(median_seconds(sessions, ["period"], F.col("duration")), "period", "left")
+    medians = median_seconds(histogram, ["period"], F.col("duration"), weight="sessions")
+    return totals.join(medians, "period", "left")
 
 
 def longest_sessions(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

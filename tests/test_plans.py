@@ -84,6 +84,10 @@ def test_ordered_work_scans_the_events_once(query_plan, name):
     assert query_plan(name).count("FileScan") == 1
 
 
+def test_the_rollup_answers_all_periods_without_going_back_to_the_table(query_plan):
+    assert "FileScan" not in query_plan("session_rollup")
+
+
 def test_a_lookup_reads_only_its_own_table(spark, tmp_path):
     tables = SessionTables(spark, str(tmp_path))
     tables.apply(frame(spark, "session_changes", [change(1, "a1", 1), change(2, "b1", 1)]))
