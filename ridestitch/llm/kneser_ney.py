@@ -1,8 +1,10 @@
 """An n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-An n-gram is a long whose digits, in base `Lexicon.size`, are its words. The lexicon is bounded, so
-it can be sent to every task and no context has more followers than that. The n-grams are not: they
-stay a Spark table that grows with the training text.
+An n-gram is a long, `gram`, whose digits in base `Lexicon.size` are its words, and a hash per word:
+`hash0` for the last, `hash1` for the one before it, and so on. A common word has a digit of its own
+and the hash 0, which takes little space. Any other has the digit HASHED and its 64-bit hash. Only
+the common words are sent to every task. The others and the n-grams stay a Spark table that grows
+with the training text.
 """
 
 import math
@@ -12,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +22,19 @@ from ridestitch.llm import arrays
 from ridestitch.llm.execution import Store, lasting, map_each_batch, working_tables
 from ridestitch.llm.words import numbered, split_words
 
-START, END, UNKNOWN, _FIRST_WORD = range(4)
+START, END, HASHED, _FIRST_WORD = range(4)
 
 _SENTENCE_MARKS = ",.;:"
 # The usual discounts for counts of 1, 2 and more, where a text is too small to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+# N-grams are counted in parts, so that only one part's raw counts are on disk at a time.
+_PARTS = 3
+_MIXER = 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The words that have an id, and how many others were seen; those are all UNKNOWN."""
+    """The common words, which have an id, and how many others were seen; those go by hash."""
 
     words: pa.Array
     other_words: int
@@ -38,29 +44,43 @@ class Lexicon:
         """The number of ids."""
         return _FIRST_WORD + len(self.words)
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's END, and the text of each."""
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-gram that ends at each word and at each text's END, its hashes, and its text.
+
+        The hashes have a row per word of the n-gram, the last word first.
+        """
         numbers, spellings, bounds = _normal_words(texts)
-        ids = pc.index_in(spellings, self.words).fill_null(UNKNOWN - _FIRST_WORD).to_numpy()
+        ids, word_hashes = self._identify(spellings)
         sizes = np.diff(bounds)
         padded = arrays.bounds_of(sizes + order)
-        stream = np.full(padded[-1], START, np.int64)
-        stream[arrays.ranges(padded[:-1] + order - 1, sizes)] = (ids + _FIRST_WORD)[numbers]
+        places = arrays.ranges(padded[:-1] + order - 1, sizes)
+        stream, hashes = np.full(padded[-1], START, np.int64), np.zeros(padded[-1], np.int64)
+        stream[places], hashes[places] = ids[numbers], word_hashes[numbers]
         stream[padded[1:] - 1] = END
         grams = stream
         for shift in range(1, order):
             grams = grams[:-1] * self.size + stream[shift:]
         starts, owners = arrays.window_starts(padded, order)
-        return grams[starts], owners
+        hashes = np.stack([hashes[shift:][starts] for shift in reversed(range(order))])
+        return grams[starts], hashes, owners
+
+    def _identify(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = pc.index_in(spellings, self.words)
+        ids = found.fill_null(HASHED - _FIRST_WORD).to_numpy() + _FIRST_WORD
+        others = spellings.filter(found.is_null()).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.zeros(len(ids), np.uint64)
+        hashes[ids == HASHED] = np.fromiter(map(xxhash.xxh64_intdigest, others), np.uint64)
+        return ids, hashes.view(np.int64)
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """A text's log-probability is the sum of the weights of all its n-grams, up to END.
 
-    `word_weights` has those of single words by id. `weights` has the longer ones as (n, gram,
-    weight); one that is missing weighs 0. A weight is what the n-gram adds to the log-probability
-    of its last word, plus the log of the share that it passes to lower orders as a context.
+    `word_weights` has those of single words by id, and at HASHED that of a word never seen.
+    `weights` has the hashed words and all longer n-grams as (n, gram, hashes..., weight); one that
+    is missing weighs 0. A weight is what the n-gram adds to the log-probability of its last word,
+    plus the log of the share that it passes to lower orders as a context.
     """
 
     lexicon: Lexicon
@@ -72,35 +92,46 @@ class NgramModel:
 def train_kneser_ney(
     trusted: DataFrame,
     order: int = 3,
-    max_words: int = 32_000,
+    common_words: int = 32_000,
     min_count: int = 2,
     keep: Store = lasting,
 ) -> NgramModel:
     """Estimate the model from all of the column `text`. `keep` stores the table of weights.
 
-    Words are lower-cased and lose a trailing comma, full stop, colon or semicolon. The `max_words`
-    most frequent get an id, ties going by spelling; the others share the probability of UNKNOWN
-    evenly. Words and n-grams seen fewer than `min_count` times count in every statistic, but leave
-    their probability to the next lower order. Each row counts; a null text is an empty one. Without
-    any text, all words are equally likely.
+    Words are lower-cased and lose a trailing comma, full stop, colon or semicolon. Every word has
+    counts of its own; `common_words`, the number that get a short id, does not change a score.
+    Words and n-grams seen fewer than `min_count` times count in every statistic, but leave their
+    probability to the next lower order. The lowest is even over the words seen, END and one unseen
+    word. Each row counts; a null text is an empty one. Without any text, all words are equally
+    likely.
     """
-    if order < 2 or 2 * (max_words + _FIRST_WORD) ** order >= 1 << 63:
-        raise ValueError("the order is at least 2, and max_words ** order must be below 2 ** 62")
+    if order < 2 or 2 * (common_words + _FIRST_WORD) ** order >= 1 << 63:
+        raise ValueError("the order is at least 2, and common_words ** order must be below 2 ** 62")
     with working_tables(trusted.sparkSession, "kneser-ney") as store:
         with working_tables(trusted.sparkSession, "trusted-text") as store_briefly:
             texts = store_briefly(trusted.select("text"))
-            lexicon = _lexicon(texts, max_words, min_count, store_briefly)
-            counts = store(_ngram_counts(texts, lexicon, order))
-        levels = _levels(counts, lexicon.size, order, min_count, store)
+            lexicon = _lexicon(texts, common_words, min_count, store_briefly)
+            levels = _levels(texts, lexicon, order, min_count, store_briefly)
+            levels = {n: store(level) for n, level in levels.items()}
         word_weights, lower = _word_level(levels[0], levels[1], lexicon)
-        weights = []
+        weights = [_weight_rows(lower.where(F.col("gram") == HASHED), 1, order)]
         for n in range(2, order + 1):
             lower = _interpolated(levels[n], lower, n, lexicon.size)
             lower = store(lower) if n < order else lower
-            weights.append(lower.select(F.lit(n).alias("n"), "gram", F.col("weight").cast("float")))
+            weights.append(_weight_rows(lower, n, order))
         return NgramModel(lexicon, order, word_weights, keep(reduce(DataFrame.union, weights)))
 
 
+def hash_columns(n: int) -> list[str]:
+    """The names of the hashes of an n-gram's words, the last word first."""
+    return [f"hash{back}" for back in range(n)]
+
+
+def joint_hash(hashes: np.ndarray) -> np.ndarray:
+    """One hash per n-gram from those of its words. Common words at its start add nothing."""
+    return reduce(lambda joint, own: joint * _MIXER + own, hashes[::-1])
+
+
 def modified_discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     """What to take off counts of 1, 2 and more, given how many n-grams have each small count."""
     tallies = [ones, twos, threes, fours]
@@ -117,7 +148,7 @@ def _normal_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return numbers, pc.utf8_lower(pc.ascii_rtrim(distinct, _SENTENCE_MARKS)), bounds
 
 
-def _lexicon(texts: DataFrame, max_words: int, min_count: int, store: Store) -> Lexicon:
+def _lexicon(texts: DataFrame, common_words: int, min_count: int, store: Store) -> Lexicon:
     def count_words(batch: pa.RecordBatch) -> dict:
         numbers, spellings, _ = _normal_words(batch["text"])
         merged, words = numbered(spellings)
@@ -126,39 +157,95 @@ def _lexicon(texts: DataFrame, max_words: int, min_count: int, store: Store) ->
     counts = map_each_batch(texts, count_words, "word string, seen long")
     counts = store(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
     frequent = counts.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "word")
-    words = frequent.limit(max_words).toArrow()["word"].combine_chunks().cast(pa.string())
+    words = frequent.limit(common_words).toArrow()["word"].combine_chunks().cast(pa.string())
     return Lexicon(words, counts.count() - len(words))
 
 
-def _ngram_counts(texts: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
+def _ngram_counts(texts: DataFrame, lexicon: Lexicon, order: int, part: int) -> DataFrame:
+    """(keys..., seen) for the n-grams whose last word belongs to this part."""
+    keys = _keys(order)
+
     def count_ngrams(batch: pa.RecordBatch) -> dict:
-        grams, seen = np.unique(lexicon.ngrams(batch["text"], order)[0], return_counts=True)
-        return {"gram": grams, "seen": seen}
+        grams, hashes, _ = lexicon.ngrams(batch["text"], order)
+        chosen = np.flatnonzero(((grams % lexicon.size) ^ hashes[0]) % _PARTS == part)
+        grams, hashes = grams[chosen], hashes[:, chosen]
+        codes = grams ^ joint_hash(hashes)
+        _, firsts, seen = np.unique(codes, return_index=True, return_counts=True)
+        return {key: own[firsts] for key, own in zip(keys, [grams, *hashes])} | {"seen": seen}
+
+    schema = ", ".join(f"{name} long" for name in [*keys, "seen"])
+    return _summed(keys, map_each_batch(texts, count_ngrams, schema))
+
+
+def _longest_ngrams(
+    texts: DataFrame, lexicon: Lexicon, order: int, min_count: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The kept n-grams as (keys..., mass), and the suffixes of all as (keys..., seen, count)."""
+    keys, kept, suffixes, tallies = _keys(order - 1), [], [], []
+    for part in range(_PARTS):
+        with working_tables(texts.sparkSession, "ngram-counts") as store_briefly:
+            counts = store_briefly(_ngram_counts(texts, lexicon, order, part))
+            counts = counts.withColumn("count", F.col("seen"))
+            tallies.append(_tallies(counts))
+            kept.append(store(counts.where(F.col("seen") >= min_count)))
+            shorter = counts.selectExpr(*_suffix(order, lexicon.size), "seen", "1L")
+            suffixes.append(store(_summed(keys, shorter.toDF(*keys, "seen", "count"))))
+    mass = _mass(modified_discounts(*map(sum, zip(*tallies))), min_count)
+    longest = reduce(DataFrame.union, kept).select(*_keys(order), mass.alias("mass"))
+    return longest, reduce(DataFrame.union, suffixes)
+
+
+def _tallies(level: DataFrame) -> tuple[int, ...]:
+    return level.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first()
 
-    counts = map_each_batch(texts, count_ngrams, "gram long, seen long")
-    return counts.groupBy("gram").agg(F.sum("seen").alias("seen"))
+
+def _keys(n: int) -> list[str]:
+    return ["gram", *hash_columns(n)]
+
+
+def _context(n: int, base: int) -> list[str]:
+    """The keys of an n-gram without its last word, as SQL."""
+    return [f"gram DIV {base}", *hash_columns(n)[1:]]
+
+
+def _suffix(n: int, base: int) -> list[str]:
+    """The keys of an n-gram without its first word, as SQL."""
+    return [f"gram % {base ** (n - 1)}", *hash_columns(n - 1)]
+
+
+def _summed(keys: list[str], rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*sums)
 
 
 def _levels(
-    counts: DataFrame, base: int, order: int, min_count: int, store: Store
+    texts: DataFrame, lexicon: Lexicon, order: int, min_count: int, store: Store
 ) -> dict[int, DataFrame]:
-    """For each n down to 0, the n-grams that the model keeps, as (gram, mass, total, freed).
+    """For each n down to 0, the n-grams that the model keeps, as (keys..., mass, total, freed).
 
     An n-gram's count is how often it was seen at the highest order, and after how many different
     words at the lower ones. `mass` is the discounted count. As a context, the n-gram has the
     `total` count of its followers, and the part of that which discounting has `freed`.
     """
-    level = counts.selectExpr("*", "seen AS count", "0L AS total", "0D AS freed")
-    levels = {}
-    for n in range(order, 0, -1):
-        tallies = level.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first()
-        level = level.withColumn("mass", _mass(modified_discounts(*tallies), min_count))
+    base = lexicon.size
+    longest, level = _longest_ngrams(texts, lexicon, order, min_count, store)
+    # A suffix has a follower each time it is seen, unless it ends a text. STARTs have one per text.
+    level = level.selectExpr("*", f"IF(gram % {base} = {END}, 0L, seen) AS total")
+    opening = texts.selectExpr(f"{START}L", *["0L"] * (order + 1), "count(*) AS total")
+    level = level.union(opening.toDF(*level.columns).where("total > 0"))
+    level = level.withColumn("freed", F.col("total").cast("double"))
+    levels = {order: longest.selectExpr("*", "0L AS total", "0D AS freed")}
+    for n in range(order - 1, 0, -1):
+        level = level.withColumn("mass", _mass(modified_discounts(*_tallies(level)), min_count))
         levels[n] = level.where((F.col("mass") > 0) | (F.col("gram") == START))
-        as_context = f"gram DIV {base}, 0L, 0L, count, count - mass"
-        as_suffix = f"gram % {base ** (n - 1)}, seen, least(seen, 1L), 0L, 0D"
-        sums = ["seen", "count", "total", "freed"]
-        shorter = level.selectExpr(f"stack(2, {as_context}, {as_suffix})").toDF("gram", *sums)
-        level = store(shorter.groupBy("gram").agg(*(F.sum(name).alias(name) for name in sums)))
+        as_context = ", ".join([*_context(n, base), "0L, 0L, count, count - mass"])
+        as_suffix = ", ".join([*_suffix(n, base), "seen, least(seen, 1L), 0L, 0D"])
+        keys, sums = _keys(n - 1), ["seen", "count", "total", "freed"]
+        shorter = level.selectExpr(f"stack(2, {as_context}, {as_suffix})").toDF(*keys, *sums)
+        level = store(_summed(keys, shorter))
+    # The longest contexts free all but the mass of their kept followers.
+    held = longest.selectExpr(*_context(order, base), "0L", "0L", "0L", "-mass", "0D")
+    levels[order - 1] = _summed(_keys(order - 1), levels[order - 1].union(held))
     return levels | {0: level}
 
 
@@ -171,33 +258,42 @@ def _mass(discounts: list[float], min_count: int) -> Column:
 def _word_level(
     root: DataFrame, words: DataFrame, lexicon: Lexicon
 ) -> tuple[np.ndarray, DataFrame]:
-    """The weight of every id, and a table (gram, p, total, freed) with one row for each."""
-    found = words.select("gram", "mass", "total", "freed").toArrow()
-    mass, total, freed = np.zeros((3, lexicon.size))
-    for values, name in ((mass, "mass"), (total, "total"), (freed, "freed")):
-        values[found["gram"].to_numpy()] = found[name].to_numpy()
+    """The weight of every id, and the table of all words with their `p` and `weight`."""
     all_counts, all_freed = root.select("total", "freed").first() or (1, 1.0)
-    p = (mass + all_freed / (lexicon.size - 1)) / all_counts
-    weights = np.log(p) + np.log(np.divide(freed, total, out=np.ones_like(p), where=total > 0))
-    weights[START] -= math.log(p[START])
-    weights[UNKNOWN] -= math.log(max(lexicon.other_words, 1))
-    table = pa.table({"gram": np.arange(lexicon.size), "p": p, "total": total, "freed": freed})
-    return weights, F.broadcast(root.sparkSession.createDataFrame(table))
+    share = all_freed / (lexicon.size - 1 + lexicon.other_words)
+    weight = F.log1p(F.col("mass") / share) + F.expr("IF(total > 0, ln(freed / total), 0)")
+    words = words.withColumns({"p": (F.col("mass") + share) / all_counts, "weight": weight})
+    common = words.where(F.col("gram") != HASHED).select("gram", "weight").toArrow()
+    weights = np.full(lexicon.size, math.log(share / all_counts))
+    weights[START] = 0
+    weights[common["gram"].to_numpy()] += common["weight"].to_numpy()
+    return weights, words
 
 
 def _interpolated(level: DataFrame, lower: DataFrame, n: int, base: int) -> DataFrame:
     """Add `p` and `weight`, from each n-gram's context and suffix in the next lower level."""
-    contexts = lower.selectExpr("gram AS context", "total AS among", "freed AS passed_down")
-    suffixes = lower.selectExpr("gram AS suffix", "p AS lower_p")
+
+    def named(values: list[str], names: list[str]) -> list[str]:
+        return [f"{value} AS {name}" for value, name in zip(values, names)]
+
+    keys = _keys(n - 1)
+    context, suffix = ([f"{role}_{key}" for key in keys] for role in ("context", "suffix"))
+    contexts = lower.selectExpr(*named(keys, context), "total AS among", "freed AS passed_down")
+    suffixes = lower.selectExpr(*named(keys, suffix), "p AS lower_p")
     joined = (
-        level.selectExpr("*", f"gram DIV {base} AS context", f"gram % {base ** (n - 1)} AS suffix")
-        .join(contexts, "context")
-        .join(suffixes, "suffix")
+        level.selectExpr("*", *named(_context(n, base), context), *named(_suffix(n, base), suffix))
+        .join(contexts, context)
+        .join(suffixes, suffix)
     )
     return joined.selectExpr(
-        "gram",
+        *_keys(n),
         "(mass + passed_down * lower_p) / among AS p",
         "total",
         "freed",
         "log1p(mass / (passed_down * lower_p)) + IF(total > 0, ln(freed / total), 0) AS weight",
     )
+
+
+def _weight_rows(level: DataFrame, n: int, order: int) -> DataFrame:
+    absent = [f"0L AS {name}" for name in hash_columns(order)[n:]]
+    return level.selectExpr(f"{n} AS n", *_keys(n), *absent, "CAST(weight AS float) AS weight")

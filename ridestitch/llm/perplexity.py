@@ -1,14 +1,14 @@
 """Score documents with a sharded n-gram model, and reject those far from usual for their language.
 
 The model is never broadcast. Its n-grams and those of the documents are dealt out by their last two
-words, so that a word's n-grams of all lengths meet their weights in one shard. A shard sums the
-weights per document, and answers each batch of documents with one row of such sums. The keys of a
-batch travel once, however many shards there are.
+words, or by the last alone if that is a hashed one, so that a word's n-grams of all lengths meet
+their weights in one shard. A shard sums the weights per document, and answers each batch of
+documents with one row of such sums. The keys of a batch travel once, however many shards there are.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,8 +20,17 @@ from pyspark.sql import functions as F
 
 from ridestitch.llm import arrays
 from ridestitch.llm.documents import KEY_DTYPE, document_key, with_findings
-from ridestitch.llm.execution import lasting, map_each_batch, map_senders, working_tables
-from ridestitch.llm.kneser_ney import END, START, Lexicon, NgramModel, train_kneser_ney
+from ridestitch.llm.execution import Store, lasting, map_each_batch, map_senders, working_tables
+from ridestitch.llm.kneser_ney import (
+    END,
+    HASHED,
+    START,
+    Lexicon,
+    NgramModel,
+    hash_columns,
+    joint_hash,
+    train_kneser_ney,
+)
 from ridestitch.operators.groups import map_batches, map_groups
 
 # Weights are summed as integers, so that a score does not depend on the order of the sum.
@@ -29,21 +38,26 @@ _UNITS_PER_NAT = 1 << 22
 _BINS_PER_NAT = 1000
 # A shard is copied to one more task for each so many lookups per n-gram that it may hold.
 _LOOKUPS_PER_NGRAM = 24
-_PARCEL = "shard int, size int, planes array<binary>, sender long, documents binary"
+# Documents are scored in parts, so that only one part's shuffle files are on disk at a time.
+_PARTS = 4
+_PARCEL = "shard int, size int, planes array<binary>, hashes binary, sender long, documents binary"
 _ANSWER = "sender long, documents binary, places binary, units binary"
+_SUM = "key binary, units long, tokens long"
 _DOCUMENT = np.dtype([("key", KEY_DTYPE), ("tokens", "<i4")])
 
 
 class _Parcel(NamedTuple):
     """N-grams for one shard, each as its last two words and the head before them, and with a value.
 
-    They are ordered by those pairs. A value is a weight, or the place of a document in the batch
-    `sender`. One of a batch's parcels takes its list of `documents` along.
+    They are ordered by those pairs, and `hashes` has a row for each of their words. A value is a
+    weight, or the place of a document in the batch `sender`. One of a batch's parcels takes its
+    list of `documents` along.
     """
 
     shard: int
     pairs: np.ndarray
     heads: np.ndarray
+    hashes: np.ndarray
     values: np.ndarray
     sender: int | None = None
     documents: bytes = b""
@@ -55,8 +69,9 @@ def score_perplexity(docs: DataFrame, model: NgramModel, shard_size: int = 1 <<
     `shard_size` is the number of the model's n-grams that a task holds. It does not change a score.
     """
     key = document_key()
-    scores = lasting(_perplexities(docs.select(key.alias("key"), "text"), model, shard_size))
-    return with_findings(docs, key, scores)
+    with working_tables(docs.sparkSession, "perplexity") as store:
+        scores = _perplexities(docs.select(key.alias("key"), "text"), model, shard_size, store)
+        return with_findings(docs, key, lasting(scores))
 
 
 def filter_by_perplexity(
@@ -82,7 +97,7 @@ def filter_by_perplexity(
     key = document_key(language)
     with working_tables(docs.sparkSession, "perplexity") as store:
         model = train_kneser_ney(trusted, keep=store, **model_options)
-        scores = _perplexities(docs.select(key.alias("key"), "text"), model, shard_size)
+        scores = _perplexities(docs.select(key.alias("key"), "text"), model, shard_size, store)
         languages = docs.select(key.alias("key"), F.xxhash64(language).alias("language")).distinct()
         scores = store(scores.join(languages, "key"))
         thresholds = store(_thresholds(scores, quantiles, reach, min_ratio))
@@ -105,7 +120,7 @@ def _thresholds(
     return bins.withColumn("share", share).groupBy("language").agg(threshold.alias("threshold"))
 
 
-def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int) -> DataFrame:
+def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int, store: Store) -> DataFrame:
     """(key, perplexity) for rows (key, text).
 
     A first pass counts the lookups of each shard. A busy one, such as that of a very common pair of
@@ -125,50 +140,59 @@ def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int) -> DataF
         copies[shard] = math.ceil(lookups / (_LOOKUPS_PER_NGRAM * shard_size))
     copies = F.lit(copies)[F.col("shard")]
 
-    weights = map_each_batch(model.weights, partial(_send_weights, lexicon.size, shards), _PARCEL)
-    lookups = map_senders(texts, partial(_send_lookups, lexicon, order, shards), _PARCEL)
-    parcels = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).union(
-        lookups.withColumn("copy", F.pmod(F.xxhash64("sender"), copies))
-    )
-    weights_first = parcels.repartition("shard", "copy").sortWithinPartitions(
-        "shard", "copy", F.col("sender").isNotNull()
-    )
+    send_weights = partial(_send_weights, lexicon.size, order, shards)
+    weights = map_each_batch(model.weights, send_weights, _PARCEL)
+    weights = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     join = partial(_join_shards, _in_units(word_weights), order)
-    answers = map_batches(weights_first, join, _ANSWER)
-    sums = map_groups(answers, ["sender"], [], _add_answers, "key binary, units long, tokens long")
-    mean = F.sum("units") / F.sum("tokens") / _UNITS_PER_NAT
-    perplexity = F.when(F.max("tokens") > 1, F.exp(-mean))
-    return sums.groupBy("key").agg(perplexity.alias("perplexity"))
+
+    def score(part: DataFrame) -> DataFrame:
+        lookups = map_senders(part, partial(_send_lookups, lexicon, order, shards), _PARCEL)
+        parcels = weights.union(lookups.withColumn("copy", F.pmod(F.xxhash64("sender"), copies)))
+        weights_first = parcels.repartition("shard", "copy").sortWithinPartitions(
+            "shard", "copy", F.col("sender").isNotNull()
+        )
+        answers = map_batches(weights_first, join, _ANSWER)
+        sums = map_groups(answers, ["sender"], [], _add_answers, _SUM)
+        mean = F.sum("units") / F.sum("tokens") / _UNITS_PER_NAT
+        perplexity = F.when(F.max("tokens") > 1, F.exp(-mean))
+        return sums.groupBy("key").agg(perplexity.alias("perplexity"))
+
+    parts = (texts.where(F.pmod(F.xxhash64("key"), F.lit(_PARTS)) == n) for n in range(_PARTS))
+    return reduce(DataFrame.union, [store(score(part)) for part in parts])
 
 
 def _in_units(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights.astype(float) * _UNITS_PER_NAT).astype(np.int32)
 
 
-def _shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    mixed = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+def _shard_of(pairs: np.ndarray, hashes: np.ndarray, shards: int) -> np.ndarray:
+    endings = np.where(hashes[0] != 0, hashes[0], pairs ^ hashes[1])
+    mixed = (endings.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     return ((mixed * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
 
 
 def _count_lookups(lexicon: Lexicon, shards: int, batch: pa.RecordBatch) -> dict:
-    counts = np.bincount(_shard_of(lexicon.ngrams(batch["text"], 2)[0], shards))
+    pairs, hashes, _ = lexicon.ngrams(batch["text"], 2)
+    counts = np.bincount(_shard_of(pairs, hashes, shards))
     return {"shard": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
-def _send_weights(base: int, shards: int, batch: pa.RecordBatch) -> dict:
-    """A leading digit 1 in each head keeps n-grams of different lengths apart."""
+def _send_weights(base: int, order: int, shards: int, batch: pa.RecordBatch) -> dict:
+    """A leading digit 1 keeps n-grams of different lengths apart."""
     grams = batch["gram"].to_numpy() + base ** batch["n"].to_numpy().astype(np.int64)
-    return _sealed(list(_by_shard(grams, _in_units(batch["weight"].to_numpy()), base, shards)))
+    hashes = np.stack([batch[name].to_numpy() for name in hash_columns(order)])
+    units = _in_units(batch["weight"].to_numpy())
+    return _sealed(list(_by_shard(grams, hashes, units, base, shards)))
 
 
 def _send_lookups(
     lexicon: Lexicon, order: int, shards: int, sender: int, batch: pa.RecordBatch
 ) -> Iterator[dict]:
-    grams, places = lexicon.ngrams(batch["text"], order)
+    grams, hashes, places = lexicon.ngrams(batch["text"], order)
     documents = np.empty(len(batch), _DOCUMENT)
     documents["key"] = arrays.flat_bytes(batch["key"])[0].view(KEY_DTYPE)
     documents["tokens"] = np.bincount(places)
-    dealt = _by_shard(grams, places.astype(np.int32), lexicon.size, shards)
+    dealt = _by_shard(grams, hashes, places.astype(np.int32), lexicon.size, shards)
     parcels = [parcel._replace(sender=sender) for parcel in dealt]
     # Chosen by a key, so that no shard has to pass on the lists of all batches.
     bearer = int.from_bytes(batch["key"][0].as_py()) % len(parcels)
@@ -176,14 +200,16 @@ def _send_lookups(
     yield _sealed(parcels)
 
 
-def _by_shard(grams: np.ndarray, values: np.ndarray, base: int, shards: int) -> Iterator[_Parcel]:
+def _by_shard(
+    grams: np.ndarray, hashes: np.ndarray, values: np.ndarray, base: int, shards: int
+) -> Iterator[_Parcel]:
     heads, pairs = np.divmod(grams, base**2)
-    targets = _shard_of(pairs, shards)
+    targets = _shard_of(pairs, hashes, shards)
     # NumPy sorts keys of 16 bits by radix, and keeps the documents of a pair in their order.
     digits = [(pairs >> bits).astype(np.uint16) for bits in range(0, (base**2).bit_length(), 16)]
     order = np.lexsort([*digits, targets])
     for own in np.split(order, arrays.run_bounds(targets[order])[1:-1]):
-        yield _Parcel(int(targets[own[0]]), pairs[own], heads[own], values[own])
+        yield _Parcel(int(targets[own[0]]), pairs[own], heads[own], hashes[:, own], values[own])
 
 
 def _sealed(parcels: list[_Parcel]) -> dict:
@@ -197,23 +223,27 @@ def _sealed(parcels: list[_Parcel]) -> dict:
         ]
         for parcel in parcels
     ]
+    hashes = [codec.compress(parcel.hashes.tobytes(), asbytes=True) for parcel in parcels]
     return {
         "shard": pa.array([parcel.shard for parcel in parcels], pa.int32()),
         "size": pa.array([len(parcel.pairs) for parcel in parcels], pa.int32()),
         "planes": pa.array(planes, pa.list_(pa.binary())),
+        "hashes": pa.array(hashes, pa.binary()),
         "sender": pa.array([parcel.sender for parcel in parcels], pa.int64()),
         "documents": pa.array([parcel.documents for parcel in parcels], pa.binary()),
     }
 
 
-def _opened(row: dict) -> _Parcel:
+def _opened(order: int, row: dict) -> _Parcel:
     codec = pa.Codec("zstd")
     planes = [np.frombuffer(codec.decompress(own, row["size"]), np.uint8) for own in row["planes"]]
     gaps, heads, values = (
         np.stack(own, axis=1).view(f"i{len(own)}").ravel()
         for own in (planes[:8], planes[8:16], planes[16:])
     )
-    return _Parcel(row["shard"], np.cumsum(gaps), heads, values, row["sender"], row["documents"])
+    hashes = np.frombuffer(codec.decompress(row["hashes"], order * gaps.nbytes), np.int64)
+    pairs, hashes = np.cumsum(gaps), hashes.reshape(order, -1)
+    return _Parcel(row["shard"], pairs, heads, hashes, values, row["sender"], row["documents"])
 
 
 def _join_shards(
@@ -223,7 +253,7 @@ def _join_shards(
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, own in groupby(rows, itemgetter("shard", "copy")):
         shard = _Shard(word_weights, order)
-        for parcel in map(_opened, own):
+        for parcel in map(partial(_opened, order), own):
             if parcel.sender is None:
                 shard.add(parcel)
             else:
@@ -243,7 +273,7 @@ def _add_answers(answers: pa.Table, bounds: np.ndarray) -> pa.Table:
 
 
 class _Shard:
-    """Some of the model's weights, ordered by pair and head for binary search."""
+    """Some of the model's weights, ordered by a code of pair, head and hashes for binary search."""
 
     def __init__(self, word_weights: np.ndarray, order: int) -> None:
         self._word_weights = word_weights
@@ -253,17 +283,18 @@ class _Shard:
 
     def add(self, weights: _Parcel) -> None:
         """Take in more weights."""
-        self._parts.append((self._codes(weights.pairs, weights.heads), weights.values))
+        codes = self._codes(weights.pairs, weights.heads, weights.hashes)
+        self._parts.append((codes, weights.values))
 
     def answer(self, lookups: _Parcel) -> pa.RecordBatch:
         """One row, with the sum per document of the weights of its n-grams and their suffixes."""
-        known, weights = self._ordered()
-        words = lookups.pairs % len(self._word_weights)
+        base, pairs, hashes = len(self._word_weights), lookups.pairs, lookups.hashes
+        words = pairs % base
         units = self._word_weights[words].astype(float)
-        for one in self._leading_ones:
-            wanted = self._codes(lookups.pairs, one + lookups.heads % one)
-            places = np.searchsorted(known, wanted)
-            units += np.where(known[places] == wanted, weights[places], 0)
+        hashed = np.flatnonzero(words == HASHED)
+        units[hashed] += self._weights_of(self._codes(base + HASHED, 0, hashes[:1, hashed]))
+        for n, one in enumerate(self._leading_ones, 2):
+            units += self._weights_of(self._codes(pairs, one + lookups.heads % one, hashes[:n]))
         present = np.flatnonzero(np.bincount(lookups.values))
         sums = np.bincount(lookups.values, units)[present].astype(np.int64)
         return pa.record_batch(
@@ -275,8 +306,15 @@ class _Shard:
             }
         )
 
-    def _codes(self, pairs: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        return pairs * (2 * self._leading_ones[-1]) + heads
+    def _codes(
+        self, pairs: np.ndarray | int, heads: np.ndarray | int, hashes: np.ndarray
+    ) -> np.ndarray:
+        return (pairs * (2 * self._leading_ones[-1]) + heads) ^ joint_hash(hashes)
+
+    def _weights_of(self, codes: np.ndarray) -> np.ndarray:
+        known, weights = self._ordered()
+        places = np.searchsorted(known, codes)
+        return np.where(known[places] == codes, weights[places], 0)
 
     def _ordered(self) -> tuple[np.ndarray, np.ndarray]:
         if len(self._parts) > 1:

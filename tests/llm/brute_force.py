@@ -82,11 +82,9 @@ def top_products(queries: list[tuple], candidates: list[tuple], k: int) -> list[
 class KneserNey:
     """The textbook recursion, on tuples of words."""
 
-    def __init__(self, texts: list[str], order: int, max_words: int, min_count: int) -> None:
-        seen = Counter(word for text in texts for word in self._words(text))
-        frequent = sorted((-n, word.encode()) for word, n in seen.items() if n >= min_count)
-        self.known = {word.decode() for _, word in frequent[:max_words]}
-        self.order, self._min_count, self._others = order, min_count, len(seen) - len(self.known)
+    def __init__(self, texts: list[str], order: int, min_count: int) -> None:
+        self.known = {word for text in texts for word in self._words(text)}
+        self.order, self._min_count = order, min_count
         longest = [gram for text in texts for gram in self._grams(text)]
         self._seen = Counter(gram[first:] for gram in longest for first in range(order))
         counts = Counter(longest) + Counter(gram[1:] for gram in self._seen if len(gram) > 1)
@@ -117,11 +115,10 @@ class KneserNey:
         """Per word and end of text."""
         grams = self._grams(text)
         logs = [math.log(self.probability(gram[:-1], gram[-1])) for gram in grams]
-        unknown = sum(gram[-1] == "< unknown >" for gram in grams) * math.log(self._others or 1)
-        return math.exp((unknown - sum(logs)) / len(grams)) if len(grams) > 1 else None
+        return math.exp(-sum(logs) / len(grams)) if len(grams) > 1 else None
 
     def _grams(self, text: str | None) -> list[tuple]:
-        words = [word if word in self.known else "< unknown >" for word in self._words(text)]
+        words = self._words(text)
         padded = ("< start >",) * (self.order - 1) + (*words, "< end >")
         return [padded[at : at + self.order] for at in range(len(words) + 1)]
 

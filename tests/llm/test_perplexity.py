@@ -16,15 +16,18 @@ def test_discounts_worked_out_by_hand():
     assert modified_discounts(60, 0, 10, 5) == modified_discounts(60, 1, 50, 5) == [0.5, 1.0, 1.5]
 
 
-@pytest.mark.parametrize("order, max_words, min_count", [(2, 999, 1), (3, 120, 2), (4, 999, 1)])
-def test_perplexity_equals_the_recursion(spark, order, max_words, min_count):
+@pytest.mark.parametrize(
+    "order, common_words, min_count", [(2, 999, 1), (3, 120, 2), (4, 999, 1), (4, 0, 2)]
+)
+def test_perplexity_equals_the_recursion(spark, order, common_words, min_count):
     trusted = [fluent(n, 60) for n in range(50)] + [None, "", "Hello, hello. HELLO", prose(3, 20)]
     rows = odd_rows() + rows_for([fluent(n, n) for n in range(45, 60)] + ["hello Hello;"])
-    model = train_kneser_ney(documents(spark, rows_for(trusted)), order, max_words, min_count)
+    rows += rows_for(["hello " * 6000], first_id=200)
+    model = train_kneser_ney(documents(spark, rows_for(trusted)), order, common_words, min_count)
     docs = with_clashes(documents(spark, rows), "perplexity", "shard")
-    # Shards this small have to be copied for the unknown words of the long text.
+    # Shards this small have to be copied for the word that one text repeats throughout.
     scored = score_perplexity(docs, model, shard_size=200).collect()
-    plain = KneserNey(trusted, order, max_words, min_count)
+    plain = KneserNey(trusted, order, min_count)
     assert plain.discounts[order] != (0.5, 1.0, 1.5)
     assert bag([(*row[:4], row.shard) for row in scored]) == bag([(*row, "mine") for row in rows])
     for row in scored:
@@ -32,6 +35,18 @@ def test_perplexity_equals_the_recursion(spark, order, max_words, min_count):
         assert row.perplexity == (expected and pytest.approx(expected, rel=1e-5))
 
 
+def test_every_repeated_word_of_a_large_vocabulary_beats_gibberish(spark):
+    # The words and the gibberish are made up for the test.
+    trusted = [" ".join(f"w{line:03}x{n:02}" for n in range(100)) for line in range(400)] * 2
+    texts = [trusted[0], trusted[-1], " ".join(f"q{n}" for n in range(100))]
+    model = train_kneser_ney(documents(spark, rows_for(trusted)))
+    scored = score_perplexity(documents(spark, rows_for(texts)), model).orderBy("doc_id")
+    first, last, gibberish = found = [row.perplexity for row in scored.collect()]
+    assert last == pytest.approx(first, rel=1e-5) and 100 * last < gibberish
+    plain = KneserNey(trusted, order=3, min_count=2)
+    assert found == pytest.approx([plain.perplexity(text) for text in texts], rel=1e-5)
+
+
 def test_scores_do_not_depend_on_batches_shards_or_the_order_of_rows(spark):
     rows = odd_rows() + rows_for([fluent(n, n) for n in range(20, 40)])
     model = train_kneser_ney(documents(spark, rows[-20:]), order=2)
