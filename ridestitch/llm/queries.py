@@ -80,9 +80,18 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document goes; no sequence has a source or a text twice."""
+    """Where each piece of each document goes; no sequence has a source or a cluster twice.
+
+    A cluster is a group of exact and near copies, as `near_duplicate_groups` finds it.
+    """
     length = Tokenizer(spark, tokenizer_file).count("text")
-    return pack_sequences(read_documents(spark, data_dir), length, cluster=F.xxhash64("text"))
+    # A group is named by its least id, and a null name would keep nothing apart.
+    named = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    docs = read_documents(spark, data_dir).select(
+        named, "text", "source", F.col("doc_id").alias("own_id"), length.alias("n_tokens")
+    )
+    groups = group_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return pack_sequences(groups.withColumn("doc_id", F.col("own_id")), cluster="component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from ridestitch.llm import queries, statements
 from tests.compare import stored_rows
 from tests.llm import brute_force
-from tests.llm.builders import bag
+from tests.llm.builders import bag, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +113,19 @@ def test_histogram_and_sequences_hold_every_token(spark, folder, texts, library_
     assert set(totals) == {(len(lengths), sum(lengths.values()))}
 
 
+@pytest.mark.parametrize("ids", [(1, 2, 3), (None, None, None)], ids=["named", "unnamed"])
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path, ids):
+    # The text and its near copies are made up for the test.
+    copies = [prose(1, 100), prose(1, 100).capitalize(), prose(1, 100).replace(" ", "  ", 1)]
+    rows = [(own, text, "en", source) for own, text, source in zip(ids, copies, "abc")]
+    docs = documents(spark, [*rows, (4, prose(2, 20), "en", "d")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_sequences(spark, str(tmp_path)).orderBy("source").collect()
+    assert [piece.doc_id for piece in pieces] == [*ids, 4]
+    *apart, unrelated = [piece.sequence_id for piece in pieces]
+    assert len(set(apart)) == 3 and unrelated in apart
+
+
 def test_toxicity_of_documents_whose_labels_were_held_out(spark, samples, tmp_path):
     # The smaller samples have too few examples of abuse in languages other than English.
     folder, labels = held_out(spark, samples / "sf0.1", tmp_path)
