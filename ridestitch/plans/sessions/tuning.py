@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestitch.config import (
@@ -18,16 +18,16 @@ from ridestitch.functions.clock import floor_div, floor_to
 from ridestitch.functions.versions import is_partial
 from ridestitch.operators.lateness import is_admitted, overdue
 from ridestitch.operators.panes import pane_summaries
-from ridestitch.operators.sessions import MEASURES, describe, summarize, window_end
-from ridestitch.operators.spans import combine
+from ridestitch.operators.sessions import describe, summarize, window_end
 from ridestitch.operators.watermarks import watermark_rises, with_first_rise
-from ridestitch.runtime import checkpointed
+from ridestitch.runtime import checkpointed, tasks_for
 from ridestitch.sources.tables import read_table
 
 
-def _with_pauses(summaries: DataFrame) -> DataFrame:
-    """Add the microseconds since the last event of the ride's previous session."""
+def _sessions_with_pauses(table: DataFrame, policy: SessionPolicy) -> DataFrame:
+    """Summaries with the microseconds since the last event of the ride's previous session."""
     in_order = Window.partitionBy("ride_id").orderBy("first_ts")
+    summaries = summarize(table, policy, tasks_for(table))
     return summaries.withColumn("pause", F.col("first_ts") - F.lag("last_ts").over(in_order))
 
 
@@ -36,32 +36,47 @@ def gap_sweep(
 ) -> DataFrame:
     """How whole the rides stay under each gap, given in seconds.
 
-    The events are shuffled once, for the smallest gap. Sessions under a larger gap are unions of
-    those sessions, and are formed where they already lie.
+    The events are merged once, for the smallest gap. A session under a larger gap is a run of those
+    sessions. Running aggregates describe it at the last of them, so one sort serves all gaps.
     """
+    gaps = sorted(set(gaps))
     events = read_table(spark, data_dir, "ride_events")
-    finest = _with_pauses(summarize(events, SessionPolicy(min(gaps))))
-    so_far = Window.partitionBy("ride_id").orderBy("first_ts")
-    numbers = [
-        F.struct(
+    in_order = Window.partitionBy("ride_id").orderBy("first_ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {
+        f"number_{n}": F.count_if(F.col("pause") >= gap * SECOND).over(so_far)
+        for n, gap in enumerate(gaps)
+    }
+
+    def session_so_far(gap: int, number: Column) -> Column:
+        # Led by the session's number, a running extreme starts afresh with each session.
+        begin = F.min(F.struct(-number, "begin")).over(so_far)["begin"]["ride_status"]
+        end = F.max(F.struct(number, "end")).over(so_far)["end"]["ride_status"]
+        opens, closes = (
+            F.isnull(pause) | (F.col(pause) >= gap * SECOND) for pause in ("pause", "next_pause")
+        )
+        return F.struct(
             F.lit(gap).alias("gap_seconds"),
-            F.count_if(F.col("pause") >= gap * SECOND).over(so_far).alias("number"),
+            number.alias("number"),
+            closes.alias("closes"),
+            ((begin == PICKUP) & (end == DROPOFF)).alias("complete"),
+            (opens & (F.col("count_events") == 1)).alias("single"),
+            (F.col("last_ts") - F.max(F.when(opens, F.col("first_ts"))).over(so_far)).alias("span"),
         )
-        for gap in sorted(set(gaps))
-    ]
+
     sessions = (
-        finest.withColumn("numbers", F.array(*numbers))
-        .select("*", F.inline("numbers"))
-        .groupBy("ride_id", "gap_seconds", "number")
-        .agg(*combine(MEASURES))
+        _sessions_with_pauses(events, SessionPolicy(min(gaps)))
+        .withColumns({"next_pause": F.lead("pause").over(in_order), **numbers})
+        .select(F.array(*map(session_so_far, gaps, map(F.col, numbers))).alias("by_gap"))
+        .select(F.inline("by_gap"))
+        .where("closes")
     )
-    is_complete = (F.col("begin.ride_status") == PICKUP) & (F.col("end.ride_status") == DROPOFF)
     return sessions.groupBy("gap_seconds").agg(
         F.count("*").alias("sessions"),
-        F.count_if(is_complete).alias("complete_sessions"),
-        F.count_if(F.col("count_events") == 1).alias("single_event_sessions"),
+        F.count_if("complete").alias("complete_sessions"),
+        F.count_if("single").alias("single_event_sessions"),
         F.count_if(F.col("number") == 1).alias("split_rides"),
-        (F.avg(F.col("last_ts") - F.col("first_ts")) / SECOND).alias("mean_span_seconds"),
+        (F.avg("span") / SECOND).alias("mean_span_seconds"),
     )
 
 
@@ -166,7 +181,7 @@ def split_ride_loss(
 
     `dropoff_lost` marks the rides that look unfinished in the tables although they did finish.
     """
-    summaries = _with_pauses(summarize(read_table(spark, data_dir, "ride_events"), policy))
+    summaries = _sessions_with_pauses(read_table(spark, data_dir, "ride_events"), policy)
     ranked = F.struct("count_events", "end_timestamp", "window_id", is_partial().alias("partial"))
     kept = F.max(ranked)
     return (

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ridestitch import runtime
 from tests.builders import odd_tables, write_tables
 
 
@@ -50,3 +51,12 @@ def data_dir(request, odd_data) -> str:
     if request.param == "odd":
         return odd_data
     return str(request.getfixturevalue("samples") / "sf0.01")
+
+
+@pytest.fixture
+def tasks_needed(spark, data_dir, monkeypatch) -> int:
+    """Makes a task's share so small that `ride_events` needs this many, more than one per core."""
+    tasks = spark.sparkContext.defaultParallelism + 9
+    size = Path(data_dir, "ride_events.parquet").stat().st_size
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", size / (tasks - 0.5))
+    return tasks
