@@ -1,5 +1,7 @@
 """The fleet's takings and pickups over sliding windows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from ridestitch.functions.numbers import finite_or_null
 from ridestitch.schemas import BIGINT, DOUBLE, TIMESTAMP, record
 from ridestitch.sinks.batches import BatchId, BatchTable
 from ridestitch.streaming.jobs import MicroBatchJob
-from ridestitch.streaming.state import CarriedRows, latest
+from ridestitch.streaming.state import CarriedRows
+
+# A task's hash table has an entry for each of its messages in each window.
+ENTRIES_PER_TASK = 1_000_000
 
 _INCREMENT = record(window_start=TIMESTAMP, messages=BIGINT, pickups=BIGINT, takings=DOUBLE)
 _TOTALS = ("messages", "pickups", "takings")
@@ -44,15 +49,16 @@ class MeterRate(MicroBatchJob):
 
     def process(self, events: DataFrame, batch: BatchId) -> None:
         """Append what one micro-batch adds to each window."""
-        (watermark,) = latest(events, "watermark")
+        watermark, arrived = events.agg(F.unix_micros(F.max("watermark")), F.count("*")).first()
         if watermark is None or self._counted.has(batch):
             return
         # Carried messages arrived earlier, so they win over redeliveries, and they add nothing.
-        known = self._admitted(events).unionByName(self._counted.read(), allowMissingColumns=True)
+        carried = self._counted.read()
+        known = self._admitted(events).unionByName(carried, allowMissingColumns=True)
         messages = _earliest(known, "message_id", "last_start")
         starts = F.explode(F.sequence("first_start", "last_start", F.lit(self._slide)))
         # Shuffled before it is spread over its windows, a message travels once.
-        in_windows = messages.repartition("message_id").withColumn("start", starts)
+        in_windows = self._dealt(messages, arrived + carried.count()).withColumn("start", starts)
         increments = (
             _earliest(in_windows, "message_id", "start")
             .dropna(subset="messages")
@@ -66,6 +72,12 @@ class MeterRate(MicroBatchJob):
         """The totals so far, one row per window."""
         return _add_up(self._increments.read())
 
+    def _dealt(self, messages: DataFrame, at_most: int) -> DataFrame:
+        """Shuffle by id, to as many tasks as the windows of `at_most` messages need."""
+        tasks = math.ceil(at_most * self._length / self._slide / ENTRIES_PER_TASK)
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        return messages.repartition(max(tasks, cores), "message_id")
+
     def _admitted(self, events: DataFrame) -> DataFrame:
         ts = F.unix_micros("ts")
         first_holding = floor_to(ts - self._length, self._slide) + self._slide

@@ -17,6 +17,7 @@ from ridestitch.sinks.batches import BatchId
 from ridestitch.sinks.dataset import Dataset
 from ridestitch.sources.streams import FileFeed, kafka_messages, replay
 from ridestitch.sources.tables import TABLES, read_table
+from ridestitch.streaming import meter_rate
 from ridestitch.streaming.deliveries import DeadLetters, FirstDeliveries
 from ridestitch.streaming.final_sessions import ClosedSessions, HourlySessions
 from ridestitch.streaming.jobs import RecoveryDrill
@@ -216,6 +217,22 @@ def test_a_redelivery_in_a_later_batch_counts_only_in_windows_that_lack_it(spark
     assert totals == [(at(60 * minute), amount) for minute, amount in enumerate(takings, -4)]
 
 
+def test_more_messages_in_open_windows_get_more_tasks(spark, tmp_path, monkeypatch):
+    def count_tasks(rows, *keys, earliest=meter_rate._earliest):
+        if "start" in keys:
+            tasks.append(rows.rdd.getNumPartitions())
+        return earliest(rows, *keys)
+
+    monkeypatch.setattr(meter_rate, "_earliest", count_tasks)
+    monkeypatch.setattr(meter_rate, "ENTRIES_PER_TASK", 50)
+    needed, tasks = spark.sparkContext.defaultParallelism + 9, []
+    events = [event(number, "ride", 0) for number in range(20 * needed)]
+    batches = [events[: 10 * needed], events[10 * needed :]]
+    job = feed_by_hand(spark, maker(MeterRate, spark, tmp_path), "ride_events", batches)
+    assert tasks == [needed, 2 * needed], "the carried messages count too"
+    assert [row.messages for row in job.read().collect()] == [len(events)] * 5
+
+
 def test_hourly_totals_do_not_depend_on_the_order_of_messages(spark, odd_data, tmp_path):
     messages = stored_rows(odd_data, "ride_messages")
     newest_first = sorted(messages, key=lambda row: -row["message_id"])
