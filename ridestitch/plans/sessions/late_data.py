@@ -13,7 +13,7 @@ from ridestitch.operators.ranking import first_deliveries, keep_greatest
 from ridestitch.operators.sessions import recover_sessions, replay_sessions, window_end
 from ridestitch.operators.spans import merge_spans
 from ridestitch.operators.watermarks import watermark_rises, with_first_rise
-from ridestitch.runtime import checkpointed
+from ridestitch.runtime import checkpointed, tasks_for
 from ridestitch.schemas import ARRIVAL
 from ridestitch.sources.tables import read_table
 
@@ -182,13 +182,14 @@ def session_window_merges(
     extremes in order of arrival find the neighbours without pairing events up.
     """
     ts, side = F.col("ts"), F.col("side")
+    events = read_table(spark, data_dir, "ride_events")
     # Only the first delivery of a ride's `ts` can change anything.
     firsts = (
-        read_table(spark, data_dir, "ride_events")
-        .groupBy("ride_id", "ts")
+        events.groupBy("ride_id", "ts")
         .agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+        .select("ride_id", "ts", "first.*")
     )
-    shown = _in_adjacent_stretches(firsts.select("ride_id", "ts", "first.*"), policy.gap)
+    shown = _in_adjacent_stretches(firsts, policy.gap, tasks_for(events))
     earlier = (
         Window.partitionBy("ride_id", SLICE, "stretch")
         .orderBy(*ARRIVAL)
@@ -217,17 +218,20 @@ def session_window_merges(
     )
 
 
-def _in_adjacent_stretches(events: DataFrame, length: int, per_slice: int = 32) -> DataFrame:
+def _in_adjacent_stretches(
+    events: DataFrame, length: int, tasks: int | None, per_slice: int = 32
+) -> DataFrame:
     """Each event in its own `stretch` of time and in both next to it, where `side` is not 0.
 
-    Events are shuffled by slices of many stretches, and only then tripled.
+    Events are shuffled by slices of many stretches, and only then tripled. Spark would size the
+    shuffle by the rows before that, so a large input must say how many `tasks` it needs.
     """
     own = floor_div(F.unix_micros("ts"), length)
     slices = F.sequence(floor_div(own - 1, per_slice), floor_div(own + 1, per_slice))
+    sliced, keys = events.withColumn(SLICE, F.explode(slices)), ("ride_id", SLICE)
+    dealt = sliced.repartition(tasks, *keys) if tasks else sliced.repartition(*keys)
     return (
-        events.withColumn(SLICE, F.explode(slices))
-        .repartition("ride_id", SLICE)
-        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        dealt.withColumn("side", F.explode(F.lit([-1, 0, 1])))
         .withColumn("stretch", own - F.col("side"))
         .where(floor_div(F.col("stretch"), per_slice) == F.col(SLICE))
     )

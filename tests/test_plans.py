@@ -19,7 +19,7 @@ from ridestitch.sinks.ledger import SessionLedger
 from ridestitch.sinks.session_tables import SessionTables
 from tests import brute_force
 from tests.builders import change, event, frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 ROWS = 60_000
 
@@ -84,6 +84,13 @@ def test_ordered_work_scans_the_events_once(query_plan, name):
     assert query_plan(name).count("FileScan") == 1
 
 
+def test_more_events_are_searched_for_bridges_by_more_tasks(spark, data_dir, tasks_needed):
+    query = all_queries()["session_window_merges"]
+    last_shuffle = plan_of(query(spark, data_dir)).partition("Exchange")[2].splitlines()[0]
+    assert f", {tasks_needed}), REPARTITION_BY_NUM" in last_shuffle
+    assert assert_matches_sql(spark, query, data_dir)
+
+
 def test_the_rollup_answers_all_periods_without_going_back_to_the_table(query_plan):
     assert "FileScan" not in query_plan("session_rollup")
 
