@@ -8,8 +8,11 @@ with the training text.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from ridestitch.llm import arrays
 from ridestitch.llm.execution import Store, lasting, map_each_batch, working_tables
 from ridestitch.llm.words import numbered, split_words
+from ridestitch.operators.groups import map_batches
 
 START, END, HASHED, _FIRST_WORD = range(4)
 
@@ -28,7 +32,9 @@ _SENTENCE_MARKS = ",.;:"
 # The usual discounts for counts of 1, 2 and more, where a text is too small to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # N-grams are counted in parts, so that only one part's raw counts are on disk at a time.
-_PARTS = 3
+_PARTS = 2
+# A part consists of buckets, of which a task holds one at a time.
+_NGRAMS_PER_BUCKET = 1 << 19
 _MIXER = 0x5851F42D4C957F2D
 
 
@@ -110,8 +116,10 @@ def train_kneser_ney(
     with working_tables(trusted.sparkSession, "kneser-ney") as store:
         with working_tables(trusted.sparkSession, "trusted-text") as store_briefly:
             texts = store_briefly(trusted.select("text"))
-            lexicon = _lexicon(texts, common_words, min_count, store_briefly)
-            levels = _levels(texts, lexicon, order, min_count, store_briefly)
+            lexicon, length = _lexicon(texts, common_words, min_count, store_briefly)
+            count = partial(_ngram_counts, texts, length, lexicon, order, min_count)
+            counts = reduce(DataFrame.union, [store_briefly(count(n)) for n in range(_PARTS)])
+            levels = _levels(texts, counts, lexicon.size, order, min_count, store_briefly)
             levels = {n: store(level) for n, level in levels.items()}
         word_weights, lower = _word_level(levels[0], levels[1], lexicon)
         weights = [_weight_rows(lower.where(F.col("gram") == HASHED), 1, order)]
@@ -132,6 +140,12 @@ def joint_hash(hashes: np.ndarray) -> np.ndarray:
     return reduce(lambda joint, own: joint * _MIXER + own, hashes[::-1])
 
 
+def bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
+    """Deal 64-bit codes out evenly to the numbers below `buckets`."""
+    mixed = (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    return ((mixed * np.uint64(buckets)) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+
+
 def modified_discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     """What to take off counts of 1, 2 and more, given how many n-grams have each small count."""
     tallies = [ones, twos, threes, fours]
@@ -148,7 +162,11 @@ def _normal_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return numbers, pc.utf8_lower(pc.ascii_rtrim(distinct, _SENTENCE_MARKS)), bounds
 
 
-def _lexicon(texts: DataFrame, common_words: int, min_count: int, store: Store) -> Lexicon:
+def _lexicon(
+    texts: DataFrame, common_words: int, min_count: int, store: Store
+) -> tuple[Lexicon, int]:
+    """The lexicon of the texts, and their length in words."""
+
     def count_words(batch: pa.RecordBatch) -> dict:
         numbers, spellings, _ = _normal_words(batch["text"])
         merged, words = numbered(spellings)
@@ -158,41 +176,106 @@ def _lexicon(texts: DataFrame, common_words: int, min_count: int, store: Store)
     counts = store(counts.groupBy("word").agg(F.sum("seen").alias("seen")))
     frequent = counts.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "word")
     words = frequent.limit(common_words).toArrow()["word"].combine_chunks().cast(pa.string())
-    return Lexicon(words, counts.count() - len(words))
-
+    distinct, length = counts.agg(F.count("*"), F.zeroifnull(F.sum("seen"))).first()
+    return Lexicon(words, distinct - len(words)), length
 
-def _ngram_counts(texts: DataFrame, lexicon: Lexicon, order: int, part: int) -> DataFrame:
-    """(keys..., seen) for the n-grams whose last word belongs to this part."""
-    keys = _keys(order)
 
-    def count_ngrams(batch: pa.RecordBatch) -> dict:
-        grams, hashes, _ = lexicon.ngrams(batch["text"], order)
-        chosen = np.flatnonzero(((grams % lexicon.size) ^ hashes[0]) % _PARTS == part)
-        grams, hashes = grams[chosen], hashes[:, chosen]
-        codes = grams ^ joint_hash(hashes)
-        _, firsts, seen = np.unique(codes, return_index=True, return_counts=True)
-        return {key: own[firsts] for key, own in zip(keys, [grams, *hashes])} | {"seen": seen}
+def _ngram_counts(
+    texts: DataFrame, length: int, lexicon: Lexicon, order: int, min_count: int, part: int
+) -> DataFrame:
+    """All that the model needs of one part of the longest n-grams, as (n, keys..., seen, count).
 
-    schema = ", ".join(f"{name} long" for name in [*keys, "seen"])
-    return _summed(keys, map_each_batch(texts, count_ngrams, schema))
-
-
-def _longest_ngrams(
-    texts: DataFrame, lexicon: Lexicon, order: int, min_count: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
+    With n = `order` a row is a kept n-gram, and with one less the suffix of any. With n = 0 it says
+    that `seen` more n-grams have the small `count`. N-grams travel packed, to the bucket of their
+    suffix, so one shuffle gives all three, and the many that are not kept never become rows.
+    """
+    buckets = _PARTS * max(1, math.ceil((length + texts.count()) / _PARTS / _NGRAMS_PER_BUCKET))
+    send = partial(_send_ngrams, lexicon, order, buckets, part)
+    parcels = map_each_batch(texts, send, "bucket long, size long, ngrams binary")
+    schema = ", ".join(f"{name} long" for name in _count_columns(order))
+    count = partial(_count_buckets, lexicon.size, order, min_count)
+    return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), count, schema)
+
+
+def _send_ngrams(
+    lexicon: Lexicon, order: int, buckets: int, part: int, batch: pa.RecordBatch
+) -> dict:
+    def targets_of(ngrams: np.ndarray) -> np.ndarray:
+        return bucket_of(_codes(_suffixes(ngrams, order, lexicon.size), order - 1), buckets)
+
+    grams, hashes, _ = lexicon.ngrams(batch["text"], order)
+    ngrams = np.vstack([grams, hashes, np.ones_like(grams)])
+    ngrams = _added_up(ngrams.compress(targets_of(ngrams) % _PARTS == part, axis=1), order)
+    targets, codec = targets_of(ngrams), pa.Codec("zstd")
+    by_bucket = np.argsort(targets, kind="stable")
+    bounds = arrays.run_bounds(targets[by_bucket])
+    parcels = [ngrams.take(by_bucket[low:high], axis=1).tobytes() for low, high in pairwise(bounds)]
+    return {
+        "bucket": targets[by_bucket[bounds[:-1]]].astype(np.int64),
+        "size": pa.array(map(len, parcels), pa.int64()),
+        "ngrams": pa.array([codec.compress(own, asbytes=True) for own in parcels], pa.binary()),
+    }
+
+
+def _count_buckets(
+    base: int, order: int, min_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def as_rows(n: int, keys: Iterable, seen: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        absent = [np.zeros_like(seen)] * (order - n)
+        columns = [np.full_like(seen, n), *keys, *absent, seen, count]
+        return pa.record_batch(columns, _count_columns(order))
+
+    parcels = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(parcels, itemgetter("bucket")):
+        ngrams = _gathered(own, order)
+        seen, small = ngrams[-1], np.arange(1, 5)
+        kept = ngrams.compress(seen >= min_count, axis=1)
+        suffixes = np.vstack([_suffixes(ngrams, order, base), seen, np.ones_like(seen)])
+        suffixes = _added_up(suffixes, order - 1)
+        yield as_rows(order, kept[:-1], kept[-1], kept[-1])
+        yield as_rows(order - 1, suffixes[:-2], *suffixes[-2:])
+        yield as_rows(0, [np.zeros_like(small)], (seen == small[:, None]).sum(axis=1), small)
+
+
+def _gathered(parcels: Iterable[dict], order: int) -> np.ndarray:
+    """The n-grams of a bucket, added up on the way, so that a frequent one takes no more room."""
+    codec, held, waiting = pa.Codec("zstd"), [], 0
+    for parcel in parcels:
+        data = np.frombuffer(codec.decompress(parcel["ngrams"], parcel["size"]), np.int64)
+        held.append(data.reshape(order + 2, -1))
+        waiting += held[-1].shape[1]
+        if waiting > _NGRAMS_PER_BUCKET:
+            held, waiting = [_added_up(np.hstack(held), order)], 0
+    return _added_up(np.hstack(held), order)
+
+
+def _added_up(ngrams: np.ndarray, n: int) -> np.ndarray:
+    """Each n-gram once. It is a column of its keys, and below them of numbers to sum."""
+    codes = _codes(ngrams, n)
+    rising = np.argsort(codes)
+    firsts = arrays.run_bounds(codes[rising])[:-1]
+    sums = np.add.reduceat(ngrams[n + 1 :].take(rising, axis=1), firsts, axis=1)
+    return np.vstack([ngrams[: n + 1].take(rising[firsts], axis=1), sums])
+
+
+def _codes(ngrams: np.ndarray, n: int) -> np.ndarray:
+    return ngrams[0] ^ joint_hash(ngrams[1 : n + 1])
+
+
+def _suffixes(ngrams: np.ndarray, n: int, base: int) -> np.ndarray:
+    return np.vstack([ngrams[0] % base ** (n - 1), ngrams[1:n]])
+
+
+def _count_columns(order: int) -> list[str]:
+    return ["n", *_keys(order), "seen", "count"]
+
+
+def _longest_ngrams(counts: DataFrame, order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The kept n-grams as (keys..., mass), and the suffixes of all as (keys..., seen, count)."""
-    keys, kept, suffixes, tallies = _keys(order - 1), [], [], []
-    for part in range(_PARTS):
-        with working_tables(texts.sparkSession, "ngram-counts") as store_briefly:
-            counts = store_briefly(_ngram_counts(texts, lexicon, order, part))
-            counts = counts.withColumn("count", F.col("seen"))
-            tallies.append(_tallies(counts))
-            kept.append(store(counts.where(F.col("seen") >= min_count)))
-            shorter = counts.selectExpr(*_suffix(order, lexicon.size), "seen", "1L")
-            suffixes.append(store(_summed(keys, shorter.toDF(*keys, "seen", "count"))))
-    mass = _mass(modified_discounts(*map(sum, zip(*tallies))), min_count)
-    longest = reduce(DataFrame.union, kept).select(*_keys(order), mass.alias("mass"))
-    return longest, reduce(DataFrame.union, suffixes)
+    tallies = dict(counts.where("n = 0").groupBy("count").sum("seen").collect())
+    mass = _mass(modified_discounts(*(tallies.get(k, 0) for k in (1, 2, 3, 4))), min_count)
+    longest = counts.where(F.col("n") == order).select(*_keys(order), mass.alias("mass"))
+    return longest, counts.where(F.col("n") == order - 1).select(*_keys(order - 1), "seen", "count")
 
 
 def _tallies(level: DataFrame) -> tuple[int, ...]:
@@ -219,7 +302,7 @@ def _summed(keys: list[str], rows: DataFrame) -> DataFrame:
 
 
 def _levels(
-    texts: DataFrame, lexicon: Lexicon, order: int, min_count: int, store: Store
+    texts: DataFrame, counts: DataFrame, base: int, order: int, min_count: int, store: Store
 ) -> dict[int, DataFrame]:
     """For each n down to 0, the n-grams that the model keeps, as (keys..., mass, total, freed).
 
@@ -227,8 +310,7 @@ def _levels(
     words at the lower ones. `mass` is the discounted count. As a context, the n-gram has the
     `total` count of its followers, and the part of that which discounting has `freed`.
     """
-    base = lexicon.size
-    longest, level = _longest_ngrams(texts, lexicon, order, min_count, store)
+    longest, level = _longest_ngrams(counts, order, min_count)
     # A suffix has a follower each time it is seen, unless it ends a text. STARTs have one per text.
     level = level.selectExpr("*", f"IF(gram % {base} = {END}, 0L, seen) AS total")
     opening = texts.selectExpr(f"{START}L", *["0L"] * (order + 1), "count(*) AS total")

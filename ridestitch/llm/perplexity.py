@@ -8,12 +8,13 @@ documents with one row of such sums. The keys of a batch travel once, however ma
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ridestitch.llm.kneser_ney import (
     START,
     Lexicon,
     NgramModel,
+    bucket_of,
     hash_columns,
     joint_hash,
     train_kneser_ney,
@@ -38,8 +40,10 @@ _UNITS_PER_NAT = 1 << 22
 _BINS_PER_NAT = 1000
 # A shard is copied to one more task for each so many lookups per n-gram that it may hold.
 _LOOKUPS_PER_NGRAM = 24
-# Documents are scored in parts, so that only one part's shuffle files are on disk at a time.
+# Documents are scored in parts, so that only one part's lookups are on disk at a time.
 _PARTS = 4
+# Weights are packed once for all parts, and many at a time, since each parcel has a fixed cost.
+_WEIGHTS_PACKED_AT_ONCE = 1 << 19
 _PARCEL = "shard int, size int, planes array<binary>, hashes binary, sender long, documents binary"
 _ANSWER = "sender long, documents binary, places binary, units binary"
 _SUM = "key binary, units long, tokens long"
@@ -63,6 +67,17 @@ class _Parcel(NamedTuple):
     documents: bytes = b""
 
 
+class _ShardedModel(NamedTuple):
+    """A model whose weights are stored as `parcels`, except those of single words by id."""
+
+    lexicon: Lexicon
+    order: int
+    word_units: np.ndarray
+    parcels: DataFrame
+    shards: int
+    shard_size: int
+
+
 def score_perplexity(docs: DataFrame, model: NgramModel, shard_size: int = 1 << 19) -> DataFrame:
     """Add `perplexity`, per word and end of text. It is null for a text without words.
 
@@ -70,7 +85,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel, shard_size: int = 1 <<
     """
     key = document_key()
     with working_tables(docs.sparkSession, "perplexity") as store:
-        scores = _perplexities(docs.select(key.alias("key"), "text"), model, shard_size, store)
+        sharded = _sharded(model, shard_size, store)
+        scores = _perplexities(docs.select(key.alias("key"), "text"), sharded, store)
         return with_findings(docs, key, lasting(scores))
 
 
@@ -96,8 +112,10 @@ def filter_by_perplexity(
     """
     key = document_key(language)
     with working_tables(docs.sparkSession, "perplexity") as store:
-        model = train_kneser_ney(trusted, keep=store, **model_options)
-        scores = _perplexities(docs.select(key.alias("key"), "text"), model, shard_size, store)
+        with working_tables(docs.sparkSession, "ngram-weights") as store_briefly:
+            model = train_kneser_ney(trusted, keep=store_briefly, **model_options)
+            sharded = _sharded(model, shard_size, store)
+        scores = _perplexities(docs.select(key.alias("key"), "text"), sharded, store)
         languages = docs.select(key.alias("key"), F.xxhash64(language).alias("language")).distinct()
         scores = store(scores.join(languages, "key"))
         thresholds = store(_thresholds(scores, quantiles, reach, min_ratio))
@@ -120,45 +138,52 @@ def _thresholds(
     return bins.withColumn("share", share).groupBy("language").agg(threshold.alias("threshold"))
 
 
-def _perplexities(texts: DataFrame, model: NgramModel, shard_size: int, store: Store) -> DataFrame:
-    """(key, perplexity) for rows (key, text).
-
-    A first pass counts the lookups of each shard. A busy one, such as that of a very common pair of
-    words, is then copied to as many tasks as it needs.
-    """
-    lexicon, order = model.lexicon, model.order
+def _sharded(model: NgramModel, shard_size: int, store: Store) -> _ShardedModel:
+    lexicon, order, weights = model.lexicon, model.order, model.weights
     opening = F.sum(F.when(F.col("gram") == START, F.col("weight")))
-    size, opening = model.weights.agg(F.count("*"), opening).first()
-    shards = max(math.ceil(size / shard_size), texts.sparkSession.sparkContext.defaultParallelism)
+    size, opening = weights.agg(F.count("*"), opening).first()
+    shards = max(math.ceil(size / shard_size), weights.sparkSession.sparkContext.defaultParallelism)
     # Every text has one END, which also bears the weight of the contexts that the text opens with.
     word_weights = model.word_weights.copy()
     word_weights[END] += word_weights[START] + (opening or 0)
+    parcels = map_batches(weights, partial(_send_weights, lexicon.size, order, shards), _PARCEL)
+    word_units = _in_units(word_weights)
+    return _ShardedModel(lexicon, order, word_units, store(parcels), shards, shard_size)
 
-    loads = map_each_batch(texts, partial(_count_lookups, lexicon, shards), "shard long, n long")
-    copies = np.ones(shards, np.int32)
-    for shard, lookups in loads.groupBy("shard").sum("n").collect():
-        copies[shard] = math.ceil(lookups / (_LOOKUPS_PER_NGRAM * shard_size))
-    copies = F.lit(copies)[F.col("shard")]
 
-    send_weights = partial(_send_weights, lexicon.size, order, shards)
-    weights = map_each_batch(model.weights, send_weights, _PARCEL)
-    weights = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    join = partial(_join_shards, _in_units(word_weights), order)
+def _perplexities(texts: DataFrame, model: _ShardedModel, store: Store) -> DataFrame:
+    """(key, perplexity) for rows (key, text), each of which is split into words once."""
+    send = partial(_send_lookups, model.lexicon, model.order, model.shards)
 
     def score(part: DataFrame) -> DataFrame:
-        lookups = map_senders(part, partial(_send_lookups, lexicon, order, shards), _PARCEL)
-        parcels = weights.union(lookups.withColumn("copy", F.pmod(F.xxhash64("sender"), copies)))
-        weights_first = parcels.repartition("shard", "copy").sortWithinPartitions(
-            "shard", "copy", F.col("sender").isNotNull()
-        )
-        answers = map_batches(weights_first, join, _ANSWER)
-        sums = map_groups(answers, ["sender"], [], _add_answers, _SUM)
-        mean = F.sum("units") / F.sum("tokens") / _UNITS_PER_NAT
-        perplexity = F.when(F.max("tokens") > 1, F.exp(-mean))
-        return sums.groupBy("key").agg(perplexity.alias("perplexity"))
+        with working_tables(texts.sparkSession, "lookups") as store_briefly:
+            return store(_looked_up(store_briefly(map_senders(part, send, _PARCEL)), model))
 
     parts = (texts.where(F.pmod(F.xxhash64("key"), F.lit(_PARTS)) == n) for n in range(_PARTS))
-    return reduce(DataFrame.union, [store(score(part)) for part in parts])
+    return reduce(DataFrame.union, map(score, parts))
+
+
+def _looked_up(lookups: DataFrame, model: _ShardedModel) -> DataFrame:
+    """(key, perplexity) from a table of parcels of lookups.
+
+    Their sizes tell the load of each shard. A busy one, such as that of a very common pair of
+    words, is copied to as many tasks as it needs.
+    """
+    copies = np.ones(model.shards, np.int32)
+    for shard, load in lookups.groupBy("shard").sum("size").collect():
+        copies[shard] = math.ceil(_PARTS * load / (_LOOKUPS_PER_NGRAM * model.shard_size))
+    copies = F.lit(copies)[F.col("shard")]
+
+    weights = model.parcels.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    parcels = weights.union(lookups.withColumn("copy", F.pmod(F.xxhash64("sender"), copies)))
+    weights_first = parcels.repartition("shard", "copy").sortWithinPartitions(
+        "shard", "copy", F.col("sender").isNotNull()
+    )
+    join = partial(_join_shards, model.word_units, model.order)
+    sums = map_groups(map_batches(weights_first, join, _ANSWER), ["sender"], [], _add_answers, _SUM)
+    mean = F.sum("units") / F.sum("tokens") / _UNITS_PER_NAT
+    perplexity = F.when(F.max("tokens") > 1, F.exp(-mean))
+    return sums.groupBy("key").agg(perplexity.alias("perplexity"))
 
 
 def _in_units(weights: np.ndarray) -> np.ndarray:
@@ -166,18 +191,21 @@ def _in_units(weights: np.ndarray) -> np.ndarray:
 
 
 def _shard_of(pairs: np.ndarray, hashes: np.ndarray, shards: int) -> np.ndarray:
-    endings = np.where(hashes[0] != 0, hashes[0], pairs ^ hashes[1])
-    mixed = (endings.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    return ((mixed * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
+    return bucket_of(np.where(hashes[0] != 0, hashes[0], pairs ^ hashes[1]), shards)
 
 
-def _count_lookups(lexicon: Lexicon, shards: int, batch: pa.RecordBatch) -> dict:
-    pairs, hashes, _ = lexicon.ngrams(batch["text"], 2)
-    counts = np.bincount(_shard_of(pairs, hashes, shards))
-    return {"shard": np.flatnonzero(counts), "n": counts[counts > 0]}
+def _send_weights(
+    base: int, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        held, size = [first], len(first)
+        while size < _WEIGHTS_PACKED_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += len(batch)
+        yield pa.record_batch(_packed_weights(base, order, shards, pa.Table.from_batches(held)))
 
 
-def _send_weights(base: int, order: int, shards: int, batch: pa.RecordBatch) -> dict:
+def _packed_weights(base: int, order: int, shards: int, batch: pa.Table) -> dict:
     """A leading digit 1 keeps n-grams of different lengths apart."""
     grams = batch["gram"].to_numpy() + base ** batch["n"].to_numpy().astype(np.int64)
     hashes = np.stack([batch[name].to_numpy() for name in hash_columns(order)])
@@ -203,27 +231,39 @@ def _send_lookups(
 def _by_shard(
     grams: np.ndarray, hashes: np.ndarray, values: np.ndarray, base: int, shards: int
 ) -> Iterator[_Parcel]:
-    heads, pairs = np.divmod(grams, base**2)
+    heads = grams // base**2
+    pairs = grams - heads * base**2
     targets = _shard_of(pairs, hashes, shards)
     # NumPy sorts keys of 16 bits by radix, and keeps the documents of a pair in their order.
     digits = [(pairs >> bits).astype(np.uint16) for bits in range(0, (base**2).bit_length(), 16)]
     order = np.lexsort([*digits, targets])
     for own in np.split(order, arrays.run_bounds(targets[order])[1:-1]):
-        yield _Parcel(int(targets[own[0]]), pairs[own], heads[own], hashes[:, own], values[own])
+        columns = (column.take(own, axis=-1) for column in (pairs, heads, hashes, values))
+        yield _Parcel(int(targets[own[0]]), *columns)
 
 
 def _sealed(parcels: list[_Parcel]) -> dict:
-    """A row per parcel. Pairs go as their gaps, and each byte of a number is compressed apart."""
-    codec = pa.Codec("zstd")
+    """A row per parcel. Pairs go as their gaps, and each byte of a number is compressed apart.
+
+    High bytes that no number uses are left empty. Most hashes are 0; a bitmap marks the others.
+    """
+    compress = partial(pa.Codec("zstd").compress, asbytes=True)
+
+    def byte_planes(*columns: np.ndarray) -> Iterator[bytes]:
+        for numbers in columns:
+            greatest = int(numbers.view(f"u{numbers.itemsize}").max())
+            for byte, plane in enumerate(numbers.view(np.uint8).reshape(len(numbers), -1).T):
+                yield compress(plane.copy()) if greatest >> 8 * byte else b""
+
+    def sparse(hashes: np.ndarray) -> bytes:
+        present = hashes != 0
+        return np.packbits(present).tobytes() + hashes.compress(present).tobytes()
+
     planes = [
-        [
-            codec.compress(plane.tobytes(), asbytes=True)
-            for numbers in (np.diff(parcel.pairs, prepend=0), parcel.heads, parcel.values)
-            for plane in numbers.view(np.uint8).reshape(len(numbers), -1).T
-        ]
+        list(byte_planes(np.diff(parcel.pairs, prepend=0), parcel.heads, parcel.values))
         for parcel in parcels
     ]
-    hashes = [codec.compress(parcel.hashes.tobytes(), asbytes=True) for parcel in parcels]
+    hashes = [sparse(parcel.hashes.ravel()) for parcel in parcels]
     return {
         "shard": pa.array([parcel.shard for parcel in parcels], pa.int32()),
         "size": pa.array([len(parcel.pairs) for parcel in parcels], pa.int32()),
@@ -235,13 +275,18 @@ def _sealed(parcels: list[_Parcel]) -> dict:
 
 
 def _opened(order: int, row: dict) -> _Parcel:
-    codec = pa.Codec("zstd")
-    planes = [np.frombuffer(codec.decompress(own, row["size"]), np.uint8) for own in row["planes"]]
-    gaps, heads, values = (
-        np.stack(own, axis=1).view(f"i{len(own)}").ravel()
-        for own in (planes[:8], planes[8:16], planes[16:])
-    )
-    hashes = np.frombuffer(codec.decompress(row["hashes"], order * gaps.nbytes), np.int64)
+    codec, size, planes = pa.Codec("zstd"), row["size"], row["planes"]
+
+    def numbers(own: list[bytes]) -> np.ndarray:
+        data = np.zeros((size, len(own)), np.uint8)
+        for byte, plane in enumerate(filter(None, own)):
+            data[:, byte] = np.frombuffer(codec.decompress(plane, size), np.uint8)
+        return data.view(f"i{len(own)}").ravel()
+
+    gaps, heads, values = map(numbers, (planes[:8], planes[8:16], planes[16:]))
+    hashes, bitmap = np.zeros(order * size, np.int64), math.ceil(order * size / 8)
+    present = np.unpackbits(np.frombuffer(row["hashes"], np.uint8, bitmap)).view(bool)
+    hashes[np.flatnonzero(present)] = np.frombuffer(row["hashes"][bitmap:], np.int64)
     pairs, hashes = np.cumsum(gaps), hashes.reshape(order, -1)
     return _Parcel(row["shard"], pairs, heads, hashes, values, row["sender"], row["documents"])
 
@@ -273,16 +318,15 @@ def _add_answers(answers: pa.Table, bounds: np.ndarray) -> pa.Table:
 
 
 class _Shard:
-    """Some of the model's weights, ordered by a code of pair, head and hashes for binary search."""
+    """Some of the model's weights, in a hash table by a code of pair, head and hashes."""
 
     def __init__(self, word_weights: np.ndarray, order: int) -> None:
         self._word_weights = word_weights
         self._leading_ones = [len(word_weights) ** words for words in range(order - 1)]
-        beyond_all = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
-        self._parts = [beyond_all]
+        self._parts = [(np.empty(0, np.int64), np.empty(0, np.int32))]
 
     def add(self, weights: _Parcel) -> None:
-        """Take in more weights."""
+        """Take in more weights, before the first answer."""
         codes = self._codes(weights.pairs, weights.heads, weights.hashes)
         self._parts.append((codes, weights.values))
 
@@ -312,13 +356,13 @@ class _Shard:
         return (pairs * (2 * self._leading_ones[-1]) + heads) ^ joint_hash(hashes)
 
     def _weights_of(self, codes: np.ndarray) -> np.ndarray:
-        known, weights = self._ordered()
-        places = np.searchsorted(known, codes)
-        return np.where(known[places] == codes, weights[places], 0)
-
-    def _ordered(self) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._parts) > 1:
-            codes, weights = map(np.concatenate, zip(*self._parts))
-            rising = np.argsort(codes)
-            self._parts = [(codes[rising], weights[rising])]
-        return self._parts[0]
+        known, weights = self._table
+        return weights[known.get_indexer(codes)]
+
+    @cached_property
+    def _table(self) -> tuple[pd.Index, np.ndarray]:
+        """The codes and their weights. One more weight at the end, 0, answers all other codes."""
+        codes, weights = map(np.concatenate, zip(*self._parts))
+        known = pd.Index(codes)
+        firsts = ~known.duplicated()
+        return known if firsts.all() else known[firsts], np.append(weights[firsts], np.int32(0))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ridestitch.llm import kneser_ney
 from ridestitch.llm.kneser_ney import modified_discounts, train_kneser_ney
 from ridestitch.llm.perplexity import filter_by_perplexity, score_perplexity
 from ridestitch.runtime import settings
@@ -55,6 +56,30 @@ def test_scores_do_not_depend_on_batches_shards_or_the_order_of_rows(spark):
         assert bag(score_perplexity(documents(spark, rows[::-1]), model, 5), "*") == usual
 
 
+def test_a_text_is_cut_into_ngrams_once_to_be_scored_and_twice_to_be_learnt(spark, monkeypatch):
+    cut = spark.sparkContext.accumulator(0)
+
+    class CountingLexicon(kneser_ney.Lexicon):
+        def ngrams(self, texts, order):
+            cut.add(len(texts))
+            return super().ngrams(texts, order)
+
+    monkeypatch.setattr(kneser_ney, "Lexicon", CountingLexicon)
+    rows = rows_for([fluent(n, 30) for n in range(12)])
+    judged = filter_by_perplexity(documents(spark, rows), documents(spark, rows[:5]), order=2)
+    assert len(judged.collect()) == 12 and cut.value == 12 + 2 * 5
+
+
+def test_ngrams_counted_in_many_buckets_give_the_recursion(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_NGRAMS_PER_BUCKET", 40)
+    trusted = [fluent(n, 60) for n in range(50)] + ["hello " * 500, None]
+    model = train_kneser_ney(documents(spark, rows_for(trusted)), common_words=60)
+    texts = [fluent(n, 40) for n in range(45, 55)] + ["hello hello hello"]
+    scored = score_perplexity(documents(spark, rows_for(texts)), model).orderBy("doc_id")
+    expected = list(map(KneserNey(trusted, order=3, min_count=2).perplexity, texts))
+    assert [row.perplexity for row in scored.collect()] == pytest.approx(expected, rel=1e-5)
+
+
 def test_each_language_keeps_its_fluent_texts_and_loses_the_garbled(spark):
     def garbled(text):
         return " ".join(random.Random(0).sample(text.split(), len(text.split())))
