@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,7 @@ from ridestitch.llm.words import numbered
 _DEFAULT_FILE = "byte_bpe_50k.json"
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_ACCENTED_LETTERS = [chr(code) for code in range(0xC0, 0x180) if chr(code).isalpha()]
 
 
 class Vocabulary(NamedTuple):
@@ -134,6 +136,14 @@ class TextEncoder:
         self._words = PrefixEncoder(vocabulary.ids, vocabulary.merges)
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [text.encode()[0] for text in self._specials]] = False
+        self._opens_line = self._opens_word & all("\n" not in text for text in self._specials)
+        marks = set(string.punctuation).difference(*self._specials)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        # By the last two bytes of a text.
+        self._ends_in_letter = np.zeros((256, 256), dtype=bool)
+        self._ends_in_letter[:, list(string.ascii_letters.encode())] = True
+        for letter in _ACCENTED_LETTERS:
+            self._ends_in_letter[tuple(letter.encode())] = True
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """A list of ids per text."""
@@ -150,15 +160,19 @@ class TextEncoder:
     def _encode_chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of each distinct chunk as bytes, which of them each chunk is, and text bounds.
 
-        A chunk starts at the space before a word, and at a comma or full stop after a to z.
+        A chunk starts at the space before a word, and at punctuation after a Latin letter. The
+        line break before a word is a chunk of its own.
         """
         data, bounds = arrays.flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, dtype=bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cuts[spaces] = self._opens_word[data[spaces + 1]]
-        before = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-        cuts[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
+        marks = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(self._is_mark), bool)) + 2
+        cuts[marks] = self._ends_in_letter[data[marks - 2], data[marks - 1]]
         cuts[bounds] = True
+        breaks = np.flatnonzero(data[:-1] == ord("\n"))
+        breaks = breaks[self._opens_line[data[breaks + 1]] & ~np.isin(breaks + 1, bounds)]
+        cuts[breaks] = cuts[breaks + 1] = True
         edges = np.flatnonzero(cuts)
         chunks, distinct = numbered(arrays.binary_column(data, edges))
         is_word = pc.match_substring_regex(distinct.view(pa.string()), r"^ ?\pL+$")

@@ -2,6 +2,7 @@
 
 import json
 import random
+import string
 import struct
 from itertools import pairwise
 
@@ -55,6 +56,25 @@ def test_any_batch_of_texts_gets_the_ids_of_the_library(encoder, library_tokeniz
     assert encoder.lengths(pa.array(texts)).to_pylist() == list(map(len, expected))
 
 
+def test_words_beside_marks_and_line_breaks_are_not_split_one_by_one(encoder, monkeypatch):
+    def note(chunks, encode=encoder._encode_mixed):
+        mixed.extend(chunks)
+        return encode(chunks)
+
+    mixed = []
+    monkeypatch.setattr(encoder, "_encode_mixed", note)
+    encoder.lengths(pa.array(["Stop! GO! café, Fuß, done.\nNext.\nLast"]))
+    assert sorted(mixed) == [b"\n", b"!", b",", b"."]
+
+
+def test_every_mark_and_line_break_is_cut_as_in_the_library(encoder, library_tokenizer):
+    marks = [*string.punctuation, "\n", "\n\n", " \n", "\r\n", "\n ", "\n<|endoftext|>"]
+    signs = [*map(chr, range(0x190)), *FRAGMENTS]
+    texts = [f"a{sign}{mark}s {sign}{mark}{sign}" for sign in signs for mark in marks]
+    expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.ids(pa.array(texts)).to_pylist() == [own.ids for own in expected]
+
+
 def test_odd_rows_make_the_round_trip(spark, library_tokenizer):
     rows = odd_rows() + rows_for(["a  <|endoftext|> b", "ab" * 100_000])
     tokenizer = Tokenizer(spark)
